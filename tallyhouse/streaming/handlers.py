@@ -1,0 +1,151 @@
+"""What each streaming job does with a batch. Pass one of these to ``runner.start``."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import periods
+from tallyhouse.functions.columns import named, none_null
+from tallyhouse.functions.geo import on_globe
+from tallyhouse.operators.history import latest_per_key
+from tallyhouse.operators.incremental import add_to_totals, upsert
+from tallyhouse.sources.stored_table import Progress, StoredTable
+from tallyhouse.warehouse import rules
+from tallyhouse.warehouse.landing import LandingTable
+from tallyhouse.warehouse.rules import CUSTOMER_DAY
+
+_WRITER = "stream"
+
+
+@dataclass(frozen=True)
+class FileLanding:
+    """Lands day files as they are uploaded. A file that is sent again replaces its rows."""
+
+    landing: LandingTable
+
+    def __call__(self, uploads: DataFrame, batch_id: int) -> None:
+        self.landing.update(uploads)
+
+
+@dataclass(frozen=True)
+class CurrentCustomers:
+    """Keeps the newest row of every customer, although changes may come late or twice."""
+
+    table: StoredTable
+
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        contenders = changes.where(none_null(CUSTOMER_DAY))
+        if self.table.exists():
+            changed = contenders.select("customer_id").distinct()
+            incumbents = self.table.read().join(changed, "customer_id", "left_semi")
+            contenders = contenders.unionByName(incumbents)
+        newest = latest_per_key(contenders, ["customer_id"], ["record_date", "file_date"])
+        upsert(self.table, newest, ["customer_id"], progress=Progress(_WRITER, batch_id))
+
+
+@dataclass(frozen=True)
+class LoanTotals:
+    """Keeps daily totals by segment and currency of loans paired with the raw ``risk_drivers``.
+
+    Both sides are summed per customer and day before they are joined, so a busy customer is one
+    row on each, and repeats multiply as numbers instead of as rows.
+    """
+
+    table: StoredTable
+    risk_drivers: DataFrame
+
+    KEY = ("record_date", "category", "currency_type")
+
+    def __call__(self, loans: DataFrame, batch_id: int) -> None:
+        days = [row[0] for row in loans.select("record_date").distinct().collect()]
+        profiles = (
+            rules.clean_risk_drivers(self.risk_drivers.where(F.col("record_date").isin(days)))
+            .groupBy(*CUSTOMER_DAY, "category")
+            .agg(*named({"profiles": "count(*)", "risky": "count_if(is_risky_customer)"}))
+        )
+        loan_sums = {
+            "requests": "count(*)",
+            "amount": "sum(loan_amount)",
+            "rate": "sum(interest_rate)",
+            "rated": "count(interest_rate)",
+        }
+        pairings = {
+            "loans": "sum(requests * profiles)",
+            "risky_loans": "sum(requests * risky)",
+            "sum_loan_amount": "sum(amount * profiles)",
+            "sum_interest_rate": "sum(rate * profiles)",
+            "rated_loans": "sum(rated * profiles)",
+        }
+        increments = (
+            rules.clean_loans(loans)
+            .groupBy(*CUSTOMER_DAY, "currency_type")
+            .agg(*named(loan_sums))
+            .join(profiles, list(CUSTOMER_DAY))
+            .groupBy(*self.KEY)
+            .agg(*named(pairings))
+        )
+        add_to_totals(self.table, increments, self.KEY, Progress(_WRITER, batch_id))
+
+    def totals(self) -> DataFrame:
+        """The table with its rate sums turned into ``avg_interest_rate``."""
+        average = F.try_divide("sum_interest_rate", "rated_loans")
+        averaged = self.table.read().withColumn("avg_interest_rate", average)
+        return averaged.drop("sum_interest_rate", "rated_loans")
+
+
+@dataclass(frozen=True)
+class EventMonitor:
+    """Counts per hour of receipt the events, their repeats, and those with a bad time or place.
+
+    ``seen`` is a ledger of event ids that must be partitioned by ``received_month``. A redelivered
+    event has the same id and receipt time, so a batch reads only the ledger's files of its own
+    months, and within them only its own range of ids.
+    """
+
+    table: StoredTable
+    seen: StoredTable
+
+    def __call__(self, deliveries: DataFrame, batch_id: int) -> None:
+        progress = Progress(_WRITER, batch_id)
+        ledger = self.seen.version()
+        if ledger.includes(progress):
+            return
+        events = self._distinct_events(deliveries)
+        staged = self.seen.stage(events)
+        arrived = self.seen.scan(staged, events.schema)
+
+        months = {folder.partition for folder in staged}
+        earlier = self.seen.scan([f for f in ledger.folders if f.partition in months], events.schema)
+        lowest, highest = arrived.agg(F.min("event_id"), F.max("event_id")).first()
+        known = earlier.where(F.col("event_id").between(lowest, highest)).select("event_id")
+        marked = arrived.join(known.distinct().withColumn("known", F.lit(True)), "event_id", "left")
+
+        faults = ("missing_time", "late_events", "future_events", "bad_place")
+        counts = {
+            "events": "count_if(known IS NULL)",
+            "repeats": "sum(deliveries) - count_if(known IS NULL)",
+            **{fault: f"count_if(known IS NULL AND {fault})" for fault in faults},
+        }
+        increments = marked.groupBy("hour_start").agg(*named(counts))
+        # The ledger goes last: after a stop in between, the replayed batch only completes it.
+        add_to_totals(self.table, increments, ["hour_start"], progress)
+        self.seen.publish(ledger, events.schema, [*ledger.folders, *staged], progress)
+
+    @staticmethod
+    def _distinct_events(deliveries: DataFrame) -> DataFrame:
+        traits = {
+            "hour_start": periods.truncate("received_at", "hour"),
+            "received_month": F.trunc(periods.as_date("received_at"), "month"),
+            "missing_time": "created_at IS NULL",
+            "late_events": "created_at < received_at - INTERVAL 1 HOUR",
+            "future_events": "created_at > received_at",
+            "bad_place": ~on_globe(),
+        }
+        return (
+            deliveries.withColumn("received_at", periods.from_epoch("received_epoch"))
+            .groupBy("event_id", *named(traits))
+            .agg(F.count("*").alias("deliveries"))
+        )
