@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,14 +49,15 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def setting_unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Apply a setting for the length of a block, unless the session has its own value for it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        chosen = spark.conf.get(key, None) is not None
+        if not chosen:
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(key)
 
 
 def in_parallel(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -27,8 +28,12 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined inside the JVM, since fetching the entries one by one takes a call for each.
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._file_system.listStatus(self._path)
+        )
+        paths = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", entries)
+        return sorted(path.rpartition("/")[2] for path in paths.split("\0") if path)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -54,3 +59,6 @@ class SharedPath:
             raise FileExistsError(f"{target._text} was created by another writer")
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self._text} to {target._text}")
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
