@@ -28,12 +28,7 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        # Joined inside the JVM, since fetching the entries one by one takes a call for each.
-        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._file_system.listStatus(self._path)
-        )
-        paths = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", entries)
-        return sorted(path.rpartition("/")[2] for path in paths.split("\0") if path)
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

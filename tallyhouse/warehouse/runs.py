@@ -111,10 +111,10 @@ def gated_build(
 
 @dataclass(frozen=True)
 class Retries:
-    """How often a failed step is tried again, and how long to wait before that."""
+    """How often a failed step is tried again. The wait starts at ``delay_seconds`` and doubles."""
 
     times: int = 5
-    delay_seconds: float = 600
+    delay_seconds: float = 1
 
 
 class StepLog:
@@ -130,16 +130,16 @@ class StepLog:
         marker = SharedPath(self._spark, f"{self._folder}/{step}.done")
         if marker.exists():
             return
-        for attempts_left in range(self._retries.times, -1, -1):
+        for attempt in range(self._retries.times + 1):
             try:
                 action()
                 break
             except Exception as problem:
                 # A changed schema needs a person; waiting will not mend it.
-                if attempts_left == 0 or isinstance(problem, SchemaChangeError):
+                if attempt == self._retries.times or isinstance(problem, SchemaChangeError):
                     raise
                 logger.warning("step %s failed and will be tried again: %s", step, problem)
-                time.sleep(self._retries.delay_seconds)
+                time.sleep(self._retries.delay_seconds * 2**attempt)
         marker.create_text("")
 
 
