@@ -6,12 +6,13 @@ session's time zone, which shifts them near daylight-saving changes. Nothing her
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import Expression, as_column
+from tallyhouse.functions.columns import Expression, as_column, quoted
 from tallyhouse.functions.numbers import floor_div
 
 Moment = Expression | date
@@ -46,6 +47,12 @@ def as_date(moment: Moment) -> Column:
     return F.to_date(as_timestamp(moment) if isinstance(moment, date) else as_column(moment))
 
 
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of the days. Unlike ``isin``, this is one call to the JVM."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{quoted(column)} IN ({listed})" if days else "false")
+
+
 def add_periods(moment: Moment, amount: Column | int, unit: str) -> Column:
     """Move a moment by some units; a day that the target month lacks becomes its last."""
     return F.timestamp_add(_checked(unit), F.lit(amount), as_timestamp(moment))

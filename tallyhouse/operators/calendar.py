@@ -150,6 +150,7 @@ def open_ranges_by_day(
     sums do the rest, so no window holds more rows than the calendar has days.
     """
     spine = day_spine(ranges.sparkSession, start, end)
+    owner_so_far = Window.partitionBy(*owner).orderBy("date_day")
     steps = (
         ranges.where(f"{lower} IS NOT NULL")
         .selectExpr(
@@ -161,7 +162,7 @@ def open_ranges_by_day(
         .selectExpr(*owner, "stack(2, opens, 1, closes, -1) AS (date_day, step)")
         .groupBy(*owner, "date_day")
         .agg(F.sum("step").alias("range_step"))
-        .withColumn("open", F.sum("range_step").over(Window.partitionBy(*owner).orderBy("date_day")))
+        .withColumn("open", F.sum("range_step").over(owner_so_far))
         .selectExpr("date_day", "range_step", "int(open > 0) - int(open > range_step) owner_step")
     )
     so_far = Window.orderBy("date_day")

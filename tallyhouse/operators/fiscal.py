@@ -52,7 +52,8 @@ class FiscalCalendar:
                 "_weeks_before + 1 AS fiscal_week_of_year",
                 "least(int(_weeks_before DIV 13) + 1, 4) AS fiscal_quarter_number",
                 "fiscal_week_of_year - 13 * (fiscal_quarter_number - 1) AS _week_of_quarter",
-                "1 + int(_week_of_quarter > 4) + int(_week_of_quarter > 9) fiscal_period_of_quarter",
+                """1 + int(_week_of_quarter > 4) + int(_week_of_quarter > 9)
+                   AS fiscal_period_of_quarter""",
                 "3 * (fiscal_quarter_number - 1) + fiscal_period_of_quarter fiscal_period_number",
                 """_week_of_quarter - element_at(array(0, 4, 9), fiscal_period_of_quarter)
                    AS fiscal_week_of_period""",

@@ -82,7 +82,7 @@ def upsert(
 
     Rows that share a key within the batch are all kept. A key holding a null equals nothing, so
     such rows pile up when a batch is sent twice, unless ``nulls_equal`` is set. Only folders that
-    lose a row are rewritten. Returns the number of rows removed.
+    lose some rows and keep others are rewritten. Returns the number of rows removed.
     """
     if not key:
         raise ValueError("an upsert needs at least one key column")
@@ -93,15 +93,17 @@ def upsert(
     added = table.stage(batch)
     removed: dict[Folder, int] = {}
     if rivals := _folders_that_may_match(table, base, added, key):
-        keys = table.scan(added, batch.schema).select(*key).distinct()
+        keys = table.scan(added, batch.schema).select(*key).distinct().selectExpr("*", "1 AS _hit")
 
-        def by_key(folders: Sequence[Folder], how: str) -> DataFrame:
+        def with_keys(folders: Sequence[Folder], how: str) -> DataFrame:
             stored = table.scan(folders, batch.schema)
             return join_summary(stored, keys, key, how, nulls_equal=nulls_equal)
 
-        removed = table.count_by_folder(by_key(rivals, "left_semi"), rivals)
-        if removed:
-            added += table.stage(by_key(list(removed), "left_anti").drop(WRITE_ID))
+        marked = with_keys(rivals, "left")
+        tallies = table.summarize_by_folder(marked, rivals, F.count("_hit"), F.count("*"))
+        removed = {folder: hits for folder, (hits, _) in tallies.items() if hits}
+        if thinned := [folder for folder, (hits, rows) in tallies.items() if 0 < hits < rows]:
+            added += table.stage(with_keys(thinned, "left_anti").drop(WRITE_ID))
     untouched = [folder for folder in base.folders if folder not in removed]
     table.publish(base, batch.schema, [*untouched, *added], progress)
     return sum(removed.values())

@@ -6,13 +6,13 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tallyhouse.functions.columns import Expression, as_column, quoted
 from tallyhouse.functions.numbers import equal_width_bucket
-from tallyhouse.operators.reshape import union_tables
+from tallyhouse.operators.reshape import union_all, union_tables
 from tallyhouse.operators.skew import join_summary, repeat_rows
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.workspace import materialize
@@ -25,18 +25,29 @@ _VALUE_RANGES_PER_TASK = 8
 
 def profile(table: DataFrame) -> DataFrame:
     """One row per column: exact counts, the range and spread of numbers, and lengths of text."""
-    # Counted apart, so that the other measures need not travel through the distinct shuffle.
-    distinct = ", ".join(f"count(DISTINCT {quoted(name)})" for name in table.columns)
-    distinct_counts = table.selectExpr(f"array({distinct})").scalar()
     measured = table.selectExpr(f"array({', '.join(map(_measures_of, table.schema))}) AS measures")
     return measured.selectExpr("posexplode(measures)").select(
         F.get(F.lit(table.columns), "pos").alias("column_name"),
         "col.counts.*",
-        F.get(distinct_counts, "pos").alias("distinct_count"),
+        F.get(_distinct_counts(table), "pos").alias("distinct_count"),
         "col.by_type.*",
     )
 
 
+def _distinct_counts(table: DataFrame) -> Column:
+    """An array with each column's number of distinct non-null values.
+
+    Every column is read and reduced on its own. Several ``count(DISTINCT)`` in one aggregation
+    would instead copy each row, at its full width, once per column.
+    """
+    one_row_per_value = union_all(
+        table.select(name).where(f"{name} IS NOT NULL").distinct().selectExpr(f"{place} AS place")
+        for place, name in enumerate(map(quoted, table.columns))
+    )
+    counts = ", ".join(f"count_if(place = {place})" for place in range(len(table.columns)))
+    return one_row_per_value.selectExpr(f"array({counts})").scalar()
+
+
 def _measures_of(column: StructField) -> str:
     name = quoted(column.name)
     number = f"double({name if isinstance(column.dataType, NumericType) else 'NULL'})"

@@ -72,13 +72,18 @@ def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's payouts per 4-5-4 period."""
-    payouts = read_source(spark, data_dir, BRANCH_METRICS).where("measured_at IS NOT NULL")
+    """Each branch's payouts per 4-5-4 period. The period is worked out per day, not per payout."""
+    daily = (
+        read_source(spark, data_dir, BRANCH_METRICS)
+        .where("measured_at IS NOT NULL")
+        .groupBy("branch_id", periods.as_date("measured_at").alias("day"))
+        .agg(F.count("*").alias("payouts"), F.sum("row_value").alias("amount"))
+    )
     period = ("fiscal_year_number", "fiscal_period_number", "period_start_date", "period_end_date")
     return (
-        BRANCH_YEAR.annotate(payouts, "measured_at")
+        BRANCH_YEAR.annotate(daily, "day")
         .groupBy("branch_id", *period)
-        .agg(F.count("*").alias("row_count"), F.sum("row_value").alias("total_value"))
+        .agg(F.sum("payouts").alias("row_count"), F.sum("amount").alias("total_value"))
     )
 
 
@@ -122,7 +127,8 @@ def repayments_due(repayments: DataFrame, clock: Clock) -> DataFrame:
             periods.month_name("start_date", short=True).alias("month_name"),
             clock.periods_since("start_date", "month").cast("int").alias("months_since"),
         )
-        .agg(F.expr("coalesce(sum(periods), 0) AS periods_due"), F.expr("sum(amount) AS amount_due"))
+        .agg(F.sum("periods").alias("periods_due"), F.sum("amount").alias("amount_due"))
+        .fillna({"periods_due": 0})
     )
 
 

@@ -13,8 +13,8 @@ from tallyhouse.operators.clusters import cluster_by_shared_values
 from tallyhouse.operators.history import latest_per_key, version_ranges
 from tallyhouse.plans.settings import LAST_DAY, PERSONAL_COLUMNS
 from tallyhouse.sources.tables import CUSTOMER_CHANGES, LOANS, RISK_DRIVERS, read_source
+from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.rules import CUSTOMER_DAY, CUSTOMER_DETAILS, is_risky
-from tallyhouse.warehouse.store import Days
 
 
 def customer_history_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

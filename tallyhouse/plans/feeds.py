@@ -22,7 +22,7 @@ def union_feeds_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, distinct values, numeric range and text lengths of every column of the feeds."""
+    """Completeness, distinct values, numeric range and text lengths of every feed column."""
     feeds = read_daily_feeds(spark, data_dir)
     return reshape.union_tables({name: profile(feed) for name, feed in feeds.items()}, "table_name")
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_of
 from tallyhouse.plans.settings import FIRST_BACKFILL_DAY, LAST_DAY
 from tallyhouse.quality import layout
 from tallyhouse.sources import day_files
-from tallyhouse.sources.day_files import FEEDS, Feed, per_feed
+from tallyhouse.sources.day_files import Feed, per_feed
 from tallyhouse.sources.raw_zone import publish_files, read_raw_files
 from tallyhouse.sources.tables import DAY_FILES, read_source
 from tallyhouse.sources.workspace import work_folder
+from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.landing import LandingTable, LandingZone
 from tallyhouse.warehouse.models import LOAN_AGGREGATES
 from tallyhouse.warehouse.runs import run_from_files
-from tallyhouse.warehouse.store import Days, bronze_view
+from tallyhouse.warehouse.store import bronze_view
 
 FORBIDDEN_COLUMNS = ("nationalId",)
 
@@ -45,8 +45,8 @@ def land_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_loans_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the loan files to a raw folder, then land them from the CSV files that lie there."""
     feed, raw_folder = day_files.LOAN_FILES, work_folder(spark, "raw")
-    uploads = read_source(spark, data_dir, DAY_FILES).where(feed.owns_key())
-    publish_files(day_files.current_files(uploads), raw_folder)
+    uploads = read_source(spark, data_dir, DAY_FILES)
+    publish_files(day_files.current_feed_files(uploads, [feed]), raw_folder)
     return _land(read_raw_files(spark, raw_folder, [feed.folder]), feed)
 
 
@@ -94,8 +94,7 @@ def schema_contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    uploads = read_source(spark, data_dir, DAY_FILES)
-    return day_files.current_files(uploads.where(any_of(feed.owns_key() for feed in FEEDS)))
+    return day_files.current_feed_files(read_source(spark, data_dir, DAY_FILES))
 
 
 def _land(uploads: DataFrame, feed: Feed) -> DataFrame:

@@ -23,7 +23,8 @@ agreed (feed, place, heading, kind) AS (
                regexp_split_to_array(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n'),
                lambda line: line != '') AS lines
     FROM day_files
-    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1
 ), lines AS (
     SELECT object_key, upload_id, feed, line_number,
            CASE WHEN regexp_full_match(line, '{_FIELD}(,{_FIELD})*') THEN list_transform(
@@ -41,7 +42,8 @@ agreed (feed, place, heading, kind) AS (
     LEFT JOIN lines l ON l.object_key = f.object_key AND l.line_number = 1
 ), cells AS (
     SELECT *, lower(value) IN ('true', 'false') AS is_boolean,
-           regexp_full_match(value, '-?[0-9]+') AND try_cast(value AS INT) IS NOT NULL AS is_integer,
+           regexp_full_match(value, '-?[0-9]+')
+               AND try_cast(value AS INT) IS NOT NULL AS is_integer,
            regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?') AS is_decimal,
            regexp_full_match(value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND value >= '0001'
                AND try_cast(value AS DATE) IS NOT NULL AS is_date,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import none_null
+from tallyhouse.plans.settings import SEGMENTS
 from tallyhouse.sources.tables import LOANS, RISK_DRIVERS, read_source
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.warehouse.rules import (
@@ -27,12 +28,13 @@ FIRST_PREDICTED_DAY = date(2022, 9, 1)
 # Rates outside this range are typing errors or were given in percent.
 PLAUSIBLE_RATES = (0.05, 1.0)
 
-# Logarithms tame the long tails. The two flags let the model tell a filled-in default from a value.
+# Logarithms tame the long tails. Flags mark a filled-in default, and each of the bank's segments.
 RISK_FEATURES = (
     "log1p(greatest(current_debt, 0) / greatest(monthly_salary, 1))",
     "ln(greatest(monthly_salary, 1))",
     "double(current_debt = 0)",
     f"double(monthly_salary = {DEFAULT_SALARY})",
+    *(f"double(segment <=> {number})" for number, _ in enumerate(SEGMENTS, 1)),
 )
 
 
@@ -43,7 +45,7 @@ def learn_interest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_risky_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the risk flag from salary and debt, so that unscored customers can be rated too."""
+    """Learn the risk flag from salary, debt and segment, to rate unscored customers too."""
     return predict_risk(read_source(spark, data_dir, RISK_DRIVERS), FIRST_PREDICTED_DAY)
 
 
@@ -61,7 +63,8 @@ def predict_rates(loans: DataFrame, risk_drivers: DataFrame, first_day: date) ->
     scores = risk_drivers.groupBy(*CUSTOMER_DAY).agg(
         F.expr(f"greatest(max(health_score), {MINIMUM_SCORE}) AS health_score")
     )
-    examples = rates.join(scores, list(CUSTOMER_DAY)).select(*LOAN_KEY, "health_score", "actual_rate")
+    scored = rates.join(scores, list(CUSTOMER_DAY))
+    examples = scored.select(*LOAN_KEY, "health_score", "actual_rate")
     earlier, later = _split(examples, ["double(payment_period)", "double(health_score)"], first_day)
     if earlier.isEmpty():
         return examples.limit(0).withColumn("predicted_rate", F.lit(0.0))
@@ -77,6 +80,7 @@ def predict_risk(risk_drivers: DataFrame, first_day: date) -> DataFrame:
     The model is a logistic regression on the earlier days that have a score. Without any, every
     customer gets even odds.
     """
+    spelling = F.upper(F.trim("category"))
     examples = (
         risk_drivers.where(none_null(CUSTOMER_DAY))
         .groupBy(*CUSTOMER_DAY)
@@ -84,15 +88,17 @@ def predict_risk(risk_drivers: DataFrame, first_day: date) -> DataFrame:
             F.expr(f"coalesce(max(monthly_salary), {DEFAULT_SALARY}) AS monthly_salary"),
             F.expr("coalesce(max(current_debt), 0) AS current_debt"),
             F.bool_or(is_risky()).alias("is_risky"),
+            F.max(F.array_position(F.lit(list(SEGMENTS)), spelling)).alias("segment"),
         )
     )
+    shown = examples.drop("segment").columns
     earlier, later = _split(examples, RISK_FEATURES, first_day)
     labelled = earlier.where("is_risky IS NOT NULL").withColumn("label", F.expr("double(is_risky)"))
     if labelled.isEmpty():
-        return later.select(*examples.columns, F.lit(0.5).alias("risk"))
+        return later.select(*shown, F.lit(0.5).alias("risk"))
     model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(labelled)
     risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(later).select(*examples.columns, risk.alias("risk"))
+    return model.transform(later).select(*shown, risk.alias("risk"))
 
 
 def _split(

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.periods import to_epoch
+from tallyhouse.functions.periods import on_days, to_epoch
 from tallyhouse.operators.incremental import last_batch_wins, upsert
 from tallyhouse.operators.period_load import PERIOD_NUMBER, PeriodLoader
 from tallyhouse.plans.settings import CLOSING_TIME, LAST_DAY
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import BRANCH_METRICS, LOANS, PORTAL_EVENTS, read_source
 from tallyhouse.sources.workspace import work_folder
+from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.late_loans import IS_LATE, load_on_time, repair_late_days
 from tallyhouse.warehouse.rules import LOAN_KEY
-from tallyhouse.warehouse.store import Days
 
 METRICS_START = datetime(2020, 8, 1)
 EVENTS_START = datetime(2021, 8, 1)
@@ -43,7 +43,7 @@ def rerun_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     table = StoredTable(spark, work_folder(spark, "repaired-loans"), "record_date")
     load_on_time(table, loans)
     before = table.read()
-    repair_late_days(table, loans)
+    repaired_days = repair_late_days(table, loans)
 
     def per_day(rows: DataFrame, **measures: str) -> DataFrame:
         return rows.groupBy("record_date").agg(*named(measures))
@@ -55,12 +55,13 @@ def rerun_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
         per_day(table.read(), rows_after="count(*)", amount_after="sum(loan_amount)")
         .join(per_day(before, rows_before="count(*)"), "record_date", "left")
         .join(late, "record_date", "left")
+        .withColumn("rerun", on_days("record_date", repaired_days))
         .selectExpr(
             "record_date",
             "coalesce(rows_before, 0) AS rows_before",
             "coalesce(late_rows, 0) AS late_rows",
             "delay AS max_days_late",
-            "delay IS NOT NULL AS rerun",
+            "rerun",
             "rows_after",
             "amount_after",
         )

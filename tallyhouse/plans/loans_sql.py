@@ -2,7 +2,8 @@
 
 LOAN_SURROGATE_KEYS = """
 SELECT md5(concat(record_date, '-', customer_id, '-', payment_period)) AS loan_key,
-       count(*) AS row_count, count(DISTINCT (record_date, customer_id, payment_period)) natural_keys
+       count(*) AS row_count,
+       count(DISTINCT (record_date, customer_id, payment_period)) AS natural_keys
 FROM daily_loan_transactions GROUP BY ALL
 """
 

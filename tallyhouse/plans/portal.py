@@ -46,7 +46,7 @@ def pattern_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = {"row_count": "count(*)"} | {name: F.count_if(hit) for name, hit in patterns.items()}
     counted = read_source(spark, data_dir, PORTAL_EVENTS).groupBy("event_name").agg(*named(counts))
-    rows = counted.unpivot(["event_name", "row_count"], [*patterns], "pattern_name", "matching_rows")
+    rows = counted.unpivot(["event_name", "row_count"], None, "pattern_name", "matching_rows")
     return rows.select("event_name", "pattern_name", "row_count", "matching_rows")
 
 

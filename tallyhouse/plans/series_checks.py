@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import periods
 from tallyhouse.operators.reshape import union_tables
-from tallyhouse.plans.settings import CLOSING_TIME
+from tallyhouse.plans.settings import CLOSING_TIME, LAST_DAY
 from tallyhouse.quality import anomalies, freshness, sequences
 from tallyhouse.quality.anomalies import TrendRule
 from tallyhouse.quality.bounds import between
 from tallyhouse.quality.freshness import Age
 from tallyhouse.quality.sequences import RangeRule
 from tallyhouse.sources import tables
-from tallyhouse.sources.tables import read_source
+from tallyhouse.sources.tables import read_daily_feeds, read_source
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.warehouse.days import Days
 
 FRESHNESS_CHECK_TIME = datetime(2022, 9, 13, 0, 30)
 TIME_COLUMNS = {
@@ -55,6 +56,13 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.sequence_breaks(read_source(spark, data_dir, tables.PORTAL_EVENTS), "event_id")
 
 
+def check_sequential_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily feed, the days that do not directly follow the feed's previous day."""
+    feeds = union_tables(read_daily_feeds(spark, data_dir), "table_name", include=["record_date"])
+    days = Days.up_to(LAST_DAY).rows_of(feeds).distinct()
+    return sequences.sequence_breaks(days, "record_date", unit="day", group_by=["table_name"])
+
+
 def check_increasing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose device time is earlier than that of the event numbered before them."""
     events = read_source(spark, data_dir, tables.PORTAL_EVENTS)

@@ -24,6 +24,17 @@ SELECT event_id, lag(event_id) OVER (ORDER BY event_id) AS previous_event_id
 FROM portal_events QUALIFY event_id != previous_event_id + 1
 """
 
+CHECK_SEQUENTIAL_DAYS = """
+WITH days AS (
+    SELECT 'daily_customer_cdc' AS table_name, record_date FROM daily_customer_cdc
+    UNION SELECT 'daily_customer_drivers', record_date FROM daily_customer_drivers
+    UNION SELECT 'daily_loan_transactions', record_date FROM daily_loan_transactions
+)
+SELECT *, lag(record_date) OVER (PARTITION BY table_name ORDER BY record_date) previous_record_date
+FROM days WHERE record_date <= DATE '2022-09-12'
+QUALIFY record_date != previous_record_date + 1
+"""
+
 CHECK_INCREASING_VALUES = """
 SELECT event_id, created_at, lag(created_at) OVER (ORDER BY event_id) AS previous_created_at
 FROM portal_events QUALIFY created_at < previous_created_at

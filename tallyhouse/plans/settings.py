@@ -18,4 +18,5 @@ LOCAL_ZONE = "America/Los_Angeles"
 
 CURRENCIES = ("USD", "EUR")
 CHANNELS = ("Branch", "Web", "Mobile App", "Call-Center", "Broker", "ATM")
+SEGMENTS = ("STARTER", "MASS", "AFFLUENT", "PREMIUM", "PRIVATE")
 PERSONAL_COLUMNS = ("first_name", "last_name", "phone", "email", "address")

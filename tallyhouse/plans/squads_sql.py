@@ -18,7 +18,8 @@ def _text(field: str, longest: int) -> str:
 SQUAD_PLAYERS_IMPORT = f"""
 WITH usable AS (
     SELECT * FROM squad_responses
-    WHERE CASE WHEN json_valid(payload) THEN json_type(payload, '$.response[0].players') = 'ARRAY' END
+    WHERE CASE WHEN json_valid(payload)
+               THEN json_type(payload, '$.response[0].players') = 'ARRAY' END
     QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY fetched_at DESC, response_id DESC) = 1
 ), elements AS (
     SELECT team_id, unnest(json_extract(payload, '$.response[0].players[*]')) AS player FROM usable

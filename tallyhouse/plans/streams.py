@@ -1,54 +1,37 @@
-"""The streaming jobs, each run over the history of its source until it has caught up."""
+"""The streaming jobs, each seeded with the history of its source until it has caught up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources import tables
-from tallyhouse.sources.day_files import LOAN_FILES
-from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.sources.tables import read_source
+from tallyhouse.sources.tables import RISK_DRIVERS, read_source
 from tallyhouse.sources.workspace import work_folder
-from tallyhouse.streaming import handlers
-from tallyhouse.streaming.runner import BatchHandler, catch_up, replay
-from tallyhouse.warehouse.landing import LandingTable
+from tallyhouse.streaming.jobs import CurrentCustomers, EventMonitor, FileLanding, LoanTotals
+from tallyhouse.streaming.runner import StreamJob
 
-REPLAY_BATCHES = 3
+SEED_BATCHES = 3
 
 
 def stream_land_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land loan files as they arrive; the result holds the same loans as a full refresh would."""
-    root = work_folder(spark, "loan-file-stream")
-    landing = LandingTable(spark, root, LOAN_FILES)
-    _replay(read_source(spark, data_dir, tables.DAY_FILES), handlers.FileLanding(landing), root)
-    return landing.rows()
+    return _seeded(FileLanding(spark, work_folder(spark, "loan-file-stream")), data_dir)
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per customer from a stream of changes."""
-    root = work_folder(spark, "customer-stream")
-    customers = handlers.CurrentCustomers(StoredTable(spark, f"{root}/customers"))
-    _replay(read_source(spark, data_dir, tables.CUSTOMER_CHANGES), customers, root)
-    return customers.table.read()
+    return _seeded(CurrentCustomers(spark, work_folder(spark, "customer-stream")), data_dir)
 
 
 def stream_loan_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily loan totals by segment and currency current as loans stream in."""
-    root = work_folder(spark, "loan-stream")
-    risk_drivers = read_source(spark, data_dir, tables.RISK_DRIVERS)
-    totals = handlers.LoanTotals(StoredTable(spark, f"{root}/totals"), risk_drivers)
-    _replay(read_source(spark, data_dir, tables.LOANS), totals, root)
-    return totals.totals()
+    risk_drivers = read_source(spark, data_dir, RISK_DRIVERS)
+    return _seeded(LoanTotals(spark, work_folder(spark, "loan-stream"), risk_drivers), data_dir)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per hour the repeated, untimed, late, future and misplaced portal events."""
-    root = work_folder(spark, "event-stream")
-    seen = StoredTable(spark, f"{root}/seen_events", "received_month")
-    monitor = handlers.EventMonitor(StoredTable(spark, f"{root}/hourly_counts"), seen)
-    _replay(read_source(spark, data_dir, tables.PORTAL_EVENTS), monitor, root)
-    return monitor.table.read()
+    return _seeded(EventMonitor(spark, work_folder(spark, "event-stream")), data_dir)
 
 
-def _replay(history: DataFrame, handler: BatchHandler, root: str) -> None:
-    catch_up(replay(history, f"{root}/inbox", REPLAY_BATCHES), handler, f"{root}/progress")
+def _seeded(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.seed(read_source(job.spark, data_dir, job.source), SEED_BATCHES)

@@ -71,7 +71,8 @@ def check_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "customers": MeasureRule(measures.distinct_count("customer_id"), above(20)),
         "unique_share": MeasureRule(measures.unique_share("customer_id"), between(0.5, 1)),
     }
-    verdicts = measures.measure_verdicts(read_source(spark, data_dir, LOANS), rules, ["record_date"])
+    loans = read_source(spark, data_dir, LOANS)
+    verdicts = measures.measure_verdicts(loans, rules, ["record_date"])
     return verdicts.withColumnRenamed("unique_share_ok", "share_ok")
 
 
@@ -146,16 +147,17 @@ def check_group_stdevs(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_cardinality_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose number of rows differs between the loan feed and the risk feed."""
     loans, risk = read_source(spark, data_dir, LOANS), read_source(spark, data_dir, RISK_DRIVERS)
-    return comparison.cardinality_differences(loans, "customer_id", risk, sides=("loans", "drivers"))
+    sides = ("loans", "drivers")
+    return comparison.cardinality_differences(loans, "customer_id", risk, sides=sides)
 
 
 def check_table_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer, salary and segment combinations of only the earlier or the later deliveries."""
     risk = read_source(spark, data_dir, RISK_DRIVERS)
     is_earlier = F.col("file_date") < LATER_DELIVERIES_FROM
-    difference = comparison.table_difference(
-        risk.where(is_earlier), risk.where(~is_earlier), ["customer_id", "monthly_salary", "category"]
-    )
+    earlier, later = risk.where(is_earlier), risk.where(~is_earlier)
+    compared = ["customer_id", "monthly_salary", "category"]
+    difference = comparison.table_difference(earlier, later, compared)
     failures = difference.agg(comparison.difference_failures())
     return difference.withColumn("failures", failures.scalar())
 

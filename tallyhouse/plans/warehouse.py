@@ -5,16 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import none_null
-from tallyhouse.operators.reshape import union_tables
 from tallyhouse.plans.settings import DEFAULT_TARGET_DAY, LAST_DAY
-from tallyhouse.sources.tables import read_daily_feeds
 from tallyhouse.sources.workspace import work_folder
 from tallyhouse.warehouse import models, runs
+from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.models import Model
-from tallyhouse.warehouse.store import Days, Warehouse
+from tallyhouse.warehouse.store import Warehouse
 
 
 def silver_customer_information(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,26 +68,11 @@ def loaded_warehouse(
     spark: SparkSession, data_dir: str, days: Days, stored: Sequence[Model] = models.MODELS
 ) -> Warehouse:
     """A new warehouse into which these days have been loaded."""
-    sources = read_daily_feeds(spark, data_dir)
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse"), sources, stored)
+    warehouse = Warehouse.over_feeds(spark, work_folder(spark, "warehouse"), data_dir, stored)
     warehouse.load(days)
     return warehouse
 
 
-def rows_per_day(warehouse: Warehouse) -> DataFrame:
-    """Per table and day the ``row_count``, and the ``null_key_rows`` that a rerun would double."""
-    counts = {
-        model.name: warehouse.table(model)
-        .read()
-        .groupBy("record_date")
-        .agg(
-            F.count("*").alias("row_count"), F.count_if(~none_null(model.key)).alias("null_key_rows")
-        )
-        for model in warehouse.stored
-    }
-    return union_tables(counts, "table_name")
-
-
 def _keep_current(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """Create one table from all earlier days in a single pass, then upsert the last day."""
     warehouse = loaded_warehouse(spark, data_dir, Days.before(LAST_DAY), [model])

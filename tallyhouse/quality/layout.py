@@ -8,7 +8,6 @@ from 1, and a repeated name has its first place.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from typing import Any
 
@@ -21,10 +20,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.functions.csv_text import KINDS, TEXT, kind_of
 from tallyhouse.quality.bounds import Bounds, exactly
 from tallyhouse.session import small_table
+from tallyhouse.sources.files import HADOOP_S3_SCHEMES
 
 Names = Sequence[str] | Column
 
 _LAYOUT = "columns array<string>, types array<string>"
+_FINDING = "struct<rule_name string, column_name string, expected string, observed string>"
 
 
 def table_layout(table: DataFrame) -> DataFrame:
@@ -38,9 +39,8 @@ def parquet_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Arrow knows Hadoop's object-store schemes s3a and s3n as s3.
-            uris = [re.sub("^s3[an]:", "s3:", path) for path in batch["path"].to_pylist()]
-            schemas = [from_arrow_schema(pq.read_schema(uri), True) for uri in uris]
+            footers = map(pq.read_schema, batch["uri"].to_pylist())
+            schemas = [from_arrow_schema(footer, prefer_timestamp_ntz=True) for footer in footers]
             columns = [[name.upper() for name in schema.names] for schema in schemas]
             types = [[column.dataType.simpleString() for column in schema] for schema in schemas]
             yield pa.record_batch({"path": batch["path"], "columns": columns, "types": types})
@@ -48,12 +48,12 @@ def parquet_layouts(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True
     )
-    paths = files.selectExpr("_metadata.file_path AS path")
-    return paths.mapInArrow(read_footers, f"path string, {_LAYOUT}")
+    uri = F.regexp_replace("_metadata.file_path", HADOOP_S3_SCHEMES, "s3:").alias("uri")
+    return files.select("path", uri).mapInArrow(read_footers, f"path string, {_LAYOUT}")
 
 
 def layout_findings(layouts: DataFrame, *rules: Column) -> DataFrame:
-    """One row per layout and finding: ``rule_name``, ``column_name``, ``expected``, ``observed``."""
+    """One row per finding: ``rule_name``, ``column_name``, ``expected`` and ``observed``."""
     return layouts.select("*", F.inline(F.concat(*rules))).drop("columns", "types")
 
 
@@ -158,5 +158,4 @@ def _only_if(condition: Column, finding: Column) -> Column:
 
 
 def _finding(rule: str, column: Any, expected: Any, observed: Any) -> Column:
-    parts = F.struct(*map(F.lit, (rule, column, expected, observed)))
-    return parts.cast("struct<rule_name string, column_name string, expected string, observed string>")
+    return F.struct(*map(F.lit, (rule, column, expected, observed))).cast(_FINDING)

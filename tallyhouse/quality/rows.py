@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import Expression, all_of, any_of, as_column, none_null
+from tallyhouse.functions.columns import Expression, all_of, any_of, as_column, none_null, quoted
 from tallyhouse.functions.text import matches_regex
 from tallyhouse.quality.bounds import Bounds
 
@@ -143,8 +143,13 @@ def pair_in_set(column: Expression, other: Expression, pairs: Sequence[Sequence[
 
 def distinct_within_row(columns: Sequence[str], ignore_row_if: str = ALL_MISSING) -> RowRule:
     """The columns all have different values. A null counts as a repeat."""
-    distinct = F.array_except(F.array(*columns), F.array(F.lit(None)))
-    rule = within(F.size(distinct), Bounds(low=len(columns)))
+    names = [quoted(name) for name in columns]
+    first_sightings = [
+        " AND ".join([f"{name} IS NOT NULL", *(f"NOT {name} <=> {seen}" for seen in names[:place])])
+        for place, name in enumerate(names)
+    ]
+    distinct = " + ".join(f"int({is_first})" for is_first in first_sightings)
+    rule = within(distinct, Bounds(low=len(columns)))
     return rule.where(not_ignored(columns, ignore_row_if))
 
 

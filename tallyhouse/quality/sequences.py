@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_of
 from tallyhouse.functions.periods import add_periods, as_timestamp
 from tallyhouse.operators.neighbours import with_next, with_previous
 
@@ -93,14 +94,13 @@ class RangeRule:
         if self.gaps not in _GAP_POLICIES:
             raise ValueError(f"gaps must be one of {', '.join(_GAP_POLICIES)}; got {self.gaps!r}")
 
-    def verdict(self, name: str, lower: str, upper: str) -> Column:
-        ordered = f"{lower} {'<=' if self.empty_allowed else '<'} {upper}"
-        fits_next = f"{upper} {_GAP_POLICIES[self.gaps]} next.{lower}"
-        return F.struct(
-            F.lit(name).alias("rule_name"),
-            F.expr(f"({ordered}) IS TRUE AS bounds_ok"),
-            F.expr(f"next IS NULL OR ({fits_next}) IS TRUE AS next_ok"),
-        )
+    def bounds_ok(self, lower: str, upper: str) -> Column:
+        """Whether a range's own bounds are in order."""
+        return F.expr(f"({lower} {'<=' if self.empty_allowed else '<'} {upper}) IS TRUE")
+
+    def next_ok(self, lower: str, upper: str) -> Column:
+        """Whether a range is the last, or ends where it should given the ``next`` one."""
+        return F.expr(f"next IS NULL OR ({upper} {_GAP_POLICIES[self.gaps]} next.{lower}) IS TRUE")
 
 
 def range_faults(
@@ -116,12 +116,19 @@ def range_faults(
     sort.
     """
     shown = [*group_by, lower, upper]
-    verdicts = F.array(*(rule.verdict(name, lower, upper) for name, rule in rules.items()))
-    faults = F.filter(verdicts, lambda verdict: ~(verdict["bounds_ok"] & verdict["next_ok"]))
+    flags = {
+        name: (rule.bounds_ok(lower, upper), rule.next_ok(lower, upper))
+        for name, rule in rules.items()
+    }
+    verdicts = [
+        F.struct(F.lit(name).alias("rule_name"), own.alias("bounds_ok"), onward.alias("next_ok"))
+        for name, (own, onward) in flags.items()
+    ]
     return (
         with_next(table.select(*shown), [lower, upper], group_by)
-        .where(F.size(faults) > 0)
-        .select(*shown, F.col(f"next.{lower}").alias("next_from"), F.inline(faults))
+        .where(~all_of(own & onward for own, onward in flags.values()))
+        .select(*shown, F.col(f"next.{lower}").alias("next_from"), F.inline(F.array(*verdicts)))
+        .where("NOT (bounds_ok AND next_ok)")
         .select("rule_name", *shown, "next_from", "bounds_ok", "next_ok")
     )
 

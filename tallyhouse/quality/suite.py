@@ -58,7 +58,7 @@ class DataTest:
 
 
 class Outcome(NamedTuple):
-    """The result of one test. If it could not run, ``failures`` is None and ``message`` says why."""
+    """A test's result. If it could not run, ``failures`` is None and ``message`` says why."""
 
     table_name: str
     column_name: str | None

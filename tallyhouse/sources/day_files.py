@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.csv_text import KINDS, TEXT, field_value, fields_of, lines_of, typed_value
 from tallyhouse.sources import tables
 
@@ -95,6 +96,8 @@ FILE, ACCEPTED, REJECTED = "file", "accepted", "rejected"
 NO_HEADER = "no header"
 WRONG_HEADER = "header does not name the feed's columns"
 
+LINES_PER_BLOCK = 2_000
+
 
 def per_feed(value_of: Callable[[Feed], Any], feeds: Sequence[Feed] = FEEDS) -> Column:
     """A constant that depends on the feed of ``object_key``; null for a key of no feed."""
@@ -109,6 +112,11 @@ def current_files(uploads: DataFrame) -> DataFrame:
     return per_key.select("object_key", "latest.*", "uploads")
 
 
+def current_feed_files(uploads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The ``current_files`` that belong to one of these feeds."""
+    return current_files(uploads.where(any_of(feed.owns_key() for feed in feeds)))
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by its ``lines`` and by ``header``, the first line's upper-case fields.
 
@@ -135,6 +143,8 @@ def read_lines(files: DataFrame, feed: Feed) -> DataFrame:
     empty or refused. Each later line gives an ``ACCEPTED`` row with the feed's typed columns, or
     a ``REJECTED`` row with the ``line`` and the ``reason``. ``line_number`` counts the non-empty
     lines from the header, 0.
+
+    Lines are dealt out in blocks before they are parsed, so a long file burdens no single task.
     """
     identity = ("object_key", "upload_id", "uploaded_at")
     file_fault = F.when(F.size("lines") == 0, NO_HEADER).when(
@@ -145,6 +155,8 @@ def read_lines(files: DataFrame, feed: Feed) -> DataFrame:
         with_header(files)
         .withColumns({"file_fault": file_fault, "places": F.expr(f"array({places})")})
         .select(*identity, "file_fault", "places", F.posexplode_outer("lines").alias("at", "line"))
+        .withColumn("block", F.expr(f"at DIV {LINES_PER_BLOCK}"))
+        .hint("rebalance", "object_key", "block")
         .withColumn("fields", fields_of(F.col("line")))
     )
     texts = {
@@ -182,9 +194,7 @@ def feed_values(files: DataFrame) -> DataFrame:
         .select("object_key", "header", F.expr("posexplode_outer(if(sound, lines, NULL))"))
         .where("pos > 0")
         .select("object_key", "header", fields_of(F.col("col")).alias("fields"))
-        .selectExpr(
-            "object_key", "header", "posexplode_outer(if(size(fields) = size(header), fields, NULL))"
-        )
+        .selectExpr("*", "posexplode_outer(if(size(fields) = size(header), fields, NULL))")
         .where("col != ''")
         .select(
             "object_key", F.expr("header[pos] AS heading"), field_value(F.col("col")).alias("value")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+# Arrow knows Hadoop's object-store schemes s3a and s3n as s3.
+HADOOP_S3_SCHEMES = "^s3[an]:"
+
 
 class SharedPath:
     """A path on shared storage, reached with the session's own Hadoop configuration."""
@@ -17,9 +21,10 @@ class SharedPath:
         self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The path with its scheme and host, so that it means the same on every machine."""
-        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The path with its scheme and host, for Arrow to open on any machine."""
+        uri = self._file_system.makeQualified(self._path).toUri().toASCIIString()
+        return re.sub(HADOOP_S3_SCHEMES, "s3:", uri)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -28,7 +33,14 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        statuses = self._file_system.listStatus(self._path)
+        if not statuses:
+            return []
+        # Fetched as the one text "{parent/a,parent/b}", since each entry would cost several calls.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].getParent().toString().rstrip("/")
+        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

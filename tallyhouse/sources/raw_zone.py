@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.session import small_table
 from tallyhouse.sources.files import SharedPath
@@ -28,8 +26,7 @@ def publish_files(files: DataFrame, raw_folder: str) -> DataFrame:
     Returns the other columns of ``files`` with the ``size_bytes`` and ``content_md5`` of what was
     read back from the folder.
     """
-    # Arrow knows Hadoop's object-store schemes s3a and s3n as s3.
-    root_uri = re.sub("^s3[an]:", "s3:", SharedPath(files.sparkSession, raw_folder).uri())
+    root_uri = SharedPath(files.sparkSession, raw_folder).arrow_uri()
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(root_uri)

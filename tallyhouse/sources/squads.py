@@ -17,7 +17,7 @@ TEXT_FIELDS = {"name": 100, "position": 100, "photo": 200}
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``players``, the array at ``response[0].players``, or the ``reason`` why there is none."""
+    """Add ``players``, the array at ``response[0].players``, or the ``reason`` for its lack."""
     # The parser stops after the first JSON value. Only a payload that is exactly one value leaves
     # the checksum that follows it in second place of the enclosing array.
     enclosed = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"

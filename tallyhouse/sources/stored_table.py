@@ -15,15 +15,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.session import setting_unless_chosen
 from tallyhouse.sources.files import SharedPath
 
@@ -70,12 +71,23 @@ class Version:
 
 
 class StoredTable:
-    """A table at ``path``, optionally kept in one folder per value of ``partition_by``."""
+    """A table at ``path``, optionally kept in one folder per value of ``partition_by``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    Rows are shuffled by partition before they are written, which gathers a small partition into one
+    file and splits a large one. With only a handful of partitions, turn ``rebalance`` off.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
+        self._rebalance = rebalance
 
     def version(self) -> Version:
         """The latest published state."""
@@ -122,9 +134,8 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(target)
         else:
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(target)
+            arranged = rows.hint("rebalance", self.partition_by) if self._rebalance else rows
+            arranged.write.partitionBy(self.partition_by).parquet(target)
         return self._folders_of(write_id)
 
     def take_over(self, other: StoredTable, staged: Folder) -> Folder:
@@ -145,27 +156,31 @@ class StoredTable:
         cores = str(self.spark.sparkContext.defaultParallelism)
         with setting_unless_chosen(self.spark, _LISTING_TASKS, cores):
             rows = reader.parquet(*map(self._folder_path, folders))
-        return rows.selectExpr(*(f"`{name}`" for name in tagged.names))
+        return rows.selectExpr(*map(quoted, tagged.names))
 
-    def count_by_folder(self, scanned: DataFrame, folders: Sequence[Folder]) -> dict[Folder, int]:
-        """For rows that come from ``scan(folders)``: how many each folder gave, if any."""
+    def summarize_by_folder(
+        self, scanned: DataFrame, folders: Sequence[Folder], *measures: Column
+    ) -> dict[Folder, tuple]:
+        """Aggregate rows that come from ``scan(folders)``. One row per folder is fetched."""
         value = F.col(self.partition_by) if self.partition_by else F.lit(None)
         by_identity = {(folder.write_id, folder.partition): folder for folder in folders}
-        counts = scanned.groupBy(WRITE_ID, value.cast("string")).count().collect()
-        return {by_identity[write_id, partition]: count for write_id, partition, count in counts}
+        summaries = scanned.groupBy(WRITE_ID, value.cast("string")).agg(*measures).collect()
+        return {by_identity[row[:2]]: row[2:] for row in summaries}
 
     def publish(
         self,
         base: Version,
         schema: StructType,
-        folders: Iterable[Folder],
+        folders: Sequence[Folder],
         progress: Progress | None = None,
     ) -> None:
-        """Make ``folders`` the table's content. Fails if ``base`` is no longer the latest state."""
+        """Make ``folders`` the table's content. Fails unless ``base`` is still the latest state."""
+        if any(folder.name.partition("=")[0] != (self.partition_by or "") for folder in folders):
+            raise ValueError(f"{self.path} is not stored with partition_by={self.partition_by!r}")
         positions = dict(base.positions)
         if progress is not None:
             positions[progress.writer] = progress.position
-        state = {"schema": schema.jsonValue(), "folders": list(folders), "positions": positions}
+        state = {"schema": schema.jsonValue(), "folders": folders, "positions": positions}
         self._version_file(base.number + 1).create_text(json.dumps(state))
 
     def unused_paths(self) -> list[str]:

@@ -1,49 +1,83 @@
-"""Starting a stream, and turning a stored table into one."""
+"""What all streaming jobs share: where their rows come from and how they are started."""
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.stored_table import Progress
+from tallyhouse.sources.tables import SCHEMAS
 
-BatchHandler = Callable[[DataFrame, int], None]
 
+class StreamJob(ABC):
+    """Keeps tables current from a stream of rows of the table ``source``.
 
-def start(
-    stream: DataFrame, handle_batch: BatchHandler, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Feed a stream to a handler, going on from the progress saved in ``checkpoint``.
-
-    With an interval such as ``"5 minutes"`` the query keeps running. Without one it ends when it
-    has worked off what has arrived. A handler's tables belong to one checkpoint, since they
-    remember its batch numbers.
+    The tables remember the stream's batch numbers, so they and its saved progress belong together
+    and lie below one ``root``.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
 
+    source: ClassVar[str]
 
-def catch_up(stream: DataFrame, handle_batch: BatchHandler, checkpoint: str) -> None:
-    """Work off everything that has arrived, and wait for it."""
-    start(stream, handle_batch, checkpoint).awaitTermination()
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = str(root).rstrip("/")
 
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the work. Done on the stream itself, it reaches the file scan."""
 
-def replay(table: DataFrame, inbox: str, batches: int) -> DataFrame:
-    """A table's rows as a file stream of about that many batches, to seed a stream with history.
+    @abstractmethod
+    def apply(self, batch: DataFrame, progress: Progress) -> None:
+        """Bring the tables up to date with a prepared batch. Doing so twice changes nothing."""
 
-    The rows are dealt out to files in ``inbox`` once; a restart finds and reuses them.
-    """
-    spark = table.sparkSession
-    files_per_batch = math.ceil(shuffle_width(spark) / batches)
-    if not SharedPath(spark, inbox).exists():
-        draft = f"{inbox}.{uuid.uuid4().hex}.draft"
-        table.repartition(batches * files_per_batch).write.parquet(draft)
-        SharedPath(spark, draft).move_to(SharedPath(spark, inbox))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it stands."""
+
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files that appear in a folder, as a stream with the declared schema."""
+        reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(str(inbox))
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from the saved progress.
+
+        With an interval such as ``"5 minutes"`` the query keeps running. Without one it ends when
+        it has worked off what has arrived.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.prepare(stream)
+            .writeStream.foreachBatch(lambda batch, n: self.apply(batch, Progress("stream", n)))
+            .option("checkpointLocation", f"{self.root}/progress")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Work off everything that has arrived and return the result."""
+        self.start(stream).awaitTermination()
+        return self.result()
+
+    def seed(self, history: DataFrame, batches: int) -> DataFrame:
+        """Catch up with the rows of a table, in about that many batches.
+
+        The rows become the first files of ``root/inbox``, which the job can watch from then on.
+        A restart finds and reuses them.
+        """
+        inbox = f"{self.root}/inbox"
+        files_per_batch = math.ceil(shuffle_width(self.spark) / batches)
+        if not SharedPath(self.spark, inbox).exists():
+            draft = f"{inbox}.{uuid.uuid4().hex}.draft"
+            history.repartition(batches * files_per_batch).write.parquet(draft)
+            SharedPath(self.spark, draft).move_to(SharedPath(self.spark, inbox))
+        return self.catch_up(self.watch(inbox, files_per_batch))

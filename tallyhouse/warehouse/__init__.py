@@ -1 +1 @@
-"""The loan warehouse: landing tables, bronze views, silver and gold tables, and their daily runs."""
+"""The loan warehouse: landing tables, bronze views, silver and gold tables, and their runs."""

@@ -15,6 +15,7 @@ from tallyhouse.sources.day_files import (
     NO_HEADER,
     REJECTED,
     Feed,
+    current_feed_files,
     current_files,
     per_feed,
     read_lines,
@@ -31,18 +32,18 @@ class LandingTable:
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
         self.feed = feed
-        self._table = StoredTable(spark, f"{root}/landing/{feed.source}", partition_by="part")
+        self._table = StoredTable(spark, f"{root}/landing/{feed.source}", "part", rebalance=False)
 
     def refresh(self, uploads: DataFrame) -> None:
         """Replace the table by the current upload of each of the feed's files."""
-        self._table.overwrite(read_lines(self._current(uploads), self.feed))
+        self._table.overwrite(read_lines(current_feed_files(uploads, [self.feed]), self.feed))
 
     def update(self, uploads: DataFrame) -> None:
         """Land the uploads that are newer than what has landed for their key, in its place.
 
         Uploads may come in any order and any number of times.
         """
-        files = self._current(uploads)
+        files = current_feed_files(uploads, [self.feed])
         if self._table.exists():
             landed = self.files().selectExpr("object_key", "(uploaded_at, upload_id) AS landed")
             files = files.join(landed, "object_key", "left")
@@ -56,7 +57,8 @@ class LandingTable:
 
     def rejected_lines(self) -> DataFrame:
         """The lines that were not loaded, with their file, text and reason."""
-        return self._part(REJECTED).select("object_key", "upload_id", "line_number", "line", "reason")
+        rejected = self._part(REJECTED)
+        return rejected.select("object_key", "upload_id", "line_number", "line", "reason")
 
     def files(self) -> DataFrame:
         """Every file with its header ``line``; an empty or refused one has a ``reason``."""
@@ -78,9 +80,6 @@ class LandingTable:
             )
         )
 
-    def _current(self, uploads: DataFrame) -> DataFrame:
-        return current_files(uploads.where(self.feed.owns_key()))
-
     def _part(self, part: str) -> DataFrame:
         return self._table.read(lambda partition: partition == part)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.periods import on_days
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.warehouse.rules import LOAN_KEY, clean_loans
@@ -22,12 +22,13 @@ def load_on_time(table: StoredTable, loans: DataFrame) -> None:
 def repair_late_days(table: StoredTable, loans: DataFrame) -> list[date]:
     """Load every day that has a late loan again, in full, and return those days.
 
-    Keys match on nulls too, so no row doubles and a second repair changes nothing.
+    Keys match on nulls too, so no row doubles and a second repair changes nothing. Only the list
+    of days is fetched, so that it can prune the scan of the loans.
     """
     late_days = loans.where(IS_LATE).select("record_date").distinct()
     days = sorted(row.record_date for row in late_days.collect())
     if days:
-        _store(table, loans.where(F.col("record_date").isin(days)))
+        _store(table, loans.where(on_days("record_date", days)))
     return days
 
 

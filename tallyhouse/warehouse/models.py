@@ -9,6 +9,7 @@ from tallyhouse.quality import rows
 from tallyhouse.quality.bounds import Bounds, at_least, between
 from tallyhouse.quality.keys import duplicate_values
 from tallyhouse.quality.suite import DataTest
+from tallyhouse.sources import tables
 from tallyhouse.warehouse.rules import (
     AGGREGATE_KEY,
     CUSTOMER_DAY,
@@ -23,11 +24,15 @@ LAYERS = (BRONZE, SILVER, GOLD)
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """A table that is upserted on ``key``, with the columns to test for uniqueness, nulls, range."""
+    """A table that is made from a ``source`` or from other models, and upserted on ``key``.
+
+    ``unique``, ``not_null`` and ``ranges`` declare the tests of its columns.
+    """
 
     name: str
     layer: str
     key: tuple[str, ...]
+    source: str | None = None
     depends_on: tuple[Model, ...] = ()
     unique: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
@@ -38,7 +43,14 @@ class Model:
         """A table whose key has the day is stored by day, so a load touches only its own days."""
         return "record_date" if "record_date" in self.key else None
 
+    def sources(self) -> set[str]:
+        """The source tables behind this one, directly or through other models."""
+        if self.source:
+            return {self.source}
+        return {name for upstream in self.depends_on for name in upstream.sources()}
+
     def tests(self) -> list[DataTest]:
+        """The declared tests, ready for a suite."""
         return [
             *(DataTest("unique", partial(duplicate_values, column=c), c) for c in self.unique),
             *(DataTest("not_null", rows.not_null(c), c) for c in self.not_null),
@@ -52,6 +64,7 @@ CUSTOMERS = Model(
     "silver_customer_information",
     SILVER,
     key=("customer_id",),
+    source=tables.CUSTOMER_CHANGES,
     unique=("customer_id",),
     not_null=("customer_id", "first_name", "last_name"),
 )
@@ -59,6 +72,7 @@ RISK_DRIVERS = Model(
     "silver_customer_drivers",
     SILVER,
     key=CUSTOMER_DAY,
+    source=tables.RISK_DRIVERS,
     unique=("customer_id",),
     not_null=("customer_id",),
     ranges=(
@@ -70,6 +84,7 @@ LOANS = Model(
     "silver_loan_transactions",
     SILVER,
     key=LOAN_KEY,
+    source=tables.LOANS,
     unique=("customer_id",),
     not_null=("customer_id",),
     ranges=(

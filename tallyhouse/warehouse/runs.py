@@ -13,13 +13,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named, none_null
 from tallyhouse.operators.incremental import SchemaChangeError, replace_partitions
+from tallyhouse.operators.reshape import union_tables
 from tallyhouse.quality.suite import ERROR, Outcome, all_passed, outcome_table
 from tallyhouse.session import in_parallel, small_table
 from tallyhouse.sources.files import SharedPath
+from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.landing import LandingZone
 from tallyhouse.warehouse.models import GOLD, MODELS, SILVER, WAVES, Model
-from tallyhouse.warehouse.store import Days, Warehouse
+from tallyhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -77,10 +80,11 @@ def gated_build(
     ``status``, and is stored together with the outcomes of the tests that ran.
     """
     spark = warehouse.spark
+    batches = warehouse.batches(Days.only(day))
     outcomes: dict[Model, list[Outcome]] = {}
 
     def build(model: Model) -> list[Outcome]:
-        warehouse.load_table(model, Days.only(day))
+        warehouse.load_table(model, batches)
         return warehouse.test_table(model)
 
     def held_back(model: Model) -> bool:
@@ -177,6 +181,16 @@ def run_from_files(
     return warehouse
 
 
+def rows_per_day(warehouse: Warehouse) -> DataFrame:
+    """Per table and day the ``row_count``, and the ``null_key_rows`` that a rerun would double."""
+
+    def counted(model: Model) -> DataFrame:
+        counts = {"row_count": "count(*)", "null_key_rows": F.count_if(~none_null(model.key))}
+        return warehouse.table(model).read().groupBy("record_date").agg(*named(counts))
+
+    return union_tables({model.name: counted(model) for model in warehouse.stored}, "table_name")
+
+
 def _default_run_id(days: Days) -> str:
     return f"backfill-{days.first}-to-{days.last}"
 

@@ -3,55 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.history import join_as_of
-from tallyhouse.operators.incremental import last_batch_wins, upsert
+from tallyhouse.operators.incremental import upsert
 from tallyhouse.quality.suite import Outcome, run_suite
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.day_files import CUSTOMER_FILES, FEEDS, LOAN_FILES, RISK_DRIVER_FILES, Feed
+from tallyhouse.sources.day_files import FEEDS, Feed
 from tallyhouse.sources.stored_table import Progress, StoredTable
-from tallyhouse.warehouse import models, rules
+from tallyhouse.sources.tables import read_source
+from tallyhouse.warehouse import models
+from tallyhouse.warehouse.batches import Batches
+from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.models import MODELS, WAVES, Model
 
 
-@dataclass(frozen=True)
-class Days:
-    """The days from ``first`` to ``last``, both included."""
-
-    first: date
-    last: date
-
-    def __post_init__(self) -> None:
-        if self.first > self.last:
-            raise ValueError(f"the first day, {self.first}, is after the last, {self.last}")
-
-    @classmethod
-    def only(cls, day: date) -> Days:
-        return cls(day, day)
-
-    @classmethod
-    def up_to(cls, day: date) -> Days:
-        return cls(date.min, day)
-
-    @classmethod
-    def before(cls, day: date) -> Days:
-        return cls(date.min, day - timedelta(days=1))
-
-    def each(self) -> list[date]:
-        return [self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1)]
-
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        return table.where(f"record_date BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
-
-    def has_partition(self, value: str | None) -> bool:
-        return value is not None and self.first <= date.fromisoformat(value) <= self.last
-
-
 def bronze_view(feed: Feed, source: DataFrame, lineage: Collection[str] = ()) -> DataFrame:
     """Expose a source as ``bronze_<source>``: any ``lineage`` columns, then the feed's, typed."""
     typed = [f"cast({c.name} AS {c.spark_type}) AS {c.name}" for c in feed.columns]
@@ -80,9 +47,28 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.stored = tuple(stored)
         self.nulls_equal = nulls_equal
-        self._bronze = {feed: bronze_view(feed, sources[feed.source]) for feed in FEEDS}
+        self._bronze = {
+            feed.source: bronze_view(feed, sources[feed.source])
+            for feed in FEEDS
+            if feed.source in sources
+        }
+
+    @classmethod
+    def over_feeds(
+        cls,
+        spark: SparkSession,
+        root: str,
+        data_dir: str,
+        stored: Collection[Model] = MODELS,
+        nulls_equal: bool = False,
+    ) -> Warehouse:
+        """A warehouse over the landed feeds in ``data_dir``. Only those it needs are opened."""
+        needed = {name for model in stored for name in model.sources()}
+        sources = {name: read_source(spark, data_dir, name) for name in needed}
+        return cls(spark, root, sources, stored, nulls_equal)
 
     def table(self, model: Model) -> StoredTable:
+        """Where a model is stored."""
         folder = model.name.removeprefix(f"{model.layer}_")
         return StoredTable(self.spark, f"{self.root}/{model.layer}/{folder}", model.partition_by)
 
@@ -100,21 +86,25 @@ class Warehouse:
         """
         if layer not in (None, *models.LAYERS):
             raise ValueError(f"layer must be one of {', '.join(models.LAYERS)}; got {layer!r}")
+        load_table = partial(self.load_table, batches=self.batches(days), run_id=run_id)
         removed: dict[Model, int] = {}
         for wave in WAVES:
             chosen = [m for m in wave if m in self.stored and layer in (None, m.layer)]
-            counts = in_parallel(self.spark, lambda m: self.load_table(m, days, run_id), chosen)
-            removed.update(zip(chosen, counts))
+            removed.update(zip(chosen, in_parallel(self.spark, load_table, chosen)))
         return removed
 
-    def load_table(self, model: Model, days: Days, run_id: str | None = None) -> int:
-        """Upsert some days into one table and return the number of rows it lost."""
+    def batches(self, days: Days) -> Batches:
+        """What some days add to the tables as they stand now."""
+        return Batches(days, self._bronze, {model: self.table(model) for model in self.stored})
+
+    def load_table(self, model: Model, batches: Batches, run_id: str | None = None) -> int:
+        """Upsert one table's batch and return the number of rows that the table lost."""
         return upsert(
             self.table(model),
-            self._batch(model, days),
+            batches.of(model),
             model.key,
             nulls_equal=self.nulls_equal,
-            progress=Progress(run_id, days.last.toordinal()) if run_id else None,
+            progress=Progress(run_id, batches.days.last.toordinal()) if run_id else None,
         )
 
     def test_table(self, model: Model) -> list[Outcome]:
@@ -126,41 +116,3 @@ class Warehouse:
         """Run the declared tests of all stored tables."""
         per_table = in_parallel(self.spark, self.test_table, self.stored)
         return [outcome for outcomes in per_table for outcome in outcomes]
-
-    def _batch(self, model: Model, days: Days) -> DataFrame:
-        """What the days add to a model."""
-        match model:
-            case models.CUSTOMERS:
-                changes = days.rows_of(self._bronze[CUSTOMER_FILES])
-                if days.first == days.last:
-                    return changes
-                return last_batch_wins(changes, model.key, "record_date")
-            case models.RISK_DRIVERS:
-                return rules.clean_risk_drivers(days.rows_of(self._bronze[RISK_DRIVER_FILES]))
-            case models.LOANS:
-                return rules.clean_loans(days.rows_of(self._bronze[LOAN_FILES]))
-            case models.LOANS_WITH_DRIVERS:
-                profiles = self._with_gender(self._rows(models.RISK_DRIVERS, days), days)
-                return rules.pair_loans(self._rows(models.LOANS, days), profiles)
-            case models.LOAN_AGGREGATES:
-                return rules.aggregate_loans(self._rows(models.LOANS_WITH_DRIVERS, days))
-        raise ValueError(f"{model.name} is not a table of this warehouse")
-
-    def _rows(self, model: Model, days: Days) -> DataFrame:
-        """A dated model's rows of some days, from its table if it has one."""
-        if model in self.stored:
-            return self.table(model).read(days.has_partition)
-        return self._batch(model, days)
-
-    def _with_gender(self, rows: DataFrame, days: Days) -> DataFrame:
-        """Add the gender that is on record when each row's day runs.
-
-        For one day that is what the customer table holds now. For a range the table has no single
-        state, so each day's is looked up in the feed of changes that the table is made from.
-        """
-        if days.first == days.last and models.CUSTOMERS in self.stored:
-            on_record = self.table(models.CUSTOMERS).read().select("customer_id", "gender")
-            return rows.join(on_record, "customer_id", "left")
-        changes = self._bronze[CUSTOMER_FILES].where(F.col("record_date") <= days.last)
-        genders = changes.select(*rules.CUSTOMER_DAY, "gender")
-        return join_as_of(rows, genders, ["customer_id"], "record_date")
