@@ -22,6 +22,7 @@ def data_dir(scale: str) -> str:
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
+    """All rows as plain tuples."""
     return _tuples(frame.toArrow())
 
 
@@ -30,9 +31,14 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence[Any]]) -> None:
     _assert_same(rows_of(frame), [tuple(row) for row in expected])
 
 
+def assert_values(frame: DataFrame, expected: Iterable[Any]) -> None:
+    """The frame's only column has exactly these values, in any order."""
+    assert_rows(frame, [(value,) for value in expected])
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the source tables in a folder registered under their names."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for name in SCHEMAS:
             path = Path(source_path(folder, name))
             files = path / "*.parquet" if path.is_dir() else path
@@ -79,7 +85,7 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
 
 
