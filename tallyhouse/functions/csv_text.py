@@ -65,7 +65,9 @@ def typed_value(value: Column, kind: str) -> Column:
     return F.when(F.rlike(value, F.lit(rf"\A{pattern}\z")), value.try_cast(spark_type))
 
 
-def kind_of(value: Column) -> Column:
-    """The most specific kind that a non-null value fits."""
-    fits = [F.when(F.isnotnull(typed_value(value, kind)), kind) for kind in KINDS]
-    return F.coalesce(*fits, F.lit(TEXT))
+def kind_of(value: Column, expected: Column) -> Column:
+    """The ``expected`` kind if a non-null value fits it, or else the most specific that does."""
+    fits = {kind: F.isnotnull(typed_value(value, kind)) for kind in KINDS}
+    as_expected = [F.when((expected == kind) & fit, kind) for kind, fit in fits.items()]
+    otherwise = [F.when(fit, kind) for kind, fit in fits.items()]
+    return F.coalesce(*as_expected, *otherwise, F.lit(TEXT))

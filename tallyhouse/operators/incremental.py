@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.skew import join_summary
-from tallyhouse.sources.stored_table import WRITE_ID, Folder, Progress, StoredTable, Version
+from tallyhouse.sources.stored_table import Chunk, Progress, StoredTable, summarize_by_file
 
 
 class SchemaChangeError(ValueError):
@@ -55,7 +55,7 @@ def append(table: StoredTable, batch: DataFrame, progress: Progress | None = Non
     base = table.version()
     if not base.includes(progress):
         batch = conform(batch, base.schema)
-        table.publish(base, batch.schema, [*base.folders, *table.stage(batch)], progress)
+        table.publish(base, batch.schema, [*base.chunks, *table.stage(batch)], progress)
 
 
 def replace_partitions(table: StoredTable, batch: DataFrame) -> None:
@@ -65,8 +65,7 @@ def replace_partitions(table: StoredTable, batch: DataFrame) -> None:
     base = table.version()
     batch = conform(batch, base.schema)
     added = table.stage(batch)
-    delivered = {folder.partition for folder in added}
-    kept = [folder for folder in base.folders if folder.partition not in delivered]
+    kept = sorted(set(base.chunks) - set(base.beside(added)))
     table.publish(base, batch.schema, [*kept, *added])
 
 
@@ -81,7 +80,7 @@ def upsert(
     """Remove the stored rows that have one of the batch's keys, then add the whole batch.
 
     Rows that share a key within the batch are all kept. A key holding a null equals nothing, so
-    such rows pile up when a batch is sent twice, unless ``nulls_equal`` is set. Only folders that
+    such rows pile up when a batch is sent twice, unless ``nulls_equal`` is set. Only files that
     lose some rows and keep others are rewritten. Returns the number of rows removed.
     """
     if not key:
@@ -91,22 +90,13 @@ def upsert(
         return 0
     batch = conform(batch, base.schema)
     added = table.stage(batch)
-    removed: dict[Folder, int] = {}
-    if rivals := _folders_that_may_match(table, base, added, key):
-        keys = table.scan(added, batch.schema).select(*key).distinct().selectExpr("*", "1 AS _hit")
-
-        def with_keys(folders: Sequence[Folder], how: str) -> DataFrame:
-            stored = table.scan(folders, batch.schema)
-            return join_summary(stored, keys, key, how, nulls_equal=nulls_equal)
-
-        marked = with_keys(rivals, "left")
-        tallies = table.summarize_by_folder(marked, rivals, F.count("_hit"), F.count("*"))
-        removed = {folder: hits for folder, (hits, _) in tallies.items() if hits}
-        if thinned := [folder for folder, (hits, rows) in tallies.items() if 0 < hits < rows]:
-            added += table.stage(with_keys(thinned, "left_anti").drop(WRITE_ID))
-    untouched = [folder for folder in base.folders if folder not in removed]
-    table.publish(base, batch.schema, [*untouched, *added], progress)
-    return sum(removed.values())
+    kept, removed = base.chunks, 0
+    if added and (rivals := base.beside(added) if table.partition_by in key else base.chunks):
+        keys = table.scan(added, batch.schema).select(*key).distinct()
+        survivors, removed = _without_keys(table, rivals, batch.schema, keys, nulls_equal)
+        kept = [*sorted(set(base.chunks) - set(rivals)), *survivors]
+    table.publish(base, batch.schema, [*kept, *added], progress)
+    return removed
 
 
 def last_batch_wins(rows: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
@@ -147,19 +137,37 @@ def fan_out(
     """
     spark = rows.sparkSession
     sorter = StoredTable(spark, f"{root}/_fan_out", partition_by=name_column)
-    written = {f.partition: f for f in sorter.stage(rows.where(F.col(name_column) != ""))}
+    staged = sorter.stage(rows.where(F.col(name_column) != ""))
+    written = {chunk.partition: chunk for chunk in staged}
     tables = {name: StoredTable(spark, f"{root}/{name}") for name in [*always, *written]}
     schema = rows.drop(name_column).schema
     for name, table in tables.items():
-        folders = [table.take_over(sorter, written[name])] if name in written else []
-        table.publish(table.version(), schema, folders)
+        chunks = [table.take_over(sorter, written[name])] if name in written else []
+        table.publish(table.version(), schema, chunks)
     return tables
 
 
-def _folders_that_may_match(
-    table: StoredTable, base: Version, added: Sequence[Folder], key: Sequence[str]
-) -> list[Folder]:
-    if table.partition_by not in key:
-        return list(base.folders) if added else []
-    delivered = {folder.partition for folder in added}
-    return [folder for folder in base.folders if folder.partition in delivered]
+def _without_keys(
+    table: StoredTable,
+    chunks: Sequence[Chunk],
+    schema: StructType,
+    keys: DataFrame,
+    nulls_equal: bool,
+) -> tuple[list[Chunk], int]:
+    """Chunks with the same rows as these except those that have a key, and the number left out.
+
+    A first pass reads only the key columns to find the files that hold such rows.
+    """
+
+    def joined(stored: DataFrame, how: str) -> DataFrame:
+        marks = keys.selectExpr("*", "1 AS _hit")
+        return join_summary(stored, marks, keys.columns, how, nulls_equal=nulls_equal)
+
+    marked = joined(table.scan(chunks, schema, origin=True), "left")
+    tallies = summarize_by_file(marked, F.count("_hit"), F.count("*"))
+    touched = {file.whole_folder for file, (hits, _) in tallies.items() if hits}
+    kept = [chunk for chunk in chunks if chunk.whole_folder not in touched]
+    kept += [f for f, (hits, _) in tallies.items() if not hits and f.whole_folder in touched]
+    if thinned := [file for file, (hits, rows) in tallies.items() if 0 < hits < rows]:
+        kept += table.stage(joined(table.scan(thinned, schema), "left_anti"))
+    return kept, sum(hits for hits, _ in tallies.values())

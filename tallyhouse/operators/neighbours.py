@@ -64,13 +64,14 @@ def _across_slices(
 ) -> DataFrame:
     columns = rows.columns
     whole_row = F.struct(*columns)
+    slices = shuffle_width(rows.sparkSession)
 
     # Identical rows cannot be told apart by a range, so they travel as one row with a count.
     # The ranges come from sampling: storing the slices makes both readers see the same ones.
     sliced = materialize(
         rows.groupBy(*columns)
         .agg(F.expr("count(*) AS _copies"))
-        .repartitionByRange(shuffle_width(rows.sparkSession), *group_by, *order)
+        .repartitionByRange(slices, *group_by, *order)
         .sortWithinPartitions(*group_by, *order)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() _place"),
         "sorted-slices",
@@ -86,10 +87,12 @@ def _across_slices(
         .withColumn("_copies", F.lit(0))
     )
 
+    # Each slice goes to a task of its own, where hashing would pile some of them up.
     # Of a row's copies one has the true neighbour; each of the others has another copy.
     window = Window.partitionBy("_slice", *group_by).orderBy("_place")
     pairs = (
         sliced.unionByName(lent)
+        .repartitionById(slices, "_slice")
         .withColumns({"_itself": whole_row, "_other": F.lag(whole_row, steps_back).over(window)})
         .where("_copies > 0")
         .select(*columns, F.expr(f"stack(2, _other, 1L, _itself, _copies - 1) AS ({name}, _times)"))

@@ -51,7 +51,7 @@ class PeriodLoader:
         """
         numbered = source.withColumn(PERIOD_NUMBER, self.period_number(self.time_column))
         if full_refresh or not self.table.exists():
-            self.table.publish(self.table.version(), numbered.schema, folders=[])
+            self.table.publish(self.table.version(), numbered.schema, chunks=[])
         after = self.high_water_mark()
         before = stop - timedelta(milliseconds=1) if stop else utc_now()
         if after >= before:
@@ -69,7 +69,7 @@ class PeriodLoader:
 
     def high_water_mark(self) -> datetime:
         """The greatest stored time, or ``start``. Only the last period's files are read."""
-        numbers = [int(folder.partition) for folder in self.table.version().folders]
+        numbers = [int(chunk.partition) for chunk in self.table.version().chunks]
         if not numbers:
             return self.start
         last = max(numbers)

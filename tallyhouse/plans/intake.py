@@ -85,11 +85,7 @@ def schema_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type in every day file and find those that the feed does not allow."""
     values = day_files.feed_values(_current_feed_files(spark, data_dir))
-    agreed_kinds = F.map_from_arrays(
-        per_feed(lambda feed: feed.headings), per_feed(lambda feed: [c.kind for c in feed.columns])
-    )
-    expected = F.try_element_at(agreed_kinds, "heading")
-    faults = layout.inferred_type_faults(values, ["object_key", "heading"], expected)
+    faults = layout.inferred_type_faults(values, ["object_key", "heading"])
     return faults.withColumnRenamed("heading", "column_name")
 
 

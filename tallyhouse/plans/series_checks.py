@@ -59,7 +59,7 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_sequential_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily feed, the days that do not directly follow the feed's previous day."""
     feeds = union_tables(read_daily_feeds(spark, data_dir), "table_name", include=["record_date"])
-    days = Days.up_to(LAST_DAY).rows_of(feeds).distinct()
+    days = materialize(Days.up_to(LAST_DAY).rows_of(feeds).distinct(), "feed-days")
     return sequences.sequence_breaks(days, "record_date", unit="day", group_by=["table_name"])
 
 

@@ -1,37 +1,37 @@
-"""The streaming jobs, each seeded with the history of its source until it has caught up."""
+"""The streaming jobs, each run over the history of its source until it has caught up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.tables import RISK_DRIVERS, read_source
+from tallyhouse.sources.tables import RISK_DRIVERS, read_source, source_path
 from tallyhouse.sources.workspace import work_folder
 from tallyhouse.streaming.jobs import CurrentCustomers, EventMonitor, FileLanding, LoanTotals
 from tallyhouse.streaming.runner import StreamJob
 
-SEED_BATCHES = 3
+REPLAY_BATCHES = 3
 
 
 def stream_land_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land loan files as they arrive; the result holds the same loans as a full refresh would."""
-    return _seeded(FileLanding(spark, work_folder(spark, "loan-file-stream")), data_dir)
+    return _replayed(FileLanding(spark, work_folder(spark, "loan-file-stream")), data_dir)
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per customer from a stream of changes."""
-    return _seeded(CurrentCustomers(spark, work_folder(spark, "customer-stream")), data_dir)
+    return _replayed(CurrentCustomers(spark, work_folder(spark, "customer-stream")), data_dir)
 
 
 def stream_loan_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily loan totals by segment and currency current as loans stream in."""
     risk_drivers = read_source(spark, data_dir, RISK_DRIVERS)
-    return _seeded(LoanTotals(spark, work_folder(spark, "loan-stream"), risk_drivers), data_dir)
+    return _replayed(LoanTotals(spark, work_folder(spark, "loan-stream"), risk_drivers), data_dir)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per hour the repeated, untimed, late, future and misplaced portal events."""
-    return _seeded(EventMonitor(spark, work_folder(spark, "event-stream")), data_dir)
+    return _replayed(EventMonitor(spark, work_folder(spark, "event-stream")), data_dir)
 
 
-def _seeded(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.seed(read_source(job.spark, data_dir, job.source), SEED_BATCHES)
+def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.replay(source_path(data_dir, job.source), REPLAY_BATCHES)

@@ -115,21 +115,20 @@ def type_in(name: str, types: Sequence[str]) -> Column:
     return _only_if(observed.isNull() | ~observed.isin(allowed), finding)
 
 
-def inferred_type_faults(values: DataFrame, group_by: Sequence[str], expected: Column) -> DataFrame:
-    """The groups of text ``value``s whose kind is not the ``expected`` one.
+def inferred_type_faults(values: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """The groups in which a text ``value`` is not of the group's ``expected_type``.
 
     ``observed_type`` is the most specific kind that fits all of a group's values, and
-    ``bad_values`` counts those that are not of the ``expected_type``. Any value is valid text, and
-    an integer is a valid decimal. ``expected`` may depend on the group columns only.
+    ``bad_values`` counts those that are not of the expected one. Any value is valid text, and an
+    integer is a valid decimal.
     """
     fitting = {kind: f"kind = '{kind}'" for kind in KINDS}
     fitting["decimal"] = "kind IN ('integer', 'decimal')"
     common_kind = " ".join(f"WHEN bool_and({fits}) THEN '{kind}'" for kind, fits in fitting.items())
     is_expected = " ".join(f"WHEN '{kind}' THEN {fits}" for kind, fits in fitting.items())
     return (
-        values.withColumn("expected_type", expected)
-        .where(F.col("expected_type") != TEXT)
-        .withColumn("kind", kind_of(F.col("value")))
+        values.where(F.col("expected_type") != TEXT)
+        .withColumn("kind", kind_of(F.col("value"), F.col("expected_type")))
         .groupBy(*group_by, "expected_type")
         .agg(
             F.expr(f"CASE {common_kind} ELSE '{TEXT}' END AS observed_type"),

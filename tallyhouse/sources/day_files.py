@@ -186,19 +186,23 @@ def feed_values(files: DataFrame) -> DataFrame:
     """Every non-null value that can be put under a heading, whether or not it has the right type.
 
     That takes a sound header, valid quoting and the right number of fields. The columns are
-    ``object_key``, the upper-case ``heading`` and the ``value``.
+    ``object_key``, the upper-case ``heading``, its ``expected_type`` and the ``value``.
     """
+    headings = per_feed(lambda feed: feed.headings)
+    agreed = F.map_from_arrays(headings, per_feed(lambda feed: [c.kind for c in feed.columns]))
+    kinds = F.transform("header", lambda heading: F.try_element_at(agreed, heading))
+    per_file = ("object_key", "header", "kinds")
+    # Conditions sit inside the generators, since as filters they would parse the text again.
     return (
         with_header(files)
-        .withColumn("sound", header_is_sound(per_feed(lambda feed: feed.headings)))
-        .select("object_key", "header", F.expr("posexplode_outer(if(sound, lines, NULL))"))
+        .withColumns({"sound": header_is_sound(headings), "kinds": kinds})
+        .selectExpr(*per_file, "posexplode_outer(if(sound, lines, NULL))")
         .where("pos > 0")
-        .select("object_key", "header", fields_of(F.col("col")).alias("fields"))
-        .selectExpr("*", "posexplode_outer(if(size(fields) = size(header), fields, NULL))")
+        .select(*per_file, fields_of(F.col("col")).alias("fields"))
+        .selectExpr(*per_file, "posexplode_outer(if(size(fields) = size(header), fields, NULL))")
         .where("col != ''")
-        .select(
-            "object_key", F.expr("header[pos] AS heading"), field_value(F.col("col")).alias("value")
-        )
+        .withColumn("value", field_value(F.col("col")))
+        .selectExpr("object_key", "header[pos] AS heading", "kinds[pos] AS expected_type", "value")
     )
 
 

@@ -1,7 +1,7 @@
 """Parquet tables that change in one step.
 
 Spark cannot overwrite a folder that it is reading, and a stopped overwrite leaves half a table.
-So every write goes to a new folder, and a small numbered file then says which folders count::
+So every write goes to a new folder, and a small numbered file then says which paths count::
 
     <table>/data/write_id=<id>/[<column>=<value>/]part-*.parquet
     <table>/versions/0000000007.json
@@ -28,24 +28,34 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.session import setting_unless_chosen
 from tallyhouse.sources.files import SharedPath
 
-WRITE_ID = "write_id"
+# The column in which ``scan`` can tell the file that a row comes from.
+ORIGIN = "_origin"
 
+_WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-class Folder(NamedTuple):
-    """The files that one write made for one partition; ``name`` is empty without partitions."""
+class Chunk(NamedTuple):
+    """The folder that one write made for one partition, or just one ``file`` in it.
+
+    ``folder`` is empty in a table without partitions.
+    """
 
     write_id: str
-    name: str = ""
+    folder: str = ""
+    file: str = ""
 
     @property
     def partition(self) -> str | None:
         """The partition's value as text."""
-        value = self.name.partition("=")[2]
+        value = self.folder.partition("=")[2]
         return None if value in ("", _NULL_PARTITION) else unquote(value)
 
+    @property
+    def whole_folder(self) -> Chunk:
+        return Chunk(self.write_id, self.folder)
+
 
 class Progress(NamedTuple):
     """How far a named writer has come. Stored with the rows, it makes a repeated write a no-op."""
@@ -60,7 +70,7 @@ class Version:
 
     number: int = 0
     schema: StructType | None = None
-    folders: tuple[Folder, ...] = ()
+    chunks: tuple[Chunk, ...] = ()
     positions: Mapping[str, int] = field(default_factory=dict)
 
     def includes(self, progress: Progress | None) -> bool:
@@ -69,12 +79,18 @@ class Version:
             return False
         return self.positions[progress.writer] >= progress.position
 
+    def beside(self, others: Sequence[Chunk]) -> list[Chunk]:
+        """The chunks that are in the same partition as one of the others."""
+        partitions = {chunk.partition for chunk in others}
+        return [chunk for chunk in self.chunks if chunk.partition in partitions]
+
 
 class StoredTable:
     """A table at ``path``, optionally kept in one folder per value of ``partition_by``.
 
     Rows are shuffled by partition before they are written, which gathers a small partition into one
-    file and splits a large one. With only a handful of partitions, turn ``rebalance`` off.
+    file and splits a large one. With only a handful of partitions, turn ``rebalance`` off. As ever
+    in Spark, empty text in the partition column comes back as null.
     """
 
     def __init__(
@@ -99,7 +115,7 @@ class StoredTable:
         return Version(
             number=max(numbers),
             schema=StructType.fromJson(stored["schema"]),
-            folders=tuple(Folder(*folder) for folder in stored["folders"]),
+            chunks=tuple(Chunk(*chunk) for chunk in stored["chunks"]),
             positions=stored["positions"],
         )
 
@@ -114,8 +130,8 @@ class StoredTable:
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        folders = [f for f in version.folders if wanted is None or wanted(f.partition)]
-        return self.scan(folders, version.schema).drop(WRITE_ID)
+        chunks = [chunk for chunk in version.chunks if wanted is None or wanted(chunk.partition)]
+        return self.scan(chunks, version.schema)
 
     def count(self) -> int:
         """The number of rows, 0 before the first write."""
@@ -127,10 +143,10 @@ class StoredTable:
         if not base.includes(progress):
             self.publish(base, rows.schema, self.stage(rows), progress)
 
-    def stage(self, rows: DataFrame) -> list[Folder]:
+    def stage(self, rows: DataFrame) -> list[Chunk]:
         """Write rows to new folders, which readers ignore until they are published."""
         write_id = uuid.uuid4().hex
-        target = self._folder_path(Folder(write_id))
+        target = self._location(Chunk(write_id))
         if self.partition_by is None:
             rows.write.parquet(target)
         else:
@@ -138,66 +154,76 @@ class StoredTable:
             arranged.write.partitionBy(self.partition_by).parquet(target)
         return self._folders_of(write_id)
 
-    def take_over(self, other: StoredTable, staged: Folder) -> Folder:
+    def take_over(self, other: StoredTable, staged: Chunk) -> Chunk:
         """Move a folder that another table has staged into this unpartitioned one."""
-        folder = Folder(uuid.uuid4().hex)
-        source = SharedPath(self.spark, other._folder_path(staged))
-        source.move_to(SharedPath(self.spark, self._folder_path(folder)))
-        return folder
-
-    def scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        """The rows of some folders, each with the id of the write that stored it."""
-        tagged = StructType([*schema.fields, StructField(WRITE_ID, StringType())])
-        if not folders:
-            nothing = [F.lit(None).cast(column.dataType).alias(column.name) for column in tagged]
+        chunk = Chunk(uuid.uuid4().hex)
+        source = SharedPath(self.spark, other._location(staged))
+        source.move_to(SharedPath(self.spark, self._location(chunk)))
+        return chunk
+
+    def scan(self, chunks: Sequence[Chunk], schema: StructType, origin: bool = False) -> DataFrame:
+        """The rows of some chunks, published or not; with ``origin`` also the column ``ORIGIN``."""
+        if not chunks:
+            nothing = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nothing)
-        reader = self.spark.read.schema(tagged).option("basePath", f"{self.path}/data")
-        # Left alone, Spark starts a task per folder, which costs far more than the listing does.
+        on_disk = StructType([*schema.fields, StructField(_WRITE_ID, StringType())])
+        reader = self.spark.read.schema(on_disk).option("basePath", f"{self.path}/data")
+        # Left alone, Spark starts a task per path, which costs far more than the listing does.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with setting_unless_chosen(self.spark, _LISTING_TASKS, cores):
-            rows = reader.parquet(*map(self._folder_path, folders))
-        return rows.selectExpr(*map(quoted, tagged.names))
-
-    def summarize_by_folder(
-        self, scanned: DataFrame, folders: Sequence[Folder], *measures: Column
-    ) -> dict[Folder, tuple]:
-        """Aggregate rows that come from ``scan(folders)``. One row per folder is fetched."""
-        value = F.col(self.partition_by) if self.partition_by else F.lit(None)
-        by_identity = {(folder.write_id, folder.partition): folder for folder in folders}
-        summaries = scanned.groupBy(WRITE_ID, value.cast("string")).agg(*measures).collect()
-        return {by_identity[row[:2]]: row[2:] for row in summaries}
+            rows = reader.parquet(*map(self._location, chunks))
+        columns = [quoted(name) for name in schema.names]
+        if origin:
+            columns.append(f"substring_index(_metadata.file_path, '/{_WRITE_ID}=', -1) {ORIGIN}")
+        return rows.selectExpr(*columns)
 
     def publish(
         self,
         base: Version,
         schema: StructType,
-        folders: Sequence[Folder],
+        chunks: Sequence[Chunk],
         progress: Progress | None = None,
     ) -> None:
-        """Make ``folders`` the table's content. Fails unless ``base`` is still the latest state."""
-        if any(folder.name.partition("=")[0] != (self.partition_by or "") for folder in folders):
+        """Make ``chunks`` the table's content. Fails unless ``base`` is still the latest state."""
+        if any(chunk.folder.partition("=")[0] != (self.partition_by or "") for chunk in chunks):
             raise ValueError(f"{self.path} is not stored with partition_by={self.partition_by!r}")
         positions = dict(base.positions)
         if progress is not None:
             positions[progress.writer] = progress.position
-        state = {"schema": schema.jsonValue(), "folders": folders, "positions": positions}
+        state = {"schema": schema.jsonValue(), "chunks": chunks, "positions": positions}
         self._version_file(base.number + 1).create_text(json.dumps(state))
 
     def unused_paths(self) -> list[str]:
-        """Folders that were replaced or never published, for a retention job to remove."""
+        """Folders and files that were replaced or never published. Ask while nobody writes."""
+        live = set(self.version().chunks)
+        partly_live = {chunk.whole_folder for chunk in live if chunk.file}
         writes = SharedPath(self.spark, f"{self.path}/data").children()
-        present = [f for name in writes for f in self._folders_of(name.partition("=")[2])]
-        live = set(self.version().folders)
-        return [self._folder_path(folder) for folder in present if folder not in live]
-
-    def _folders_of(self, write_id: str) -> list[Folder]:
+        folders = {folder for name in writes for folder in self._folders_of(name.split("=")[1])}
+        files = {
+            folder._replace(file=name)
+            for folder in partly_live
+            for name in SharedPath(self.spark, self._location(folder)).children()
+            if name.endswith(".parquet")
+        }
+        return sorted(map(self._location, (folders - partly_live | files) - live))
+
+    def _folders_of(self, write_id: str) -> list[Chunk]:
         if self.partition_by is None:
-            return [Folder(write_id)]
-        names = SharedPath(self.spark, self._folder_path(Folder(write_id))).children()
-        return [Folder(write_id, name) for name in names if "=" in name]
+            return [Chunk(write_id)]
+        names = SharedPath(self.spark, self._location(Chunk(write_id))).children()
+        return [Chunk(write_id, name) for name in names if "=" in name]
 
-    def _folder_path(self, folder: Folder) -> str:
-        return f"{self.path}/data/{WRITE_ID}={folder.write_id}/{folder.name}".rstrip("/")
+    def _location(self, chunk: Chunk) -> str:
+        return f"{self.path}/data/{_WRITE_ID}=" + "/".join(filter(None, chunk))
 
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/versions/{number:010d}.json")
+
+
+def summarize_by_file(scanned: DataFrame, *measures: Column) -> dict[Chunk, tuple]:
+    """Aggregate rows that were scanned with their origin. One row per file is fetched."""
+    summaries = {}
+    for origin, *values in scanned.groupBy(ORIGIN).agg(*measures).collect():
+        *folder, file = unquote(origin).split("/")
+        summaries[Chunk(*folder, file=file)] = tuple(values)
+    return summaries

@@ -154,14 +154,11 @@ class EventMonitor(StreamJob):
             return
         events = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
         staged = self.seen.stage(events)
-        months = {folder.partition for folder in staged}
-        same_months = [folder for folder in ledger.folders if folder.partition in months]
-        increments = self._hourly_counts(
-            self.seen.scan(staged, events.schema), self.seen.scan(same_months, events.schema)
-        )
+        earlier = self.seen.scan(ledger.beside(staged), events.schema)
+        increments = self._hourly_counts(self.seen.scan(staged, events.schema), earlier)
         # The ledger goes last: after a stop in between, the replayed batch only completes it.
         add_to_totals(self.table, increments, ["hour_start"], progress)
-        self.seen.publish(ledger, events.schema, [*ledger.folders, *staged], progress)
+        self.seen.publish(ledger, events.schema, [*ledger.chunks, *staged], progress)
 
     def result(self) -> DataFrame:
         return self.table.read()

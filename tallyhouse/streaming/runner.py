@@ -10,11 +10,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import shuffle_width
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.stored_table import Progress
 from tallyhouse.sources.tables import SCHEMAS
 
+_MOST_ROWS_PER_FILE = 100_000
+
 
 class StreamJob(ABC):
     """Keeps tables current from a stream of rows of the table ``source``.
@@ -68,16 +69,26 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def seed(self, history: DataFrame, batches: int) -> DataFrame:
-        """Catch up with the rows of a table, in about that many batches.
+    def replay(self, path: str, batches: int) -> DataFrame:
+        """Catch up with a whole source table in about that many batches.
 
-        The rows become the first files of ``root/inbox``, which the job can watch from then on.
-        A restart finds and reuses them.
+        A stream takes whole files. A table of many is read where it lies; one of too few is first
+        cut into smaller files below ``root``, which a restart finds and reuses.
         """
+        if self._count_files(path) < max(batches, 2):
+            path = self._cut_up(path, batches)
+        return self.catch_up(self.watch(path, math.ceil(self._count_files(path) / batches)))
+
+    def _count_files(self, path: str) -> int:
+        names = SharedPath(self.spark, path).children()
+        return sum(not name.startswith(("_", ".")) for name in names)
+
+    def _cut_up(self, path: str, pieces: int) -> str:
         inbox = f"{self.root}/inbox"
-        files_per_batch = math.ceil(shuffle_width(self.spark) / batches)
         if not SharedPath(self.spark, inbox).exists():
+            rows = self.spark.read.schema(SCHEMAS[self.source]).parquet(path)
+            rows_per_file = min(math.ceil(rows.count() / pieces), _MOST_ROWS_PER_FILE)
             draft = f"{inbox}.{uuid.uuid4().hex}.draft"
-            history.repartition(batches * files_per_batch).write.parquet(draft)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
             SharedPath(self.spark, draft).move_to(SharedPath(self.spark, inbox))
-        return self.catch_up(self.watch(inbox, files_per_batch))
+        return inbox

@@ -35,9 +35,30 @@ def test_with_nulls_equal_a_batch_can_be_sent_twice(frame, by_day):
 
 def test_upsert_leaves_the_files_of_unaffected_days_alone(frame, by_day):
     upsert(by_day, frame(ROWS, [(1, "a", 1), (2, "a", 1), (3, "a", 1)]), KEY)
-    before = set(by_day.version().folders)
+    before = set(by_day.version().chunks)
     upsert(by_day, frame(ROWS, [(2, "a", 2), (3, "new", 2)]), KEY)
-    assert {folder.partition for folder in before - set(by_day.version().folders)} == {"2"}
+    assert {chunk.partition for chunk in before - set(by_day.version().chunks)} == {"2"}
+
+
+def test_upsert_rewrites_only_the_files_that_hold_a_key(spark, frame, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.overwrite(spark.range(0, 40, numPartitions=4).selectExpr("id", "'old' AS state"))
+    original = set(table.read().inputFiles())
+    for changed in (5, 15, 5):
+        assert upsert(table, frame("id long, state string", [(changed, "new")]), ["id"]) == 1
+    assert_rows(table.read(), [(n, "new" if n in (5, 15) else "old") for n in range(40)])
+
+    live = set(table.read().inputFiles())
+    assert len(original & live) == 2
+    unused = set(spark.read.parquet(*table.unused_paths()).inputFiles())
+    assert unused >= original - live and not unused & live
+
+
+def test_upsert_into_partitions_with_awkward_names(spark, frame, tmp_path):
+    table, kinds = StoredTable(spark, tmp_path / "a b", "id"), ["a/b=c", "50%", "x +y", "é"]
+    upsert(table, frame(ROWS, [(day, kind, 0) for day in (1, 2) for kind in kinds]), KEY)
+    upsert(table, frame(ROWS, [(2, kind, 1) for kind in kinds]), KEY)
+    assert_rows(table.read(), [(day, kind, day - 1) for day in (1, 2) for kind in kinds])
 
 
 @pytest.mark.parametrize(
@@ -128,7 +149,7 @@ class TestPeriodLoader:
         stage = loader.table.stage
 
         def stage_only_into_an_empty_table(rows):
-            if loader.table.version().folders:
+            if loader.table.version().chunks:
                 raise OSError("storage is away")
             return stage(rows)
 

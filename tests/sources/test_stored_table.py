@@ -49,7 +49,7 @@ def test_a_table_cannot_change_its_partitioning_by_accident(frame, spark, tmp_pa
     careless = StoredTable(spark, tmp_path)
     base = careless.version()
     with pytest.raises(ValueError, match="partition_by"):
-        careless.publish(base, base.schema, base.folders)
+        careless.publish(base, base.schema, base.chunks)
 
 
 def test_an_absent_table_cannot_be_read(spark, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans import streams_sql
-from tallyhouse.sources.tables import PORTAL_EVENTS, RISK_DRIVERS, read_source
+from tallyhouse.sources.tables import PORTAL_EVENTS, RISK_DRIVERS, read_source, source_path
 from tallyhouse.streaming.jobs import CurrentCustomers, EventMonitor, FileLanding, LoanTotals
 from tests.odd_rows import odd_sources, write_rows
 from tests.support import assert_matches_sql
@@ -46,13 +46,24 @@ def test_the_monitor_survives_a_stop_between_its_two_tables(spark, odd_dir, tmp_
     def stop(*arguments):
         raise OSError("power cut")
 
-    events = read_source(spark, odd_dir, PORTAL_EVENTS)
+    events = source_path(odd_dir, PORTAL_EVENTS)
     doomed = EventMonitor(spark, tmp_path)
     doomed.seen.publish = stop
     with pytest.raises(StreamingQueryException, match="OSError: power cut"):
-        doomed.seed(events, batches=2)
+        doomed.replay(events, batches=2)
     assert doomed.table.exists()
 
     restarted = EventMonitor(spark, tmp_path)
-    assert_matches_sql(restarted.seed(events, batches=2), FINAL_TABLES[EventMonitor], odd_dir)
+    assert_matches_sql(restarted.replay(events, batches=2), FINAL_TABLES[EventMonitor], odd_dir)
     assert restarted.table.version().number == 2
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+    job = CurrentCustomers(spark, tmp_path / "job")
+    rows = odd_sources()[job.source]
+    for n in range(4):
+        write_rows(tmp_path / "feed" / f"{n}.parquet", job.source, rows[n::4])
+    result = job.replay(f"{tmp_path}/feed", batches=2)
+    assert_matches_sql(result, FINAL_TABLES[CurrentCustomers], odd_dir)
+    assert job.table.version().number == 2
+    assert not (tmp_path / "job" / "inbox").exists()
