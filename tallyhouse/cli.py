@@ -5,11 +5,11 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.catalog import JOBS
+from tallyhouse.plans.catalog import JOBS, Job, parameters
 from tallyhouse.plans.settings import DEFAULT_TARGET_DAY
 from tallyhouse.session import build_session
 from tallyhouse.sources import tables
@@ -34,6 +34,15 @@ STREAM_JOBS = {
     "event-monitor": EventMonitor,
 }
 
+# How a job's parameter is read from text, by the type of its default.
+_READERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    int: int,
+    float: float,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -116,13 +125,27 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _job(spark: SparkSession, options: Namespace) -> None:
     """Run a report or check by name, and show its first rows or write all of them."""
-    result = JOBS[options.name](spark, options.data)
+    job = JOBS[options.name]
+    result = job(spark, options.data, **_job_arguments(job, options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
         _show(result)
 
 
+def _job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    defaults, arguments = parameters(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{name} is not among this job's parameters: {', '.join(defaults)}")
+        try:
+            arguments[name] = _READERS.get(type(defaults[name]), str)(text)
+        except (KeyError, ValueError):
+            raise SystemExit(f"{name} needs a value like {defaults[name]}, not {text!r}") from None
+    return arguments
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse.over_feeds(spark, options.root, options.data, nulls_equal=options.nulls_equal)
 
@@ -193,5 +216,6 @@ def _parser() -> ArgumentParser:
 
     job = command("job", _job, data)
     job.add_argument("name", choices=JOBS, metavar="name", help=", ".join(JOBS))
+    job.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="job parameters")
     job.add_argument("--output", help="new folder for the result, as Parquet")
     return parser

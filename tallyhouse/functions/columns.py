@@ -22,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(columns: Mapping[str, Expression]) -> list[Column]:
     """The expressions of a mapping, each called by its key."""
     return [as_column(expression).alias(name) for name, expression in columns.items()]

@@ -151,19 +151,16 @@ def open_ranges_by_day(
     """
     spine = day_spine(ranges.sparkSession, start, end)
     owner_so_far = Window.partitionBy(*owner).orderBy("date_day")
+    opens, closes = F.greatest(lower, periods.as_date(start)), F.least(upper, periods.as_date(end))
+    edges = F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("date_day", "step")
     steps = (
-        ranges.where(f"{lower} IS NOT NULL")
-        .selectExpr(
-            *owner,
-            f"greatest({lower}, DATE '{start}') AS opens",
-            f"least({upper}, DATE '{end}') AS closes",
-        )
-        .where("opens < closes")
-        .selectExpr(*owner, "stack(2, opens, 1, closes, -1) AS (date_day, step)")
+        ranges.where(F.isnotnull(lower) & (opens < closes))
+        .select(*owner, edges)
         .groupBy(*owner, "date_day")
         .agg(F.sum("step").alias("range_step"))
-        .withColumn("open", F.sum("range_step").over(owner_so_far))
-        .selectExpr("date_day", "range_step", "int(open > 0) - int(open > range_step) owner_step")
+        .withColumn("open_after", F.sum("range_step").over(owner_so_far))
+        .withColumn("owner_step", F.expr("int(open_after > 0) - int(open_after - range_step > 0)"))
+        .select("date_day", "range_step", "owner_step")
     )
     so_far = Window.orderBy("date_day")
     return (

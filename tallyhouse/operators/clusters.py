@@ -53,10 +53,8 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         pieces = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
         proposals = _label_within_pieces(pieces, edges_per_piece, seed)
-        labels = materialize(
-            proposals.groupBy("node").agg(F.expr(f"min_by(label, xxhash64(label, {seed})) label")),
-            "component-labels",
-        )
+        winner = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
+        labels = materialize(proposals.groupBy("node").agg(winner), "component-labels")
         passes.append(labels)
         edges = materialize(_edges_between_labels(edges, labels), "component-edges")
         if edges.isEmpty():

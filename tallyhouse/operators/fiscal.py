@@ -54,7 +54,7 @@ class FiscalCalendar:
                 "fiscal_week_of_year - 13 * (fiscal_quarter_number - 1) AS _week_of_quarter",
                 """1 + int(_week_of_quarter > 4) + int(_week_of_quarter > 9)
                    AS fiscal_period_of_quarter""",
-                "3 * (fiscal_quarter_number - 1) + fiscal_period_of_quarter fiscal_period_number",
+                "3 * fiscal_quarter_number - 3 + fiscal_period_of_quarter AS fiscal_period_number",
                 """_week_of_quarter - element_at(array(0, 4, 9), fiscal_period_of_quarter)
                    AS fiscal_week_of_period""",
                 "week_start_date - 7 * (fiscal_week_of_period - 1) AS period_start_date",

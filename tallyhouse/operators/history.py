@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.skew import join_summary
 
 
@@ -51,13 +52,13 @@ def join_as_of(rows: DataFrame, changes: DataFrame, key: Sequence[str], day: str
     The columns of ``changes`` other than the key and the day are added, and are null for a row
     that precedes all changes. Null keys and days match nothing.
     """
-    changes = changes.where(f"{day} IS NOT NULL").withColumnRenamed(day, "_since")
+    changes = changes.where(F.isnotnull(day)).withColumnRenamed(day, "_since")
     spans = (
         changes.select(*key, "_since")
         .distinct()
         .withColumn("_until", F.lead("_since").over(Window.partitionBy(*key).orderBy("_since")))
     )
-    in_force = F.expr(f"_since <= {day} AND (_until IS NULL OR {day} < _until)")
+    in_force = F.expr(f"_since <= {quoted(day)} AND (_until IS NULL OR {quoted(day)} < _until)")
     dated = join_summary(rows, spans, key, "left", condition=in_force).drop("_until")
     return join_summary(dated, changes, [*key, "_since"], "left").drop("_since")
 

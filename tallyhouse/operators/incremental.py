@@ -110,7 +110,8 @@ def last_batch_wins(rows: DataFrame, key: Sequence[str], batch: str) -> DataFram
         .agg(F.min(batch).alias("_first_batch"), F.max(batch).alias("_last_batch"))
         .where("_first_batch < _last_batch")
     )
-    return join_summary(rows, resent, key, "left_anti", condition=F.expr(f"{batch} < _last_batch"))
+    superseded = F.col(batch) < F.col("_last_batch")
+    return join_summary(rows, resent, key, "left_anti", condition=superseded)
 
 
 def add_to_totals(

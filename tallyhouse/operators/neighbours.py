@@ -73,7 +73,7 @@ def _across_slices(
         .agg(F.expr("count(*) AS _copies"))
         .repartitionByRange(slices, *group_by, *order)
         .sortWithinPartitions(*group_by, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() _place"),
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
         "sorted-slices",
     )
 

@@ -36,6 +36,8 @@ def join_summary(
     """
     if not nulls_equal:
         summary = summary.where(none_null(key))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(none_null(key))
     renamed = {name: f"_summary_key_{place}" for place, name in enumerate(key)}
     same_key = F.expr(" AND ".join(f"{quoted(old)} <=> {new}" for old, new in renamed.items()))
     matches = same_key if condition is None else same_key & condition
@@ -50,7 +52,8 @@ def split_hot_groups(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Da
     """
     spark = rows.sparkSession
     tasks = shuffle_width(spark)
-    sizes = rows.select(*key).sample(_PROBE_SHARE, seed=1).groupBy(*key).agg(F.expr("count(*) _n"))
+    probe = rows.select(*key).sample(_PROBE_SHARE, seed=1)
+    sizes = probe.groupBy(*key).agg(F.count("*").alias("_n"))
     fair_share = sizes.agg(F.sum("_n") / tasks).scalar()
     limit = F.greatest(fair_share, F.lit(SMALL_GROUP_ROWS * _PROBE_SHARE))
     # Fewer groups than tasks can each exceed a fair share, which bounds this list.

@@ -90,20 +90,7 @@ def exact_quantiles(
         rows.select(*group_by, as_column(value).cast("double").alias("_value"))
     )
     range_key = [*group_by, "_range"]
-    in_group = Window.partitionBy(*group_by)
-    # The two places, counted from 0, between which a quantile lies, and the range holding each.
-    wanted = materialize(
-        values.groupBy(*range_key)
-        .agg(F.count("_value").alias("_size"))
-        .withColumn("_total", F.sum("_size").over(in_group))
-        .withColumn("_before", F.sum("_size").over(in_group.orderBy("_range")) - F.col("_size"))
-        .withColumn("percent", F.explode(F.lit(list(dict.fromkeys(percents)))))
-        .withColumn("_spot", F.expr("greatest(_total - 1, 0) * double(percent) / 100"))
-        .selectExpr("*", "stack(2, false, floor(_spot), true, ceil(_spot)) AS (_upper, _place)")
-        .where("_total = 0 OR _place - _before BETWEEN 0 AND _size - 1")
-        .selectExpr(*range_key, "percent", "_upper", "_spot % 1 _weight", "_place - _before _skip"),
-        "quantile-ranges",
-    )
+    wanted = materialize(_wanted_places(values, percents, group_by), "quantile-ranges")
     ranked = (
         join_summary(values, wanted, range_key, "left_semi", nulls_equal=True)
         .groupBy(*range_key, "_value")
@@ -111,13 +98,35 @@ def exact_quantiles(
         .withColumn("_end", F.sum("_copies").over(Window.partitionBy(*range_key).orderBy("_value")))
     )
     at_place = F.expr("_skip BETWEEN _end - _copies AND _end - 1")
+    interpolated = F.expr("if(_low = _high, _low, _low + (_high - _low) * _weight) AS quantile")
     return (
         join_summary(ranked, wanted, range_key, nulls_equal=True, condition=at_place)
         .groupBy(*group_by, "percent", "_weight")
         .agg(F.expr("min_by(_value, _upper) AS _low"), F.expr("max_by(_value, _upper) AS _high"))
-        .selectExpr(
-            *group_by, "percent", "if(_low = _high, _low, _low + (_high - _low) * _weight) quantile"
-        )
+        .select(*group_by, "percent", interpolated)
+    )
+
+
+def _wanted_places(
+    values: DataFrame, percents: Sequence[float], group_by: Sequence[str]
+) -> DataFrame:
+    """Per group and percent the two values between which the quantile lies.
+
+    Each is given by its ``_range`` and the number of values to ``_skip`` in it. ``_weight`` is the
+    share of the ``_upper`` one.
+    """
+    in_group = Window.partitionBy(*group_by)
+    return (
+        values.groupBy(*group_by, "_range")
+        .agg(F.count("_value").alias("_size"))
+        .withColumn("_total", F.sum("_size").over(in_group))
+        .withColumn("_before", F.sum("_size").over(in_group.orderBy("_range")) - F.col("_size"))
+        .withColumn("percent", F.explode(F.lit(list(dict.fromkeys(percents)))))
+        .withColumn("_spot", F.expr("greatest(_total - 1, 0) * double(percent) / 100"))
+        .selectExpr("*", "stack(2, false, floor(_spot), true, ceil(_spot)) AS (_upper, _place)")
+        .selectExpr("*", "_spot % 1 AS _weight", "_place - _before AS _skip")
+        .where("_total = 0 OR _skip BETWEEN 0 AND _size - 1")
+        .select(*group_by, "_range", "percent", "_upper", "_weight", "_skip")
     )
 
 
@@ -148,7 +157,8 @@ def estimate_quantiles(
         F.percentile_approx(column, shares, accuracy).alias("_estimates"),
     )
     listed = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("_at", "percent"))
-    return listed.selectExpr(*group_by, "percent", "value_count", "get(_estimates, _at) estimate")
+    estimate = F.get("_estimates", "_at").alias("estimate")
+    return listed.select(*group_by, "percent", "value_count", estimate)
 
 
 def estimate_distinct(

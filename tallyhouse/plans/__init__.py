@@ -1,7 +1,7 @@
 """The bank's jobs and reports, each a function of a session and the folder with the source tables.
 
-A job fixes the parameters, such as dates, columns and limits, and leaves the work to the operators,
-checks and warehouse code. A job that stores tables does so in a new folder below the session's
-checkpoint folder. Beside each module, ``<module>_sql`` states the same results as DuckDB SQL, which
-the tests compare them with.
+A job chooses tables, columns and limits, and leaves most of the work to the operators, checks and
+warehouse code. Dates and times are keyword parameters. A job that stores tables does so below its
+``root``, or else in a new folder below the session's checkpoint folder. Beside each module,
+``<module>_sql`` states the results for the default parameters as DuckDB SQL, for the tests.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import BRANCH_METRICS, REPAYMENT_PERIODS, read_source
 from tallyhouse.sources.workspace import work_folder
 
-REPAYMENT_YEAR = FiscalCalendar(year_end_month=1, first_weekday=periods.MONDAY)
 BRANCH_YEAR = FiscalCalendar(year_end_month=12, first_weekday=periods.SUNDAY)
 
 FISCAL_COLUMNS = (
@@ -34,7 +33,7 @@ FISCAL_COLUMNS = (
     "fiscal_period_of_quarter",
 )
 
-DUE_REPORT_CLOCK = Clock(datetime(2022, 9, 1, 3), LOCAL_ZONE)
+DUE_REPORT_TIME = datetime(2022, 9, 1, 3)
 DUE_REPORT_PERIODS = {
     "yesterday": ("day", -1),
     "today": ("day", 0),
@@ -51,21 +50,38 @@ DUE_REPORT_PERIODS = {
 }
 
 
-def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
+    root: str | None = None,
+) -> DataFrame:
     """Store the date dimension; return it with the repayment periods that start on each day."""
-    dates = _stored(calendar.date_dimension(spark, CALENDAR_START, CALENDAR_END), "dates")
+    dates = _stored(calendar.date_dimension(spark, start, end), root, "dates")
     repayments = read_source(spark, data_dir, REPAYMENT_PERIODS)
     return calendar.with_daily_count(dates, repayments, "valid_from", "periods_starting")
 
 
-def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
+    year_end_month: int = 1,
+    first_weekday: int = periods.MONDAY,
+    shift_year: int = 1,
+    root: str | None = None,
+) -> DataFrame:
     """Store the fiscal table and the dates extended by it; return the repayments due each day."""
-    fiscal_days = REPAYMENT_YEAR.days(spark, CALENDAR_START, CALENDAR_END)
-    fiscal = _stored(fiscal_days.select("date_day", *FISCAL_COLUMNS), "fiscal-days")
-    dates = calendar.date_dimension(spark, CALENDAR_START, CALENDAR_END).withColumnsRenamed(
+    fiscal_days = FiscalCalendar(year_end_month, first_weekday, shift_year).days(spark, start, end)
+    fiscal = _stored(fiscal_days.select("date_day", *FISCAL_COLUMNS), root, "fiscal_days")
+    dates = calendar.date_dimension(spark, start, end).withColumnsRenamed(
         {"week_start_date": "calendar_week_start_date", "week_end_date": "calendar_week_end_date"}
     )
-    extended = _stored(dates.join(fiscal, "date_day", "left"), "fiscal-dates")
+    extended = _stored(dates.join(fiscal, "date_day", "left"), root, "fiscal_dates")
     repayments = read_source(spark, data_dir, REPAYMENT_PERIODS)
     shown = extended.select("date_day", *FISCAL_COLUMNS)
     return calendar.with_daily_count(shown, repayments, "valid_to", "periods_due")
@@ -99,23 +115,23 @@ def year_over_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("ratio_364", F.try_divide("total_value", "prior_364_value"))
 
 
-def open_periods_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_periods_by_day(
+    spark: SparkSession, data_dir: str, *, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
     """The repayment periods and the distinct plans that are running on every calendar day."""
     repayments = read_source(spark, data_dir, REPAYMENT_PERIODS)
     running = calendar.open_ranges_by_day(
-        repayments, ["plan_id"], "valid_from", "valid_to", CALENDAR_START, CALENDAR_END
+        repayments, ["plan_id"], "valid_from", "valid_to", start, end
     )
     return running.toDF("date_day", "open_periods", "open_plans")
 
 
-def relative_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_periods(
+    spark: SparkSession, data_dir: str, *, now: datetime = DUE_REPORT_TIME, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Repayments due yesterday, next week, last month and in other periods around a moment."""
-    return repayments_due(read_source(spark, data_dir, REPAYMENT_PERIODS), DUE_REPORT_CLOCK)
-
-
-def repayments_due(repayments: DataFrame, clock: Clock) -> DataFrame:
-    """One row per period of ``DUE_REPORT_PERIODS`` as seen from a clock."""
-    spans = calendar.relative_spans(repayments.sparkSession, clock, DUE_REPORT_PERIODS)
+    repayments, clock = read_source(spark, data_dir, REPAYMENT_PERIODS), Clock(now, zone)
+    spans = calendar.relative_spans(spark, clock, DUE_REPORT_PERIODS)
     daily = repayments.groupBy("valid_to").agg(
         F.count("*").alias("periods"), F.sum("amount_due").alias("amount")
     )
@@ -132,7 +148,8 @@ def repayments_due(repayments: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
-def _stored(rows: DataFrame, label: str) -> DataFrame:
-    table = StoredTable(rows.sparkSession, work_folder(rows.sparkSession, label))
+def _stored(rows: DataFrame, root: str | None, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    table = StoredTable(spark, f"{root or work_folder(spark, 'calendar')}/{name}")
     table.overwrite(rows)
     return table.read()

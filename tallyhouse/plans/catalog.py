@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.plans import (
     calendars,
@@ -20,11 +20,12 @@ from tallyhouse.plans import (
     series_checks,
     squads,
     streams,
+    suites,
     table_checks,
     warehouse,
 )
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 _MODULES = (
     intake,
@@ -40,15 +41,22 @@ _MODULES = (
     row_checks,
     table_checks,
     series_checks,
+    suites,
     learning,
 )
 
-# A job is a public function that takes just a session and the folder with the source tables.
+# A job is a public function of a session and the folder with the source tables. Any further
+# parameters are keywords with defaults.
 JOBS: dict[str, Job] = {
     name: function
     for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    and inspect.getfullargspec(function).args == ["spark", "data_dir"]
 }
+
+
+def parameters(job: Job) -> dict[str, object]:
+    """A job's keyword parameters with their defaults."""
+    return inspect.getfullargspec(job).kwonlydefaults or {}

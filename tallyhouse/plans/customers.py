@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,13 @@ def customer_history_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_ranges(daily, ["customer_id"], "record_date", "content_key")
 
 
-def marketing_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_contact_list(
+    spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY
+) -> DataFrame:
     """One row per active customer with a phone or email, with the latest risk flag and loan day."""
 
     def known_rows(source: str) -> DataFrame:
-        rows = Days.up_to(LAST_DAY).rows_of(read_source(spark, data_dir, source))
+        rows = Days.up_to(last_day).rows_of(read_source(spark, data_dir, source))
         return rows.where("customer_id IS NOT NULL")
 
     newest = ["record_date", "file_date", "is_active", "email", "phone", "last_name", "first_name"]

@@ -52,10 +52,12 @@ def customers_per_segment(risk_drivers: DataFrame) -> tuple[DataFrame, list[str]
     return wide.toDF("record_date", *names).fillna(0), segments
 
 
-def pivot_discovered_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_discovered_values(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Store the wide table of customers per day and segment, and list its cells."""
     wide, segments = customers_per_segment(read_source(spark, data_dir, RISK_DRIVERS))
-    table = StoredTable(spark, work_folder(spark, "customers-per-segment"))
+    table = StoredTable(spark, root or work_folder(spark, "customers-per-segment"))
     table.overwrite(wide)
     cells = F.map_from_arrays(F.lit(segments), F.array(*wide.columns[1:])).cast("map<string, long>")
     return table.read().select("record_date", F.explode(cells).alias("category", "customers"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +23,28 @@ from tallyhouse.warehouse.store import bronze_view
 FORBIDDEN_COLUMNS = ("nationalId",)
 
 
-def raw_zone_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_zone_publish(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Write the latest upload of every feed file to a raw folder and list what was stored."""
-    published = publish_files(_current_feed_files(spark, data_dir), work_folder(spark, "raw"))
+    files = _current_feed_files(spark, data_dir)
+    published = publish_files(files, root or work_folder(spark, "raw"))
     return published.select("object_key", "upload_id", "uploads", "size_bytes", "content_md5")
 
 
-def land_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_customer_files(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Land the customer files by full refresh and return their bronze view."""
-    return _land(read_source(spark, data_dir, DAY_FILES), day_files.CUSTOMER_FILES)
+    return _land(read_source(spark, data_dir, DAY_FILES), day_files.CUSTOMER_FILES, root)
 
 
-def land_driver_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_driver_files(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Land the risk-driver files by full refresh and return their bronze view."""
-    return _land(read_source(spark, data_dir, DAY_FILES), day_files.RISK_DRIVER_FILES)
+    return _land(read_source(spark, data_dir, DAY_FILES), day_files.RISK_DRIVER_FILES, root)
 
 
-def land_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_loan_files(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Land the loan files by full refresh and return their bronze view."""
-    return _land(read_source(spark, data_dir, DAY_FILES), day_files.LOAN_FILES)
+    return _land(read_source(spark, data_dir, DAY_FILES), day_files.LOAN_FILES, root)
 
 
 def land_loans_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,20 +55,29 @@ def land_loans_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return _land(read_raw_files(spark, raw_folder, [feed.folder]), feed)
 
 
-def landing_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_sync_report(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Land all three feeds and account for every file and line."""
     uploads = read_source(spark, data_dir, DAY_FILES)
-    landing = LandingZone(spark, work_folder(spark, "landing"))
+    landing = LandingZone(spark, root or work_folder(spark, "landing"))
     landing.refresh(uploads)
     landing.register_sources()
     return landing.report(uploads)
 
 
-def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run three days from the day files to the tested gold tables; return the daily aggregate."""
+def files_to_gold(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = FIRST_BACKFILL_DAY,
+    last_day: date = LAST_DAY,
+    root: str | None = None,
+) -> DataFrame:
+    """Run some days from the day files to the tested gold tables; return the daily aggregate."""
     uploads = read_source(spark, data_dir, DAY_FILES)
-    days = Days(FIRST_BACKFILL_DAY, LAST_DAY)
-    warehouse = run_from_files(uploads, work_folder(spark, "warehouse"), days)
+    days = Days(first_day, last_day)
+    warehouse = run_from_files(uploads, root or work_folder(spark, "warehouse"), days)
     return warehouse.table(LOAN_AGGREGATES).read()
 
 
@@ -93,8 +107,8 @@ def _current_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_files.current_feed_files(read_source(spark, data_dir, DAY_FILES))
 
 
-def _land(uploads: DataFrame, feed: Feed) -> DataFrame:
+def _land(uploads: DataFrame, feed: Feed, root: str | None = None) -> DataFrame:
     spark = uploads.sparkSession
-    landing = LandingTable(spark, work_folder(spark, "landing"), feed)
+    landing = LandingTable(spark, root or work_folder(spark, "landing"), feed)
     landing.refresh(uploads)
     return bronze_view(feed, landing.rows(), lineage=["object_key"])

@@ -38,15 +38,19 @@ RISK_FEATURES = (
 )
 
 
-def learn_interest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_interest_rate(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_PREDICTED_DAY
+) -> DataFrame:
     """Learn the rate from term and health score, and predict it for the later loans."""
     loans, risk = read_source(spark, data_dir, LOANS), read_source(spark, data_dir, RISK_DRIVERS)
-    return predict_rates(loans, risk, FIRST_PREDICTED_DAY)
+    return predict_rates(loans, risk, first_day)
 
 
-def learn_risky_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_risky_customer(
+    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_PREDICTED_DAY
+) -> DataFrame:
     """Learn the risk flag from salary, debt and segment, to rate unscored customers too."""
-    return predict_risk(read_source(spark, data_dir, RISK_DRIVERS), FIRST_PREDICTED_DAY)
+    return predict_risk(read_source(spark, data_dir, RISK_DRIVERS), first_day)
 
 
 def predict_rates(loans: DataFrame, risk_drivers: DataFrame, first_day: date) -> DataFrame:

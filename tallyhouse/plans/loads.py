@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +24,27 @@ EVENTS_START = datetime(2021, 8, 1)
 FIRST_EVENT_LOAD = datetime(2022, 9, 1)
 
 
-def upsert_resent_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_resent_loans(
+    spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY
+) -> DataFrame:
     """The loan table after all deliveries in arrival order, so corrections replace what was sent.
 
     The backlog is folded into one batch; the newest delivery is then upserted on its own.
     """
     loans = read_source(spark, data_dir, LOANS)
     table = StoredTable(spark, work_folder(spark, "delivered-loans"), "record_date")
-    is_backlog = F.col("file_date") < LAST_DAY
+    is_backlog = F.col("file_date") < last_day
     for deliveries in (loans.where(is_backlog), loans.where(~is_backlog)):
         upsert(table, last_batch_wins(deliveries, LOAN_KEY, "file_date"), LOAN_KEY)
     return table.read()
 
 
-def rerun_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_late_days(
+    spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY, root: str | None = None
+) -> DataFrame:
     """Store the on-time loans, reload only the days with late ones, and report on every day."""
-    loans = Days.up_to(LAST_DAY).rows_of(read_source(spark, data_dir, LOANS))
-    table = StoredTable(spark, work_folder(spark, "repaired-loans"), "record_date")
+    loans = Days.up_to(last_day).rows_of(read_source(spark, data_dir, LOANS))
+    table = StoredTable(spark, root or work_folder(spark, "repaired-loans"), "record_date")
     load_on_time(table, loans)
     before = table.read()
     repaired_days = repair_late_days(table, loans)
@@ -68,11 +72,18 @@ def rerun_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def insert_by_period_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_by_period_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stop: datetime = CLOSING_TIME,
+    root: str | None = None,
+    full_refresh: bool = False,
+) -> DataFrame:
     """Build the table of branch payouts week by week and report what each week added."""
-    table = StoredTable(spark, work_folder(spark, "payouts-by-week"), PERIOD_NUMBER)
+    table = StoredTable(spark, root or work_folder(spark, "payouts-by-week"), PERIOD_NUMBER)
     loader = PeriodLoader(table, "measured_at", METRICS_START, "week")
-    loader.load(read_source(spark, data_dir, BRANCH_METRICS), CLOSING_TIME)
+    loader.load(read_source(spark, data_dir, BRANCH_METRICS), stop, full_refresh=full_refresh)
     period_start = loader.period_start(F.col(PERIOD_NUMBER)).alias("period_start")
     return (
         table.read()

@@ -34,9 +34,11 @@ def pivot_loans_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.groupBy("record_date", "currency_type").agg(*counts, *amounts)
 
 
-def top_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred customers with the most loan rows."""
-    return reshape.top_values(read_source(spark, data_dir, LOANS), "customer_id", 100)
+def top_column_values(
+    spark: SparkSession, data_dir: str, *, column: str = "customer_id", limit: int = 100
+) -> DataFrame:
+    """The most frequent values of a column of the loans, by default the busiest customers."""
+    return reshape.top_values(read_source(spark, data_dir, LOANS), column, limit)
 
 
 def loan_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +93,8 @@ def approx_loan_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.estimate_quantiles(loans, "loan_amount", percents, ["evaluation_channel"])
 
 
-def seeded_loan_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random tenth of the loan rows, for profiling and spot checks."""
-    return statistics.repeatable_sample(read_source(spark, data_dir, LOANS), 0.1, seed=42)
+def seeded_loan_sample(
+    spark: SparkSession, data_dir: str, *, fraction: float = 0.1, seed: int = 42
+) -> DataFrame:
+    """A repeatable random share of the loan rows, for profiling and spot checks."""
+    return statistics.repeatable_sample(read_source(spark, data_dir, LOANS), fraction, seed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ from tallyhouse.operators.reshape import union_tables, unpivot
 from tallyhouse.plans.settings import LAST_DAY, LOCAL_ZONE
 from tallyhouse.sources.tables import BRANCHES, PORTAL_EVENTS, read_source
 
-NEARBY_KM = 5
-
 
 def url_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and customers by host, site section, campaign source and medium."""
@@ -50,11 +48,11 @@ def pattern_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("event_name", "pattern_name", "row_count", "matching_rows")
 
 
-def distance_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every branch within five kilometres of each located event."""
+def distance_pairs(spark: SparkSession, data_dir: str, *, limit_km: float = 5.0) -> DataFrame:
+    """Every branch within a few kilometres of each located event."""
     events = read_source(spark, data_dir, PORTAL_EVENTS).select("event_id", "latitude", "longitude")
     branches = read_source(spark, data_dir, BRANCHES).drop("branch_name")
-    return pairs_within(events.distinct(), branches, NEARBY_KM, "km").select(
+    return pairs_within(events.distinct(), branches, limit_km, "km").select(
         "event_id",
         "branch_id",
         (F.col("distance") / MILE_IN["km"]).alias("distance_mi"),
@@ -104,9 +102,9 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.groupBy("feature", "feature_value").agg(F.sum("events").alias("events"))
 
 
-def local_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_day_counts(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
     """Events per local day and hour of their receipt, with the earliest device time among them."""
-    local = periods.in_zone(periods.from_epoch("received_epoch"), LOCAL_ZONE)
+    local = periods.in_zone(periods.from_epoch("received_epoch"), zone)
     return (
         read_source(spark, data_dir, PORTAL_EVENTS)
         .groupBy(periods.as_date(local).alias("local_day"), F.hour(local).alias("local_hour"))
@@ -117,10 +115,12 @@ def local_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recent_period_spines(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_period_spines(
+    spark: SparkSession, data_dir: str, *, today: date = LAST_DAY
+) -> DataFrame:
     """Events in every hour of the last four weeks and in each of the last 52 weeks, 0 if none."""
     events = read_source(spark, data_dir, PORTAL_EVENTS)
-    clock, count = Clock(datetime.combine(LAST_DAY, time())), F.count_distinct("event_id")
+    clock, count = Clock(datetime.combine(today, time())), F.count_distinct("event_id")
     series = {
         unit: count_in_recent_periods(events, "created_at", count, unit, units_back, clock)
         for unit, units_back in {"hour": 28 * 24, "week": 52}.items()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,14 +55,16 @@ def check_value_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken.groupBy(*broken.columns).agg(F.count("*").alias("failing_rows"))
 
 
-def check_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_column_pairs(
+    spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY
+) -> DataFrame:
     """Repayment periods that do not end after they start, or were not paid exactly."""
     settled = rows.equal_to("amount_paid", "amount_due", null_safe=True)
     rules = {
         "ends_after_start": rows.greater_than("valid_to", "valid_from"),
         "not_overpaid": rows.greater_than("amount_due", "amount_paid", or_equal=True),
         "paid_in_full": rows.equal_to("amount_paid", "amount_due"),
-        "paid_null_safe": settled.where(F.col("valid_to") <= LAST_DAY),
+        "paid_null_safe": settled.where(F.col("valid_to") <= last_day),
     }
     repayments = read_source(spark, data_dir, tables.REPAYMENT_PERIODS)
     shown = ["plan_id", "valid_from", "valid_to", "amount_due", "amount_paid"]

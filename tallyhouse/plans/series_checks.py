@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +56,12 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.sequence_breaks(read_source(spark, data_dir, tables.PORTAL_EVENTS), "event_id")
 
 
-def check_sequential_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sequential_days(
+    spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY
+) -> DataFrame:
     """Per daily feed, the days that do not directly follow the feed's previous day."""
     feeds = union_tables(read_daily_feeds(spark, data_dir), "table_name", include=["record_date"])
-    days = materialize(Days.up_to(LAST_DAY).rows_of(feeds).distinct(), "feed-days")
+    days = materialize(Days.up_to(last_day).rows_of(feeds).distinct(), "feed-days")
     return sequences.sequence_breaks(days, "record_date", unit="day", group_by=["table_name"])
 
 
@@ -75,30 +77,36 @@ def check_decreasing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.not_decreasing(repayments, "balance", ["valid_from"], group_by=["plan_id"])
 
 
-def check_moving_stdevs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_moving_stdevs_daily(
+    spark: SparkSession, data_dir: str, *, now: datetime = CLOSING_TIME
+) -> DataFrame:
     """Recent days on which a channel's volume changed far more than in its trailing week."""
     loans = read_source(spark, data_dir, tables.LOANS)
     breaks = anomalies.trend_breaks(
-        loans, "record_date", "sum(loan_amount)", TrendRule(), ["evaluation_channel"], CLOSING_TIME
+        loans, "record_date", "sum(loan_amount)", TrendRule(), ["evaluation_channel"], now
     )
     day = periods.as_date("period_start").alias("record_date")
     return breaks.select("evaluation_channel", day, "metric_value", "test_value", "sigma")
 
 
-def check_moving_stdevs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_moving_stdevs_hourly(
+    spark: SparkSession, data_dir: str, *, now: datetime = CLOSING_TIME
+) -> DataFrame:
     """The last twelve hours of portal traffic, each scored against the two days before it."""
     events = read_source(spark, data_dir, tables.PORTAL_EVENTS)
     scores = anomalies.trend_scores(
-        events, "created_at", "count(DISTINCT event_id)", HOURLY_TRAFFIC, now=CLOSING_TIME
+        events, "created_at", "count(DISTINCT event_id)", HOURLY_TRAFFIC, now=now
     )
     names = {"period_start": "hour_start", "metric_value": "events"}
     return scores.drop("test_value").withColumnsRenamed(names)
 
 
-def check_missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_missing_periods(
+    spark: SparkSession, data_dir: str, *, now: datetime = CLOSING_TIME
+) -> DataFrame:
     """The hours, days and two-day spans without any payout. The payouts are read only once."""
     payouts = read_source(spark, data_dir, tables.BRANCH_METRICS)
-    so_far = payouts.where(F.col("measured_at") < periods.as_timestamp(CLOSING_TIME))
+    so_far = payouts.where(F.col("measured_at") < periods.as_timestamp(now))
     hours = so_far.select(periods.truncate("measured_at", "hour").alias("hour")).distinct()
     hours = materialize(hours, "hours-with-payouts")
     first, last = anomalies.observed_days(hours, "hour")
@@ -110,21 +118,25 @@ def check_missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tables(holes, "grain")
 
 
-def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_source_freshness(
+    spark: SparkSession, data_dir: str, *, now: datetime = FRESHNESS_CHECK_TIME
+) -> DataFrame:
     """How fresh every source is, beside the verdict of a plain check that trusts future dates."""
     times = {
-        name: freshness.latest_times(read_source(spark, data_dir, name), time, FRESHNESS_CHECK_TIME)
+        name: freshness.latest_times(read_source(spark, data_dir, name), time, now)
         for name, time in TIME_COLUMNS.items()
     }
-    status = freshness.status(Age(1, "hour"), Age(24, "hour"), FRESHNESS_CHECK_TIME)
-    looks_stale = Age(12, "hour").exceeded_by("latest_any", FRESHNESS_CHECK_TIME)
+    status = freshness.status(Age(1, "hour"), Age(24, "hour"), now)
+    looks_stale = Age(12, "hour").exceeded_by("latest_any", now)
     return union_tables(times, "table_name").withColumns(
         {"status": status, "plain_recency_ok": ~looks_stale.eqNullSafe(True)}
     )
 
 
-def check_grouped_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_grouped_recency(
+    spark: SparkSession, data_dir: str, *, now: datetime = CLOSING_TIME
+) -> DataFrame:
     """The branches that have reported nothing for more than a week."""
     payouts = read_source(spark, data_dir, tables.BRANCH_METRICS)
     week = Age(7, "day")
-    return freshness.silent_groups(payouts, "measured_at", ["branch_id"], week, CLOSING_TIME)
+    return freshness.silent_groups(payouts, "measured_at", ["branch_id"], week, now)

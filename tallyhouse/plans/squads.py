@@ -10,15 +10,19 @@ from tallyhouse.sources.workspace import work_folder
 from tallyhouse.warehouse.squads import import_players, split_by_position
 
 
-def squad_players_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def squad_players_import(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Reload the players table from each team's latest usable response."""
     responses = read_source(spark, data_dir, SQUAD_RESPONSES)
-    return import_players(responses, work_folder(spark, "squads")).read()
+    return import_players(responses, root or work_folder(spark, "squads")).read()
 
 
-def squad_position_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def squad_position_tables(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Import the players, refill the four position tables, and list the rows of all four."""
-    root = work_folder(spark, "squads")
+    root = root or work_folder(spark, "squads")
     players = import_players(read_source(spark, data_dir, SQUAD_RESPONSES), root)
     tables = split_by_position(players.read(), root)
     return union_tables({name: table.read() for name, table in tables.items()}, "table_name")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,6 @@ from tallyhouse.quality import comparison, keys, measures, rows, values
 from tallyhouse.quality.anomalies import outlying_groups
 from tallyhouse.quality.bounds import above, at_least, at_most, below, between, exactly
 from tallyhouse.quality.measures import MeasureRule
-from tallyhouse.quality.suite import WARN, DataTest, outcome_table, run_suite
-from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import (
     CUSTOMER_CHANGES,
     LOANS,
@@ -23,7 +20,6 @@ from tallyhouse.sources.tables import (
     RISK_DRIVERS,
     read_source,
 )
-from tallyhouse.sources.workspace import work_folder
 from tallyhouse.warehouse.rules import CUSTOMER_DAY, LOAN_KEY, MINIMUM_LOAN, clean_loans
 
 LATER_DELIVERIES_FROM = date(2022, 8, 1)
@@ -151,10 +147,12 @@ def check_cardinality_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.cardinality_differences(loans, "customer_id", risk, sides=sides)
 
 
-def check_table_equality(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_table_equality(
+    spark: SparkSession, data_dir: str, *, later_from: date = LATER_DELIVERIES_FROM
+) -> DataFrame:
     """The customer, salary and segment combinations of only the earlier or the later deliveries."""
     risk = read_source(spark, data_dir, RISK_DRIVERS)
-    is_earlier = F.col("file_date") < LATER_DELIVERIES_FROM
+    is_earlier = F.col("file_date") < later_from
     earlier, later = risk.where(is_earlier), risk.where(~is_earlier)
     compared = ["customer_id", "monthly_salary", "category"]
     difference = comparison.table_difference(earlier, later, compared)
@@ -208,41 +206,3 @@ def reconcile_loan_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         other_measure="sum(amount * count)",
         relative_tolerance=0.05,
     ).withColumnsRenamed({"left_value": "raw_total", "right_value": "compare_total"})
-
-
-def loan_feed_suite() -> list[DataTest]:
-    """The tests that the raw loan feed has to pass."""
-    return [
-        DataTest("id_not_null", rows.not_null("customer_id")),
-        DataTest("rate_floor", rows.within("interest_rate", at_least(0.05)), severity=WARN),
-        DataTest(
-            "usd_term",
-            rows.within("payment_period", at_least(12)),
-            where="currency_type = 'USD'",
-            warn_if=above(10),
-            error_if=above(1_000),
-        ),
-        DataTest(
-            "small_amounts",
-            rows.within("loan_amount", at_least(MINIMUM_LOAN)),
-            failures="count(DISTINCT customer_id)",
-            warn_if=above(100),
-            error_if=above(100_000),
-        ),
-        # Customers do come back, so here it is the absence of repeats that points to a fault.
-        DataTest(
-            "id_repeats_expected",
-            partial(keys.duplicate_values, column="customer_id"),
-            warn_if=below(4),
-            error_if=exactly(0),
-        ),
-        DataTest("file_date_not_null", rows.not_null("file_date")),
-    ]
-
-
-def check_suite_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the loan feed's suite, store the report, and return each test's failures and status."""
-    outcomes = run_suite(LOANS, read_source(spark, data_dir, LOANS), loan_feed_suite())
-    report = StoredTable(spark, work_folder(spark, "test-results"))
-    report.overwrite(outcome_table(spark, outcomes))
-    return report.read().select("test_name", "failures", "status")

@@ -173,25 +173,3 @@ SELECT *, abs(raw_total - coalesce(compare_total, 0)) AS difference,
 FROM raw LEFT JOIN paired USING (record_date, currency_type)
 WHERE raw_total > 0 AND difference_share > 0.05
 """
-
-CHECK_SUITE_STATUSES = """
-WITH loans AS (FROM daily_loan_transactions)
-SELECT 'id_not_null' AS test_name, count(*) AS failures, if(count(*) > 0, 'error', 'pass') AS status
-FROM loans WHERE customer_id IS NULL
-UNION ALL
-SELECT 'rate_floor', count(*), if(count(*) > 0, 'warn', 'pass')
-FROM loans WHERE interest_rate < 0.05
-UNION ALL
-SELECT 'usd_term', count(*) AS n, if(n > 1000, 'error', if(n > 10, 'warn', 'pass'))
-FROM loans WHERE currency_type = 'USD' AND payment_period < 12
-UNION ALL
-SELECT 'small_amounts', count(DISTINCT customer_id) AS n,
-       if(n > 100000, 'error', if(n > 100, 'warn', 'pass'))
-FROM loans WHERE loan_amount < 1000
-UNION ALL
-SELECT 'id_repeats_expected', count(customer_id) AS n, if(n = 0, 'error', if(n < 4, 'warn', 'pass'))
-FROM (SELECT customer_id FROM loans GROUP BY ALL HAVING count(*) > 1)
-UNION ALL
-SELECT 'file_date_not_null', count(*), if(count(*) > 0, 'error', 'pass')
-FROM loans WHERE file_date IS NULL
-"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,54 +15,68 @@ from tallyhouse.warehouse.models import Model
 from tallyhouse.warehouse.store import Warehouse
 
 
-def silver_customer_information(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customer_information(
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
+) -> DataFrame:
     """Every customer's rows of the latest day on which they were new or changed."""
-    return _keep_current(spark, data_dir, models.CUSTOMERS)
+    return _keep_current(spark, data_dir, models.CUSTOMERS, day)
 
 
-def silver_customer_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customer_drivers(
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
+) -> DataFrame:
     """The daily risk snapshots, with gaps filled and risky customers flagged."""
-    return _keep_current(spark, data_dir, models.RISK_DRIVERS)
+    return _keep_current(spark, data_dir, models.RISK_DRIVERS, day)
 
 
-def silver_loan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_loan_transactions(
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
+) -> DataFrame:
     """All loans, with amounts raised to the bank's minimum."""
-    return _keep_current(spark, data_dir, models.LOANS)
+    return _keep_current(spark, data_dir, models.LOANS, day)
 
 
-def gold_loans_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_loans_with_drivers(
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
+) -> DataFrame:
     """Every loan with its customer's risk drivers and gender as of the loan's day."""
-    return _keep_current(spark, data_dir, models.LOANS_WITH_DRIVERS)
+    return _keep_current(spark, data_dir, models.LOANS_WITH_DRIVERS, day)
 
 
-def gold_loan_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_loan_aggregates(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY) -> DataFrame:
     """Daily loan totals and averages by term, channel, segment, currency and gender."""
-    return _keep_current(spark, data_dir, models.LOAN_AGGREGATES)
+    return _keep_current(spark, data_dir, models.LOAN_AGGREGATES, day)
 
 
-def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_daily_run(
+    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_TARGET_DAY
+) -> DataFrame:
     """Run the target day on a warehouse that holds all earlier days; report gains and losses."""
-    warehouse = loaded_warehouse(spark, data_dir, Days.before(DEFAULT_TARGET_DAY))
-    return runs.run_day(warehouse, DEFAULT_TARGET_DAY)
+    warehouse = loaded_warehouse(spark, data_dir, Days.before(day))
+    return runs.run_day(warehouse, day)
 
 
-def warehouse_rerun_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_rerun_day(
+    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_TARGET_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """The aggregate after running a past day again. Groups with a null in their key pile up."""
-    warehouse = loaded_warehouse(spark, data_dir, Days.up_to(LAST_DAY))
-    warehouse.load(Days.only(DEFAULT_TARGET_DAY))
+    warehouse = loaded_warehouse(spark, data_dir, Days.up_to(last_day))
+    warehouse.load(Days.only(day))
     return warehouse.table(models.LOAN_AGGREGATES).read()
 
 
-def warehouse_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_quality_gate(
+    spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY
+) -> DataFrame:
     """The failures and status of every declared test on the fully loaded warehouse."""
     tested = [model for model in models.MODELS if model.tests()]
-    warehouse = loaded_warehouse(spark, data_dir, Days.up_to(LAST_DAY), tested)
+    warehouse = loaded_warehouse(spark, data_dir, Days.up_to(last_day), tested)
     return runs.quality_gate(warehouse).outcomes.drop("message")
 
 
-def warehouse_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the last day table by table, holding back whatever depends on a failed table."""
-    return runs.gated_build(loaded_warehouse(spark, data_dir, Days.before(LAST_DAY)), LAST_DAY)
+def warehouse_gated_build(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY) -> DataFrame:
+    """Build a day table by table, holding back whatever depends on a failed table."""
+    return runs.gated_build(loaded_warehouse(spark, data_dir, Days.before(day)), day)
 
 
 def loaded_warehouse(
@@ -73,8 +88,8 @@ def loaded_warehouse(
     return warehouse
 
 
-def _keep_current(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    """Create one table from all earlier days in a single pass, then upsert the last day."""
-    warehouse = loaded_warehouse(spark, data_dir, Days.before(LAST_DAY), [model])
-    warehouse.load(Days.only(LAST_DAY))
+def _keep_current(spark: SparkSession, data_dir: str, model: Model, day: date) -> DataFrame:
+    """Create one table from all earlier days in a single pass, then upsert the day itself."""
+    warehouse = loaded_warehouse(spark, data_dir, Days.before(day), [model])
+    warehouse.load(Days.only(day))
     return warehouse.table(model).read()

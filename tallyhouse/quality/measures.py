@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import Expression, as_column, named
+from tallyhouse.functions.columns import Expression, as_column, named, quoted, sql_text
 from tallyhouse.operators.statistics import exact_quantiles
 from tallyhouse.quality.bounds import Bounds, at_least, exactly
 
@@ -83,7 +83,7 @@ def measure_verdicts(
 ) -> DataFrame:
     """One row per group from a single aggregation, with ``<name>`` and ``<name>_ok`` per rule."""
     measures = [as_column(rule.measure).alias(name) for name, rule in rules.items()]
-    verdicts = {f"{name}_ok": rule.passes(F.col(name)) for name, rule in rules.items()}
+    verdicts = {f"{name}_ok": rule.passes(F.col(quoted(name))) for name, rule in rules.items()}
     return table.groupBy(*group_by).agg(*measures).withColumns(verdicts)
 
 
@@ -91,7 +91,9 @@ def measure_report(
     table: DataFrame, rules: Mapping[str, MeasureRule], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """The verdicts as one row per group and rule: ``measure``, ``observed`` and ``passed``."""
-    cells = ", ".join(f"'{name}', double(`{name}`), `{name}_ok`" for name in rules)
+    cells = ", ".join(
+        f"{sql_text(name)}, double({quoted(name)}), {quoted(f'{name}_ok')}" for name in rules
+    )
     stacked = F.expr(f"stack({len(rules)}, {cells}) AS (measure, observed, passed)")
     return measure_verdicts(table, rules, group_by).select(*group_by, stacked)
 
@@ -101,12 +103,12 @@ def completeness(
 ) -> DataFrame:
     """Per group and column: how much of it is filled, and whether it has values and varies."""
     rules: dict[str, MeasureRule] = {}
-    for place, name in enumerate(columns):
+    for place, name in enumerate(map(quoted, columns)):
         rules[f"share_{place}"] = MeasureRule(filled_share(name), share)
         rules[f"values_{place}"] = has_values(name)
         rules[f"varies_{place}"] = not_constant(name)
     cells = ", ".join(
-        f"'{name}', share_{place}, values_{place}_ok, varies_{place}_ok, share_{place}_ok"
+        f"{sql_text(name)}, share_{place}, values_{place}_ok, varies_{place}_ok, share_{place}_ok"
         for place, name in enumerate(columns)
     )
     names = "column_name, filled_share, at_least_one, not_constant, share_ok"

@@ -5,6 +5,7 @@ They stay parallel without groups and with very large ones; see ``operators.neig
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from tallyhouse.functions.periods import add_periods, as_timestamp
 from tallyhouse.operators.neighbours import with_next, with_previous
 
 # How a range's upper bound must compare with the lower bound of the next, by policy on gaps.
-_GAP_POLICIES = {"allowed": "<=", "not_allowed": "=", "required": "<"}
+_GAP_POLICIES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
 
 
 def sequence_breaks(
@@ -30,7 +31,7 @@ def sequence_breaks(
 
     With a calendar ``unit`` the step is that many hours, days, months and so on.
     """
-    value, before = F.col(column), F.col(f"previous.{column}")
+    value, before = F.col(column), F.col("previous")[column]
     if unit is None:
         breaks = value != before + step
     else:
@@ -75,11 +76,12 @@ def _against_trend(
 ) -> DataFrame:
     shown = list(dict.fromkeys([*group_by, *order_by, column]))
     in_trend = F.asc_nulls_last(column) if rising else F.desc_nulls_last(column)
-    wrong_way = ("<" if rising else ">") + ("=" if strict else "")
+    value, before = F.col(column), F.col("previous")[column]
+    lower, higher = (before, value) if rising else (value, before)
     return (
         with_previous(table.select(*shown), [*order_by, in_trend], group_by)
-        .where(f"{column} {wrong_way} previous.{column}")
-        .selectExpr(*shown, f"previous.{column} AS previous_{column}")
+        .where(lower >= higher if strict else lower > higher)
+        .select(*shown, before.alias(f"previous_{column}"))
     )
 
 
@@ -96,11 +98,13 @@ class RangeRule:
 
     def bounds_ok(self, lower: str, upper: str) -> Column:
         """Whether a range's own bounds are in order."""
-        return F.expr(f"({lower} {'<=' if self.empty_allowed else '<'} {upper}) IS TRUE")
+        in_order = operator.le if self.empty_allowed else operator.lt
+        return in_order(F.col(lower), F.col(upper)).eqNullSafe(True)
 
     def next_ok(self, lower: str, upper: str) -> Column:
         """Whether a range is the last, or ends where it should given the ``next`` one."""
-        return F.expr(f"next IS NULL OR ({upper} {_GAP_POLICIES[self.gaps]} next.{lower}) IS TRUE")
+        fits = _GAP_POLICIES[self.gaps](F.col(upper), F.col("next")[lower])
+        return F.isnull("next") | fits.eqNullSafe(True)
 
 
 def range_faults(
@@ -127,7 +131,7 @@ def range_faults(
     return (
         with_next(table.select(*shown), [lower, upper], group_by)
         .where(~all_of(own & onward for own, onward in flags.values()))
-        .select(*shown, F.col(f"next.{lower}").alias("next_from"), F.inline(F.array(*verdicts)))
+        .select(*shown, F.col("next")[lower].alias("next_from"), F.inline(F.array(*verdicts)))
         .where("NOT (bounds_ok AND next_ok)")
         .select("rule_name", *shown, "next_from", "bounds_ok", "next_ok")
     )

@@ -49,6 +49,8 @@ class DataTest:
             raise ValueError(f"severity must be {WARN} or {ERROR}, not {self.severity!r}")
 
     def status(self, failures: int) -> str:
+        """The grade for a number of failures."""
+
         def met(condition: Bounds | None) -> bool:
             return failures != 0 if condition is None else condition.hold(failures)
 
@@ -56,6 +58,15 @@ class DataTest:
             return ERROR
         return WARN if met(self.warn_if) else PASS
 
+    def found(self, table_name: str, failures: int) -> Outcome:
+        """The outcome of a run that found so many failures."""
+        return Outcome(table_name, self.column, self.name, failures, self.status(failures))
+
+    def could_not_run(self, table_name: str, reason: str) -> Outcome:
+        """The outcome of a run that broke down, which is an error whatever the severity."""
+        logger.error("test %s on %s could not run: %s", self.name, table_name, reason)
+        return Outcome(table_name, self.column, self.name, None, ERROR, reason)
+
 
 class Outcome(NamedTuple):
     """A test's result. If it could not run, ``failures`` is None and ``message`` says why."""
@@ -91,13 +102,8 @@ def run_suite(table_name: str, table: DataFrame, tests: Sequence[DataTest]) -> l
         except (PySparkException, Py4JJavaError, ValueError) as problem:
             if len(job) > 1:
                 return {test: run([test])[test] for test in job}
-            (test,) = job
-            logger.error("test %s on %s could not run: %s", test.name, table_name, problem)
-            return {test: Outcome(table_name, test.column, test.name, None, ERROR, str(problem))}
-        return {
-            test: Outcome(table_name, test.column, test.name, count, test.status(count))
-            for test, count in zip(job, counts)
-        }
+            return {test: test.could_not_run(table_name, str(problem)) for test in job}
+        return {test: test.found(table_name, count) for test, count in zip(job, counts)}
 
     outcomes: dict[DataTest, Outcome] = {}
     for finished in in_parallel(table.sparkSession, run, filter(None, jobs)):

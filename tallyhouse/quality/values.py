@@ -74,7 +74,7 @@ def inconsistent_casing(table: DataFrame, column: str, group_by: Sequence[str] =
         table.where(F.isnotnull(column))
         .select(*group_by, column)
         .distinct()
-        .groupBy(*group_by, lower_any_locale(column).alias("lower_value"))
+        .groupBy(*group_by, lower_any_locale(F.col(column)).alias("lower_value"))
         .agg(F.count("*").alias("spellings"))
         .where("spellings > 1")
     )

@@ -174,7 +174,7 @@ class StoredTable:
             rows = reader.parquet(*map(self._location, chunks))
         columns = [quoted(name) for name in schema.names]
         if origin:
-            columns.append(f"substring_index(_metadata.file_path, '/{_WRITE_ID}=', -1) {ORIGIN}")
+            columns.append(f"substring_index(_metadata.file_path, '/{_WRITE_ID}=', -1) AS {ORIGIN}")
         return rows.selectExpr(*columns)
 
     def publish(

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.history import join_as_of
 from tallyhouse.operators.incremental import last_batch_wins
+from tallyhouse.operators.skew import join_summary
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.warehouse import models, rules
 from tallyhouse.warehouse.days import Days
@@ -44,10 +47,12 @@ class Batches:
             case models.LOANS:
                 return rules.clean_loans(self._source_rows(model))
             case models.LOANS_WITH_DRIVERS:
-                profiles = self._with_gender(self._loaded_rows(models.RISK_DRIVERS))
+                profiles = _with_gender(self._loaded_rows(models.RISK_DRIVERS), self._genders())
                 return rules.pair_loans(self._loaded_rows(models.LOANS), profiles)
-            case models.LOAN_AGGREGATES:
+            case models.LOAN_AGGREGATES if models.LOANS_WITH_DRIVERS in self._tables:
                 return rules.aggregate_loans(self._loaded_rows(models.LOANS_WITH_DRIVERS))
+            case models.LOAN_AGGREGATES:
+                return self._aggregate_without_pairing()
         raise ValueError(f"{model.name} is not a table of this warehouse")
 
     def _source_rows(self, model: Model) -> DataFrame:
@@ -58,24 +63,41 @@ class Batches:
             return self._tables[model].read(self.days.has_partition)
         return self.of(model)
 
-    def _with_gender(self, rows: DataFrame) -> DataFrame:
-        """Add the gender that is on record when each row's day runs.
+    def _aggregate_without_pairing(self) -> DataFrame:
+        """The aggregate for a warehouse that has no use for the single pairings.
+
+        Risk and customer rows that fall into the same group are merged first and count as a weight.
+        A customer who is busy in all three feeds then costs their sum, and not their product.
+        """
+        means = {name: F.avg(name) for name in ("monthly_salary", "health_score", "current_debt")}
+        risk = self._loaded_rows(models.RISK_DRIVERS).groupBy(*rules.CUSTOMER_DAY, "category")
+        genders = self._genders()
+        profiles = _with_gender(
+            risk.agg(*named({**means, "risk_rows": "count(*)"})),
+            genders.groupBy(*genders.columns).agg(F.count("*").alias("customer_rows")),
+        )
+        weighted = self._loaded_rows(models.LOANS).join(profiles, list(rules.CUSTOMER_DAY))
+        return rules.aggregate_loans(weighted, "double(risk_rows) * coalesce(customer_rows, 1)")
+
+    def _genders(self) -> DataFrame:
+        """The genders on record while the days run.
 
         For one day that is what the customer table holds by then. Over a range the table passes
-        through many states, so each day's is looked up in the changes that lead to it.
+        through many states, so these are the dated changes that lead from each to the next.
         """
-        if self.days.is_single and models.CUSTOMERS in self._tables:
-            on_record = self._tables[models.CUSTOMERS].read().select("customer_id", "gender")
-            return rows.join(on_record, "customer_id", "left")
-        return join_as_of(rows, self._gender_changes(), ["customer_id"], "record_date")
-
-    def _gender_changes(self) -> DataFrame:
-        """The changes within the days, preceded by what was on record before them."""
-        feed = self._bronze[models.CUSTOMERS.source].select(*rules.CUSTOMER_DAY, "gender")
         if models.CUSTOMERS not in self._tables:
-            return Days.up_to(self.days.last).rows_of(feed)
-        changes = self.days.rows_of(feed)
-        if self._opening_customers is None:
-            return changes
-        eve = f"DATE '{self.days.first}' - 1 AS record_date"
-        return changes.unionByName(self._opening_customers.selectExpr(eve, "customer_id", "gender"))
+            changes = Days.up_to(self.days.last).rows_of(self._bronze[models.CUSTOMERS.source])
+        elif self.days.is_single:
+            return self._tables[models.CUSTOMERS].read().select("customer_id", "gender")
+        else:
+            changes = self._source_rows(models.CUSTOMERS)
+        if self._opening_customers is not None:
+            eve = F.expr(f"DATE '{self.days.first}' - 1")
+            changes = changes.unionByName(self._opening_customers.withColumn("record_date", eve))
+        return changes.select(*rules.CUSTOMER_DAY, "gender")
+
+
+def _with_gender(rows: DataFrame, genders: DataFrame) -> DataFrame:
+    if "record_date" in genders.columns:
+        return join_as_of(rows, genders, ["customer_id"], "record_date")
+    return join_summary(rows, genders, ["customer_id"], "left")

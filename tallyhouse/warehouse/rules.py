@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
+
 # The smallest loan, the salary assumed when none is known, the least health score (a raw score
 # below it marks a risky customer), and the segment of customers who have none.
 MINIMUM_LOAN = 1000
@@ -69,16 +71,27 @@ def pair_loans(loans: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def aggregate_loans(paired: DataFrame) -> DataFrame:
-    """Daily totals and averages by term, channel, segment, currency and gender."""
-    return paired.groupBy(*AGGREGATE_KEY).agg(
-        F.sum("loan_amount").alias("sum_loan_amount"),
-        F.avg("loan_amount").alias("avg_loan_amount"),
-        F.sum("current_debt").alias("sum_current_debt"),
-        F.avg("current_debt").alias("avg_current_debt"),
-        F.max("interest_rate").alias("max_interest_rate"),
-        F.min("interest_rate").alias("min_interest_rate"),
-        F.avg("interest_rate").alias("avg_interest_rate"),
-        F.avg("health_score").alias("health_score"),
-        F.avg("monthly_salary").alias("monthly_salary"),
-    )
+def aggregate_loans(paired: DataFrame, weight: str = "1") -> DataFrame:
+    """Daily totals and averages by term, channel, segment, currency and gender.
+
+    ``weight`` is an SQL expression for the number of pairings that a row stands for.
+    """
+
+    def total(column: str) -> str:
+        return f"sum(double({column}) * {weight})"
+
+    def mean(column: str) -> str:
+        return f"{total(column)} / sum(if({column} IS NULL, NULL, {weight}))"
+
+    measures = {
+        "sum_loan_amount": total("loan_amount"),
+        "avg_loan_amount": mean("loan_amount"),
+        "sum_current_debt": total("current_debt"),
+        "avg_current_debt": mean("current_debt"),
+        "max_interest_rate": "max(interest_rate)",
+        "min_interest_rate": "min(interest_rate)",
+        "avg_interest_rate": mean("interest_rate"),
+        "health_score": mean("health_score"),
+        "monthly_salary": mean("monthly_salary"),
+    }
+    return paired.groupBy(*AGGREGATE_KEY).agg(*named(measures))

@@ -108,9 +108,11 @@ class Warehouse:
         )
 
     def test_table(self, model: Model) -> list[Outcome]:
-        """Run a model's declared tests over its whole table."""
-        tests = model.tests()
-        return run_suite(model.name, self.table(model).read(), tests) if tests else []
+        """Run a model's declared tests over its whole table. All of them err if it is absent."""
+        tests, table = model.tests(), self.table(model)
+        if tests and table.exists():
+            return run_suite(model.name, table.read(), tests)
+        return [test.could_not_run(model.name, "the table has not been built") for test in tests]
 
     def test(self) -> list[Outcome]:
         """Run the declared tests of all stored tables."""

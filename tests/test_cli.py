@@ -1,11 +1,21 @@
+from pathlib import Path
+
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.plans import intake_sql, loans_sql, squads_sql, streams_sql, warehouse_sql
+from tallyhouse.plans import (
+    intake_sql,
+    loads_sql,
+    loans_sql,
+    squads_sql,
+    streams_sql,
+    warehouse_sql,
+)
+from tallyhouse.plans.catalog import JOBS
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import CUSTOMER_CHANGES
 from tests.odd_rows import odd_sources, write_rows
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_values
 
 
 @pytest.fixture
@@ -55,3 +65,25 @@ def test_a_job_writes_its_result(spark, odd_dir, tmp_path):
     output = f"{tmp_path}/result"
     assert cli.main(["job", "top_column_values", "--data", odd_dir, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), loans_sql.TOP_COLUMN_VALUES, odd_dir)
+
+
+def test_a_job_takes_parameters_and_goes_on_in_its_root(spark, odd_dir, tmp_path):
+    def load_until(stop, output):
+        settings = [f"root={tmp_path}/table", f"stop={stop}", "full_refresh=false"]
+        places = ["--data", odd_dir, "--output", f"{tmp_path}/{output}"]
+        assert cli.main(["job", "insert_by_period_load", *places, "--set", *settings]) == 0
+        return spark.read.parquet(f"{tmp_path}/{output}")
+
+    assert_values(load_until("2021-01-01", "early").select("period_number"), [1])
+    assert_matches_sql(load_until("2022-09-13", "all"), loads_sql.INSERT_BY_PERIOD_LOAD, odd_dir)
+
+
+@pytest.mark.parametrize("setting", ["colour=red", "limit=many"])
+def test_a_wrong_job_parameter_is_refused(spark, setting):
+    with pytest.raises(SystemExit, match=setting.partition("=")[0]):
+        cli.main(["job", "top_column_values", "--data", "unused", "--set", setting])
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in documented] == []

@@ -89,10 +89,29 @@ def test_a_rerun_doubles_null_keys_unless_nulls_are_equal(warehouse, nulls_equal
     assert sizes(warehouse) == expected
 
 
+def test_the_aggregate_alone_copes_with_a_customer_who_is_busy_in_every_feed(
+    spark, feeds_dir, tmp_path
+):
+    copies = 100_000
+    busy = {
+        name: rows.selectExpr("*", f"explode(sequence(1, {copies}))")
+        for name, rows in tables.read_daily_feeds(spark, feeds_dir).items()
+    }
+    warehouse = Warehouse(spark, tmp_path, busy, stored=[models.LOAN_AGGREGATES])
+    warehouse.load(Days.only(FIRST))
+    totals = warehouse.table(models.LOAN_AGGREGATES).read()
+    assert_rows(
+        totals.select("gender", "sum_loan_amount", "avg_loan_amount", "monthly_salary"),
+        [("Male", 1000.0 * copies**3, 1000.0, 1500.0)],
+    )
+
+
 def test_a_run_can_be_limited_to_a_layer(warehouse):
     report = runs.run_day(warehouse, FIRST, models.SILVER)
     assert_rows(report, [(model.name, 0, 0, 1, 1) for model in models.WAVES[0]])
     assert not warehouse.table(models.LOANS_WITH_DRIVERS).exists()
+    unrun = {outcome.table_name for outcome in warehouse.test() if outcome.failures is None}
+    assert unrun == {models.LOANS_WITH_DRIVERS.name}
     with pytest.raises(ValueError, match="layer"):
         warehouse.load(BOTH_DAYS, "platinum")
 
