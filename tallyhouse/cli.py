@@ -73,8 +73,9 @@ def _from_files(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load a range of days in one pass, without tests. This is the fast way to load history."""
-    _warehouse(spark, options).load(Days(options.first, options.last), options.layer)
+    """Load history in one pass, without tests. Repeat the command to resume it."""
+    days = Days(options.first, options.last)
+    _warehouse(spark, options).load(days, run_id=f"load-{days.first}-to-{days.last}")
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -197,7 +198,7 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, data).add_argument("--raw", required=True, help="folder to fill")
     command("land", _land, files, root)
     command("from-files", _from_files, files, root, first, last, resumable)
-    load = command("load", _load, data, root, last, layer, nulls)
+    load = command("load", _load, data, root, last, nulls)
     load.add_argument("--first", type=date.fromisoformat, default=date.min, help="default: all")
     command("run", _run, data, root, day, layer, nulls)
     command("backfill", _backfill, data, root, first, last, nulls, resumable)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,38 +14,42 @@ from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.models import Model
 from tallyhouse.warehouse.store import Warehouse
 
+_RUN_ID = "keep-current"
+
 
 def silver_customer_information(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
 ) -> DataFrame:
     """Every customer's rows of the latest day on which they were new or changed."""
-    return _keep_current(spark, data_dir, models.CUSTOMERS, day)
+    return _keep_current(spark, data_dir, models.CUSTOMERS, day, root)
 
 
 def silver_customer_drivers(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
 ) -> DataFrame:
     """The daily risk snapshots, with gaps filled and risky customers flagged."""
-    return _keep_current(spark, data_dir, models.RISK_DRIVERS, day)
+    return _keep_current(spark, data_dir, models.RISK_DRIVERS, day, root)
 
 
 def silver_loan_transactions(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
 ) -> DataFrame:
     """All loans, with amounts raised to the bank's minimum."""
-    return _keep_current(spark, data_dir, models.LOANS, day)
+    return _keep_current(spark, data_dir, models.LOANS, day, root)
 
 
 def gold_loans_with_drivers(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
 ) -> DataFrame:
     """Every loan with its customer's risk drivers and gender as of the loan's day."""
-    return _keep_current(spark, data_dir, models.LOANS_WITH_DRIVERS, day)
+    return _keep_current(spark, data_dir, models.LOANS_WITH_DRIVERS, day, root)
 
 
-def gold_loan_aggregates(spark: SparkSession, data_dir: str, *, day: date = LAST_DAY) -> DataFrame:
+def gold_loan_aggregates(
+    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
+) -> DataFrame:
     """Daily loan totals and averages by term, channel, segment, currency and gender."""
-    return _keep_current(spark, data_dir, models.LOAN_AGGREGATES, day)
+    return _keep_current(spark, data_dir, models.LOAN_AGGREGATES, day, root)
 
 
 def warehouse_daily_run(
@@ -88,8 +92,13 @@ def loaded_warehouse(
     return warehouse
 
 
-def _keep_current(spark: SparkSession, data_dir: str, model: Model, day: date) -> DataFrame:
-    """Create one table from all earlier days in a single pass, then upsert the day itself."""
-    warehouse = loaded_warehouse(spark, data_dir, Days.before(day), [model])
-    warehouse.load(Days.only(day))
+def _keep_current(
+    spark: SparkSession, data_dir: str, model: Model, day: date, root: str | None
+) -> DataFrame:
+    """Bring one table up to a day: the days it has missed in one pass, then the day itself."""
+    warehouse = Warehouse.over_feeds(spark, root or work_folder(spark, "table"), data_dir, [model])
+    first_missing = warehouse.next_day(model, _RUN_ID)
+    if first_missing < day:
+        warehouse.load(Days(first_missing, day - timedelta(days=1)), run_id=_RUN_ID)
+    warehouse.load(Days.only(day), run_id=_RUN_ID)
     return warehouse.table(model).read()

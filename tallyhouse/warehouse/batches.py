@@ -20,25 +20,21 @@ from tallyhouse.warehouse.models import Model
 class Batches:
     """One batch per model that has the effect of running each of the days once, in order.
 
-    Make this object before anything is loaded, and ask for a model's batch once the models that it
-    depends on are loaded. A model without a table is computed from the bronze views when needed.
+    Ask for the batches in the order of the waves in ``models``, and load each before the next wave.
+    A model without a table is computed from the bronze views when another one needs it.
     """
 
     def __init__(
         self, days: Days, bronze: Mapping[str, DataFrame], tables: Mapping[Model, StoredTable]
     ) -> None:
-        self.days = days
+        self._days = days
         self._bronze = bronze
         self._tables = tables
-        self._opening_customers = None
-        customers = tables.get(models.CUSTOMERS)
-        if not days.is_single and customers and customers.exists():
-            self._opening_customers = customers.read()
 
     def of(self, model: Model) -> DataFrame:
         """The rows to upsert into a model's table."""
         match model:
-            case models.CUSTOMERS if self.days.is_single:
+            case models.CUSTOMERS if self._days.is_single:
                 return self._source_rows(model)
             case models.CUSTOMERS:
                 return last_batch_wins(self._source_rows(model), model.key, "record_date")
@@ -56,11 +52,11 @@ class Batches:
         raise ValueError(f"{model.name} is not a table of this warehouse")
 
     def _source_rows(self, model: Model) -> DataFrame:
-        return self.days.rows_of(self._bronze[model.source])
+        return self._days.rows_of(self._bronze[model.source])
 
     def _loaded_rows(self, model: Model) -> DataFrame:
         if model in self._tables:
-            return self._tables[model].read(self.days.has_partition)
+            return self._tables[model].read(self._days.has_partition)
         return self.of(model)
 
     def _aggregate_without_pairing(self) -> DataFrame:
@@ -83,18 +79,19 @@ class Batches:
         """The genders on record while the days run.
 
         For one day that is what the customer table holds by then. Over a range the table passes
-        through many states, so these are the dated changes that lead from each to the next.
+        through many states, so these are its rows as of the eve, and the dated changes after it.
         """
-        if models.CUSTOMERS not in self._tables:
-            changes = Days.up_to(self.days.last).rows_of(self._bronze[models.CUSTOMERS.source])
-        elif self.days.is_single:
-            return self._tables[models.CUSTOMERS].read().select("customer_id", "gender")
-        else:
-            changes = self._source_rows(models.CUSTOMERS)
-        if self._opening_customers is not None:
-            eve = F.expr(f"DATE '{self.days.first}' - 1")
-            changes = changes.unionByName(self._opening_customers.withColumn("record_date", eve))
-        return changes.select(*rules.CUSTOMER_DAY, "gender")
+        table = self._tables.get(models.CUSTOMERS)
+        if table and self._days.is_single:
+            return table.read().select("customer_id", "gender")
+        feed = self._bronze[models.CUSTOMERS.source].select(*rules.CUSTOMER_DAY, "gender")
+        if not table:
+            return Days.up_to(self._days.last).rows_of(feed)
+        changes = self._days.rows_of(feed)
+        if not table.exists():
+            return changes
+        eve = f"DATE '{self._days.first}' - 1 AS record_date"
+        return changes.unionByName(table.read().selectExpr(eve, "customer_id", "gender"))
 
 
 def _with_gender(rows: DataFrame, genders: DataFrame) -> DataFrame:

@@ -108,3 +108,7 @@ LOAN_AGGREGATES = Model(
 # The tables of one wave depend only on earlier waves, so they can be loaded side by side.
 WAVES = ((CUSTOMERS, RISK_DRIVERS, LOANS), (LOANS_WITH_DRIVERS,), (LOAN_AGGREGATES,))
 MODELS = tuple(model for wave in WAVES for model in wave)
+
+# Over a range of days, gold starts from the customer table as it was before them. That table then
+# goes last, so even a load that is repeated after a stop finds it unchanged.
+RANGE_WAVES = ((RISK_DRIVERS, LOANS), (LOANS_WITH_DRIVERS,), (LOAN_AGGREGATES, CUSTOMERS))

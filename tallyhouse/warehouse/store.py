@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tallyhouse.sources.tables import read_source
 from tallyhouse.warehouse import models
 from tallyhouse.warehouse.batches import Batches
 from tallyhouse.warehouse.days import Days
-from tallyhouse.warehouse.models import MODELS, WAVES, Model
+from tallyhouse.warehouse.models import MODELS, Model
 
 
 def bronze_view(feed: Feed, source: DataFrame, lineage: Collection[str] = ()) -> DataFrame:
@@ -86,27 +87,30 @@ class Warehouse:
         """
         if layer not in (None, *models.LAYERS):
             raise ValueError(f"layer must be one of {', '.join(models.LAYERS)}; got {layer!r}")
-        load_table = partial(self.load_table, batches=self.batches(days), run_id=run_id)
+        if layer and not days.is_single:
+            raise ValueError("a range of days goes into all layers at once")
+        load_table = partial(self.load_table, days=days, run_id=run_id)
         removed: dict[Model, int] = {}
-        for wave in WAVES:
+        for wave in models.WAVES if days.is_single else models.RANGE_WAVES:
             chosen = [m for m in wave if m in self.stored and layer in (None, m.layer)]
             removed.update(zip(chosen, in_parallel(self.spark, load_table, chosen)))
         return removed
 
-    def batches(self, days: Days) -> Batches:
-        """What some days add to the tables as they stand now."""
-        return Batches(days, self._bronze, {model: self.table(model) for model in self.stored})
-
-    def load_table(self, model: Model, batches: Batches, run_id: str | None = None) -> int:
-        """Upsert one table's batch and return the number of rows that the table lost."""
+    def load_table(self, model: Model, days: Days, run_id: str | None = None) -> int:
+        """Upsert some days into one table and return the number of rows it lost."""
+        batches = Batches(days, self._bronze, {each: self.table(each) for each in self.stored})
         return upsert(
             self.table(model),
             batches.of(model),
             model.key,
             nulls_equal=self.nulls_equal,
-            progress=Progress(run_id, batches.days.last.toordinal()) if run_id else None,
+            progress=Progress(run_id, days.last.toordinal()) if run_id else None,
         )
 
+    def next_day(self, model: Model, run_id: str) -> date:
+        """The first day that a table has not yet got in a run."""
+        return date.fromordinal(self.table(model).version().positions.get(run_id, 0) + 1)
+
     def test_table(self, model: Model) -> list[Outcome]:
         """Run a model's declared tests over its whole table. All of them err if it is absent."""
         tests, table = model.tests(), self.table(model)

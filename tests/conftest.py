@@ -20,7 +20,6 @@ TEST_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 

@@ -1,5 +1,7 @@
 """Operators on tables in which one key holds a third of all rows."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from tallyhouse.operators.history import with_running_totals
 from tallyhouse.operators.neighbours import with_next, with_previous
 from tallyhouse.quality.comparison import table_difference
 from tallyhouse.quality.keys import orphans
+from tallyhouse.sources.tables import LOANS, read_daily_feeds
+from tallyhouse.warehouse import models
+from tallyhouse.warehouse.batches import Batches
+from tallyhouse.warehouse.days import Days
 from tests.support import assert_rows, assert_values, executed_plan, settings
 
 # Scaled down so that a small table looks to Spark like one that is too large to broadcast.
@@ -61,6 +67,23 @@ def test_a_hot_key_is_split_between_tasks_in_joins_with_a_summary(spark, skewed)
         assert "skew=true" in executed_plan(orphans(keyed, "key", keyed.where("key > 10")))
 
 
+@pytest.mark.parametrize("model", [models.LOANS_WITH_DRIVERS, models.LOAN_AGGREGATES])
+def test_a_hot_customers_loans_are_split_between_tasks_for_gold(spark, odd_dir, model):
+    day = date(2022, 9, 12)
+    loans = spark.range(0, 120_000, numPartitions=8).selectExpr(
+        f"DATE '{day}' + int(id < 0) AS record_date",
+        "if(id % 3 = 0, 'CUS00000000001', string(id)) AS customer_id",
+        "12 AS payment_period",
+        "double(xxhash64(id)) AS loan_amount",
+        "'USD' AS currency_type",
+        "'Web' AS evaluation_channel",
+        "0.1D AS interest_rate",
+    )
+    feeds = read_daily_feeds(spark, odd_dir) | {LOANS: loans}
+    with settings(spark, LARGE_TABLE_SETTINGS):
+        assert "skew=true" in executed_plan(Batches(Days.only(day), feeds, tables={}).of(model))
+
+
 def test_nulls_match_a_summary_only_if_asked_to(frame):
     rows, summary = frame("key int", [1, None]), frame("key int, n int", [(1, 10), (None, 20)])
     assert_rows(skew.join_summary(rows, summary, ["key"], "left"), [(1, 10), (None, None)])

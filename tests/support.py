@@ -85,8 +85,10 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
+    """Floats count last, and their last digits last of all, since those may differ."""
     exact = ["float" if isinstance(value, float) else repr(value) for value in row]
-    return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [float(f"{value:.7g}") for value in floats], floats
 
 
 def _close(actual: Any, expected: Any) -> bool:

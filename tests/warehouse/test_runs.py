@@ -1,16 +1,19 @@
 """Runs of the warehouse over a few made-up customers."""
 
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
 
 from tallyhouse.operators.incremental import SchemaChangeError
+from tallyhouse.plans.warehouse import silver_loan_transactions
+from tallyhouse.plans.warehouse_sql import SILVER_LOAN_TRANSACTIONS
 from tallyhouse.sources import tables
 from tallyhouse.warehouse import models, runs
 from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.store import Warehouse
 from tests.odd_rows import write_sources
-from tests.support import assert_rows, assert_values, rows_of
+from tests.support import assert_matches_sql, assert_rows, assert_values, rows_of
 
 FIRST, SECOND = date(2022, 9, 10), date(2022, 9, 11)
 BOTH_DAYS = Days(FIRST, SECOND)
@@ -50,6 +53,22 @@ def sizes(warehouse):
     return [warehouse.table(model).count() for model in models.MODELS]
 
 
+@contextmanager
+def outage(warehouse, broken_model):
+    """Expect a block to fail, because loads of one table that reach the second day do."""
+    load_table, failures = warehouse.load_table, []
+
+    def load_or_fail(model, days, run_id):
+        if (model, days.last) == (broken_model, SECOND):
+            failures.append(model)
+            raise OSError("storage is away")
+        return load_table(model, days, run_id)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "load_table", load_or_fail)
+        yield failures
+
+
 def test_gold_has_cleaned_values_and_the_gender_of_the_loans_day(warehouse):
     warehouse.load(BOTH_DAYS)
     paired = warehouse.table(models.LOANS_WITH_DRIVERS).read()
@@ -113,7 +132,9 @@ def test_a_run_can_be_limited_to_a_layer(warehouse):
     unrun = {outcome.table_name for outcome in warehouse.test() if outcome.failures is None}
     assert unrun == {models.LOANS_WITH_DRIVERS.name}
     with pytest.raises(ValueError, match="layer"):
-        warehouse.load(BOTH_DAYS, "platinum")
+        warehouse.load(Days.only(FIRST), "platinum")
+    with pytest.raises(ValueError, match="all layers at once"):
+        warehouse.load(BOTH_DAYS, models.GOLD)
 
 
 def test_a_gated_build_writes_nothing_downstream_of_a_failed_test(warehouse):
@@ -131,17 +152,22 @@ def test_a_gated_build_writes_nothing_downstream_of_a_failed_test(warehouse):
     )
 
 
-def test_a_backfill_that_stops_within_a_step_doubles_nothing(warehouse, monkeypatch):
-    load_table, failures = warehouse.load_table, []
+def test_a_history_load_that_is_repeated_after_a_stop_doubles_nothing(warehouse):
+    with outage(warehouse, models.LOANS_WITH_DRIVERS):
+        warehouse.load(BOTH_DAYS, run_id="history")
+    assert sizes(warehouse) == [0, 3, 4, 0, 0]
+    warehouse.load(BOTH_DAYS, run_id="history")
+    assert sizes(warehouse) == [1, 3, 4, 3, 3]
+
+
+def test_a_table_job_loads_only_the_days_that_its_root_lacks(spark, odd_dir, tmp_path):
+    for day in (date(2022, 8, 31), date(2022, 9, 12), date(2022, 9, 12)):
+        loans = silver_loan_transactions(spark, odd_dir, day=day, root=str(tmp_path))
+    assert_matches_sql(loans, SILVER_LOAN_TRANSACTIONS, odd_dir)
 
-    def fail_one_silver_table(model, batches, run_id):
-        if (model, batches.days.last) == (models.RISK_DRIVERS, SECOND):
-            failures.append(model)
-            raise OSError("storage is away")
-        return load_table(model, batches, run_id)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse, "load_table", fail_one_silver_table)
+def test_a_backfill_that_stops_within_a_step_doubles_nothing(warehouse):
+    with outage(warehouse, models.RISK_DRIVERS) as failures:
         runs.backfill(warehouse, BOTH_DAYS, retries=AT_ONCE)
     assert len(failures) == 1 + 5
     assert sizes(warehouse) == [1, 1, 4, 1, 1]
