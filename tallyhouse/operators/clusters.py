@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.workspace import materialize
 
 EDGES_PER_PIECE = 1_000_000
@@ -24,19 +24,20 @@ def cluster_by_shared_values(rows: DataFrame, member: str, value: str) -> DataFr
     """
     held = materialize(rows.select(member, value).where(F.isnotnull(member)).distinct(), "values")
     shared = held.groupBy(value).agg(F.min(member).alias("_least"), F.count("*").alias("_members"))
-    edges = join_summary(held, shared.where("_members > 1"), [value]).select(member, "_least")
+    edges = salted_join(held, shared.where("_members > 1"), [value]).select(member, "_least")
 
     components = connected_components(edges).toDF(member, "_component")
-    labelled = (
+    labelled = materialize(
         held.select(member)
         .distinct()
         .join(components, member, "left")
-        .withColumn("_component", F.coalesce("_component", member))
+        .withColumn("_component", F.coalesce("_component", member)),
+        "cluster-members",
     )
     clusters = labelled.groupBy("_component").agg(
         F.min(member).alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return join_summary(labelled, clusters, ["_component"], nulls_equal=True).drop("_component")
+    return salted_join(labelled, clusters, ["_component"]).drop("_component")
 
 
 def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
     per pass, so a chain of any length needs only a logarithmic number of them. Each pass is
     written to the shared folder, which keeps the plan short and survives lost executors.
     """
-    edges = edges.toDF("node", "other")
+    edges = materialize(edges.toDF("node", "other"), "component-edges")
     passes = []
     for seed in count():
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
@@ -62,15 +63,15 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        merged = earlier.join(labels.toDF("label", "merged"), "label", "left")
+        merged = salted_join(earlier, labels.toDF("label", "merged"), ["label"], "left")
         labels = merged.selectExpr("node", "coalesce(merged, label) AS label")
     return labels
 
 
 def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    half_labelled = salted_join(edges, labels, ["node"])
     return (
-        edges.join(labels, "node")
-        .join(labels.toDF("other", "other_label"), "other")
+        salted_join(half_labelled, labels.toDF("other", "other_label"), ["other"], probe=edges)
         .where("label != other_label")
         .selectExpr("least(label, other_label) AS node", "greatest(label, other_label) AS other")
         .distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import salted_join
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -46,12 +46,19 @@ def version_ranges(states: DataFrame, key: Sequence[str], day: str, content: str
     )
 
 
-def join_as_of(rows: DataFrame, changes: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+def join_as_of(
+    rows: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    day: str,
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Pair each row with every change of its key's latest day that is not after its own.
 
     The columns of ``changes`` other than the key and the day are added, and are null for a row
-    that precedes all changes. Null keys and days match nothing.
+    that precedes all changes. Null keys and days match nothing. For ``probe`` see ``salted_join``.
     """
+    probe = rows if probe is None else probe
     changes = changes.where(F.isnotnull(day)).withColumnRenamed(day, "_since")
     spans = (
         changes.select(*key, "_since")
@@ -59,8 +66,8 @@ def join_as_of(rows: DataFrame, changes: DataFrame, key: Sequence[str], day: str
         .withColumn("_until", F.lead("_since").over(Window.partitionBy(*key).orderBy("_since")))
     )
     in_force = F.expr(f"_since <= {quoted(day)} AND (_until IS NULL OR {quoted(day)} < _until)")
-    dated = join_summary(rows, spans, key, "left", condition=in_force).drop("_until")
-    return join_summary(dated, changes, [*key, "_since"], "left").drop("_since")
+    dated = salted_join(rows, spans, key, "left", condition=in_force, probe=probe).drop("_until")
+    return salted_join(dated, changes, [*key, "_since"], "left", probe=probe).drop("_since")
 
 
 def with_running_totals(
@@ -81,7 +88,7 @@ def with_running_totals(
             F.sum("_daily").over(per_key.orderBy(F.desc_nulls_first(day))).alias(from_date),
         )
     )
-    return join_summary(rows, totals, [*key, day], nulls_equal=True)
+    return salted_join(rows, totals, [*key, day], "left", nulls_equal=True)
 
 
 def with_prior_year(daily: DataFrame, key: Sequence[str], day: str, value: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators.skew import join_summary
-from tallyhouse.sources.stored_table import Chunk, Progress, StoredTable, summarize_by_file
+from tallyhouse.operators.skew import salted_join
+from tallyhouse.sources.stored_table import ORIGIN, Chunk, Progress, StoredTable, summarize_by_file
 
 
 class SchemaChangeError(ValueError):
@@ -111,7 +111,7 @@ def last_batch_wins(rows: DataFrame, key: Sequence[str], batch: str) -> DataFram
         .where("_first_batch < _last_batch")
     )
     superseded = F.col(batch) < F.col("_last_batch")
-    return join_summary(rows, resent, key, "left_anti", condition=superseded)
+    return salted_join(rows, resent, key, "left_anti", condition=superseded)
 
 
 def add_to_totals(
@@ -162,9 +162,9 @@ def _without_keys(
 
     def joined(stored: DataFrame, how: str) -> DataFrame:
         marks = keys.selectExpr("*", "1 AS _hit")
-        return join_summary(stored, marks, keys.columns, how, nulls_equal=nulls_equal)
+        return salted_join(stored, marks, keys.columns, how, nulls_equal=nulls_equal)
 
-    marked = joined(table.scan(chunks, schema, origin=True), "left")
+    marked = joined(table.scan(chunks, schema, origin=True).select(*keys.columns, ORIGIN), "left")
     tallies = summarize_by_file(marked, F.count("_hit"), F.count("*"))
     touched = {file.whole_folder for file, (hits, _) in tallies.items() if hits}
     kept = [chunk for chunk in chunks if chunk.whole_folder not in touched]

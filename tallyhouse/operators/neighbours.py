@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import repeat_rows, split_hot_groups
+from tallyhouse.operators.skew import hot_key_test, repeat_rows
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.workspace import materialize
 
@@ -51,12 +51,13 @@ def _with_neighbour(
     if not group_by:
         return _across_slices(rows, order, group_by, name, steps_back)
 
-    ordinary, hot = split_hot_groups(rows, group_by)
     window = Window.partitionBy(*group_by).orderBy(*order)
-    result = ordinary.withColumn(name, F.lag(F.struct(*rows.columns), steps_back).over(window))
-    if hot is None:
-        return result
-    return result.unionByName(_across_slices(hot, order, group_by, name, steps_back))
+    neighbour = F.lag(F.struct(*rows.columns), steps_back).over(window)
+    is_hot = hot_key_test(rows, group_by)
+    if is_hot is None:
+        return rows.withColumn(name, neighbour)
+    hot = _across_slices(rows.where(is_hot), order, group_by, name, steps_back)
+    return rows.where(~is_hot).withColumn(name, neighbour).unionByName(hot)
 
 
 def _across_slices(

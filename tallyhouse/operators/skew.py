@@ -1,4 +1,8 @@
-"""Building blocks for tables in which one key may hold a large share of all rows."""
+"""Building blocks for tables in which one key may hold a large share of all rows.
+
+Spark splits an oversized join partition by itself, but it goes by compressed bytes, and the rows of
+one key compress so well that it overlooks them. Hot keys are therefore found here by counting rows.
+"""
 
 from __future__ import annotations
 
@@ -7,63 +11,80 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import none_null, quoted
-from tallyhouse.session import shuffle_width
+from tallyhouse.functions.columns import quoted
+from tallyhouse.session import fits_broadcast, shuffle_width
 
 # A group below this size is no burden to one task, whatever its share of the table.
 SMALL_GROUP_ROWS = 20_000
 
 _PROBE_SHARE = 0.01
+_SALTS_PER_TASK = 4
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that is true for keys with more rows than one task's fair share, if any has.
+
+    Sizes are estimated from a probe of the rows. A wrong estimate can only cost time: the condition
+    is a fixed function of the key, so it treats all rows of a key alike, in any table.
+    """
+    fingerprint = f"xxhash64({', '.join(map(quoted, key))})"
+    tasks = shuffle_width(rows.sparkSession)
+    probe = rows.select(*key).sample(_PROBE_SHARE, seed=1).selectExpr(f"{fingerprint} AS key")
+    # The rollup adds the total, under a null key. Fewer keys than tasks can exceed a fair share.
+    sizes = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
+    limit = max(sizes.pop(None, 0) / tasks, SMALL_GROUP_ROWS * _PROBE_SHARE)
+    hot = [f"{value}L" for value, size in sizes.items() if size > limit]
+    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
-def join_summary(
+def salted_join(
     rows: DataFrame,
-    summary: DataFrame,
+    other: DataFrame,
     key: Sequence[str],
     how: str = "inner",
     *,
     nulls_equal: bool = False,
     condition: Column | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows with something that was aggregated per key, so that a hot key can be split.
+    """An equi-join in which the ``rows`` of a hot key are spread over many tasks.
 
-    Adaptive execution spreads an oversized join partition over many tasks only if both sides come
-    straight from a shuffle. In a plain join the summary would keep the partitioning of its
-    aggregation, and all rows of a hot key would meet in one task. Null-safe equality hashes
-    differently, which gives the summary a shuffle of its own.
+    The rows of ``other`` with such a key are copied to each of those tasks. Nothing is probed or
+    salted if a side is small enough for Spark to broadcast it. Where ``rows`` is costly to compute,
+    ``probe`` is a cheaper table with the same hot values in some or all of the key columns.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the key appears once.
     """
-    if not nulls_equal:
-        summary = summary.where(none_null(key))
-        if how in ("inner", "left_semi"):
-            rows = rows.where(none_null(key))
-    renamed = {name: f"_summary_key_{place}" for place, name in enumerate(key)}
-    same_key = F.expr(" AND ".join(f"{quoted(old)} <=> {new}" for old, new in renamed.items()))
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be salted")
+    probe = rows if probe is None else probe
+    needs_shuffle = not (how == "inner" and fits_broadcast(rows) or fits_broadcast(other))
+    # Keys of different types would not have the same fingerprints.
+    if needs_shuffle and rows.select(*key).dtypes == other.select(*key).dtypes:
+        is_hot = hot_key_test(probe, [name for name in key if name in probe.columns] or key)
+        if is_hot is not None:
+            rows, other = _with_salt(rows, other, is_hot)
+            key = [*key, "_salt"]
+
+    renamed = {name: f"_other_key_{place}" for place, name in enumerate(key)}
+    equals = "<=>" if nulls_equal else "="
+    same_key = F.expr(" AND ".join(f"{quoted(old)} {equals} {new}" for old, new in renamed.items()))
     matches = same_key if condition is None else same_key & condition
-    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = rows.join(other.withColumnsRenamed(renamed), matches, how)
+    return joined.drop(*renamed.values(), "_salt")
 
 
-def split_hot_groups(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of ordinary groups from those of groups larger than one task's fair share.
+def _with_salt(rows: DataFrame, other: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Salt a hot row with the number of the task that reads it.
 
-    The second frame is ``None`` if there is no such group. Sizes are estimated from a probe of
-    the rows; a wrong estimate costs time, but every row is in exactly one of the two frames.
+    Unlike a hash of the row, that parts identical rows. Unlike a random number, it comes out the
+    same when the task is run again after an executor was lost.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_width(spark)
-    probe = rows.select(*key).sample(_PROBE_SHARE, seed=1)
-    sizes = probe.groupBy(*key).agg(F.count("*").alias("_n"))
-    fair_share = sizes.agg(F.sum("_n") / tasks).scalar()
-    limit = F.greatest(fair_share, F.lit(SMALL_GROUP_ROWS * _PROBE_SHARE))
-    # Fewer groups than tasks can each exceed a fair share, which bounds this list.
-    hot_keys = sizes.where(F.col("_n") > limit).select(*key).toArrow()
-    if hot_keys.num_rows == 0:
-        return rows, None
-    hot = F.broadcast(spark.createDataFrame(hot_keys, rows.select(*key).schema))
+    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salts_of_key = F.when(is_hot, salts).otherwise(1)
     return (
-        join_summary(rows, hot, key, "left_anti", nulls_equal=True),
-        join_summary(rows, hot, key, "left_semi", nulls_equal=True),
+        rows.withColumn("_salt", F.spark_partition_id() % salts_of_key),
+        other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1))),
     )
 
 

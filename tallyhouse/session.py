@@ -50,6 +50,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark, going by its estimate of the size, would broadcast this side of a join."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 @contextmanager
 def setting_unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Apply a setting for the length of a block, unless the session has its own value for it."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.history import join_as_of
 from tallyhouse.operators.incremental import last_batch_wins
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.warehouse import models, rules
 from tallyhouse.warehouse.days import Days
@@ -65,14 +65,15 @@ class Batches:
         Risk and customer rows that fall into the same group are merged first and count as a weight.
         A customer who is busy in all three feeds then costs their sum, and not their product.
         """
-        means = {name: F.avg(name) for name in ("monthly_salary", "health_score", "current_debt")}
-        risk = self._loaded_rows(models.RISK_DRIVERS).groupBy(*rules.CUSTOMER_DAY, "category")
-        genders = self._genders()
+        merged = {name: F.avg(name) for name in ("monthly_salary", "health_score", "current_debt")}
+        merged["risk_rows"] = F.count("*")
+        risk, genders = self._loaded_rows(models.RISK_DRIVERS), self._genders()
         profiles = _with_gender(
-            risk.agg(*named({**means, "risk_rows": "count(*)"})),
+            risk.groupBy(*rules.CUSTOMER_DAY, "category").agg(*named(merged)),
             genders.groupBy(*genders.columns).agg(F.count("*").alias("customer_rows")),
+            probe=risk,
         )
-        weighted = self._loaded_rows(models.LOANS).join(profiles, list(rules.CUSTOMER_DAY))
+        weighted = salted_join(self._loaded_rows(models.LOANS), profiles, rules.CUSTOMER_DAY)
         return rules.aggregate_loans(weighted, "double(risk_rows) * coalesce(customer_rows, 1)")
 
     def _genders(self) -> DataFrame:
@@ -94,7 +95,7 @@ class Batches:
         return changes.unionByName(table.read().selectExpr(eve, "customer_id", "gender"))
 
 
-def _with_gender(rows: DataFrame, genders: DataFrame) -> DataFrame:
+def _with_gender(rows: DataFrame, genders: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     if "record_date" in genders.columns:
-        return join_as_of(rows, genders, ["customer_id"], "record_date")
-    return join_summary(rows, genders, ["customer_id"], "left")
+        return join_as_of(rows, genders, ["customer_id"], "record_date", probe)
+    return salted_join(rows, genders, ["customer_id"], "left", probe=probe)

@@ -1,4 +1,4 @@
-"""The bank's business rules, as functions from tables to tables. Nothing here reads or writes."""
+"""The bank's business rules, as functions from tables to tables. Nothing here is stored."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.skew import salted_join
 
 # The smallest loan, the salary assumed when none is known, the least health score (a raw score
 # below it marks a risky customer), and the segment of customers who have none.
@@ -66,7 +67,7 @@ def pair_loans(loans: DataFrame, profiles: DataFrame) -> DataFrame:
     A profile is a row of cleaned risk drivers with the customer's ``gender``. Adding gender to the
     smaller table first means that the loans are shuffled only once.
     """
-    return loans.join(profiles, list(CUSTOMER_DAY)).select(
+    return salted_join(loans, profiles, CUSTOMER_DAY).select(
         *CUSTOMER_DAY, *LOAN_TERMS, "gender", *RISK_MEASURES, "is_risky_customer"
     )
 

@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 
 from tallyhouse.operators.clusters import cluster_by_shared_values, connected_components
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 
 def components_by_search(edges):
@@ -43,6 +43,7 @@ def test_members_are_linked_through_others_but_not_through_nulls(frame):
 
 
 def test_a_value_held_by_a_third_of_all_members(spark):
-    held = spark.range(30_000).selectExpr("id AS who", "if(id % 3 = 0, -1, id) AS token")
-    sizes = cluster_by_shared_values(held, "who", "token").groupBy("cluster_size").count()
-    assert_rows(sizes, [(1, 20_000), (10_000, 10_000)])
+    held = spark.range(90_000).selectExpr("id AS who", "if(id % 3 = 0, -1, id) AS token")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = cluster_by_shared_values(held, "who", "token").groupBy("cluster_size").count()
+        assert_rows(sizes, [(1, 60_000), (30_000, 30_000)])

@@ -15,21 +15,25 @@ from tallyhouse.sources.tables import LOANS, read_daily_feeds
 from tallyhouse.warehouse import models
 from tallyhouse.warehouse.batches import Batches
 from tallyhouse.warehouse.days import Days
-from tests.support import assert_rows, assert_values, executed_plan, settings
+from tests.support import assert_rows, assert_values, executed_plan, rows_of, settings
 
-# Scaled down so that a small table looks to Spark like one that is too large to broadcast.
+# With these a small table is treated like a large one, and Spark does nothing about skew itself.
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.enabled": "false",
 }
 
 
+def busiest_task_share(rows):
+    sizes = [size for _, size in rows.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """The null key is hot, and it has many identical rows as well as different ones."""
-    return spark.range(0, 120_000, numPartitions=8).selectExpr(
+    return spark.range(0, 120_000, numPartitions=16).selectExpr(
         "if(id % 3 = 0, NULL, id % 5000) AS key",
         "DATE '2022-01-01' + int(nullif(id % 7, 0)) AS day",
         "if(id % 4 = 0, 1, nullif(xxhash64(id) % 9000, 5)) AS amount",
@@ -51,43 +55,53 @@ def test_neighbours_of_fewer_rows_than_tasks(frame):
     assert_rows(result.select("n", "previous.n"), [(1, None), (2, 1), (2, 2), (None, 2)])
 
 
-def test_only_a_hot_group_is_set_apart(skewed):
-    ordinary, hot = skew.split_hot_groups(skewed, ["key"])
-    assert_rows(hot.groupBy("key").count(), [(None, 40_000)])
-    assert ordinary.count() == 80_000
-    assert skew.split_hot_groups(ordinary, ["key"])[1] is None
+def test_only_a_hot_key_is_picked(skewed):
+    is_hot = skew.hot_key_test(skewed, ["key"])
+    assert_rows(skewed.where(is_hot).groupBy("key").count(), [(None, 40_000)])
+    assert skew.hot_key_test(skewed.where(~is_hot), ["key"]) is None
 
 
-def test_a_hot_key_is_split_between_tasks_in_joins_with_a_summary(spark, skewed):
-    keyed = skewed.fillna({"key": -1})
-    one_day = skewed.withColumn("day", F.expr("if(key IS NULL, DATE '2022-01-02', day)"))
+@pytest.mark.parametrize("nulls_equal", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, frame, skewed, how, nulls_equal):
+    other = frame("key bigint, note int", [(None, 1), (None, 2), (7, 3), (-1, 4)])
+    same_key = skewed.key.eqNullSafe(other.key) if nulls_equal else skewed.key == other.key
+    plain = skewed.join(other, same_key, how).drop(other.key)
     with settings(spark, LARGE_TABLE_SETTINGS):
-        totals = with_running_totals(one_day, ["key"], "day", "amount", "so_far", "to_come")
-        assert "skew=true" in executed_plan(totals)
-        assert "skew=true" in executed_plan(orphans(keyed, "key", keyed.where("key > 10")))
+        salted = skew.salted_join(skewed, other, ["key"], how, nulls_equal=nulls_equal)
+        assert salted.columns == plain.columns
+        assert table_difference(salted, plain, count_copies=True).isEmpty()
+
 
+def test_a_hot_key_of_identical_rows_is_spread_over_tasks(spark, skewed):
+    copies = skewed.selectExpr(
+        "coalesce(key, -1) AS key", "nvl2(key, day, NULL) AS day", "nvl2(key, amount, 1) AS amount"
+    )
+    with settings(spark, LARGE_TABLE_SETTINGS):
+        totals = with_running_totals(copies, ["key"], "day", "amount", "so_far", "to_come")
+        assert busiest_task_share(totals.where("so_far IS NOT NULL")) < 0.2
+        assert busiest_task_share(orphans(copies, "key", copies.where("key = 10"))) < 0.2
 
-@pytest.mark.parametrize("model", [models.LOANS_WITH_DRIVERS, models.LOAN_AGGREGATES])
-def test_a_hot_customers_loans_are_split_between_tasks_for_gold(spark, odd_dir, model):
+
+def test_a_hot_customers_loans_are_salted_for_gold(spark, odd_dir):
     day = date(2022, 9, 12)
-    loans = spark.range(0, 120_000, numPartitions=8).selectExpr(
-        f"DATE '{day}' + int(id < 0) AS record_date",
+    loans = spark.range(0, 120_000, numPartitions=16).selectExpr(
+        f"DATE '{day}' AS record_date",
         "if(id % 3 = 0, 'CUS00000000001', string(id)) AS customer_id",
         "12 AS payment_period",
-        "double(xxhash64(id)) AS loan_amount",
+        "double(id % 2000) AS loan_amount",
         "'USD' AS currency_type",
         "'Web' AS evaluation_channel",
         "0.1D AS interest_rate",
     )
     feeds = read_daily_feeds(spark, odd_dir) | {LOANS: loans}
-    with settings(spark, LARGE_TABLE_SETTINGS):
-        assert "skew=true" in executed_plan(Batches(Days.only(day), feeds, tables={}).of(model))
-
-
-def test_nulls_match_a_summary_only_if_asked_to(frame):
-    rows, summary = frame("key int", [1, None]), frame("key int, n int", [(1, 10), (None, 20)])
-    assert_rows(skew.join_summary(rows, summary, ["key"], "left"), [(1, 10), (None, None)])
-    assert_rows(skew.join_summary(rows, summary, ["key"], nulls_equal=True), [(1, 10), (None, 20)])
+    batches = Batches(Days.only(day), feeds, tables={})
+    for model in (models.LOANS_WITH_DRIVERS, models.LOAN_AGGREGATES):
+        unsalted = rows_of(batches.of(model))
+        with settings(spark, LARGE_TABLE_SETTINGS):
+            salted = batches.of(model)
+            assert "_salt" in executed_plan(salted)
+            assert_rows(salted, unsalted)
 
 
 def test_copies_are_numbered_across_blocks(frame):
