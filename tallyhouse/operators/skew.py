@@ -17,7 +17,9 @@ from tallyhouse.session import fits_broadcast, shuffle_width
 # A group below this size is no burden to one task, whatever its share of the table.
 SMALL_GROUP_ROWS = 20_000
 
-_PROBE_SHARE = 0.01
+# The share of rows that is counted to find hot keys.
+PROBE_SHARE = 0.01
+
 _SALTS_PER_TASK = 4
 
 
@@ -29,10 +31,10 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """
     fingerprint = f"xxhash64({', '.join(map(quoted, key))})"
     tasks = shuffle_width(rows.sparkSession)
-    probe = rows.select(*key).sample(_PROBE_SHARE, seed=1).selectExpr(f"{fingerprint} AS key")
+    probe = rows.select(*key).sample(PROBE_SHARE, seed=1).selectExpr(f"{fingerprint} AS key")
     # The rollup adds the total, under a null key. Fewer keys than tasks can exceed a fair share.
     sizes = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
-    limit = max(sizes.pop(None, 0) / tasks, SMALL_GROUP_ROWS * _PROBE_SHARE)
+    limit = max(sizes.pop(None, 0) / tasks, SMALL_GROUP_ROWS * PROBE_SHARE)
     hot = [f"{value}L" for value, size in sizes.items() if size > limit]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 

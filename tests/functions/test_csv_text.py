@@ -1,3 +1,5 @@
+"""Strict CSV reading. The lines, sound and deliberately broken, are made up for the tests."""
+
 import csv
 import itertools
 import re

@@ -4,9 +4,10 @@ from importlib import import_module
 
 import pytest
 
+from tallyhouse.operators import skew
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.session import in_parallel
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 # These have no fixed output; ``test_estimates`` holds them to their error bounds instead.
 ESTIMATES = {
@@ -20,16 +21,39 @@ ESTIMATES = {
 # Plan nodes that compare all pairs of rows or call Python once per row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Jobs that take another path when a table is too large to broadcast and has a hot key.
+WITH_A_PATH_FOR_HOT_KEYS = [
+    "silver_customer_information",
+    "gold_loans_with_drivers",
+    "gold_loan_aggregates",
+    "rerun_late_days",
+    "running_loan_totals",
+    "period_differences",
+    "check_relationships",
+    "check_quantile_bounds",
+    "check_exclusive_ranges",
+    "check_decreasing_values",
+]
+
+
+def sql_of(name):
+    return getattr(import_module(f"{JOBS[name].__module__}_sql"), name.upper())
+
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in ESTIMATES])
 def test_job_matches_its_sql(spark, data_dirs, name):
-    job = JOBS[name]
-    sql = getattr(import_module(f"{job.__module__}_sql"), name.upper())
-
     def compare(folder):
-        result = job(spark, folder)
-        assert_matches_sql(result, sql, folder)
+        result = JOBS[name](spark, folder)
+        assert_matches_sql(result, sql_of(name), folder)
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert [node for node in UNSCALABLE if node in plan] == []
 
     in_parallel(spark, compare, data_dirs)
+
+
+@pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)
+def test_the_path_for_hot_keys_gives_the_same_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 2)
+    monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(JOBS[name](spark, odd_dir), sql_of(name), odd_dir)
