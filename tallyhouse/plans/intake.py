@@ -25,7 +25,7 @@ FORBIDDEN_COLUMNS = ("nationalId",)
 
 def raw_zone_publish(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Write the latest upload of every feed file to a raw folder and list what was stored."""
-    files = _current_feed_files(spark, data_dir)
+    files = day_files.current_feed_files(read_source(spark, data_dir, DAY_FILES))
     published = publish_files(files, root or work_folder(spark, "raw"))
     return published.select("object_key", "upload_id", "uploads", "size_bytes", "content_md5")
 
@@ -82,8 +82,12 @@ def files_to_gold(
 
 
 def schema_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the missing, moved, unexpected, forbidden and miscounted columns of every day file."""
-    headers = day_files.with_header(_current_feed_files(spark, data_dir))
+    """Find the missing, moved, unexpected, forbidden and miscounted columns of every day file.
+
+    Headers are taken from all uploads before the current ones are picked, so no text is shuffled.
+    """
+    uploads = day_files.with_header(read_source(spark, data_dir, DAY_FILES)).drop("lines")
+    headers = day_files.current_feed_files(uploads)
     expected = per_feed(lambda feed: feed.headings)
     findings = layout.layout_findings(
         headers.select("object_key", F.col("header").alias("columns"), expected.alias("agreed")),
@@ -91,20 +95,20 @@ def schema_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         layout.lacks_columns(FORBIDDEN_COLUMNS),
         layout.column_count(F.size("agreed")),
     )
-    return findings.selectExpr(
-        "object_key", "rule_name", "column_name", "int(expected) expected", "int(observed) observed"
-    )
+    places = [F.col(name).cast("int") for name in ("expected", "observed")]
+    return findings.select("object_key", "rule_name", "column_name", *places)
 
 
 def schema_contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each column's type in every day file and find those that the feed does not allow."""
-    values = day_files.feed_values(_current_feed_files(spark, data_dir))
-    faults = layout.inferred_type_faults(values, ["object_key", "heading"])
-    return faults.withColumnRenamed("heading", "column_name")
+    """Infer each column's type in every day file and find those that the feed does not allow.
 
-
-def _current_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return day_files.current_feed_files(read_source(spark, data_dir, DAY_FILES))
+    Every upload is examined where it is read; only the findings are matched with the current ones.
+    """
+    uploads = read_source(spark, data_dir, DAY_FILES)
+    values = day_files.feed_values(uploads)
+    faults = layout.inferred_type_faults(values, ["upload_id", "object_key", "column_name"])
+    current = day_files.current_files(uploads.drop("file_text")).select("upload_id")
+    return faults.join(current, "upload_id", "left_semi").drop("upload_id")
 
 
 def _land(uploads: DataFrame, feed: Feed, root: str | None = None) -> DataFrame:

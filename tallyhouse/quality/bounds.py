@@ -37,28 +37,35 @@ class Bounds:
 
 
 def between(low: Any, high: Any) -> Bounds:
+    """Both ends included."""
     return Bounds(low, high)
 
 
 def strictly_between(low: Any, high: Any) -> Bounds:
+    """Both ends excluded."""
     return Bounds(low, high, strict=True)
 
 
 def at_least(low: Any) -> Bounds:
+    """This value or more."""
     return Bounds(low=low)
 
 
 def at_most(high: Any) -> Bounds:
+    """This value or less."""
     return Bounds(high=high)
 
 
 def above(low: Any) -> Bounds:
+    """More than this value."""
     return Bounds(low=low, strict=True)
 
 
 def below(high: Any) -> Bounds:
+    """Less than this value."""
     return Bounds(high=high, strict=True)
 
 
 def exactly(value: Any) -> Bounds:
+    """This value only."""
     return Bounds(value, value)

@@ -186,12 +186,12 @@ def feed_values(files: DataFrame) -> DataFrame:
     """Every non-null value that can be put under a heading, whether or not it has the right type.
 
     That takes a sound header, valid quoting and the right number of fields. The columns are
-    ``object_key``, the upper-case ``heading``, its ``expected_type`` and the ``value``.
+    ``upload_id``, ``object_key``, the upper-case ``column_name``, ``expected_type`` and ``value``.
     """
     headings = per_feed(lambda feed: feed.headings)
     agreed = F.map_from_arrays(headings, per_feed(lambda feed: [c.kind for c in feed.columns]))
     kinds = F.transform("header", lambda heading: F.try_element_at(agreed, heading))
-    per_file = ("object_key", "header", "kinds")
+    per_file = ("upload_id", "object_key", "header", "kinds")
     # Conditions sit inside the generators, since as filters they would parse the text again.
     return (
         with_header(files)
@@ -202,7 +202,8 @@ def feed_values(files: DataFrame) -> DataFrame:
         .selectExpr(*per_file, "posexplode_outer(if(size(fields) = size(header), fields, NULL))")
         .where("col != ''")
         .withColumn("value", field_value(F.col("col")))
-        .selectExpr("object_key", "header[pos] AS heading", "kinds[pos] AS expected_type", "value")
+        .selectExpr("*", "header[pos] AS column_name", "kinds[pos] AS expected_type")
+        .select("upload_id", "object_key", "column_name", "expected_type", "value")
     )
 
 

@@ -35,26 +35,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def unusable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that hold no squad, with the reason."""
-    return parse_responses(responses).where("reason IS NOT NULL").drop("players")
-
-
 def latest_squads(responses: DataFrame) -> DataFrame:
-    """One row per element of each team's latest usable squad.
+    """One row per element of each team's latest usable squad, and one per unusable response.
 
-    An element that is a well-typed player has ``PLAYER_COLUMNS`` and no ``reason``. Any other has
-    a ``reason`` and its JSON text in ``element``.
+    A well-typed player has ``PLAYER_COLUMNS`` and no ``reason``. Any other row has a ``reason``,
+    and the element or the payload as ``rejected_text``.
     """
+    # An unusable response is a group of its own, so one pass over the payloads yields both kinds.
+    contents = "response_id, players, reason AS fault, nvl2(reason, payload, NULL) AS payload"
     latest = (
         parse_responses(responses)
-        .groupBy("team_id")
-        .agg(
-            F.expr(
-                """max_by(struct(response_id, players),
-                          if(reason IS NULL, struct(fetched_at, response_id), NULL)) AS squad"""
-            )
-        )
+        .groupBy("team_id", F.expr("nvl2(reason, response_id, NULL)"))
+        .agg(F.expr(f"max_by(struct({contents}), struct(fetched_at, response_id)) AS squad"))
+        .select("team_id", "squad.*")
     )
     fields = (*INTEGER_FIELDS, *TEXT_FIELDS)
     misfits = " ".join(
@@ -62,12 +55,14 @@ def latest_squads(responses: DataFrame) -> DataFrame:
         for name in fields
     )
     return (
-        latest.selectExpr("team_id", "squad.response_id", "explode(squad.players) AS element")
+        latest.selectExpr("*", "posexplode_outer(players) AS (place, element)")
+        .where("place IS NOT NULL OR fault IS NOT NULL")
         .selectExpr("*", *(f"variant_get(element, '$.{name}') AS raw_{name}" for name in fields))
         .selectExpr("*", *map(_if_it_fits, fields))
         .selectExpr(
             "*",
-            f"""CASE WHEN try_cast(element AS map<string, variant>) IS NULL THEN 'not an object'
+            f"""CASE WHEN fault IS NOT NULL THEN fault
+                     WHEN try_cast(element AS map<string, variant>) IS NULL THEN 'not an object'
                      {misfits} END AS reason""",
         )
         .selectExpr(
@@ -80,7 +75,7 @@ def latest_squads(responses: DataFrame) -> DataFrame:
             "photo",
             "response_id",
             "reason",
-            "if(reason IS NULL, NULL, to_json(element)) AS element",
+            "nvl2(reason, nvl2(fault, payload, to_json(element)), NULL) AS rejected_text",
         )
     )
 

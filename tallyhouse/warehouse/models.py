@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +27,7 @@ LAYERS = (BRONZE, SILVER, GOLD)
 class Model:
     """A table that is made from a ``source`` or from other models, and upserted on ``key``.
 
-    ``unique``, ``not_null`` and ``ranges`` declare the tests of its columns.
+    ``tests`` gives its declared tests. It is a function because checks need a running session.
     """
 
     name: str
@@ -34,9 +35,7 @@ class Model:
     key: tuple[str, ...]
     source: str | None = None
     depends_on: tuple[Model, ...] = ()
-    unique: tuple[str, ...] = ()
-    not_null: tuple[str, ...] = ()
-    ranges: tuple[tuple[str, Bounds], ...] = ()
+    tests: Callable[[], list[DataTest]] = list
 
     @property
     def partition_by(self) -> str | None:
@@ -49,57 +48,57 @@ class Model:
             return {self.source}
         return {name for upstream in self.depends_on for name in upstream.sources()}
 
-    def tests(self) -> list[DataTest]:
-        """The declared tests, ready for a suite."""
-        return [
-            *(DataTest("unique", partial(duplicate_values, column=c), c) for c in self.unique),
-            *(DataTest("not_null", rows.not_null(c), c) for c in self.not_null),
-            *(DataTest("between", rows.within(c, bounds), c) for c, bounds in self.ranges),
-        ]
+
+def _not_null(column: str) -> DataTest:
+    return DataTest("not_null", rows.not_null(column), column)
+
+
+def _within(column: str, bounds: Bounds) -> DataTest:
+    return DataTest("between", rows.within(column, bounds), column)
+
+
+def _customer_id_tests() -> list[DataTest]:
+    """Declared even where the key also has the day, so there a returning customer fails them."""
+    repeats = partial(duplicate_values, column="customer_id")
+    return [DataTest("unique", repeats, "customer_id"), _not_null("customer_id")]
 
 
-# customer_id is declared unique even where the key also has the day. Those tests count returning
-# customers, and fail as soon as one appears on a second day.
 CUSTOMERS = Model(
     "silver_customer_information",
     SILVER,
     key=("customer_id",),
     source=tables.CUSTOMER_CHANGES,
-    unique=("customer_id",),
-    not_null=("customer_id", "first_name", "last_name"),
+    tests=lambda: [*_customer_id_tests(), _not_null("first_name"), _not_null("last_name")],
 )
 RISK_DRIVERS = Model(
     "silver_customer_drivers",
     SILVER,
     key=CUSTOMER_DAY,
     source=tables.RISK_DRIVERS,
-    unique=("customer_id",),
-    not_null=("customer_id",),
-    ranges=(
-        ("monthly_salary", between(600, 150_000)),
-        ("health_score", between(MINIMUM_SCORE, 900)),
-    ),
+    tests=lambda: [
+        *_customer_id_tests(),
+        _within("monthly_salary", between(600, 150_000)),
+        _within("health_score", between(MINIMUM_SCORE, 900)),
+    ],
 )
 LOANS = Model(
     "silver_loan_transactions",
     SILVER,
     key=LOAN_KEY,
     source=tables.LOANS,
-    unique=("customer_id",),
-    not_null=("customer_id",),
-    ranges=(
-        ("payment_period", at_least(12)),
-        ("loan_amount", at_least(MINIMUM_LOAN)),
-        ("interest_rate", at_least(0.05)),
-    ),
+    tests=lambda: [
+        *_customer_id_tests(),
+        _within("payment_period", at_least(12)),
+        _within("loan_amount", at_least(MINIMUM_LOAN)),
+        _within("interest_rate", at_least(0.05)),
+    ],
 )
 LOANS_WITH_DRIVERS = Model(
     "gold_loans_with_drivers",
     GOLD,
     key=LOAN_KEY,
     depends_on=(CUSTOMERS, RISK_DRIVERS, LOANS),
-    unique=("customer_id",),
-    not_null=("customer_id",),
+    tests=_customer_id_tests,
 )
 LOAN_AGGREGATES = Model(
     "gold_loan_aggregates", GOLD, key=AGGREGATE_KEY, depends_on=(LOANS_WITH_DRIVERS,)

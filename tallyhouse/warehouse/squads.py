@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.incremental import fan_out
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.squads import PLAYER_COLUMNS, latest_squads, unusable_responses
+from tallyhouse.sources.squads import PLAYER_COLUMNS, latest_squads
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tsv import read_tsv, write_tsv
 from tallyhouse.sources.workspace import materialize
@@ -20,8 +20,8 @@ POSITIONS = ("Goalkeeper", "Defender", "Midfielder", "Attacker")
 def import_players(responses: DataFrame, root: str) -> StoredTable:
     """Replace the table ``players`` by each team's latest squad, by way of tab-separated files.
 
-    The files stay in ``staging`` for other systems to bulk-load. What could not be used is kept in
-    ``unusable_responses`` and ``rejected_players``, with the reason.
+    The files stay in ``staging`` for other systems to bulk-load. Unusable responses and rejected
+    players are kept in the table ``rejects``, with the reason.
     """
     spark = responses.sparkSession
     elements = materialize(latest_squads(responses), "squad-elements")
@@ -33,16 +33,12 @@ def import_players(responses: DataFrame, root: str) -> StoredTable:
         write_tsv(accepted, staging)
         players.overwrite(read_tsv(spark, staging, accepted.schema))
 
-    def keep_rejected_players() -> None:
-        rejected = elements.where("reason IS NOT NULL")
-        shown = rejected.select("team_id", "response_id", "element", "reason")
-        StoredTable(spark, f"{root}/rejected_players").overwrite(shown)
+    def keep_rejects() -> None:
+        rejects = elements.where("reason IS NOT NULL")
+        shown = rejects.select("team_id", "response_id", "rejected_text", "reason")
+        StoredTable(spark, f"{root}/rejects").overwrite(shown)
 
-    def keep_unusable_responses() -> None:
-        StoredTable(spark, f"{root}/unusable_responses").overwrite(unusable_responses(responses))
-
-    steps = (load_players, keep_rejected_players, keep_unusable_responses)
-    in_parallel(spark, lambda step: step(), steps)
+    in_parallel(spark, lambda step: step(), [load_players, keep_rejects])
     return players
 
 

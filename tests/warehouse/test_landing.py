@@ -80,10 +80,13 @@ def test_an_import_replaces_the_players_and_keeps_what_it_cannot_use(spark, fram
     players = import_players(responses(newer, newer[:-1]), root)
 
     assert_rows(players.read(), [(1, 2, None, None, "4", "Defender", None)])
-    rejected = StoredTable(spark, f"{root}/rejected_players").read()
-    assert_rows(rejected, [(1, 0, '{"age":"old","id":3}', "bad age")])
-    unusable = StoredTable(spark, f"{root}/unusable_responses").read()
-    assert_rows(unusable.select("response_id", "reason"), [(1, "payload is not valid JSON")])
+    assert_rows(
+        StoredTable(spark, f"{root}/rejects").read(),
+        [
+            (1, 0, '{"age":"old","id":3}', "bad age"),
+            (1, 1, newer[:-1], "payload is not valid JSON"),
+        ],
+    )
     sizes = {name: t.count() for name, t in split_by_position(players.read(), root).items()}
     assert sizes == {
         "players_goalkeeper": 0,
