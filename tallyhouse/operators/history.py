@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.columns import none_null, quoted
 from tallyhouse.operators.skew import salted_join
 
 
@@ -46,28 +46,27 @@ def version_ranges(states: DataFrame, key: Sequence[str], day: str, content: str
     )
 
 
-def join_as_of(
-    rows: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    day: str,
-    probe: DataFrame | None = None,
-) -> DataFrame:
-    """Pair each row with every change of its key's latest day that is not after its own.
+def join_as_of(rows: DataFrame, changes: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    """Pair each row with the changes of its key's latest day that is not after its own.
 
     The columns of ``changes`` other than the key and the day are added, and are null for a row
-    that precedes all changes. Null keys and days match nothing. For ``probe`` see ``salted_join``.
+    that precedes all changes. Null keys and days match nothing.
+
+    Identical changes are merged first, so a key has no more of them than days times distinct
+    states. The added column ``copies`` tells how many pairings a row stands for.
     """
-    probe = rows if probe is None else probe
-    changes = changes.where(F.isnotnull(day)).withColumnRenamed(day, "_since")
-    spans = (
-        changes.select(*key, "_since")
-        .distinct()
-        .withColumn("_until", F.lead("_since").over(Window.partitionBy(*key).orderBy("_since")))
+    latest_first = Window.partitionBy(*key).orderBy(F.unix_date("_since").desc())
+    later_days = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+    states = (
+        changes.where(none_null([*key, day]))
+        .groupBy(*changes.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumnRenamed(day, "_since")
+        .withColumn("_until", F.min("_since").over(later_days))
     )
     in_force = F.expr(f"_since <= {quoted(day)} AND (_until IS NULL OR {quoted(day)} < _until)")
-    dated = salted_join(rows, spans, key, "left", condition=in_force, probe=probe).drop("_until")
-    return salted_join(dated, changes, [*key, "_since"], "left", probe=probe).drop("_since")
+    paired = salted_join(rows, states, key, "left", condition=in_force)
+    return paired.drop("_since", "_until").fillna({"copies": 1})
 
 
 def with_running_totals(

@@ -53,17 +53,16 @@ def salted_join(
 
     The rows of ``other`` with such a key are copied to each of those tasks. Nothing is probed or
     salted if a side is small enough for Spark to broadcast it. Where ``rows`` is costly to compute,
-    ``probe`` is a cheaper table with the same hot values in some or all of the key columns.
+    ``probe`` is a cheaper table with the same hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the key appears once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    probe = rows if probe is None else probe
-    needs_shuffle = not (how == "inner" and fits_broadcast(rows) or fits_broadcast(other))
+    needs_shuffle = not ((how == "inner" and fits_broadcast(rows)) or fits_broadcast(other))
     # Keys of different types would not have the same fingerprints.
     if needs_shuffle and rows.select(*key).dtypes == other.select(*key).dtypes:
-        is_hot = hot_key_test(probe, [name for name in key if name in probe.columns] or key)
+        is_hot = hot_key_test(rows if probe is None else probe, key)
         if is_hot is not None:
             rows, other = _with_salt(rows, other, is_hot)
             key = [*key, "_salt"]
@@ -90,21 +89,20 @@ def _with_salt(rows: DataFrame, other: DataFrame, is_hot: Column) -> tuple[DataF
     )
 
 
-def repeat_rows(rows: DataFrame, copies: str, number_as: str | None = None) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, copies: str, number_as: str | None = None, spread: bool = True
+) -> DataFrame:
     """Undo a count of identical rows: give each row as often as its column ``copies`` says.
 
     Copies are made in blocks that are dealt out over the cluster, so a row with a billion of them
-    burdens no single task. ``number_as`` names a column that numbers a row's copies from 1.
+    burdens no single task. Turn ``spread`` off where a shuffle by key would only undo that.
+    ``number_as`` names a column that numbers a row's copies from 1.
     """
-    block = SMALL_GROUP_ROWS
-    numbered = (
-        rows.where(f"{copies} > 0")
-        .withColumn("_first_copy", F.expr(f"explode(sequence(1L, {copies}, {block}))"))
-        .repartition(shuffle_width(rows.sparkSession), *rows.columns, "_first_copy")
-        .withColumn(
-            "_copy",
-            F.expr(f"explode(sequence(_first_copy, least(_first_copy + {block - 1}, {copies})))"),
-        )
-        .drop(copies, "_first_copy")
-    )
+    size, count = SMALL_GROUP_ROWS, quoted(copies)
+    firsts = F.expr(f"explode(sequence(1L, {count}, {size}))")
+    blocks = rows.where(f"{count} > 0").withColumn("_first_copy", firsts)
+    if spread:
+        blocks = blocks.repartition(shuffle_width(rows.sparkSession), *blocks.columns)
+    numbers = F.expr(f"explode(sequence(_first_copy, least(_first_copy + {size - 1}, {count})))")
+    numbered = blocks.withColumn("_copy", numbers).drop(copies, "_first_copy")
     return numbered.withColumnRenamed("_copy", number_as) if number_as else numbered.drop("_copy")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.history import join_as_of
 from tallyhouse.operators.incremental import last_batch_wins
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import repeat_rows, salted_join
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.warehouse import models, rules
 from tallyhouse.warehouse.days import Days
@@ -43,7 +43,7 @@ class Batches:
             case models.LOANS:
                 return rules.clean_loans(self._source_rows(model))
             case models.LOANS_WITH_DRIVERS:
-                profiles = _with_gender(self._loaded_rows(models.RISK_DRIVERS), self._genders())
+                profiles = repeat_rows(self._profiles(), "copies", spread=False)
                 return rules.pair_loans(self._loaded_rows(models.LOANS), profiles)
             case models.LOAN_AGGREGATES if models.LOANS_WITH_DRIVERS in self._tables:
                 return rules.aggregate_loans(self._loaded_rows(models.LOANS_WITH_DRIVERS))
@@ -65,37 +65,31 @@ class Batches:
         Risk and customer rows that fall into the same group are merged first and count as a weight.
         A customer who is busy in all three feeds then costs their sum, and not their product.
         """
-        merged = {name: F.avg(name) for name in ("monthly_salary", "health_score", "current_debt")}
-        merged["risk_rows"] = F.count("*")
-        risk, genders = self._loaded_rows(models.RISK_DRIVERS), self._genders()
-        profiles = _with_gender(
-            risk.groupBy(*rules.CUSTOMER_DAY, "category").agg(*named(merged)),
-            genders.groupBy(*genders.columns).agg(F.count("*").alias("customer_rows")),
-            probe=risk,
-        )
-        weighted = salted_join(self._loaded_rows(models.LOANS), profiles, rules.CUSTOMER_DAY)
-        return rules.aggregate_loans(weighted, "double(risk_rows) * coalesce(customer_rows, 1)")
-
-    def _genders(self) -> DataFrame:
-        """The genders on record while the days run.
+        means = {name: F.avg(name) for name in ("monthly_salary", "health_score", "current_debt")}
+        groups = self._profiles().groupBy(*rules.CUSTOMER_DAY, "category", "gender")
+        merged = groups.agg(*named(means), F.sum("copies").alias("pairings"))
+        weighted = salted_join(self._loaded_rows(models.LOANS), merged, rules.CUSTOMER_DAY)
+        return rules.aggregate_loans(weighted, weight="double(pairings)")
+
+    def _profiles(self) -> DataFrame:
+        """The risk rows with the gender on record when their day runs, each in so many ``copies``.
 
         For one day that is what the customer table holds by then. Over a range the table passes
-        through many states, so these are its rows as of the eve, and the dated changes after it.
+        through many states, so each day's is looked up in the changes that lead to it.
         """
-        table = self._tables.get(models.CUSTOMERS)
-        if table and self._days.is_single:
-            return table.read().select("customer_id", "gender")
+        risk, customers = self._loaded_rows(models.RISK_DRIVERS), self._tables.get(models.CUSTOMERS)
+        if not (customers and self._days.is_single):
+            return join_as_of(risk, self._gender_changes(customers), ["customer_id"], "record_date")
+        on_record = customers.read().select("customer_id", "gender")
+        return salted_join(risk, on_record, ["customer_id"], "left").withColumn("copies", F.lit(1))
+
+    def _gender_changes(self, customers: StoredTable | None) -> DataFrame:
+        """The changes within the days, preceded by what was on record before them."""
         feed = self._bronze[models.CUSTOMERS.source].select(*rules.CUSTOMER_DAY, "gender")
-        if not table:
+        if customers is None:
             return Days.up_to(self._days.last).rows_of(feed)
         changes = self._days.rows_of(feed)
-        if not table.exists():
+        if not customers.exists():
             return changes
         eve = f"DATE '{self._days.first}' - 1 AS record_date"
-        return changes.unionByName(table.read().selectExpr(eve, "customer_id", "gender"))
-
-
-def _with_gender(rows: DataFrame, genders: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    if "record_date" in genders.columns:
-        return join_as_of(rows, genders, ["customer_id"], "record_date", probe)
-    return salted_join(rows, genders, ["customer_id"], "left", probe=probe)
+        return changes.unionByName(customers.read().selectExpr(eve, "customer_id", "gender"))

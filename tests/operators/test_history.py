@@ -29,14 +29,18 @@ def test_versions_skip_days_that_change_nothing(frame):
 
 
 def test_as_of_pairs_with_every_change_of_the_latest_day(frame):
-    changes = frame(
-        "id int, day date, city string",
-        [(1, DAY[2], "a"), (1, DAY[4], "b"), (1, DAY[4], "b"), (1, None, "x"), (None, DAY[1], "x")],
-    )
+    dated = [(1, DAY[2], "a"), (1, DAY[2], "c"), (1, DAY[4], "b"), (1, DAY[4], "b")]
+    changes = frame("id int, day date, city string", [*dated, (1, None, "x"), (None, DAY[1], "x")])
     rows = frame("id int, day date", [(1, DAY[1]), (1, DAY[3]), (1, DAY[4]), (None, DAY[4])])
     assert_rows(
         history.join_as_of(rows, changes, ["id"], "day"),
-        [(1, DAY[1], None), (1, DAY[3], "a"), *[(1, DAY[4], "b")] * 2, (None, DAY[4], None)],
+        [
+            (1, DAY[1], None, 1),
+            (1, DAY[3], "a", 1),
+            (1, DAY[3], "c", 1),
+            (1, DAY[4], "b", 2),
+            (None, DAY[4], None, 1),
+        ],
     )
 
 
