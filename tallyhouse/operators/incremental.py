@@ -7,6 +7,7 @@ which makes retries and replayed stream batches safe.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -18,6 +19,8 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.stored_table import ORIGIN, Chunk, Progress, StoredTable, summarize_by_file
 
+_TABLE_NAME = re.compile("[A-Za-z0-9][A-Za-z0-9_-]*")
+
 
 class SchemaChangeError(ValueError):
     """A batch does not have the stored table's columns. ``columns`` names them in lower case."""
@@ -90,8 +93,10 @@ def upsert(
         return 0
     batch = conform(batch, base.schema)
     added = table.stage(batch)
+    # A key that includes the partition column can only match within the batch's own partitions.
+    rivals = base.beside(added) if table.partition_by in key else base.chunks
     kept, removed = base.chunks, 0
-    if added and (rivals := base.beside(added) if table.partition_by in key else base.chunks):
+    if added and rivals:
         keys = table.scan(added, batch.schema).select(*key).distinct()
         survivors, removed = _without_keys(table, rivals, batch.schema, keys, nulls_equal)
         kept = [*sorted(set(base.chunks) - set(rivals)), *survivors]
@@ -140,6 +145,8 @@ def fan_out(
     sorter = StoredTable(spark, f"{root}/_fan_out", partition_by=name_column)
     staged = sorter.stage(rows.where(F.col(name_column) != ""))
     written = {chunk.partition: chunk for chunk in staged}
+    if unfit := [name for name in written if not _TABLE_NAME.fullmatch(name)]:
+        raise ValueError(f"{name_column} holds values that cannot name a table: {unfit}")
     tables = {name: StoredTable(spark, f"{root}/{name}") for name in [*always, *written]}
     schema = rows.drop(name_column).schema
     for name, table in tables.items():

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import hot_key_test, repeat_rows
-from tallyhouse.session import shuffle_width
 from tallyhouse.sources.workspace import materialize
 
 SortKey = str | Column
@@ -65,14 +64,13 @@ def _across_slices(
 ) -> DataFrame:
     columns = rows.columns
     whole_row = F.struct(*columns)
-    slices = shuffle_width(rows.sparkSession)
 
     # Identical rows cannot be told apart by a range, so they travel as one row with a count.
     # The ranges come from sampling: storing the slices makes both readers see the same ones.
     sliced = materialize(
         rows.groupBy(*columns)
         .agg(F.expr("count(*) AS _copies"))
-        .repartitionByRange(slices, *group_by, *order)
+        .repartitionByRange(*group_by, *order)
         .sortWithinPartitions(*group_by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
         "sorted-slices",
@@ -93,7 +91,7 @@ def _across_slices(
     window = Window.partitionBy("_slice", *group_by).orderBy("_place")
     pairs = (
         sliced.unionByName(lent)
-        .repartitionById(slices, "_slice")
+        .repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
         .withColumns({"_itself": whole_row, "_other": F.lag(whole_row, steps_back).over(window)})
         .where("_copies > 0")
         .select(*columns, F.expr(f"stack(2, _other, 1L, _itself, _copies - 1) AS ({name}, _times)"))

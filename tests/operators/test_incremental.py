@@ -118,6 +118,13 @@ def test_fan_out_empties_a_table_that_gets_no_rows(frame, tmp_path):
     assert tables["blue"].count() == 0
 
 
+def test_fan_out_cannot_be_led_outside_its_root(frame, tmp_path):
+    rows = frame("team string, id int", [("../red", 1)])
+    with pytest.raises(ValueError, match="cannot name a table"):
+        incremental.fan_out(rows, "team", f"{tmp_path}/root")
+    assert not (tmp_path / "red").exists()
+
+
 class TestPeriodLoader:
     START = datetime(2018, 1, 1)
     TIMES = [

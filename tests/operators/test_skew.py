@@ -45,14 +45,16 @@ def skewed(spark):
 def test_neighbours_equal_those_of_a_plain_window(skewed, operator, offset, group_by):
     order = [F.asc_nulls_last("day"), F.desc_nulls_last("amount"), F.asc_nulls_last("key")]
     result = operator(skewed, ["day", F.desc_nulls_last("amount")], group_by)
+    assert len(result.inputFiles()) > 1, "the rows were not cut into slices"
     window = Window.partitionBy(*group_by).orderBy(*order)
     plain = skewed.withColumn(result.columns[-1], F.lag(F.struct("*"), offset).over(window))
     assert table_difference(result, plain, count_copies=True).isEmpty()
 
 
-def test_neighbours_of_fewer_rows_than_tasks(frame):
-    result = with_previous(frame("n int", [None, 2, 1, 2]), ["n"])
-    assert_rows(result.select("n", "previous.n"), [(1, None), (2, 1), (2, 2), (None, 2)])
+def test_neighbours_when_every_slice_has_one_row(spark, frame):
+    with settings(spark, LARGE_TABLE_SETTINGS):
+        result = with_previous(frame("n int", [None, 2, 1, 2]), ["n"])
+        assert_rows(result.select("n", "previous.n"), [(1, None), (2, 1), (2, 2), (None, 2)])
 
 
 def test_only_a_hot_key_is_picked(skewed):

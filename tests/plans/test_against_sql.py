@@ -32,8 +32,14 @@ WITH_A_PATH_FOR_HOT_KEYS = [
     "check_relationships",
     "check_quantile_bounds",
     "check_exclusive_ranges",
+    "check_sequential_values",
+    "check_increasing_values",
     "check_decreasing_values",
 ]
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def sql_of(name):
@@ -55,5 +61,5 @@ def test_job_matches_its_sql(spark, data_dirs, name):
 def test_the_path_for_hot_keys_gives_the_same_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 2)
     monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         assert_matches_sql(JOBS[name](spark, odd_dir), sql_of(name), odd_dir)
