@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Expression = Column | str
@@ -22,6 +22,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def free_name(wish: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of these tables uses, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def sql_text(text: str) -> str:
     """Text as an SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

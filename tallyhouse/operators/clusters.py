@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.workspace import materialize
 
 EDGES_PER_PIECE = 1_000_000
@@ -24,7 +24,7 @@ def cluster_by_shared_values(rows: DataFrame, member: str, value: str) -> DataFr
     """
     held = materialize(rows.select(member, value).where(F.isnotnull(member)).distinct(), "values")
     shared = held.groupBy(value).agg(F.min(member).alias("_least"), F.count("*").alias("_members"))
-    edges = salted_join(held, shared.where("_members > 1"), [value]).select(member, "_least")
+    edges = lookup_join(held, shared.where("_members > 1"), [value]).select(member, "_least")
 
     components = connected_components(edges).toDF(member, "_component")
     labelled = materialize(
@@ -37,7 +37,7 @@ def cluster_by_shared_values(rows: DataFrame, member: str, value: str) -> DataFr
     clusters = labelled.groupBy("_component").agg(
         F.min(member).alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return salted_join(labelled, clusters, ["_component"]).drop("_component")
+    return lookup_join(labelled, clusters, ["_component"]).drop("_component")
 
 
 def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
@@ -63,15 +63,15 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        merged = salted_join(earlier, labels.toDF("label", "merged"), ["label"], "left")
+        merged = lookup_join(earlier, labels.toDF("label", "merged"), ["label"], "left")
         labels = merged.selectExpr("node", "coalesce(merged, label) AS label")
     return labels
 
 
 def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    half_labelled = salted_join(edges, labels, ["node"])
+    half_labelled = lookup_join(edges, labels, ["node"])
     return (
-        salted_join(half_labelled, labels.toDF("other", "other_label"), ["other"], probe=edges)
+        lookup_join(half_labelled, labels.toDF("other", "other_label"), ["other"], probe=edges)
         .where("label != other_label")
         .selectExpr("least(label, other_label) AS node", "greatest(label, other_label) AS other")
         .distinct()

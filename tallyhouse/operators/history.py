@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import none_null, quoted
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def join_as_of(rows: DataFrame, changes: DataFrame, key: Sequence[str], day: str
         .withColumn("_until", F.min("_since").over(later_days))
     )
     in_force = F.expr(f"_since <= {quoted(day)} AND (_until IS NULL OR {quoted(day)} < _until)")
-    paired = salted_join(rows, states, key, "left", condition=in_force)
+    paired = lookup_join(rows, states, key, "left", condition=in_force)
     return paired.drop("_since", "_until").fillna({"copies": 1})
 
 
@@ -87,7 +87,7 @@ def with_running_totals(
             F.sum("_daily").over(per_key.orderBy(F.desc_nulls_first(day))).alias(from_date),
         )
     )
-    return salted_join(rows, totals, [*key, day], "left", nulls_equal=True)
+    return lookup_join(rows, totals, [*key, day], "left", nulls_equal=True)
 
 
 def with_prior_year(daily: DataFrame, key: Sequence[str], day: str, value: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.stored_table import ORIGIN, Chunk, Progress, StoredTable, summarize_by_file
 
 _TABLE_NAME = re.compile("[A-Za-z0-9][A-Za-z0-9_-]*")
@@ -116,7 +116,7 @@ def last_batch_wins(rows: DataFrame, key: Sequence[str], batch: str) -> DataFram
         .where("_first_batch < _last_batch")
     )
     superseded = F.col(batch) < F.col("_last_batch")
-    return salted_join(rows, resent, key, "left_anti", condition=superseded)
+    return lookup_join(rows, resent, key, "left_anti", condition=superseded)
 
 
 def add_to_totals(
@@ -169,7 +169,7 @@ def _without_keys(
 
     def joined(stored: DataFrame, how: str) -> DataFrame:
         marks = keys.selectExpr("*", "1 AS _hit")
-        return salted_join(stored, marks, keys.columns, how, nulls_equal=nulls_equal)
+        return lookup_join(stored, marks, keys.columns, how, nulls_equal=nulls_equal)
 
     marked = joined(table.scan(chunks, schema, origin=True).select(*keys.columns, ORIGIN), "left")
     tallies = summarize_by_file(marked, F.count("_hit"), F.count("*"))

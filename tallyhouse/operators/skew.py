@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, VariantType
 
-from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.columns import free_name, none_null, quoted
 from tallyhouse.session import fits_broadcast, shuffle_width
 
 # A group below this size is no burden to one task, whatever its share of the table.
@@ -39,7 +40,7 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame,
     other: DataFrame,
     key: Sequence[str],
@@ -49,7 +50,7 @@ def salted_join(
     condition: Column | None = None,
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """An equi-join in which the ``rows`` of a hot key are spread over many tasks.
+    """An equi-join with a table of few rows per key; the ``rows`` of a hot key go to many tasks.
 
     The rows of ``other`` with such a key are copied to each of those tasks. Nothing is probed or
     salted if a side is small enough for Spark to broadcast it. Where ``rows`` is costly to compute,
@@ -57,38 +58,87 @@ def salted_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the key appears once.
     """
+    if _can_salt(rows, other, key, how):
+        is_hot = hot_key_test(rows if probe is None else probe, key)
+        if is_hot is not None:
+            salt = free_name("_salt", rows, other)
+            rows, other = _with_salt(rows, other, is_hot, salt)
+            return _join(rows, other, [*key, salt], how, nulls_equal, condition).drop(salt)
+    return _join(rows, other, key, how, nulls_equal, condition)
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_equal: bool = False,
+) -> DataFrame:
+    """Like ``lookup_join``, for two tables of which either may have a hot key."""
+    is_hot = hot_key_test(other, key) if _can_salt(rows, other, key, how) else None
+    if is_hot is None:
+        return lookup_join(rows, other, key, how, nulls_equal=nulls_equal)
+
+    keys = other.select(*map(quoted, key)).distinct()
+    if how in ("left_semi", "left_anti"):
+        return lookup_join(rows, keys, key, how, nulls_equal=nulls_equal)
+    salt = free_name("_salt", rows, other)
+    matchable = rows if nulls_equal else rows.where(none_null(key))
+    spread, copied = _with_salt(other, matchable, is_hot, salt)
+    pairs = _join(copied, spread, [*key, salt], "inner", nulls_equal).drop(salt)
+    if how == "inner":
+        return pairs
+    unmatched = lookup_join(rows, keys, key, "left_anti", nulls_equal=nulls_equal)
+    return pairs.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _can_salt(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> bool:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    needs_shuffle = not ((how == "inner" and fits_broadcast(rows)) or fits_broadcast(other))
+    if (how == "inner" and fits_broadcast(rows)) or fits_broadcast(other):
+        return False
     # Keys of different types would not have the same fingerprints.
-    if needs_shuffle and rows.select(*key).dtypes == other.select(*key).dtypes:
-        is_hot = hot_key_test(rows if probe is None else probe, key)
-        if is_hot is not None:
-            rows, other = _with_salt(rows, other, is_hot)
-            key = [*key, "_salt"]
+    return rows.select(*key).dtypes == other.select(*key).dtypes
 
-    renamed = {name: f"_other_key_{place}" for place, name in enumerate(key)}
+
+def _join(
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: str,
+    nulls_equal: bool,
+    condition: Column | None = None,
+) -> DataFrame:
+    renamed = {name: free_name(f"_other_key_{n}", rows, other) for n, name in enumerate(key)}
     equals = "<=>" if nulls_equal else "="
     same_key = F.expr(" AND ".join(f"{quoted(old)} {equals} {new}" for old, new in renamed.items()))
     matches = same_key if condition is None else same_key & condition
-    joined = rows.join(other.withColumnsRenamed(renamed), matches, how)
-    return joined.drop(*renamed.values(), "_salt")
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _with_salt(rows: DataFrame, other: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Salt a hot row with the number of the task that reads it.
+def _with_salt(
+    spread: DataFrame, copied: DataFrame, is_hot: Column, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Salt a hot row with a hash of its values plus the number of the task that reads it.
 
-    Unlike a hash of the row, that parts identical rows. Unlike a random number, it comes out the
-    same when the task is run again after an executor was lost.
+    The hash parts the rows of one file, and the number parts identical rows. Unlike a random
+    number, the sum comes out the same when the task is run again after an executor was lost.
     """
-    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
-    salts_of_key = F.when(is_hot, salts).otherwise(1)
+    salts = _SALTS_PER_TASK * shuffle_width(spread.sparkSession)
+    plain = [quoted(column.name) for column in spread.schema if _is_plain(column.dataType)]
+    own_salt = F.pmod(F.hash(F.lit(0), *plain) % salts + F.spark_partition_id(), F.lit(salts))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
-        rows.withColumn("_salt", F.spark_partition_id() % salts_of_key),
-        other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1))),
+        spread.withColumn(salt, F.when(is_hot, own_salt).otherwise(0)),
+        copied.withColumn(salt, F.explode(every_salt)),
     )
 
 
+def _is_plain(kind: DataType) -> bool:
+    return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+
+
 def repeat_rows(
     rows: DataFrame, copies: str, number_as: str | None = None, spread: bool = True
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 from tallyhouse.functions.columns import Expression, as_column, quoted
 from tallyhouse.functions.numbers import equal_width_bucket
 from tallyhouse.operators.reshape import union_all, union_tables
-from tallyhouse.operators.skew import salted_join, repeat_rows
+from tallyhouse.operators.skew import lookup_join, repeat_rows
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.workspace import materialize
 
@@ -92,7 +92,7 @@ def exact_quantiles(
     range_key = [*group_by, "_range"]
     wanted = materialize(_wanted_places(values, percents, group_by), "quantile-ranges")
     ranked = (
-        salted_join(values, wanted, range_key, "left_semi", nulls_equal=True)
+        lookup_join(values, wanted, range_key, "left_semi", nulls_equal=True)
         .groupBy(*range_key, "_value")
         .agg(F.count("*").alias("_copies"))
         .withColumn("_end", F.sum("_copies").over(Window.partitionBy(*range_key).orderBy("_value")))
@@ -100,7 +100,7 @@ def exact_quantiles(
     at_place = F.expr("_skip BETWEEN _end - _copies AND _end - 1")
     interpolated = F.expr("if(_low = _high, _low, _low + (_high - _low) * _weight) AS quantile")
     return (
-        salted_join(ranked, wanted, range_key, nulls_equal=True, condition=at_place)
+        lookup_join(ranked, wanted, range_key, nulls_equal=True, condition=at_place)
         .groupBy(*group_by, "percent", "_weight")
         .agg(F.expr("min_by(_value, _upper) AS _low"), F.expr("max_by(_value, _upper) AS _high"))
         .select(*group_by, "percent", interpolated)

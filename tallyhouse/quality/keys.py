@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.quality.rows import ANY_MISSING, not_ignored
 
 
@@ -35,4 +35,4 @@ def orphans(
 ) -> DataFrame:
     """The rows whose non-null value the parent table lacks. Filter either table to test a part."""
     known = parent.select(F.col(parent_column or column).alias(column)).distinct()
-    return salted_join(table.where(F.isnotnull(column)), known, [column], "left_anti")
+    return lookup_join(table.where(F.isnotnull(column)), known, [column], "left_anti")

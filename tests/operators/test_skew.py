@@ -85,6 +85,35 @@ def test_a_hot_key_of_identical_rows_is_spread_over_tasks(spark, skewed):
         assert busiest_task_share(orphans(copies, "key", copies.where("key = 10"))) < 0.2
 
 
+def test_a_hot_key_that_lies_in_one_file_is_spread_over_tasks(spark):
+    clustered = spark.range(0, 120_000, numPartitions=3).selectExpr(
+        "if(id < 40000, 0, id) AS key", "id AS amount"
+    )
+    keys = spark.range(120_000).selectExpr("id AS key", "-id AS note")
+    with settings(spark, LARGE_TABLE_SETTINGS):
+        assert busiest_task_share(skew.salted_join(clustered, keys, ["key"])) < 0.2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_on_the_right_is_spread_over_tasks(spark, skewed, how):
+    keys = spark.range(-1, 6000).selectExpr("id AS key")
+    other = skewed.fillna({"key": -1})
+    with settings(spark, LARGE_TABLE_SETTINGS):
+        assert busiest_task_share(skew.salted_join(keys, other, ["key"], how)) < 0.2
+
+
+@pytest.mark.parametrize("nulls_equal", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_on_the_right_changes_no_result(spark, frame, skewed, how, nulls_equal):
+    rows = frame("key bigint, _salt int", [(None, 1), (7, 3), (7, 3), (-1, 4)])
+    same_key = rows.key.eqNullSafe(skewed.key) if nulls_equal else rows.key == skewed.key
+    plain = rows.join(skewed, same_key, how).drop(skewed.key)
+    with settings(spark, LARGE_TABLE_SETTINGS):
+        salted = skew.salted_join(rows, skewed, ["key"], how, nulls_equal=nulls_equal)
+        assert salted.columns == plain.columns
+        assert table_difference(salted, plain, count_copies=True).isEmpty()
+
+
 def test_a_hot_customers_loans_are_salted_for_gold(spark, odd_dir):
     day = date(2022, 9, 12)
     loans = spark.range(0, 120_000, numPartitions=16).selectExpr(
