@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -31,7 +32,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = RLock()
+_SETTINGS_LOCK = Lock()
+_SETTING_HOLDERS: Counter[tuple[str, str]] = Counter()
 
 
 def build_session(
@@ -58,16 +60,25 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 @contextmanager
 def setting_unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a block, unless the session has its own value for it."""
+    """Apply a setting for the length of a block, unless the session has its own value for it.
+
+    Blocks in several threads share the setting, and the last one to end takes it back.
+    """
+    holder = (spark._jsparkSession.sessionUUID(), key)
     with _SETTINGS_LOCK:
-        chosen = spark.conf.get(key, None) is not None
-        if not chosen:
+        is_ours = _SETTING_HOLDERS[holder] > 0 or spark.conf.get(key, None) is None
+        if is_ours:
+            _SETTING_HOLDERS[holder] += 1
             spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if not chosen:
-                spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            if is_ours:
+                _SETTING_HOLDERS[holder] -= 1
+                if not _SETTING_HOLDERS[holder]:
+                    del _SETTING_HOLDERS[holder]
+                    spark.conf.unset(key)
 
 
 def in_parallel(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -67,5 +69,16 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self._text} to {target._text}")
 
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[str]:
+        """Make a new folder in this one, and remove it with its content when the block ends."""
+        folder = SharedPath(self._spark, f"{self._text}/{label}-{uuid.uuid4().hex}")
+        if folder.exists() or not self._file_system.mkdirs(folder._path):
+            raise OSError(f"could not create {folder._text}")
+        try:
+            yield folder._text
+        finally:
+            self._file_system.delete(folder._path, True)
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, class_name)

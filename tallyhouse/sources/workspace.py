@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import setting_unless_chosen
+from tallyhouse.sources.files import SharedPath
+
+Store = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -33,7 +42,25 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, fixes anything that depends on sampling, and shows the optimizer the
     true size of the result.
     """
-    spark = frame.sparkSession
-    folder = work_folder(spark, label)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _write_and_read(frame, work_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Gives a function like ``materialize`` for tables that are needed only within the block.
+
+    They lie in a folder that is made for the block and removed after it. The shuffle files behind
+    a table go as soon as it is written, so a job of many steps needs the disk of one.
+    """
+    with SharedPath(spark, f"{shared_root(spark)}/tallyhouse").temporary_folder(label) as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with setting_unless_chosen(spark, _DROP_SHUFFLE_FILES, "true"):
+                return _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}")
+
+        yield store
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -13,8 +13,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.tables import SCHEMAS, source_path
-
 
 def data_dir(scale: str) -> str:
     """The folder with the source tables of one scale."""
@@ -37,12 +35,12 @@ def assert_values(frame: DataFrame, expected: Iterable[Any]) -> None:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL with the source tables in a folder registered under their names."""
+    """Run DuckDB SQL with the tables in a folder registered under their names."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for name in SCHEMAS:
-            path = Path(source_path(folder, name))
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
