@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
@@ -18,6 +18,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Arrays derived from this many bytes of text stay near the size of a processor's cache.
 PORTION_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -122,6 +124,16 @@ def word_count(text: Column | str) -> Column:
     return per_text(lambda texts: pa.array(np.diff(texts.words().offsets)), "long", text)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on send Python small batches, unless the session has chosen a size of its own.
+
+    Spark's default lets long texts fill 64 MB, of which both sides keep several copies outside the
+    heap. The setting is read when a plan runs, so it cannot be taken back after planning.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def per_text(
     compute: Callable[[Texts], pa.Array],
     result_type: str,
@@ -129,6 +141,7 @@ def per_text(
     portion_bytes: int = PORTION_BYTES,
 ) -> Column:
     """A column with one value of ``compute`` for each text. Only the text is sent to Python."""
+    limit_arrow_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def in_portions(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
