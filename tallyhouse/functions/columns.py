@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -17,6 +18,24 @@ def as_column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def resolved(table: DataFrame, expressions: Iterable[Expression]) -> list[Column]:
+    """Like ``as_column``, but text that names one of the table's columns is never read as SQL."""
+    names = {name.lower() for name in table.columns}
+    return [
+        F.col(quoted(each)) if isinstance(each, str) and each.lower() in names else as_column(each)
+        for each in expressions
+    ]
+
+
+def with_computed(
+    table: DataFrame, expressions: Iterable[Expression]
+) -> tuple[DataFrame, list[str]]:
+    """The table with a column for each expression, and their names: an alias, or else Spark's."""
+    columns = resolved(table, expressions)
+    names = [re.sub("[.`]", "_", name) for name in table.select(*columns).columns]
+    return table.withColumns(dict(zip(names, columns))), names
+
+
 def quoted(name: str) -> str:
     """A column name as it must be written when it may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
@@ -52,6 +71,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions) if conditions else F.lit(False)
 
 
-def none_null(names: Iterable[str]) -> Column:
+def none_null(names: Iterable[Column | str]) -> Column:
     """True where all these columns have a value. Unlike in ``dropna``, NaN is a value."""
     return all_of(F.isnotnull(name) for name in names)

@@ -7,25 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import Expression, resolved
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.quality.rows import ANY_MISSING, not_ignored
 
 
 def duplicate_keys(
-    table: DataFrame, columns: Sequence[str], ignore_row_if: str | None = None
+    table: DataFrame, columns: Sequence[Expression], ignore_row_if: str | None = None
 ) -> DataFrame:
     """The combinations that several rows have, with their ``row_count``. Null equals null.
 
-    ``ignore_row_if`` skips rows in which all, or any, of the columns are missing.
+    The columns may be expressions. ``ignore_row_if`` skips rows that miss all, or any, of them.
     """
     if not columns:
         raise ValueError("a key needs at least one column")
+    columns = resolved(table, columns)
     if ignore_row_if is not None:
         table = table.where(not_ignored(columns, ignore_row_if))
     return table.groupBy(*columns).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def duplicate_values(table: DataFrame, column: str) -> DataFrame:
+def duplicate_values(table: DataFrame, column: Expression) -> DataFrame:
     """The non-null values that occur more than once."""
     return duplicate_keys(table, [column], ANY_MISSING)
 

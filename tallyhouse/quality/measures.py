@@ -1,7 +1,8 @@
 """Rules on aggregates: counts, extremes, sums, means, spreads, shares and quantiles.
 
 A measure is any aggregate column. Spark's ``min``, ``max``, ``sum``, ``avg`` and ``stddev`` serve
-as they are; this module adds the others. A measure that is null passes.
+as they are; this module adds the others. A measure that is null passes. Groups are given as columns
+or expressions.
 """
 
 from __future__ import annotations
@@ -14,7 +15,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import Expression, as_column, named, quoted, sql_text
+from tallyhouse.functions.columns import (
+    Expression,
+    as_column,
+    named,
+    quoted,
+    resolved,
+    sql_text,
+    with_computed,
+)
 from tallyhouse.operators.statistics import exact_quantiles
 from tallyhouse.quality.bounds import Bounds, at_least, exactly
 
@@ -29,14 +38,15 @@ class MeasureRule:
     def __call__(
         self,
         table: DataFrame,
-        group_by: Sequence[str] = (),
+        group_by: Sequence[Expression] = (),
         show: Mapping[str, Expression] | None = None,
     ) -> DataFrame:
         """The groups, or the one row for the whole table, whose ``observed`` measure fails.
 
         ``show`` names further aggregates that help to explain a failure.
         """
-        measured = table.groupBy(*group_by).agg(*named({**(show or {}), "observed": self.measure}))
+        groups = table.groupBy(*resolved(table, group_by))
+        measured = groups.agg(*named({**(show or {}), "observed": self.measure}))
         return measured.where(~self.passes(F.col("observed")))
 
     def passes(self, observed: Column) -> Column:
@@ -79,27 +89,28 @@ def not_constant(column: Expression) -> MeasureRule:
 
 
 def measure_verdicts(
-    table: DataFrame, rules: Mapping[str, MeasureRule], group_by: Sequence[str] = ()
+    table: DataFrame, rules: Mapping[str, MeasureRule], group_by: Sequence[Expression] = ()
 ) -> DataFrame:
     """One row per group from a single aggregation, with ``<name>`` and ``<name>_ok`` per rule."""
     measures = [as_column(rule.measure).alias(name) for name, rule in rules.items()]
     verdicts = {f"{name}_ok": rule.passes(F.col(quoted(name))) for name, rule in rules.items()}
-    return table.groupBy(*group_by).agg(*measures).withColumns(verdicts)
+    return table.groupBy(*resolved(table, group_by)).agg(*measures).withColumns(verdicts)
 
 
 def measure_report(
-    table: DataFrame, rules: Mapping[str, MeasureRule], group_by: Sequence[str] = ()
+    table: DataFrame, rules: Mapping[str, MeasureRule], group_by: Sequence[Expression] = ()
 ) -> DataFrame:
     """The verdicts as one row per group and rule: ``measure``, ``observed`` and ``passed``."""
     cells = ", ".join(
         f"{sql_text(name)}, double({quoted(name)}), {quoted(f'{name}_ok')}" for name in rules
     )
     stacked = F.expr(f"stack({len(rules)}, {cells}) AS (measure, observed, passed)")
-    return measure_verdicts(table, rules, group_by).select(*group_by, stacked)
+    verdicts = measure_verdicts(table, rules, group_by)
+    return verdicts.select(*map(quoted, verdicts.columns[: len(group_by)]), stacked)
 
 
 def completeness(
-    table: DataFrame, columns: Sequence[str], share: Bounds, group_by: Sequence[str] = ()
+    table: DataFrame, columns: Sequence[str], share: Bounds, group_by: Sequence[Expression] = ()
 ) -> DataFrame:
     """Per group and column: how much of it is filled, and whether it has values and varies."""
     rules: dict[str, MeasureRule] = {}
@@ -113,17 +124,19 @@ def completeness(
     )
     names = "column_name, filled_share, at_least_one, not_constant, share_ok"
     stacked = F.expr(f"stack({len(columns)}, {cells}) AS ({names})")
-    return measure_verdicts(table, rules, group_by).select(*group_by, stacked)
+    verdicts = measure_verdicts(table, rules, group_by)
+    return verdicts.select(*map(quoted, verdicts.columns[: len(group_by)]), stacked)
 
 
 def quantile_report(
     table: DataFrame,
     column: Expression,
     bounds: Mapping[float, Bounds],
-    group_by: Sequence[str] = (),
+    group_by: Sequence[Expression] = (),
 ) -> DataFrame:
     """Per group and ``percent`` the exact quantile as ``observed``, and whether it ``passed``."""
-    quantiles = exact_quantiles(table, column, list(bounds), group_by)
+    table, groups = with_computed(table, group_by)
+    quantiles = exact_quantiles(table, column, list(bounds), groups)
     verdicts = [
         F.when(F.col("percent") == percent, allowed.hold(F.col("observed")))
         for percent, allowed in bounds.items()
@@ -137,7 +150,7 @@ def quantile_outside(
     column: Expression,
     bounds: Bounds,
     percent: float = 50,
-    group_by: Sequence[str] = (),
+    group_by: Sequence[Expression] = (),
 ) -> DataFrame:
     """The groups whose exact quantile, by default the median, is out of range."""
     return quantile_report(table, column, {percent: bounds}, group_by).where("NOT passed")

@@ -89,14 +89,22 @@ def length_within(column: Expression, bounds: Bounds) -> RowRule:
 
 
 def in_set(column: Expression, values: Iterable[Any], null_passes: bool = False) -> RowRule:
-    """The value is one of these. A null is not, unless ``null_passes``."""
-    member = as_column(column).isin(list(values))
-    return _expect(member if null_passes else F.isnotnull(as_column(column)) & member, column)
+    """The value is one of these. A null is not, unless ``None`` is listed or ``null_passes``."""
+    return _expect(is_one_of(column, [*values, None] if null_passes else values), column)
 
 
 def not_in_set(column: Expression, values: Iterable[Any]) -> RowRule:
-    """The value is none of these."""
-    return RowRule(as_column(column).isin(list(values)), as_column(column))
+    """The value is none of these. A null passes, unless ``None`` is listed."""
+    return RowRule(is_one_of(column, values), as_column(column))
+
+
+def is_one_of(column: Expression, values: Iterable[Any]) -> Column:
+    """Membership that is never null: unlike in ``isin``, ``None`` is a value like any other."""
+    value, values = as_column(column), list(values)
+    filled = [member for member in values if member is not None]
+    if len(filled) < len(values):
+        return F.isnull(value) | value.isin(filled)
+    return F.isnotnull(value) & value.isin(filled)
 
 
 def like(column: Expression, *patterns: str, match_on: str = "any") -> RowRule:
@@ -153,7 +161,7 @@ def distinct_within_row(columns: Sequence[str], ignore_row_if: str = ALL_MISSING
     return rule.where(not_ignored(columns, ignore_row_if))
 
 
-def not_ignored(columns: Sequence[str], ignore_row_if: str) -> Column:
+def not_ignored(columns: Sequence[Column | str], ignore_row_if: str) -> Column:
     """The rows that are left after skipping those with ``ALL_MISSING`` or ``ANY_MISSING``."""
     if ignore_row_if == ALL_MISSING:
         return any_of(F.isnotnull(name) for name in columns)

@@ -1,6 +1,7 @@
 """Checks that compare each row with its neighbour in some order.
 
-They stay parallel without groups and with very large ones; see ``operators.neighbours``.
+They stay parallel without groups and with very large ones; see ``operators.neighbours``. Values,
+bounds, orders and groups may be expressions, which the result shows under their aliases.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of
+from tallyhouse.functions.columns import Expression, all_of, with_computed
 from tallyhouse.functions.periods import add_periods, as_timestamp
 from tallyhouse.operators.neighbours import with_next, with_previous
 
@@ -22,15 +23,16 @@ _GAP_POLICIES = {"allowed": operator.le, "not_allowed": operator.eq, "required":
 
 def sequence_breaks(
     table: DataFrame,
-    column: str,
+    column: Expression,
     step: int = 1,
     unit: str | None = None,
-    group_by: Sequence[str] = (),
+    group_by: Sequence[Expression] = (),
 ) -> DataFrame:
     """The values that are not their ``previous_<column>`` plus a step: gaps and repeats.
 
     With a calendar ``unit`` the step is that many hours, days, months and so on.
     """
+    table, (column, *group_by) = with_computed(table, [column, *group_by])
     value, before = F.col(column), F.col("previous")[column]
     if unit is None:
         breaks = value != before + step
@@ -42,9 +44,9 @@ def sequence_breaks(
 
 def not_increasing(
     table: DataFrame,
-    column: str,
-    order_by: Sequence[str] = (),
-    group_by: Sequence[str] = (),
+    column: Expression,
+    order_by: Sequence[Expression] = (),
+    group_by: Sequence[Expression] = (),
     strict: bool = True,
 ) -> DataFrame:
     """The rows whose value is below ``previous_<column>`` or, if ``strict``, equal to it.
@@ -57,9 +59,9 @@ def not_increasing(
 
 def not_decreasing(
     table: DataFrame,
-    column: str,
-    order_by: Sequence[str] = (),
-    group_by: Sequence[str] = (),
+    column: Expression,
+    order_by: Sequence[Expression] = (),
+    group_by: Sequence[Expression] = (),
     strict: bool = True,
 ) -> DataFrame:
     """The mirror image of ``not_increasing``."""
@@ -68,12 +70,14 @@ def not_decreasing(
 
 def _against_trend(
     table: DataFrame,
-    column: str,
-    order_by: Sequence[str],
-    group_by: Sequence[str],
+    column: Expression,
+    order_by: Sequence[Expression],
+    group_by: Sequence[Expression],
     rising: bool,
     strict: bool,
 ) -> DataFrame:
+    table, (column, *keys) = with_computed(table, [column, *group_by, *order_by])
+    group_by, order_by = keys[: len(group_by)], keys[len(group_by) :]
     shown = list(dict.fromkeys([*group_by, *order_by, column]))
     in_trend = F.asc_nulls_last(column) if rising else F.desc_nulls_last(column)
     value, before = F.col(column), F.col("previous")[column]
@@ -109,17 +113,19 @@ class RangeRule:
 
 def range_faults(
     table: DataFrame,
-    lower: str,
-    upper: str,
+    lower: Expression,
+    upper: Expression,
     rules: Mapping[str, RangeRule],
-    group_by: Sequence[str] = (),
+    group_by: Sequence[Expression] = (),
+    show: Sequence[str] = (),
 ) -> DataFrame:
     """One row per range and rule for which ``bounds_ok`` or ``next_ok`` is false.
 
     A null bound fails. The last range of a group has no ``next_from`` to fit. All rules share one
-    sort.
+    sort. The columns in ``show`` are carried along, and order the ranges that have equal bounds.
     """
-    shown = [*group_by, lower, upper]
+    table, (lower, upper, *group_by) = with_computed(table, [lower, upper, *group_by])
+    shown = [*group_by, *show, lower, upper]
     flags = {
         name: (rule.bounds_ok(lower, upper), rule.next_ok(lower, upper))
         for name, rule in rules.items()
@@ -139,12 +145,13 @@ def range_faults(
 
 def overlapping_ranges(
     table: DataFrame,
-    lower: str,
-    upper: str,
-    group_by: Sequence[str] = (),
+    lower: Expression,
+    upper: Expression,
+    group_by: Sequence[Expression] = (),
     gaps: str = "allowed",
     empty_allowed: bool = False,
+    show: Sequence[str] = (),
 ) -> DataFrame:
     """The ranges that break a single ``RangeRule``."""
     rule = RangeRule(gaps, empty_allowed)
-    return range_faults(table, lower, upper, {gaps: rule}, group_by).drop("rule_name")
+    return range_faults(table, lower, upper, {gaps: rule}, group_by, show).drop("rule_name")

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.text import lower_any_locale
 from tallyhouse.operators.reshape import top_values
-from tallyhouse.quality.rows import in_set, not_in_set
+from tallyhouse.quality.rows import in_set, is_one_of, not_in_set
 
 
 def unexpected_values(
@@ -36,7 +36,9 @@ def missing_values(
     """Per group the values of a set that do not occur."""
     expected = F.lit(list(values)).cast(ArrayType(table.select(column).schema[0].dataType))
     # Only expected values are collected, so a group's list is no longer than the set.
-    seen = F.collect_set(F.when(F.col(column).isin(list(values)), F.col(column)))
+    # They are wrapped, because a bare null would not be collected.
+    wrapped = F.when(is_one_of(F.col(column), values), F.array(column))
+    seen = F.flatten(F.collect_set(wrapped))
     absent = table.groupBy(*group_by).agg(F.array_except(expected, seen).alias("_absent"))
     return absent.select(*group_by, F.explode("_absent").alias(column))
 
@@ -56,7 +58,7 @@ def common_value_report(
     table: DataFrame, column: str, values: Sequence[Any], top_n: int
 ) -> DataFrame:
     """The ``top_n`` most frequent values, and whether each ``passed`` by being in a set or null."""
-    passed = F.coalesce(F.col(column).isin(list(values)), F.lit(True))
+    passed = is_one_of(F.col(column), [*values, None])
     return top_values(table, column, top_n).withColumn("passed", passed)
 
 
