@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.sources.stored_table import ORIGIN, Chunk, Progress, StoredTable, summarize_by_file
+from tallyhouse.sources.stored_table import ORIGIN, Chunk, Progress, StoredTable, files_with
 
 _TABLE_NAME = re.compile("[A-Za-z0-9][A-Za-z0-9_-]*")
 
@@ -79,12 +79,15 @@ def upsert(
     *,
     nulls_equal: bool = False,
     progress: Progress | None = None,
+    only_in_writes: Collection[str] | None = None,
 ) -> int:
     """Remove the stored rows that have one of the batch's keys, then add the whole batch.
 
     Rows that share a key within the batch are all kept. A key holding a null equals nothing, so
     such rows pile up when a batch is sent twice, unless ``nulls_equal`` is set. Only files that
     lose some rows and keep others are rewritten. Returns the number of rows removed.
+
+    A caller who knows which earlier writes can hold the keys names them in ``only_in_writes``.
     """
     if not key:
         raise ValueError("an upsert needs at least one key column")
@@ -95,6 +98,8 @@ def upsert(
     added = table.stage(batch)
     # A key that includes the partition column can only match within the batch's own partitions.
     rivals = base.beside(added) if table.partition_by in key else base.chunks
+    if only_in_writes is not None:
+        rivals = [chunk for chunk in rivals if chunk.write_id in only_in_writes]
     kept, removed = base.chunks, 0
     if added and rivals:
         keys = table.scan(added, batch.schema).select(*key).distinct()
@@ -172,10 +177,10 @@ def _without_keys(
         return lookup_join(stored, marks, keys.columns, how, nulls_equal=nulls_equal)
 
     marked = joined(table.scan(chunks, schema, origin=True).select(*keys.columns, ORIGIN), "left")
-    tallies = summarize_by_file(marked, F.count("_hit"), F.count("*"))
-    touched = {file.whole_folder for file, (hits, _) in tallies.items() if hits}
-    kept = [chunk for chunk in chunks if chunk.whole_folder not in touched]
-    kept += [f for f, (hits, _) in tallies.items() if not hits and f.whole_folder in touched]
-    if thinned := [file for file, (hits, rows) in tallies.items() if 0 < hits < rows]:
+    tallies = files_with(marked, F.isnotnull("_hit"))
+    touched = {file.whole_folder for file in tallies}
+    parts = (table.files_of(chunk) if chunk.whole_folder in touched else [chunk] for chunk in chunks)
+    kept = [part for of_chunk in parts for part in of_chunk if part not in tallies]
+    if thinned := [file for file, (hits, rows) in tallies.items() if hits < rows]:
         kept += table.stage(joined(table.scan(thinned, schema), "left_anti"))
     return kept, sum(hits for hits, _ in tallies.values())

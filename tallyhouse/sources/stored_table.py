@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -107,27 +109,28 @@ class StoredTable:
 
     def version(self) -> Version:
         """The latest published state."""
-        names = SharedPath(self.spark, f"{self.path}/versions").children()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        number = self._latest_number()
+        if not number:
             return Version()
-        stored = json.loads(self._version_file(max(numbers)).read_text())
+        stored = json.loads(self._version_file(number).read_text())
         return Version(
-            number=max(numbers),
+            number=number,
             schema=StructType.fromJson(stored["schema"]),
             chunks=tuple(Chunk(*chunk) for chunk in stored["chunks"]),
             positions=stored["positions"],
         )
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._version_file(1).exists()
 
-    def read(self, wanted: Callable[[str | None], bool] | None = None) -> DataFrame:
-        """The current rows; later writes do not change the returned frame.
+    def read(
+        self, wanted: Callable[[str | None], bool] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The current rows, or a ``version``'s; later writes do not change the returned frame.
 
         ``wanted`` picks partitions by their value as text. The others are not even listed.
         """
-        version = self.version()
+        version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         chunks = [chunk for chunk in version.chunks if wanted is None or wanted(chunk.partition)]
@@ -143,6 +146,20 @@ class StoredTable:
         if not base.includes(progress):
             self.publish(base, rows.schema, self.stage(rows), progress)
 
+    def clear(self) -> None:
+        """Leave the table without rows, if it exists."""
+        base = self.version()
+        if base.chunks:
+            self.publish(base, base.schema, [])
+
+    def compact(self) -> None:
+        """Rewrite each partition that lies in several chunks as one, to keep their list short."""
+        base = self.version()
+        pieces = Counter(chunk.partition for chunk in base.chunks)
+        if scattered := [chunk for chunk in base.chunks if pieces[chunk.partition] > 1]:
+            whole = [chunk for chunk in base.chunks if pieces[chunk.partition] == 1]
+            self.publish(base, base.schema, whole + self.stage(self.scan(scattered, base.schema)))
+
     def stage(self, rows: DataFrame) -> list[Chunk]:
         """Write rows to new folders, which readers ignore until they are published."""
         write_id = uuid.uuid4().hex
@@ -199,14 +216,25 @@ class StoredTable:
         partly_live = {chunk.whole_folder for chunk in live if chunk.file}
         writes = SharedPath(self.spark, f"{self.path}/data").children()
         folders = {folder for name in writes for folder in self._folders_of(name.split("=")[1])}
-        files = {
-            folder._replace(file=name)
-            for folder in partly_live
-            for name in SharedPath(self.spark, self._location(folder)).children()
-            if name.endswith(".parquet")
-        }
+        files = {file for folder in partly_live for file in self.files_of(folder)}
         return sorted(map(self._location, (folders - partly_live | files) - live))
 
+    def files_of(self, chunk: Chunk) -> list[Chunk]:
+        """The single files that a chunk consists of."""
+        names = [chunk.file] if chunk.file else SharedPath(self.spark, self._location(chunk)).children()
+        return [chunk._replace(file=name) for name in names if name.endswith(".parquet")]
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_free(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
     def _folders_of(self, write_id: str) -> list[Chunk]:
         if self.partition_by is None:
             return [Chunk(write_id)]
@@ -220,10 +248,11 @@ class StoredTable:
         return SharedPath(self.spark, f"{self.path}/versions/{number:010d}.json")
 
 
-def summarize_by_file(scanned: DataFrame, *measures: Column) -> dict[Chunk, tuple]:
-    """Aggregate rows that were scanned with their origin. One row per file is fetched."""
-    summaries = {}
-    for origin, *values in scanned.groupBy(ORIGIN).agg(*measures).collect():
+def files_with(scanned: DataFrame, condition: Column) -> dict[Chunk, tuple[int, int]]:
+    """Of rows scanned with their origin, the files that have a match, with their matches and rows."""
+    tallies = scanned.groupBy(ORIGIN).agg(F.count_if(condition).alias("matches"), F.count("*"))
+    found = {}
+    for origin, matches, rows in tallies.where("matches > 0").collect():
         *folder, file = unquote(origin).split("/")
-        summaries[Chunk(*folder, file=file)] = tuple(values)
-    return summaries
+        found[Chunk(*folder, file=file)] = matches, rows
+    return found

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.operators.incremental import append
 from tallyhouse.sources import workspace
 from tallyhouse.sources.discovery import find_catalog_tables, find_stored_tables
 from tallyhouse.sources.files import SharedPath
@@ -90,3 +91,25 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={workspace.CHECKPOINT_SETTING: "/shared/"})
     assert workspace.work_folder(named, "job").startswith("/shared/tallyhouse/job-")
+
+
+def test_compaction_merges_only_scattered_partitions(frame, spark, tmp_path):
+    table, rows = StoredTable(spark, tmp_path, "day"), [(1, 0), (2, 1), (2, 2), (2, 3), (3, 4)]
+    for number, row in enumerate(rows):
+        assert table.version().number == number
+        append(table, frame("day int, n int", [row]))
+    before = set(table.version().chunks)
+    table.compact()
+    assert sorted(chunk.partition for chunk in before & set(table.version().chunks)) == ["1", "3"]
+    assert len(table.version().chunks) == 3
+    assert_rows(table.read(), rows)
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    lasting = workspace.materialize(spark.range(1), "lasting")
+    with pytest.raises(OSError), workspace.scratch(spark, "passing") as store:
+        (file,) = store(spark.range(3).coalesce(1)).inputFiles()
+        assert SharedPath(spark, file).exists()
+        raise OSError("power cut")
+    assert not SharedPath(spark, file).exists()
+    assert_values(lasting, [0])
