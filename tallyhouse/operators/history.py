@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import none_null, quoted
+from tallyhouse.functions.columns import none_null
 from tallyhouse.operators.skew import lookup_join
 
 
@@ -52,21 +52,25 @@ def join_as_of(rows: DataFrame, changes: DataFrame, key: Sequence[str], day: str
     The columns of ``changes`` other than the key and the day are added, and are null for a row
     that precedes all changes. Null keys and days match nothing.
 
-    Identical changes are merged first, so a key has no more of them than days times distinct
-    states. The added column ``copies`` tells how many pairings a row stands for.
+    The change day in force is found once per key and day, by a window over the days, so both joins
+    are on equal keys. Identical changes are merged first, and the added column ``copies`` tells how
+    many pairings a row stands for.
     """
-    latest_first = Window.partitionBy(*key).orderBy(F.unix_date("_since").desc())
-    later_days = latest_first.rangeBetween(Window.unboundedPreceding, -1)
-    states = (
-        changes.where(none_null([*key, day]))
-        .groupBy(*changes.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumnRenamed(day, "_since")
-        .withColumn("_until", F.min("_since").over(later_days))
+    dated = [*key, day]
+    changes = changes.where(none_null(dated))
+    states = changes.groupBy(*changes.columns).agg(F.count("*").alias("copies"))
+    asked = rows.where(none_null(dated)).select(*dated, F.lit(False).alias("_changes"))
+    so_far = Window.partitionBy(*key).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+    in_force = (
+        asked.union(changes.select(*dated, F.lit(True)))
+        .groupBy(*dated)
+        .agg(F.max("_changes").alias("_changes"), F.max(~F.col("_changes")).alias("_asked"))
+        .withColumn("_since", F.max(F.when(F.col("_changes"), F.col(day))).over(so_far))
+        .where("_asked")
+        .join(states.withColumnRenamed(day, "_since"), [*key, "_since"])
+        .drop("_changes", "_asked", "_since")
     )
-    in_force = F.expr(f"_since <= {quoted(day)} AND (_until IS NULL OR {quoted(day)} < _until)")
-    paired = lookup_join(rows, states, key, "left", condition=in_force)
-    return paired.drop("_since", "_until").fillna({"copies": 1})
+    return lookup_join(rows, in_force, [day, *key], "left").fillna({"copies": 1})
 
 
 def with_running_totals(
