@@ -37,6 +37,7 @@ _UNQUOTED = r'[^",]*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = rf'\G"?+((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?,'
+_FIRST_LINE = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
 def lines_of(text: Column) -> Column:
@@ -45,6 +46,11 @@ def lines_of(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def first_line_of(text: Column) -> Column:
+    """The first of ``lines_of``, found without splitting the rest; null if there is none."""
+    return F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit(""))
+
+
 def fields_of(line: Column) -> Column:
     """A line's fields, to be read with ``field_value``; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)

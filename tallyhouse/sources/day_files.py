@@ -10,8 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
-from tallyhouse.functions.csv_text import KINDS, TEXT, field_value, fields_of, lines_of, typed_value
+from tallyhouse.functions.csv_text import (
+    KINDS,
+    TEXT,
+    field_value,
+    fields_of,
+    first_line_of,
+    lines_of,
+    typed_value,
+)
 from tallyhouse.sources import tables
+from tallyhouse.sources.workspace import with_known_size
 
 
 class FeedColumn(NamedTuple):
@@ -105,11 +114,16 @@ def per_feed(value_of: Callable[[Feed], Any], feeds: Sequence[Feed] = FEEDS) ->
 
 
 def current_files(uploads: DataFrame) -> DataFrame:
-    """Per ``object_key`` its latest upload, and in ``uploads`` how many it has had."""
-    contents = ", ".join(name for name in uploads.columns if name != "object_key")
-    latest = f"max_by(struct({contents}), struct(uploaded_at, upload_id)) AS latest"
-    per_key = uploads.groupBy("object_key").agg(F.expr(latest), F.expr("count(*) AS uploads"))
-    return per_key.select("object_key", "latest.*", "uploads")
+    """Per ``object_key`` its latest upload, and in ``uploads`` how many it has had.
+
+    The keys alone tell which files were sent again, so only the texts of those are shuffled.
+    """
+    if "file_text" not in uploads.columns:
+        return _latest_uploads(uploads)
+    resent = uploads.groupBy("object_key").count().where("count > 1").drop("count")
+    resent = with_known_size(resent, "resent-keys")
+    sent_once = uploads.join(resent, "object_key", "left_anti").selectExpr("*", "1L AS uploads")
+    return sent_once.unionByName(_latest_uploads(uploads.join(resent, "object_key", "left_semi")))
 
 
 def current_feed_files(uploads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -118,17 +132,14 @@ def current_feed_files(uploads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Dat
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by its ``lines`` and by ``header``, the first line's upper-case fields.
+    """Add ``header``, the upper-case fields of the first line of ``file_text``.
 
     A file without lines, or with broken quoting in its first, has an empty header.
     """
-    fields = fields_of(F.get("lines", 0))
+    fields = fields_of(F.col("header"))
     headings = F.transform(fields, lambda raw: F.upper(F.coalesce(field_value(raw), F.lit(""))))
-    return (
-        files.withColumn("lines", lines_of(F.col("file_text")))
-        .withColumn("header", F.coalesce(headings, F.array()))
-        .drop("file_text")
-    )
+    first_lines = files.withColumn("header", first_line_of(F.col("file_text")))
+    return first_lines.withColumn("header", F.coalesce(headings, F.array()))
 
 
 def header_is_sound(headings: Column) -> Column:
@@ -153,11 +164,10 @@ def read_lines(files: DataFrame, feed: Feed) -> DataFrame:
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in feed.headings)
     lines = (
         with_header(files)
+        .withColumn("lines", lines_of(F.col("file_text")))
         .withColumns({"file_fault": file_fault, "places": F.expr(f"array({places})")})
         .select(*identity, "file_fault", "places", F.posexplode_outer("lines").alias("at", "line"))
-        .withColumn("block", F.expr(f"at DIV {LINES_PER_BLOCK}"))
-        .hint("rebalance", "object_key", "block")
-        .withColumn("fields", fields_of(F.col("line")))
+        .transform(_fields_in_blocks)
     )
     texts = {
         f"{column.name}_text": field_value(F.expr(f"get(fields, places[{place}])"))
@@ -186,27 +196,41 @@ def feed_values(files: DataFrame) -> DataFrame:
     """Every non-null value that can be put under a heading, whether or not it has the right type.
 
     That takes a sound header, valid quoting and the right number of fields. The columns are
-    ``upload_id``, ``object_key``, the upper-case ``column_name``, ``expected_type`` and ``value``.
+    ``object_key``, the upper-case ``column_name``, ``expected_type`` and ``value``.
     """
     headings = per_feed(lambda feed: feed.headings)
     agreed = F.map_from_arrays(headings, per_feed(lambda feed: [c.kind for c in feed.columns]))
     kinds = F.transform("header", lambda heading: F.try_element_at(agreed, heading))
-    per_file = ("upload_id", "object_key", "header", "kinds")
+    per_file = ("object_key", "header", "kinds")
+    lines = F.when(header_is_sound(headings), lines_of(F.col("file_text")))
     # Conditions sit inside the generators, since as filters they would parse the text again.
     return (
         with_header(files)
-        .withColumns({"sound": header_is_sound(headings), "kinds": kinds})
-        .selectExpr(*per_file, "posexplode_outer(if(sound, lines, NULL))")
-        .where("pos > 0")
-        .select(*per_file, fields_of(F.col("col")).alias("fields"))
+        .withColumn("kinds", kinds)
+        .select(*per_file, F.posexplode_outer(lines).alias("at", "line"))
+        .where("at > 0")
+        .transform(_fields_in_blocks)
         .selectExpr(*per_file, "posexplode_outer(if(size(fields) = size(header), fields, NULL))")
         .where("col != ''")
         .withColumn("value", field_value(F.col("col")))
         .selectExpr("*", "header[pos] AS column_name", "kinds[pos] AS expected_type")
-        .select("upload_id", "object_key", "column_name", "expected_type", "value")
+        .select("object_key", "column_name", "expected_type", "value")
     )
 
 
+def _latest_uploads(uploads: DataFrame) -> DataFrame:
+    contents = ", ".join(name for name in uploads.columns if name != "object_key")
+    latest = f"max_by(struct({contents}), struct(uploaded_at, upload_id)) AS latest"
+    per_key = uploads.groupBy("object_key").agg(F.expr(latest), F.expr("count(*) AS uploads"))
+    return per_key.select("object_key", "latest.*", "uploads")
+
+
+def _fields_in_blocks(lines: DataFrame) -> DataFrame:
+    blocks = lines.withColumn("block", F.expr(f"at DIV {LINES_PER_BLOCK}"))
+    dealt = blocks.hint("rebalance", "object_key", "block")
+    return dealt.withColumn("fields", fields_of(F.col("line")))
+
+
 def _line_fault(feed: Feed) -> Column:
     wrong_types = " ".join(
         f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{heading} is not a valid {kind}'"

@@ -31,6 +31,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -8,12 +8,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.session import small_table
+from tallyhouse.session import shuffle_width, small_table
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.tables import DAY_FILES, SCHEMAS
 from tallyhouse.sources.workspace import materialize
 
 
@@ -62,19 +62,31 @@ def publish_files(files: DataFrame, raw_folder: str) -> DataFrame:
 def read_raw_files(spark: SparkSession, raw_folder: str, subfolders: Sequence[str]) -> DataFrame:
     """The CSV files in some subfolders of the raw zone, shaped like a table of uploads.
 
-    A folder holds one file per key, so ``upload_id`` is always 0. A subfolder that is absent
-    gives no rows, and so does a file without a single byte.
+    A folder holds one file per key, so ``upload_id`` is always 0. A subfolder that is absent gives
+    no rows. Executors list and open the files, because Spark's own readers would skip those that
+    are empty or whose names start with a dot or an underscore.
     """
-    present = set(SharedPath(spark, raw_folder).children())
-    paths = [f"{raw_folder}/{name}" for name in subfolders if name in present]
-    if not paths:
-        return small_table(spark, [], SCHEMAS[DAY_FILES])
-    # File paths are percent-encoded, but a plus sign in them does not stand for a space.
-    encoded_key = "replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B')"
-    return spark.read.text(paths, wholetext=True, pathGlobFilter="*.csv").selectExpr(
-        "0L AS upload_id",
-        f"url_decode({encoded_key}) AS object_key",
-        """timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time),
-                        TIMESTAMP_NTZ '1970-01-01') AS uploaded_at""",
-        "value AS file_text",
-    )
+    root_uri = SharedPath(spark, raw_folder).arrow_uri()
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(root_uri)
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            selector = FileSelector(posixpath.join(root, folder), allow_not_found=True)
+            entries = file_system.get_file_info(selector)
+            files = [entry for entry in entries if entry.is_file and entry.path.endswith(".csv")]
+            keys = pa.array([f"{folder}/{file.base_name}" for file in files], pa.string())
+            times = pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us"))
+            yield pa.record_batch({"object_key": keys, "uploaded_at": times})
+
+    @F.arrow_udf("binary")
+    def contents(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, root = FileSystem.from_uri(root_uri)
+        for key in (key for keys in columns for key in keys.to_pylist()):
+            with file_system.open_input_file(posixpath.join(root, key)) as stream:
+                yield pa.array([stream.read()], pa.binary())
+
+    folders = small_table(spark, [(name,) for name in subfolders], "folder string")
+    listing = folders.mapInArrow(list_files, "object_key string, uploaded_at timestamp_ntz")
+    listing = materialize(listing.repartition(shuffle_width(spark), "object_key"), "raw-listing")
+    text = contents("object_key").cast("string").alias("file_text")
+    return listing.select(F.expr("0L AS upload_id"), "*", text)

@@ -13,6 +13,7 @@ PORTAL_EVENTS = "portal_events"
 BRANCHES = "branches"
 BRANCH_METRICS = "branch_metrics"
 REPAYMENT_PERIODS = "repayment_periods"
+NUMBER_BLOCKS = "number_blocks"
 
 DAILY_FEEDS = (CUSTOMER_CHANGES, RISK_DRIVERS, LOANS)
 
@@ -37,6 +38,8 @@ SCHEMAS = {
     REPAYMENT_PERIODS: """
         plan_id bigint, valid_from date, valid_to date, principal_bp int, interest_bp int,
         amount_due double, amount_paid double, balance double""",
+    NUMBER_BLOCKS: """
+        block_id bigint, evaluation_channel string, first_number bigint, last_number bigint""",
 }
 
 

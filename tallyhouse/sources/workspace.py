@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import setting_unless_chosen
+from tallyhouse.session import fits_broadcast, setting_unless_chosen
 from tallyhouse.sources.files import SharedPath
 
 Store = Callable[[DataFrame], DataFrame]
@@ -45,6 +45,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return _write_and_read(frame, work_folder(frame.sparkSession, label))
 
 
+def with_known_size(frame: DataFrame, label: str) -> DataFrame:
+    """The small side of a join, stored if only that can show Spark that it may broadcast it."""
+    return frame if fits_broadcast(frame) else materialize(frame, label)
+
+
 @contextmanager
 def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
     """Gives a function like ``materialize`` for tables that are needed only within the block.

@@ -20,7 +20,8 @@ from tallyhouse.sources.day_files import (
     per_feed,
     read_lines,
 )
-from tallyhouse.sources.stored_table import StoredTable
+from tallyhouse.sources.stored_table import ORIGIN, StoredTable, files_with
+from tallyhouse.sources.workspace import with_known_size
 
 
 class LandingTable:
@@ -41,14 +42,26 @@ class LandingTable:
     def update(self, uploads: DataFrame) -> None:
         """Land the uploads that are newer than what has landed for their key, in its place.
 
-        Uploads may come in any order and any number of times.
+        Uploads may come in any order and any number of times. The list of files tells which writes
+        hold a key that is replaced, and no other landed line is read.
         """
-        files = current_feed_files(uploads, [self.feed])
-        if self._table.exists():
-            landed = self.files().selectExpr("object_key", "(uploaded_at, upload_id) AS landed")
-            files = files.join(landed, "object_key", "left")
-            files = files.where("landed IS NULL OR (uploaded_at, upload_id) > landed")
-        upsert(self._table, read_lines(files, self.feed), ["object_key"])
+        files, replaced = current_feed_files(uploads, [self.feed]), {}
+        version = self._table.version()
+        if listings := [chunk for chunk in version.chunks if chunk.partition == FILE]:
+            landed = self._table.scan(listings, version.schema, origin=True)
+            known = landed.join(uploads.select("object_key"), "object_key", "left_semi").selectExpr(
+                "object_key", "(uploaded_at, upload_id) AS landed", ORIGIN
+            )
+            known = with_known_size(known, "landed-before")
+            is_newer = F.expr("(uploaded_at, upload_id) > landed")
+            replaced = files_with(uploads.join(known, "object_key"), is_newer)
+            files = files.join(known, "object_key", "left").where(F.isnull("landed") | is_newer)
+        writes = {file.write_id for file in replaced}
+        upsert(self._table, read_lines(files, self.feed), ["object_key"], only_in_writes=writes)
+
+    def compact(self) -> None:
+        """Gather what many updates have added into one write."""
+        self._table.compact()
 
     def rows(self) -> DataFrame:
         """The accepted lines: ``object_key``, ``upload_id`` and the feed's typed columns."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.incremental import fan_out
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, setting_unless_chosen
 from tallyhouse.sources.squads import PLAYER_COLUMNS, latest_squads
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tsv import read_tsv, write_tsv
@@ -16,6 +16,9 @@ from tallyhouse.sources.workspace import materialize
 
 POSITIONS = ("Goalkeeper", "Defender", "Midfielder", "Attacker")
 
+# JSON lets an object repeat a name, of which the last then counts.
+_ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 
 def import_players(responses: DataFrame, root: str) -> StoredTable:
     """Replace the table ``players`` by each team's latest squad, by way of tab-separated files.
@@ -24,7 +27,8 @@ def import_players(responses: DataFrame, root: str) -> StoredTable:
     players are kept in the table ``rejects``, with the reason.
     """
     spark = responses.sparkSession
-    elements = materialize(latest_squads(responses), "squad-elements")
+    with setting_unless_chosen(spark, _ALLOW_REPEATED_NAMES, "true"):
+        elements = materialize(latest_squads(responses), "squad-elements")
     players = StoredTable(spark, f"{root}/players")
 
     def load_players() -> None:

@@ -119,6 +119,7 @@ def odd_sources(seed: int = 1) -> dict[str, list[tuple]]:
     terms, currencies = [0, 6, 12, 12, 36, 361, None], ["USD", "USD", "EUR", "XXX", "", None]
     bounds = [date(2014, 12, 1), date(2016, 2, 29), date(2022, 12, 31), date(2023, 2, 1), *DAYS]
     shares, money = [0, 2500, 5000, None], [0.0, 10.5, 10.5, 20.0, None]
+    numbers = [0, 0, None, *range(2**40, 2**40 + 12)]
     return {
         tables.CUSTOMER_CHANGES: rows(50, DAYS, IDS, *contacts, activity, FILE_DAYS),
         tables.RISK_DRIVERS: rows(90, DAYS, IDS, salaries, scores, AMOUNTS, SEGMENTS, FILE_DAYS),
@@ -142,6 +143,9 @@ def odd_sources(seed: int = 1) -> dict[str, list[tuple]]:
         tables.REPAYMENT_PERIODS: rows(
             150, [1] * 15 + list(range(2, 32)), bounds, bounds, shares, shares, money, money, money
         ),
+        tables.NUMBER_BLOCKS: [
+            (-n, *block) for n, block in enumerate(rows(40, CHANNELS, numbers, numbers))
+        ],
     }
 
 

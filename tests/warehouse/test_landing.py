@@ -6,7 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.sources import tables
-from tallyhouse.sources.day_files import LINES_PER_BLOCK, RISK_DRIVER_FILES
+from tallyhouse.sources.day_files import LINES_PER_BLOCK, RISK_DRIVER_FILES, feed_values
+from tallyhouse.sources.raw_zone import publish_files, read_raw_files
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.warehouse.landing import LandingTable
 from tallyhouse.warehouse.squads import import_players, split_by_position
@@ -66,6 +67,52 @@ def test_a_long_file_is_parsed_by_several_tasks(landing, uploads):
     assert len(landing.rows().inputFiles()) > 1
 
 
+def test_an_update_opens_only_the_writes_that_hold_a_replaced_key(landing, uploads, monkeypatch):
+    def update(**scores):
+        texts = {key: f"{HEADER}\n2022-09-11,{key},1,{score},1,A" for key, score in scores.items()}
+        opened.clear()
+        before = {chunk for chunk in landing._table.version().chunks if chunk.partition != "file"}
+        landing.update(uploads(**texts).union(uploads(**texts)))
+        return {chunk.write_id for chunk in before & set(opened)}
+
+    def spy(table, chunks, *arguments, **options):
+        opened.extend(chunks)
+        return scan(table, chunks, *arguments, **options)
+
+    opened, scan = [], StoredTable.scan
+    monkeypatch.setattr(StoredTable, "scan", spy)
+    assert update(a=1) == update(b=2) == update(c=3) == set()
+    assert len(update(d=4, b=5)) == 1
+    landing.compact()
+    assert_values(landing.rows().select("health_score"), [1, 3, 4, 5])
+    assert len({chunk.write_id for chunk in landing._table.version().chunks}) == 1
+
+
+def test_a_raw_folder_lands_hidden_names_and_reports_empty_files(spark, landing, uploads, tmp_path):
+    line = f"{HEADER}\n2022-09-11,C1,1,1,1,A"
+    publish_files(uploads(**{"a": line, "_late": line, ".b": line, "nil": ""}), f"{tmp_path}/raw")
+    landing.refresh(read_raw_files(spark, f"{tmp_path}/raw", ["customerDrivers"]))
+    report = landing.report().selectExpr("substr(object_key, 17)", "status", "rows_loaded")
+    loaded = [(name, "loaded", 1) for name in ("a.csv", "_late.csv", ".b.csv")]
+    assert_rows(report, [*loaded, ("nil.csv", "empty", 0)])
+
+
+def test_the_values_of_a_long_file_are_typed_by_several_tasks(uploads):
+    lines = [HEADER, *(f"2022-09-11,C{n},1,{n},1,A" for n in range(10 * LINES_PER_BLOCK))]
+    values = feed_values(uploads(long="\n".join(lines)))
+    assert values.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_a_payload_that_repeats_a_name_is_usable(frame, tmp_path):
+    payloads = [
+        '{"response": [{"players": [{"id": 1}]}]}',
+        '{"get": 1, "get": 2, "response": [{"players": [{"id": 7, "id": 2}]}]}',
+    ]
+    rows = [(n, 1, NOON, payload) for n, payload in enumerate(payloads)]
+    players = import_players(frame(tables.SCHEMAS[tables.SQUAD_RESPONSES], rows), str(tmp_path))
+    assert_values(players.read().select("player_id"), [2])
+
+
 def test_an_import_replaces_the_players_and_keeps_what_it_cannot_use(spark, frame, tmp_path):
     def responses(*payloads):
         rows = [(n, 1, NOON, payload) for n, payload in enumerate(payloads)]
