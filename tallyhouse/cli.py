@@ -9,14 +9,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.reshape import union_tables
 from tallyhouse.plans.catalog import JOBS, Job, parameters
 from tallyhouse.plans.settings import DEFAULT_TARGET_DAY
 from tallyhouse.session import build_session
 from tallyhouse.sources import tables
 from tallyhouse.sources.day_files import FEEDS, current_feed_files
+from tallyhouse.sources.discovery import find_catalog_tables, find_stored_tables
 from tallyhouse.sources.raw_zone import publish_files, read_raw_files
 from tallyhouse.sources.tables import read_source
 from tallyhouse.streaming.jobs import CurrentCustomers, EventMonitor, FileLanding, LoanTotals
+from tallyhouse.streaming.runner import FILES_PER_BATCH
 from tallyhouse.warehouse import runs
 from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.landing import LandingZone
@@ -34,13 +37,13 @@ STREAM_JOBS = {
     "event-monitor": EventMonitor,
 }
 
-# How a job's parameter is read from text, by the type of its default.
+# How a job's parameter is read from text, by its declared type.
 _READERS = {
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-    bool: lambda text: {"true": True, "false": False}[text.lower()],
-    int: int,
-    float: float,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+    "bool": lambda text: {"true": True, "false": False}[text.lower()],
+    "int": int,
+    "float": float,
 }
 
 
@@ -68,7 +71,9 @@ def _from_files(spark: SparkSession, options: Namespace) -> None:
     """Land the day files and backfill from them. Repeat the command to resume it."""
     days = Days(options.first, options.last)
     uploads, retries = _uploads(spark, options), runs.Retries(options.retries, options.retry_delay)
-    warehouse = runs.run_from_files(uploads, options.root, days, options.run_id, retries)
+    warehouse = runs.run_from_files(
+        uploads, options.root, days, options.run_id, retries, options.full_refresh
+    )
     _show(days.rows_of(runs.rows_per_day(warehouse)))
 
 
@@ -91,6 +96,33 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     _show(days.rows_of(runs.rows_per_day(warehouse)))
 
 
+def _rerun(spark: SparkSession, options: Namespace) -> None:
+    """Run one table again for some days, from the other tables as they stand."""
+    (model,) = (model for model in MODELS if model.name == options.table)
+    _warehouse(spark, options).load_table(model, Days(options.first, options.last), alone=True)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Fold the many small writes to a warehouse or a stream's tables. Run it while none writes."""
+    root = options.root
+    loaded = map(Warehouse(spark, root, sources={}).table, MODELS)
+    streamed = [CurrentCustomers(spark, root).table, EventMonitor(spark, root).seen]
+    for table in [*loaded, *streamed, *LandingZone(spark, root).tables]:
+        table.compact()
+
+
+def _union(spark: SparkSession, options: Namespace) -> None:
+    """Stack the tables whose names match, from a folder of stored tables or from the catalog."""
+    patterns = options.schemas, options.tables, options.exclude
+    if options.root:
+        found = find_stored_tables(spark, options.root, *patterns)
+    else:
+        found = find_catalog_tables(spark, *patterns)
+    if not found:
+        raise SystemExit("no table matches")
+    union_tables(found).write.parquet(options.output)
+
+
 def _build(spark: SparkSession, options: Namespace) -> int:
     """Load one day table by table, holding back whatever depends on a failed table."""
     selection = [model for model in MODELS if model.name in options.tables]
@@ -140,10 +172,11 @@ def _job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, object]:
         name, _, text = assignment.partition("=")
         if name not in defaults:
             raise SystemExit(f"{name} is not among this job's parameters: {', '.join(defaults)}")
+        kind = inspect.get_annotations(job)[name].removesuffix(" | None")
         try:
-            arguments[name] = _READERS.get(type(defaults[name]), str)(text)
+            arguments[name] = _READERS.get(kind, str)(text)
         except (KeyError, ValueError):
-            raise SystemExit(f"{name} needs a value like {defaults[name]}, not {text!r}") from None
+            raise SystemExit(f"{name} needs a value of type {kind}, not {text!r}") from None
     return arguments
 
 
@@ -197,7 +230,8 @@ def _parser() -> ArgumentParser:
 
     command("publish", _publish, data).add_argument("--raw", required=True, help="folder to fill")
     command("land", _land, files, root)
-    command("from-files", _from_files, files, root, first, last, resumable)
+    from_files = command("from-files", _from_files, files, root, first, last, resumable)
+    from_files.add_argument("--full-refresh", action="store_true", help="empty all tables first")
     load = command("load", _load, data, root, last, nulls)
     load.add_argument("--first", type=date.fromisoformat, default=date.min, help="default: all")
     command("run", _run, data, root, day, layer, nulls)
@@ -205,7 +239,9 @@ def _parser() -> ArgumentParser:
     names = [model.name for model in MODELS]
     build = command("build", _build, data, root, day, nulls)
     build.add_argument("--tables", nargs="+", choices=names, default=names)
+    command("rerun", _rerun, data, root, first, last, nulls).add_argument("table", choices=names)
     command("test", _test, root)
+    command("compact", _compact, root)
     command("squads", _squads, data, root)
 
     stream = command("stream", _stream, root)
@@ -213,7 +249,14 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder to watch")
     stream.add_argument("--data", help="folder with the risk drivers, for loan-totals")
     stream.add_argument("--every", help='such as "5 minutes"; without it, stop when caught up')
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    union = command("union", _union)
+    union.add_argument("schemas", help="pattern as in LIKE")
+    union.add_argument("tables", help="pattern as in LIKE")
+    union.add_argument("--exclude", default="", help="pattern of tables to leave out")
+    union.add_argument("--root", help="folder of stored tables; without it, the catalog")
+    union.add_argument("--output", required=True, help="new folder for the result, as Parquet")
 
     job = command("job", _job, data)
     job.add_argument("name", choices=JOBS, metavar="name", help=", ".join(JOBS))

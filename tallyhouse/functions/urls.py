@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import Expression, as_column
-from tallyhouse.functions.text import empty_to_null
+from tallyhouse.functions.text import empty_to_null, right
 
 # Schemes that are removed wherever they occur, in this order.
 APP_SCHEME = "android-app://"
@@ -27,7 +27,7 @@ def url_path(url: Expression) -> Column:
     address = _without(url, *WEB_SCHEMES)
     slash = F.instr(address, "/")
     return (
-        F.when(slash > 0, _before(F.substr(address, slash + 1), "?"))
+        F.when(slash > 0, _before(right(address, -slash), "?"))
         .when(address.contains("?"), "")
         .otherwise(address)
     )

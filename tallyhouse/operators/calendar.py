@@ -31,8 +31,8 @@ def period_spine(spark: SparkSession, unit: str, start: Moment, end: Moment) ->
     length = evaluate(spark, periods.boundaries_crossed(start, end, unit))
     if length < 1:
         raise ValueError(f"the range holds no {unit}")
-    step = periods.add_periods(start, F.col("id"), unit)
-    return spark.range(length).select(step.alias(f"date_{unit}"))
+    step = periods.add_periods(start, F.col("generated_number") - 1, unit)
+    return number_series(spark, length).select(step.alias(f"date_{unit}"))
 
 
 def recent_spine(spark: SparkSession, unit: str, count: int, clock: Clock) -> DataFrame:
@@ -76,7 +76,8 @@ def day_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One row per day, as the date ``date_day``."""
     if end <= start:
         raise ValueError(f"there is no day from {start} until {end}")
-    return spark.range((end - start).days).selectExpr(f"DATE '{start}' + int(id) AS date_day")
+    numbers = number_series(spark, (end - start).days)
+    return numbers.selectExpr(f"DATE '{start}' + int(generated_number - 1) AS date_day")
 
 
 def date_dimension(
@@ -96,7 +97,8 @@ def date_dimension(
 
     def week(prefix: str, within: Column, first_weekday: int) -> dict[str, Column]:
         first = periods.week_start(within, first_weekday)
-        return {f"{prefix}_start_date": first, f"{prefix}_end_date": F.date_add(first, 6)}
+        last = periods.week_end(within, first_weekday)
+        return {f"{prefix}_start_date": first, f"{prefix}_end_date": last}
 
     def span(prefix: str, within: Column, unit: str) -> dict[str, Column]:
         first, last = F.trunc(within, unit), periods.last_day(within, unit)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from tallyhouse.plans.settings import PERSONAL_COLUMNS
 from tallyhouse.quality.comparison import rows_on_each_side
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import LOANS, RISK_DRIVERS, read_daily_feeds, read_source
-from tallyhouse.sources.workspace import work_folder
+from tallyhouse.sources.workspace import materialize, work_folder
 from tallyhouse.warehouse.rules import CUSTOMER_DAY
 
+logger = logging.getLogger(__name__)
+
 
 def union_feeds_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three feeds as one table without personal columns, each row naming its feed."""
@@ -41,23 +45,29 @@ def feed_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customers_per_segment(risk_drivers: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Distinct customers per day with one column per segment, and the segments in column order."""
-    segments = reshape.column_values(risk_drivers.where("category IS NOT NULL"), "category")
-    cells = risk_drivers.groupBy("record_date", "category").agg(
-        F.count_distinct("customer_id").alias("customers")
-    )
-    wide = cells.groupBy("record_date").pivot("category", segments).sum("customers")
-    names = reshape.pivot_names(segments, taken=["record_date"])
-    return wide.toDF("record_date", *names).fillna(0), segments
-
-
 def pivot_discovered_values(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Store the wide table of customers per day and segment, and list its cells."""
-    wide, segments = customers_per_segment(read_source(spark, data_dir, RISK_DRIVERS))
+    """List the customers of every day and segment, and store them with a column per segment.
+
+    The list is always complete. The wide table has columns for the most frequent segments, as many
+    as ``spark.sql.pivotMaxValues`` allows; a warning says so if there are more.
+    """
+    risk = read_source(spark, data_dir, RISK_DRIVERS)
+    customers = F.count_distinct("customer_id").alias("customers")
+    cells = materialize(risk.groupBy("record_date", "category").agg(customers), "segment-cells")
+
+    most = int(spark.conf.get("spark.sql.pivotMaxValues"))
+    segments = reshape.column_values(risk.dropna(subset="category"), "category", limit=most + 1)
+    if len(segments) > most:
+        logger.warning("the wide table has only the %d most frequent segments", most)
+    wide = cells.groupBy("record_date").pivot("category", segments[:most]).sum("customers")
+    names = reshape.pivot_names(segments[:most], taken=["record_date"])
     table = StoredTable(spark, root or work_folder(spark, "customers-per-segment"))
-    table.overwrite(wide)
-    cells = F.map_from_arrays(F.lit(segments), F.array(*wide.columns[1:])).cast("map<string, long>")
-    return table.read().select("record_date", F.explode(cells).alias("category", "customers"))
+    table.overwrite(wide.toDF("record_date", *names).fillna(0))
+
+    # A list no longer than the calendar. The struct keeps the null day in it.
+    days = cells.agg(F.collect_set(F.struct("record_date"))).scalar()
+    grid = cells.select("category").dropna().distinct().select(F.inline(days), "category", F.lit(0))
+    every_cell = cells.dropna(subset="category").union(grid).groupBy("record_date", "category")
+    return every_cell.agg(F.sum("customers").alias("customers"))

@@ -73,11 +73,16 @@ def files_to_gold(
     first_day: date = FIRST_BACKFILL_DAY,
     last_day: date = LAST_DAY,
     root: str | None = None,
+    run_id: str | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
-    """Run some days from the day files to the tested gold tables; return the daily aggregate."""
-    uploads = read_source(spark, data_dir, DAY_FILES)
-    days = Days(first_day, last_day)
-    warehouse = run_from_files(uploads, root or work_folder(spark, "warehouse"), days)
+    """Run some days from the day files to the tested gold tables; return the daily aggregate.
+
+    In an existing ``root`` the days are upserted again, or with ``full_refresh`` all is rebuilt.
+    """
+    uploads, days = read_source(spark, data_dir, DAY_FILES), Days(first_day, last_day)
+    root = root or work_folder(spark, "warehouse")
+    warehouse = run_from_files(uploads, root, days, run_id, full_refresh=full_refresh)
     return warehouse.table(LOAN_AGGREGATES).read()
 
 
@@ -86,7 +91,7 @@ def schema_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Headers are taken from all uploads before the current ones are picked, so no text is shuffled.
     """
-    uploads = day_files.with_header(read_source(spark, data_dir, DAY_FILES)).drop("lines")
+    uploads = day_files.with_header(read_source(spark, data_dir, DAY_FILES)).drop("file_text")
     headers = day_files.current_feed_files(uploads)
     expected = per_feed(lambda feed: feed.headings)
     findings = layout.layout_findings(
@@ -100,15 +105,9 @@ def schema_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each column's type in every day file and find those that the feed does not allow.
-
-    Every upload is examined where it is read; only the findings are matched with the current ones.
-    """
-    uploads = read_source(spark, data_dir, DAY_FILES)
-    values = day_files.feed_values(uploads)
-    faults = layout.inferred_type_faults(values, ["upload_id", "object_key", "column_name"])
-    current = day_files.current_files(uploads.drop("file_text")).select("upload_id")
-    return faults.join(current, "upload_id", "left_semi").drop("upload_id")
+    """Infer each column's type in every day file and find those that the feed does not allow."""
+    files = day_files.current_feed_files(read_source(spark, data_dir, DAY_FILES))
+    return layout.inferred_type_faults(day_files.feed_values(files), ["object_key", "column_name"])
 
 
 def _land(uploads: DataFrame, feed: Feed, root: str | None = None) -> DataFrame:

@@ -46,30 +46,20 @@ def rerun_late_days(
     loans = Days.up_to(last_day).rows_of(read_source(spark, data_dir, LOANS))
     table = StoredTable(spark, root or work_folder(spark, "repaired-loans"), "record_date")
     load_on_time(table, loans)
-    before = table.read()
     repaired_days = repair_late_days(table, loans)
 
     def per_day(rows: DataFrame, **measures: str) -> DataFrame:
         return rows.groupBy("record_date").agg(*named(measures))
 
-    late = per_day(
-        loans.where(IS_LATE), late_rows="count(*)", delay="max(datediff(file_date, record_date))"
-    )
-    return (
-        per_day(table.read(), rows_after="count(*)", amount_after="sum(loan_amount)")
-        .join(per_day(before, rows_before="count(*)"), "record_date", "left")
-        .join(late, "record_date", "left")
-        .withColumn("rerun", on_days("record_date", repaired_days))
-        .selectExpr(
-            "record_date",
-            "coalesce(rows_before, 0) AS rows_before",
-            "coalesce(late_rows, 0) AS late_rows",
-            "delay AS max_days_late",
-            "rerun",
-            "rows_after",
-            "amount_after",
-        )
+    arrivals = per_day(
+        loans,
+        rows_before=f"count_if(NOT ({IS_LATE}))",
+        late_rows=f"count_if({IS_LATE})",
+        max_days_late=f"max(if({IS_LATE}, datediff(file_date, record_date), NULL))",
     )
+    stored = per_day(table.read(), rows_after="count(*)", amount_after="sum(loan_amount)")
+    marked = arrivals.withColumn("rerun", on_days("record_date", repaired_days))
+    return marked.join(stored, "record_date")
 
 
 def insert_by_period_load(

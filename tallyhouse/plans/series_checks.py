@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import periods
+from tallyhouse.functions.text import lower_any_locale
 from tallyhouse.operators.reshape import union_tables
 from tallyhouse.plans.settings import CLOSING_TIME, LAST_DAY
 from tallyhouse.quality import anomalies, freshness, sequences
 from tallyhouse.quality.anomalies import TrendRule
 from tallyhouse.quality.bounds import between
 from tallyhouse.quality.freshness import Age
+from tallyhouse.quality.keys import duplicate_keys
+from tallyhouse.quality.measures import MeasureRule
+from tallyhouse.quality.rows import ANY_MISSING
 from tallyhouse.quality.sequences import RangeRule
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import read_daily_feeds, read_source
@@ -31,6 +35,10 @@ TIME_COLUMNS = {
     tables.BRANCH_METRICS: "measured_at",
 }
 
+# The end of a period that has none, and the loans that a channel is expected to have in a week.
+OPEN_END = date(2099, 1, 1)
+WEEKLY_LOANS = between(10, 10_000)
+
 HOURLY_TRAFFIC = TrendRule(
     "hour",
     trend_periods=48,
@@ -51,6 +59,36 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.range_faults(repayments, "valid_from", "valid_to", rules, ["plan_id"])
 
 
+def check_exclusive_ranges_ungrouped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reserved number blocks that are malformed, or touch or overlap the next of any channel."""
+    blocks = read_source(spark, data_dir, tables.NUMBER_BLOCKS)
+    faults = sequences.overlapping_ranges(
+        blocks, "first_number", "last_number", gaps="required", show=["block_id"]
+    )
+    return faults.withColumnRenamed("next_from", "next_first")
+
+
+def check_computed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlaps among open-ended periods, emails used twice once tidied, and odd weekly volumes."""
+
+    def tidied(column: str) -> Column:
+        return lower_any_locale(F.trim(column))
+
+    repayments = read_source(spark, data_dir, tables.REPAYMENT_PERIODS)
+    end = f"coalesce(valid_to, DATE '{OPEN_END}') AS period_end"
+    overlaps = sequences.overlapping_ranges(repayments, "valid_from", end, ["plan_id"])
+    changes = read_source(spark, data_dir, tables.CUSTOMER_CHANGES)
+    loans = read_source(spark, data_dir, tables.LOANS)
+    per_week = [tidied("evaluation_channel"), periods.week_start("record_date", periods.MONDAY)]
+    findings = {
+        "open_ranges": overlaps.groupBy(F.col("plan_id").cast("string"), "valid_from").count(),
+        "email_once": duplicate_keys(changes, [tidied("email"), "record_date"], ANY_MISSING),
+        "weekly_volume": MeasureRule("count(*)", WEEKLY_LOANS)(loans, per_week),
+    }
+    columns = ("subject", "on_date", "row_count")
+    return union_tables({rule: rows.toDF(*columns) for rule, rows in findings.items()}, "rule_name")
+
+
 def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every break in the collector's running numbers, from lost or repeated events."""
     return sequences.sequence_breaks(read_source(spark, data_dir, tables.PORTAL_EVENTS), "event_id")
@@ -78,12 +116,22 @@ def check_decreasing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_moving_stdevs_daily(
-    spark: SparkSession, data_dir: str, *, now: datetime = CLOSING_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = CLOSING_TIME,
+    period: str = "day",
+    lowest_sigma: float = -3.0,
+    highest_sigma: float = 3.0,
+    take_logs: bool = True,
+    take_diffs: bool = True,
 ) -> DataFrame:
-    """Recent days on which a channel's volume changed far more than in its trailing week."""
+    """Recent days, or longer periods, in which a channel's volume changed far more than before."""
     loans = read_source(spark, data_dir, tables.LOANS)
+    sigmas = between(lowest_sigma, highest_sigma)
+    rule = TrendRule(period, sigmas=sigmas, take_logs=take_logs, take_diffs=take_diffs)
     breaks = anomalies.trend_breaks(
-        loans, "record_date", "sum(loan_amount)", TrendRule(), ["evaluation_channel"], now
+        loans, "record_date", "sum(loan_amount)", rule, ["evaluation_channel"], now
     )
     day = periods.as_date("period_start").alias("record_date")
     return breaks.select("evaluation_channel", day, "metric_value", "test_value", "sigma")
@@ -102,17 +150,28 @@ def check_moving_stdevs_hourly(
 
 
 def check_missing_periods(
-    spark: SparkSession, data_dir: str, *, now: datetime = CLOSING_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = CLOSING_TIME,
+    start: date | None = None,
+    end: date | None = None,
+    exclude: str | None = None,
 ) -> DataFrame:
-    """The hours, days and two-day spans without any payout. The payouts are read only once."""
+    """The hours, days and two-day spans without any payout. The payouts are read only once.
+
+    ``start`` and the excluded ``end`` default to the first and the last day with a payout.
+    ``exclude`` is an SQL condition on ``period_start`` for periods that may be empty.
+    """
     payouts = read_source(spark, data_dir, tables.BRANCH_METRICS)
     so_far = payouts.where(F.col("measured_at") < periods.as_timestamp(now))
     hours = so_far.select(periods.truncate("measured_at", "hour").alias("hour")).distinct()
     hours = materialize(hours, "hours-with-payouts")
     first, last = anomalies.observed_days(hours, "hour")
+    limits = {"start": start or first, "end": end or last, "exclude": exclude}
     grains = {"hour": ("hour", 1), "day": ("day", 1), "two_days": ("day", 2)}
     holes = {
-        grain: anomalies.missing_periods(hours, "hour", unit, length, start=first, end=last)
+        grain: anomalies.missing_periods(hours, "hour", unit, length, **limits)
         for grain, (unit, length) in grains.items()
     }
     return union_tables(holes, "grain")

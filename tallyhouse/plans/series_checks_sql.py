@@ -19,6 +19,35 @@ SELECT * FROM (
 ) WHERE NOT (bounds_ok AND next_ok)
 """
 
+CHECK_EXCLUSIVE_RANGES_UNGROUPED = """
+SELECT block_id, first_number, last_number, lead(first_number) OVER in_order AS next_first,
+       coalesce(first_number < last_number, false) AS bounds_ok,
+       coalesce(last_number < next_first, lead(block_id) OVER in_order IS NULL) AS next_ok
+FROM number_blocks
+WINDOW in_order AS (ORDER BY first_number NULLS LAST, last_number NULLS LAST, block_id)
+QUALIFY NOT (bounds_ok AND next_ok)
+"""
+
+CHECK_COMPUTED_COLUMNS = """
+WITH periods AS (
+    SELECT plan_id, valid_from, coalesce(valid_to, DATE '2099-01-01') AS ends FROM repayment_periods
+), judged AS (
+    SELECT plan_id, valid_from, valid_from < ends AND (
+        lead(plan_id) OVER in_order IS NULL OR ends <= lead(valid_from) OVER in_order) AS passes
+    FROM periods WINDOW in_order AS (PARTITION BY plan_id ORDER BY valid_from NULLS LAST, ends)
+)
+SELECT 'open_ranges' AS rule_name, plan_id::VARCHAR AS subject, valid_from AS on_date,
+       count(*) AS row_count
+FROM judged WHERE passes IS NOT TRUE GROUP BY ALL
+UNION ALL
+SELECT 'email_once', lower(trim(email, ' ')), record_date, count(*) FROM daily_customer_cdc
+WHERE email IS NOT NULL AND record_date IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'weekly_volume', lower(trim(evaluation_channel, ' ')),
+       date_trunc('week', record_date)::DATE, count(*)
+FROM daily_loan_transactions GROUP BY ALL HAVING count(*) NOT BETWEEN 10 AND 10000
+"""
+
 CHECK_SEQUENTIAL_VALUES = """
 SELECT event_id, lag(event_id) OVER (ORDER BY event_id) AS previous_event_id
 FROM portal_events QUALIFY event_id != previous_event_id + 1

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over the history of its source until it has caught up."""
+"""The streaming jobs, each run until it has caught up with its source.
+
+A job watches its source table, or another ``inbox`` of such files, and takes ``files_per_batch`` of
+them at a time. Called again with the same ``root``, it goes on with the files that are new.
+"""
 
 from __future__ import annotations
 
@@ -7,31 +11,61 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.tables import RISK_DRIVERS, read_source, source_path
 from tallyhouse.sources.workspace import work_folder
 from tallyhouse.streaming.jobs import CurrentCustomers, EventMonitor, FileLanding, LoanTotals
-from tallyhouse.streaming.runner import StreamJob
-
-REPLAY_BATCHES = 3
+from tallyhouse.streaming.runner import FILES_PER_BATCH, StreamJob
 
 
-def stream_land_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_loan_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Land loan files as they arrive; the result holds the same loans as a full refresh would."""
-    return _replayed(FileLanding(spark, work_folder(spark, "loan-file-stream")), data_dir)
+    job = FileLanding(spark, root or work_folder(spark, "loan-file-stream"))
+    return _caught_up(job, data_dir, inbox, files_per_batch)
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Keep one current row per customer from a stream of changes."""
-    return _replayed(CurrentCustomers(spark, work_folder(spark, "customer-stream")), data_dir)
+    job = CurrentCustomers(spark, root or work_folder(spark, "customer-stream"))
+    return _caught_up(job, data_dir, inbox, files_per_batch)
 
 
-def stream_loan_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loan_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Keep daily loan totals by segment and currency current as loans stream in."""
     risk_drivers = read_source(spark, data_dir, RISK_DRIVERS)
-    return _replayed(LoanTotals(spark, work_folder(spark, "loan-stream"), risk_drivers), data_dir)
+    job = LoanTotals(spark, root or work_folder(spark, "loan-stream"), risk_drivers)
+    return _caught_up(job, data_dir, inbox, files_per_batch)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Count per hour the repeated, untimed, late, future and misplaced portal events."""
-    return _replayed(EventMonitor(spark, work_folder(spark, "event-stream")), data_dir)
+    job = EventMonitor(spark, root or work_folder(spark, "event-stream"))
+    return _caught_up(job, data_dir, inbox, files_per_batch)
 
 
-def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.replay(source_path(data_dir, job.source), REPLAY_BATCHES)
+def _caught_up(job: StreamJob, data_dir: str, inbox: str | None, files_per_batch: int) -> DataFrame:
+    return job.catch_up(job.watch(inbox or source_path(data_dir, job.source), files_per_batch))

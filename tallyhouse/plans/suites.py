@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.settings import CHANNELS, CLOSING_TIME, CURRENCIES, SEGMENTS
-from tallyhouse.quality import comparison, freshness, keys, measures, rows, values
+from tallyhouse.quality import comparison, freshness, keys, layout, measures, rows, values
 from tallyhouse.quality.bounds import above, at_least, below, between, exactly
 from tallyhouse.quality.freshness import Age
 from tallyhouse.quality.measures import MeasureRule
@@ -24,7 +24,7 @@ from tallyhouse.sources.tables import (
     read_source,
 )
 from tallyhouse.sources.workspace import work_folder
-from tallyhouse.warehouse.rules import MINIMUM_LOAN
+from tallyhouse.warehouse.rules import CUSTOMER_DAY, MINIMUM_LOAN
 
 
 def check_suite_statuses(
@@ -79,12 +79,23 @@ def loan_feed_suite() -> list[DataTest]:
 def readiness_suites(feeds: Mapping[str, DataFrame], now: datetime) -> dict[str, list[DataTest]]:
     """Per feed, tests that point to a delivery gone wrong as a whole rather than to bad rows."""
     recently = {"age": Age(1, "day"), "now": now}
+    key_first = [layout.column_at(name, place) for place, name in enumerate(CUSTOMER_DAY, 1)]
     for_every_feed = [
+        DataTest("key_comes_first", partial(layout.layout_faults, rules=key_first)),
         DataTest("delivered", partial(freshness.latest_too_old, column="file_date", **recently)),
         DataTest("up_to_date", partial(freshness.no_recent_rows, column="record_date", **recently)),
     ]
     usual_salary = between(1_000, 10_000)
     customer_tests = [
+        DataTest(
+            "deliveries_without_repeats",
+            partial(
+                comparison.row_count_mismatches,
+                other=feeds[CUSTOMER_CHANGES].distinct(),
+                group_by=["file_date"],
+            ),
+            severity=WARN,
+        ),
         DataTest("has_emails", measures.has_values("email")),
         DataTest("activity_varies", measures.not_constant("is_active"), severity=WARN),
         DataTest("ids_filled", MeasureRule(measures.filled_share("customer_id"), at_least(0.99))),

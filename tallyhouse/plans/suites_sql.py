@@ -33,11 +33,15 @@ _EXCESS = f"if({_SURPLUS} = 0, 1, greatest({_SURPLUS}, 0))"
 _PLACEHOLDERS = "count(DISTINCT currency_type) FILTER (currency_type IN ('XXX', ''))"
 _MAIN_CURRENCY = f"""(SELECT currency_type FROM {LOANS} GROUP BY ALL
                       ORDER BY count(*) DESC, currency_type NULLS LAST LIMIT 1)"""
+_REPEATING_DELIVERIES = f"""(SELECT count(DISTINCT file_date) FROM (
+    SELECT *, count(*) AS copies FROM {CUSTOMER_CHANGES} GROUP BY ALL) WHERE copies > 1)"""
 
 # Per test its table, its name, an aggregate that gives its failures, and its status if it has any.
 _READINESS_TESTS = [
     *((feed, "delivered", "max(file_date) < DATE '2022-09-12'", "error") for feed in DAILY_FEEDS),
     *((feed, "up_to_date", f"{_ANY_RECENT} IS NOT TRUE", "error") for feed in DAILY_FEEDS),
+    *((feed, "key_comes_first", "count(NULL)", "error") for feed in DAILY_FEEDS),
+    (CUSTOMER_CHANGES, "deliveries_without_repeats", f"max({_REPEATING_DELIVERIES})", "warn"),
     (CUSTOMER_CHANGES, "has_emails", "count(email) = 0", "error"),
     (CUSTOMER_CHANGES, "activity_varies", "count(DISTINCT is_active) = 1", "warn"),
     (CUSTOMER_CHANGES, "ids_filled", "count(customer_id) * 100 < count(*) * 99", "error"),

@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.reshape import union_tables, unpivot
 from tallyhouse.plans.settings import CHANNELS, CURRENCIES
 from tallyhouse.quality import comparison, keys, measures, rows, values
 from tallyhouse.quality.anomalies import outlying_groups
 from tallyhouse.quality.bounds import above, at_least, at_most, below, between, exactly
 from tallyhouse.quality.measures import MeasureRule
+from tallyhouse.session import small_table
 from tallyhouse.sources.tables import (
     CUSTOMER_CHANGES,
     LOANS,
@@ -163,13 +165,22 @@ def check_table_equality(
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and customers of the loan and risk feeds, per delivery day and, at null, overall."""
     loans, risk = read_source(spark, data_dir, LOANS), read_source(spark, data_dir, RISK_DRIVERS)
-    counts = {"rows": measures.row_count(), "customers": measures.distinct_count("customer_id")}
-    daily = comparison.side_by_side(loans, risk, counts, ["file_date"])
-    overall = comparison.side_by_side(loans, risk, counts)
+    per_customer = comparison.rows_on_each_side(loans, risk, ["file_date", "customer_id"])
+    # A row of zeros keeps the overall line even if both feeds are empty.
+    nothing = small_table(spark, [(None, None, 0, 0)], per_customer.schema.toDDL())
+    rows = {f"{side}_rows": f"sum({side}_rows)" for side in ("left", "right")}
+    customers = {
+        f"{side}_customers": f"count(if({side}_rows > 0, customer_id, NULL))"
+        for side in ("left", "right")
+    }
     excess = comparison.excess_rows(F.col("right_rows"), F.col("left_rows"))
     return (
-        daily.unionByName(overall, allowMissingColumns=True)
-        .fillna(0)
+        per_customer.union(nothing)
+        .withColumn("file_date", F.expr("explode(array(file_date, NULL))"))
+        .groupBy("file_date", "customer_id")
+        .agg(*named(rows))
+        .groupBy("file_date")
+        .agg(*named(customers | rows))
         .withColumn("fewer_failures", excess)
         .selectExpr(
             "file_date",
@@ -185,9 +196,12 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_loan_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days and currencies whose raw total changes by over 5% through cleaning and pairing.
+def reconcile_loan_amounts(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.05, relative: bool = True
+) -> DataFrame:
+    """The days and currencies whose raw total changes too much through cleaning and pairing.
 
+    The ``tolerance`` is a share of the raw total or, if not ``relative``, an amount.
     Loans and risk rows are summed per customer and day first, so pairing only multiplies numbers.
     """
     loans = read_source(spark, data_dir, LOANS)
@@ -204,5 +218,6 @@ def reconcile_loan_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(loan_amount)",
         ["record_date", "currency_type"],
         other_measure="sum(amount * count)",
-        relative_tolerance=0.05,
+        tolerance=None if relative else tolerance,
+        relative_tolerance=tolerance if relative else None,
     ).withColumnsRenamed({"left_value": "raw_total", "right_value": "compare_total"})

@@ -1,4 +1,8 @@
-"""Jobs that build, run and test the warehouse from the landed daily feeds."""
+"""Jobs that build, run and test the warehouse from the landed daily feeds.
+
+The five table jobs upsert the days from ``first_day`` to ``day``, also if these have run before.
+Without a first day they catch up on the days that the table lacks, and then run ``day``.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,10 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
+from tallyhouse.operators.reshape import union_tables
 from tallyhouse.plans.settings import DEFAULT_TARGET_DAY, LAST_DAY
 from tallyhouse.sources.workspace import work_folder
 from tallyhouse.warehouse import models, runs
@@ -14,42 +21,65 @@ from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.models import Model
 from tallyhouse.warehouse.store import Warehouse
 
-_RUN_ID = "keep-current"
-
 
 def silver_customer_information(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = LAST_DAY,
+    first_day: date | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Every customer's rows of the latest day on which they were new or changed."""
-    return _keep_current(spark, data_dir, models.CUSTOMERS, day, root)
+    return _keep_current(spark, data_dir, models.CUSTOMERS, first_day, day, root)
 
 
 def silver_customer_drivers(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = LAST_DAY,
+    first_day: date | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """The daily risk snapshots, with gaps filled and risky customers flagged."""
-    return _keep_current(spark, data_dir, models.RISK_DRIVERS, day, root)
+    return _keep_current(spark, data_dir, models.RISK_DRIVERS, first_day, day, root)
 
 
 def silver_loan_transactions(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = LAST_DAY,
+    first_day: date | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """All loans, with amounts raised to the bank's minimum."""
-    return _keep_current(spark, data_dir, models.LOANS, day, root)
+    return _keep_current(spark, data_dir, models.LOANS, first_day, day, root)
 
 
 def gold_loans_with_drivers(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = LAST_DAY,
+    first_day: date | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Every loan with its customer's risk drivers and gender as of the loan's day."""
-    return _keep_current(spark, data_dir, models.LOANS_WITH_DRIVERS, day, root)
+    return _keep_current(spark, data_dir, models.LOANS_WITH_DRIVERS, first_day, day, root)
 
 
 def gold_loan_aggregates(
-    spark: SparkSession, data_dir: str, *, day: date = LAST_DAY, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = LAST_DAY,
+    first_day: date | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Daily loan totals and averages by term, channel, segment, currency and gender."""
-    return _keep_current(spark, data_dir, models.LOAN_AGGREGATES, day, root)
+    return _keep_current(spark, data_dir, models.LOAN_AGGREGATES, first_day, day, root)
 
 
 def warehouse_daily_run(
@@ -69,6 +99,35 @@ def warehouse_rerun_day(
     return warehouse.table(models.LOAN_AGGREGATES).read()
 
 
+def warehouse_rerun_day_null_safe(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = DEFAULT_TARGET_DAY,
+    last_day: date = LAST_DAY,
+    nulls_equal: bool = True,
+    root: str | None = None,
+) -> DataFrame:
+    """Run a past day again with nulls equal in keys; count each table's days before and after.
+
+    A ``root`` without a warehouse first gets the days up to ``last_day``.
+    """
+    root = root or work_folder(spark, "warehouse")
+    warehouse = Warehouse.over_feeds(spark, root, data_dir)
+    if not all(warehouse.table(model).exists() for model in models.MODELS):
+        warehouse.load(Days.up_to(last_day), run_id="first-load")
+    before = runs.rows_per_day(warehouse)
+    Warehouse.over_feeds(spark, root, data_dir, nulls_equal=nulls_equal).load(Days.only(day))
+    states = union_tables({"before": before, "after": runs.rows_per_day(warehouse)}, "state")
+    counts = {
+        f"{name}_{state}": f"sum(if(state = '{state}', {column}, 0))"
+        for name, column in [("rows", "row_count"), ("null_key_rows", "null_key_rows")]
+        for state in ("before", "after")
+    }
+    amount = F.expr("sum(if(state = 'after', amount, NULL)) AS amount_after")
+    return states.groupBy("table_name", "record_date").agg(*named(counts), amount)
+
+
 def warehouse_quality_gate(
     spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY
 ) -> DataFrame:
@@ -93,12 +152,17 @@ def loaded_warehouse(
 
 
 def _keep_current(
-    spark: SparkSession, data_dir: str, model: Model, day: date, root: str | None
+    spark: SparkSession,
+    data_dir: str,
+    model: Model,
+    first_day: date | None,
+    day: date,
+    root: str | None,
 ) -> DataFrame:
-    """Bring one table up to a day: the days it has missed in one pass, then the day itself."""
+    """Load the days before the last in one pass, and then the last day itself."""
     warehouse = Warehouse.over_feeds(spark, root or work_folder(spark, "table"), data_dir, [model])
-    first_missing = warehouse.next_day(model, _RUN_ID)
-    if first_missing < day:
-        warehouse.load(Days(first_missing, day - timedelta(days=1)), run_id=_RUN_ID)
-    warehouse.load(Days.only(day), run_id=_RUN_ID)
+    days = Days(first_day or min(warehouse.next_day(model), day), day)
+    if not days.is_single:
+        warehouse.load(Days(days.first, day - timedelta(days=1)))
+    warehouse.load(Days.only(day))
     return warehouse.table(model).read()

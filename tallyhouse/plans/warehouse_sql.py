@@ -12,7 +12,7 @@ TABLES = {
     ),
 }
 
-_PAIRED_COLUMNS = """l.*, c.gender, r.monthly_salary, r.health_score, r.current_debt, r.category,
+PAIRED_COLUMNS = """l.*, c.gender, r.monthly_salary, r.health_score, r.current_debt, r.category,
            r.is_risky_customer"""
 
 _TOTALS_COLUMNS = f"""{TABLES["totals"][1]},
@@ -50,7 +50,7 @@ customer_changes AS (
     LEFT JOIN customer_changes c ON c.customer_id = l.customer_id AND c.record_date <= l.record_date
     GROUP BY ALL
 ), paired AS (
-    SELECT {_PAIRED_COLUMNS}
+    SELECT {PAIRED_COLUMNS}
     FROM loans l
     JOIN risk r USING (record_date, customer_id)
     JOIN last_change USING (record_date, customer_id)
@@ -93,31 +93,60 @@ SELECT 'silver_customer_information' AS table_name,
 UNION ALL {_DATED_TABLE_CHANGES}
 """
 
-
-def _upserted(alias: str, batch: str) -> str:
-    return f"""{alias}_batch AS ({batch}), {alias}_after AS (
-    SELECT * FROM {alias} ANTI JOIN {alias}_batch USING ({TABLES[alias][1]})
-    UNION ALL SELECT * FROM {alias}_batch
-)"""
-
-
 _ON_TARGET_DAY = f"record_date = {_TARGET_DAY}"
 _PAIRED_AGAIN = f"""
-    SELECT {_PAIRED_COLUMNS}
+    SELECT {PAIRED_COLUMNS}
     FROM loans_after l
     JOIN risk_after r USING (record_date, customer_id)
     LEFT JOIN customers_after c ON c.customer_id = l.customer_id
     WHERE l.{_ON_TARGET_DAY}"""
 _TOTALS_AGAIN = f"SELECT {_TOTALS_COLUMNS} FROM paired_after WHERE {_ON_TARGET_DAY} GROUP BY ALL"
 
-WAREHOUSE_RERUN_DAY = f"""
-WITH {_FULLY_LOADED},
-{_upserted("customers", f"SELECT * FROM customer_changes WHERE {_ON_TARGET_DAY}")},
-{_upserted("risk", f"SELECT * FROM risk WHERE {_ON_TARGET_DAY}")},
-{_upserted("loans", f"SELECT * FROM loans WHERE {_ON_TARGET_DAY}")},
-{_upserted("paired", _PAIRED_AGAIN)},
-{_upserted("totals", _TOTALS_AGAIN)}
-SELECT * FROM totals_after
+
+def upserted(alias: str, batch: str, equals: str = "=") -> str:
+    """Common table expressions for a batch, and for a table after the batch was upserted."""
+    same_key = " AND ".join(f"old.{name} {equals} new.{name}" for name in _key_of(alias))
+    return f"""{alias}_batch AS ({batch}), {alias}_after AS (
+    SELECT * FROM {alias} old ANTI JOIN {alias}_batch new ON {same_key}
+    UNION ALL SELECT * FROM {alias}_batch
+)"""
+
+
+def _key_of(alias: str) -> list[str]:
+    return TABLES[alias][1].split(", ")
+
+
+def _rerun(equals: str) -> str:
+    batches = {
+        "customers": f"SELECT * FROM customer_changes WHERE {_ON_TARGET_DAY}",
+        "risk": f"SELECT * FROM risk WHERE {_ON_TARGET_DAY}",
+        "loans": f"SELECT * FROM loans WHERE {_ON_TARGET_DAY}",
+        "paired": _PAIRED_AGAIN,
+        "totals": _TOTALS_AGAIN,
+    }
+    return ", ".join([_FULLY_LOADED, *(upserted(*batch, equals) for batch in batches.items())])
+
+
+WAREHOUSE_RERUN_DAY = f"WITH {_rerun('=')} SELECT * FROM totals_after"
+
+_AMOUNTS = {"loans": "loan_amount", "paired": "loan_amount", "totals": "sum_loan_amount"}
+_BOTH_STATES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, record_date, {bool(suffix)} AS is_after,
+               {" IS NULL OR ".join(_key_of(alias))} IS NULL AS has_null,
+               {_AMOUNTS.get(alias, "NULL::DOUBLE")} AS amount
+        FROM {alias}{suffix}"""
+    for alias, (name, _) in TABLES.items()
+    for suffix in ("", "_after")
+)
+
+WAREHOUSE_RERUN_DAY_NULL_SAFE = f"""
+WITH {_rerun("IS NOT DISTINCT FROM")}
+SELECT table_name, record_date,
+       count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after,
+       count(*) FILTER (has_null AND NOT is_after) AS null_key_rows_before,
+       count(*) FILTER (has_null AND is_after) AS null_key_rows_after,
+       sum(amount) FILTER (is_after) AS amount_after
+FROM ({_BOTH_STATES}) GROUP BY ALL
 """
 
 _TESTS = [

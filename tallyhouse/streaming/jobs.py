@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import periods
 from tallyhouse.functions.columns import named, none_null
 from tallyhouse.functions.geo import on_globe
-from tallyhouse.operators.history import latest_per_key
-from tallyhouse.operators.incremental import add_to_totals, upsert
+from tallyhouse.operators.incremental import add_to_totals
+from tallyhouse.operators.keyed_log import KeyedLog
 from tallyhouse.sources import tables
 from tallyhouse.sources.day_files import LOAN_FILES, Feed
 from tallyhouse.sources.stored_table import Progress, StoredTable
@@ -45,19 +45,15 @@ class CurrentCustomers(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = StoredTable(spark, f"{self.root}/customers")
+        self.table = KeyedLog(
+            spark, f"{self.root}/customers", ["customer_id"], newest_by=["record_date", "file_date"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(none_null(CUSTOMER_DAY))
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        contenders = batch
-        if self.table.exists():
-            changed = batch.select("customer_id").distinct()
-            incumbents = self.table.read().join(changed, "customer_id", "left_semi")
-            contenders = batch.unionByName(incumbents)
-        newest = latest_per_key(contenders, ["customer_id"], ["record_date", "file_date"])
-        upsert(self.table, newest, ["customer_id"], progress=progress)
+        self.table.upsert(batch, progress=progress)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -14,7 +12,7 @@ from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.stored_table import Progress
 from tallyhouse.sources.tables import SCHEMAS
 
-_MOST_ROWS_PER_FILE = 100_000
+FILES_PER_BATCH = 256
 
 
 class StreamJob(ABC):
@@ -42,12 +40,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files that appear in a folder, as a stream with the declared schema."""
+    def watch(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The Parquet files that appear in a folder, or one file, with the declared schema."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(str(inbox))
+        # Spark streams a single file only if a pattern matches it.
+        path = str(inbox)
+        if SharedPath(self.spark, path).is_file():
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress.
@@ -68,27 +68,3 @@ class StreamJob(ABC):
         """Work off everything that has arrived and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-    def replay(self, path: str, batches: int) -> DataFrame:
-        """Catch up with a whole source table in about that many batches.
-
-        A stream takes whole files. A table of many is read where it lies; one of too few is first
-        cut into smaller files below ``root``, which a restart finds and reuses.
-        """
-        if self._count_files(path) < max(batches, 2):
-            path = self._cut_up(path, batches)
-        return self.catch_up(self.watch(path, math.ceil(self._count_files(path) / batches)))
-
-    def _count_files(self, path: str) -> int:
-        names = SharedPath(self.spark, path).children()
-        return sum(not name.startswith(("_", ".")) for name in names)
-
-    def _cut_up(self, path: str, pieces: int) -> str:
-        inbox = f"{self.root}/inbox"
-        if not SharedPath(self.spark, inbox).exists():
-            rows = self.spark.read.schema(SCHEMAS[self.source]).parquet(path)
-            rows_per_file = min(math.ceil(rows.count() / pieces), _MOST_ROWS_PER_FILE)
-            draft = f"{inbox}.{uuid.uuid4().hex}.draft"
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
-            SharedPath(self.spark, draft).move_to(SharedPath(self.spark, inbox))
-        return inbox

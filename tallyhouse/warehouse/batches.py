@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.history import join_as_of
 from tallyhouse.operators.incremental import last_batch_wins
+from tallyhouse.operators.keyed_log import KeyedLog
 from tallyhouse.operators.skew import repeat_rows, salted_join
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.warehouse import models, rules
@@ -21,15 +22,21 @@ class Batches:
     """One batch per model that has the effect of running each of the days once, in order.
 
     Ask for the batches in the order of the waves in ``models``, and load each before the next wave.
-    A model without a table is computed from the bronze views when another one needs it.
+    A model without a table is computed from the bronze views when another one needs it. For a table
+    that is loaded ``alone``, the others count as they stand on all of the days.
     """
 
     def __init__(
-        self, days: Days, bronze: Mapping[str, DataFrame], tables: Mapping[Model, StoredTable]
+        self,
+        days: Days,
+        bronze: Mapping[str, DataFrame],
+        tables: Mapping[Model, StoredTable | KeyedLog],
+        alone: bool = False,
     ) -> None:
         self._days = days
         self._bronze = bronze
         self._tables = tables
+        self._alone = alone
 
     def of(self, model: Model) -> DataFrame:
         """The rows to upsert into a model's table."""
@@ -78,7 +85,7 @@ class Batches:
         through many states, so each day's is looked up in the changes that lead to it.
         """
         risk, customers = self._loaded_rows(models.RISK_DRIVERS), self._tables.get(models.CUSTOMERS)
-        if not (customers and self._days.is_single):
+        if not (customers and (self._days.is_single or self._alone)):
             return join_as_of(risk, self._gender_changes(customers), ["customer_id"], "record_date")
         on_record = customers.read().select("customer_id", "gender")
         return salted_join(risk, on_record, ["customer_id"], "left").withColumn("copies", F.lit(1))

@@ -15,8 +15,10 @@ IS_LATE = "file_date > record_date"
 
 
 def load_on_time(table: StoredTable, loans: DataFrame) -> None:
-    """Store the loans that came with their own day's file."""
-    _store(table, loans.where(f"NOT ({IS_LATE})"))
+    """Store the loans that came with their own day's file, for the days that the table lacks."""
+    stored = {date.fromisoformat(c.partition) for c in table.version().chunks if c.partition}
+    on_time = loans.where(f"NOT ({IS_LATE})")
+    _store(table, on_time.where(~on_days("record_date", sorted(stored))))
 
 
 def repair_late_days(table: StoredTable, loans: DataFrame) -> list[date]:

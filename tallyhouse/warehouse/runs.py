@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -19,6 +21,7 @@ from tallyhouse.operators.reshape import union_tables
 from tallyhouse.quality.suite import ERROR, Outcome, all_passed, outcome_table
 from tallyhouse.session import in_parallel, small_table
 from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.landing import LandingZone
 from tallyhouse.warehouse.models import GOLD, MODELS, SILVER, WAVES, Model
@@ -28,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
+_AMOUNT_COLUMNS = ("loan_amount", "sum_loan_amount")
+
 
 class GateResult(NamedTuple):
     """Whether all tests passed, and the stored table of their outcomes."""
@@ -61,9 +66,13 @@ def run_day(warehouse: Warehouse, day: date, layer: str | None = None) -> DataFr
     if layer in (None, GOLD):
         quality_gate(warehouse)
 
-    changes = [
-        (m.name, before[m], deleted[m], after[m] - before[m] + deleted[m], after[m]) for m in chosen
-    ]
+    def change(model: Model) -> tuple[str, int, int, int, int]:
+        growth, lost = after[model] - before[model], deleted[model]
+        if lost is None:
+            lost = warehouse.table(model).last_batch().count() - growth
+        return model.name, before[model], lost, lost + growth, after[model]
+
+    changes = [change(model) for model in chosen]
     schema = """table_name string, rows_before bigint, rows_deleted bigint,
                 rows_inserted bigint, rows_after bigint"""
     results = warehouse.results("run_results")
@@ -127,10 +136,31 @@ class StepLog:
         self._spark = spark
         self._folder = f"{root}/runs/{run_id}"
         self._retries = retries
+        self.run_id = run_id
+
+    @classmethod
+    @contextmanager
+    def of_run(
+        cls, spark: SparkSession, root: str, task: str, run_id: str | None, retries: Retries
+    ) -> Iterator[StepLog]:
+        """The log of the run ``run_id``, which is finished when the block ends without an error.
+
+        Without an id that is the latest run if it had the same task and stopped, or else a new one.
+        """
+        if run_id is None:
+            earlier = SharedPath(spark, f"{root}/runs").children()
+            numbered = [name for name in earlier if re.match("[0-9]{8}[.]", name)]
+            run_id = f"{len(numbered):08d}.{task}"
+            if run_id not in numbered or cls(spark, root, run_id, retries)._marker("end").exists():
+                run_id = f"{len(numbered) + 1:08d}.{task}"
+        steps = cls(spark, root, run_id, retries)
+        steps.run_once("start", lambda: None)
+        yield steps
+        steps.run_once("end", lambda: None)
 
     def run_once(self, step: str, action: Callable[[], object]) -> None:
         """Run a step unless it has finished before. After the last retry its error is raised."""
-        marker = SharedPath(self._spark, f"{self._folder}/{step}.done")
+        marker = self._marker(step)
         if marker.exists():
             return
         for attempt in range(self._retries.times + 1):
@@ -145,22 +175,23 @@ class StepLog:
                 time.sleep(self._retries.delay_seconds * 2**attempt)
         marker.create_text("")
 
+    def _marker(self, step: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._folder}/{step}.done")
+
 
 def backfill(
     warehouse: Warehouse, days: Days, run_id: str | None = None, retries: Retries = Retries()
 ) -> None:
     """Run silver, gold and the tests for one day after the other, and stop at a failed load.
 
-    Calling it again with the same ``run_id``, by default made from the dates, resumes at the first
-    unfinished step. Each table stores the run's progress together with its rows, so even a step
-    that stopped halfway doubles nothing. Failed tests are stored per day and stop no load.
+    After a stop, the same call resumes at the first unfinished step; after a finished run it loads
+    the days anew, unless it names that run's ``run_id``. Each table stores the run's progress with
+    its rows, so even a step that stopped halfway doubles nothing. Failed tests are stored per day
+    and stop no load.
     """
-    run_id = run_id or _default_run_id(days)
-    steps = StepLog(warehouse.spark, warehouse.root, run_id, retries)
-    for day in days.each():
-        for layer in (SILVER, GOLD):
-            steps.run_once(f"{day}-{layer}", partial(warehouse.load, Days.only(day), layer, run_id))
-        steps.run_once(f"{day}-tests", partial(_record_tests, warehouse, day))
+    task = f"backfill-{days.first}-to-{days.last}"
+    with StepLog.of_run(warehouse.spark, warehouse.root, task, run_id, retries) as steps:
+        _run_days(warehouse, days, steps)
 
 
 def run_from_files(
@@ -169,31 +200,57 @@ def run_from_files(
     days: Days,
     run_id: str | None = None,
     retries: Retries = Retries(),
+    full_refresh: bool = False,
 ) -> Warehouse:
-    """Land all day files by full refresh and backfill the days from them; restartable likewise."""
-    spark = uploads.sparkSession
-    run_id = run_id or _default_run_id(days)
-    landing = LandingZone(spark, root)
-    StepLog(spark, root, run_id, retries).run_once("landing", partial(landing.refresh, uploads))
-    warehouse = Warehouse(spark, root, landing.register_sources())
-    backfill(warehouse, days, run_id, retries)
+    """Land all day files anew and backfill the days from them; restartable likewise.
+
+    A ``full_refresh`` first empties all silver and gold tables and the test history, so that they
+    end up as in a new warehouse. Until it is done, readers see only the days that it has reached.
+    """
+    spark, landing = uploads.sparkSession, LandingZone(uploads.sparkSession, root)
+    task = f"{'refresh' if full_refresh else 'files'}-{days.first}-to-{days.last}"
+    with StepLog.of_run(spark, root, task, run_id, retries) as steps:
+        steps.run_once("landing", partial(landing.refresh, uploads))
+        warehouse = Warehouse(spark, root, landing.register_sources())
+        if full_refresh:
+            steps.run_once("clearing", partial(_clear, warehouse))
+        _run_days(warehouse, days, steps)
     return warehouse
 
 
 def rows_per_day(warehouse: Warehouse) -> DataFrame:
-    """Per table and day the ``row_count``, and the ``null_key_rows`` that a rerun would double."""
+    """Per table and day the ``row_count``, the ``null_key_rows`` and the loans' total ``amount``."""
 
     def counted(model: Model) -> DataFrame:
-        counts = {"row_count": "count(*)", "null_key_rows": F.count_if(~none_null(model.key))}
-        return warehouse.table(model).read().groupBy("record_date").agg(*named(counts))
+        rows = warehouse.table(model).read()
+        amount = next((name for name in _AMOUNT_COLUMNS if name in rows.columns), "double(NULL)")
+        measures = {
+            "row_count": "count(*)",
+            "null_key_rows": F.count_if(~none_null(model.key)),
+            "amount": f"sum({amount})",
+        }
+        return rows.groupBy("record_date").agg(*named(measures))
 
     return union_tables({model.name: counted(model) for model in warehouse.stored}, "table_name")
 
 
-def _default_run_id(days: Days) -> str:
-    return f"backfill-{days.first}-to-{days.last}"
+def _run_days(warehouse: Warehouse, days: Days, steps: StepLog) -> None:
+    for day in days.each():
+        for layer in (SILVER, GOLD):
+            load = partial(warehouse.load, Days.only(day), layer, steps.run_id)
+            steps.run_once(f"{day}-{layer}", load)
+        steps.run_once(f"{day}-tests", partial(_record_tests, warehouse, day))
+
+
+def _clear(warehouse: Warehouse) -> None:
+    for table in [*map(warehouse.table, warehouse.stored), _test_history(warehouse)]:
+        table.clear()
+
+
+def _test_history(warehouse: Warehouse) -> StoredTable:
+    return warehouse.results("test_history", partition_by="run_date")
 
 
 def _record_tests(warehouse: Warehouse, day: date) -> None:
     outcomes = outcome_table(warehouse.spark, warehouse.test()).withColumn("run_date", F.lit(day))
-    replace_partitions(warehouse.results("test_history", partition_by="run_date"), outcomes)
+    replace_partitions(_test_history(warehouse), outcomes)

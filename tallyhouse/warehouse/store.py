@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.incremental import upsert
+from tallyhouse.operators.keyed_log import KeyedLog
 from tallyhouse.quality.suite import Outcome, run_suite
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.day_files import FEEDS, Feed
@@ -68,10 +70,12 @@ class Warehouse:
         sources = {name: read_source(spark, data_dir, name) for name in needed}
         return cls(spark, root, sources, stored, nulls_equal)
 
-    def table(self, model: Model) -> StoredTable:
-        """Where a model is stored."""
-        folder = model.name.removeprefix(f"{model.layer}_")
-        return StoredTable(self.spark, f"{self.root}/{model.layer}/{folder}", model.partition_by)
+    def table(self, model: Model) -> StoredTable | KeyedLog:
+        """Where a model is stored: by day, or else as a log, since any file may hold any key."""
+        path = f"{self.root}/{model.layer}/{model.name.removeprefix(f'{model.layer}_')}"
+        if model.partition_by is None:
+            return KeyedLog(self.spark, path, model.key)
+        return StoredTable(self.spark, path, model.partition_by)
 
     def results(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A table of reports about runs."""
@@ -79,8 +83,8 @@ class Warehouse:
 
     def load(
         self, days: Days, layer: str | None = None, run_id: str | None = None
-    ) -> dict[Model, int]:
-        """Upsert some days into all stored tables, or a layer's, and return the rows each lost.
+    ) -> dict[Model, int | None]:
+        """Upsert some days into all stored tables, or a layer's, as ``load_table`` does.
 
         A range of days is loaded in one pass, with the effect of running each once and in order.
         Under a ``run_id``, a table that has already got these days in that run is left alone.
@@ -90,26 +94,31 @@ class Warehouse:
         if layer and not days.is_single:
             raise ValueError("a range of days goes into all layers at once")
         load_table = partial(self.load_table, days=days, run_id=run_id)
-        removed: dict[Model, int] = {}
+        removed: dict[Model, int | None] = {}
         for wave in models.WAVES if days.is_single else models.RANGE_WAVES:
             chosen = [m for m in wave if m in self.stored and layer in (None, m.layer)]
             removed.update(zip(chosen, in_parallel(self.spark, load_table, chosen)))
         return removed
 
-    def load_table(self, model: Model, days: Days, run_id: str | None = None) -> int:
-        """Upsert some days into one table and return the number of rows it lost."""
-        batches = Batches(days, self._bronze, {each: self.table(each) for each in self.stored})
-        return upsert(
-            self.table(model),
-            batches.of(model),
-            model.key,
-            nulls_equal=self.nulls_equal,
-            progress=Progress(run_id, days.last.toordinal()) if run_id else None,
-        )
-
-    def next_day(self, model: Model, run_id: str) -> date:
-        """The first day that a table has not yet got in a run."""
-        return date.fromordinal(self.table(model).version().positions.get(run_id, 0) + 1)
+    def load_table(
+        self, model: Model, days: Days, run_id: str | None = None, alone: bool = False
+    ) -> int | None:
+        """Upsert some days into one table; return the rows it lost, which a log does not count.
+
+        ``alone`` runs the table by itself, from the other tables as they stand.
+        """
+        tables = {each: self.table(each) for each in self.stored}
+        table, batch = self.table(model), Batches(days, self._bronze, tables, alone).of(model)
+        progress = Progress(run_id, days.last.toordinal()) if run_id else None
+        if isinstance(table, KeyedLog):
+            return table.upsert(batch, nulls_equal=self.nulls_equal, progress=progress)
+        return upsert(table, batch, model.key, nulls_equal=self.nulls_equal, progress=progress)
+
+    def next_day(self, model: Model) -> date:
+        """The day after the last one that a table has rows of."""
+        table = self.table(model)
+        last = table.read().agg(F.max("record_date")).first()[0] if table.exists() else None
+        return last + timedelta(days=1) if last else date.min
 
     def test_table(self, model: Model) -> list[Outcome]:
         """Run a model's declared tests over its whole table. All of them err if it is absent."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tallyhouse.session import build_session, small_table
@@ -59,5 +61,6 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(odd_dir, empty_dir):
-    """Everyday, odd and empty source tables."""
-    return [data_dir("sf0.001"), odd_dir, empty_dir]
+    """Odd and empty source tables, and everyday ones if TEST_DATA_DIR names them."""
+    everyday = [data_dir("sf0.001")] if "TEST_DATA_DIR" in os.environ else []
+    return [*everyday, odd_dir, empty_dir]

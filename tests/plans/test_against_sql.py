@@ -3,10 +3,12 @@
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators import skew
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.workspace import materialize
 from tests.support import assert_matches_sql, settings
 
 # These have no fixed output; ``test_estimates`` holds them to their error bounds instead.
@@ -27,6 +29,8 @@ WITH_A_PATH_FOR_HOT_KEYS = [
     "gold_loans_with_drivers",
     "gold_loan_aggregates",
     "rerun_late_days",
+    "land_loan_files",
+    "check_computed_columns",
     "running_loan_totals",
     "period_differences",
     "check_relationships",
@@ -46,13 +50,36 @@ def sql_of(name):
     return getattr(import_module(f"{JOBS[name].__module__}_sql"), name.upper())
 
 
+def unscalable_steps(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return [node for node in UNSCALABLE if node in plan]
+
+
+@pytest.fixture(autouse=True)
+def written_frames_are_scalable(monkeypatch):
+    """A job may only read back what it stored, so the plans of all its writes are checked too."""
+    found, write = [], DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        found.extend(unscalable_steps(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    yield found
+    assert found == []
+
+
+def test_a_cross_join_behind_a_stored_table_is_noticed(spark, written_frames_are_scalable):
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+    assert written_frames_are_scalable.pop() in UNSCALABLE
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in ESTIMATES])
 def test_job_matches_its_sql(spark, data_dirs, name):
     def compare(folder):
         result = JOBS[name](spark, folder)
         assert_matches_sql(result, sql_of(name), folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert [node for node in UNSCALABLE if node in plan] == []
+        assert unscalable_steps(result) == []
 
     in_parallel(spark, compare, data_dirs)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans import streams_sql
-from tallyhouse.sources.tables import PORTAL_EVENTS, RISK_DRIVERS, read_source, source_path
+from tallyhouse.sources.tables import PORTAL_EVENTS, RISK_DRIVERS, read_source
 from tallyhouse.streaming.jobs import CurrentCustomers, EventMonitor, FileLanding, LoanTotals
 from tests.odd_rows import odd_sources, write_rows
 from tests.support import assert_matches_sql
@@ -46,24 +46,28 @@ def test_the_monitor_survives_a_stop_between_its_two_tables(spark, odd_dir, tmp_
     def stop(*arguments):
         raise OSError("power cut")
 
-    events = source_path(odd_dir, PORTAL_EVENTS)
+    events, rows = tmp_path / "events", odd_sources()[PORTAL_EVENTS]
+    for n in range(2):
+        write_rows(events / f"{n}.parquet", PORTAL_EVENTS, rows[n::2])
     doomed = EventMonitor(spark, tmp_path)
     doomed.seen.publish = stop
     with pytest.raises(StreamingQueryException, match="OSError: power cut"):
-        doomed.replay(events, batches=2)
+        doomed.catch_up(doomed.watch(events, files_per_batch=1))
     assert doomed.table.exists()
 
     restarted = EventMonitor(spark, tmp_path)
-    assert_matches_sql(restarted.replay(events, batches=2), FINAL_TABLES[EventMonitor], odd_dir)
+    result = restarted.catch_up(restarted.watch(events, files_per_batch=1))
+    assert_matches_sql(result, FINAL_TABLES[EventMonitor], odd_dir)
     assert restarted.table.version().number == 2
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+def test_a_batch_of_customers_rewrites_nothing_until_compaction(spark, odd_dir, tmp_path):
     job = CurrentCustomers(spark, tmp_path / "job")
     rows = odd_sources()[job.source]
     for n in range(4):
         write_rows(tmp_path / "feed" / f"{n}.parquet", job.source, rows[n::4])
-    result = job.replay(f"{tmp_path}/feed", batches=2)
+    result = job.catch_up(job.watch(tmp_path / "feed", files_per_batch=2))
     assert_matches_sql(result, FINAL_TABLES[CurrentCustomers], odd_dir)
-    assert job.table.version().number == 2
-    assert not (tmp_path / "job" / "inbox").exists()
+    assert (job.table.log.version().number, job.table.log.unused_paths()) == (2, [])
+    job.table.compact()
+    assert_matches_sql(job.result(), FINAL_TABLES[CurrentCustomers], odd_dir)

@@ -11,11 +11,14 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 
 def data_dir(scale: str) -> str:
-    """The folder with the source tables of one scale."""
+    """The folder with the source tables of one scale. Without one, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -14,6 +14,7 @@ from tallyhouse.plans import (
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import CUSTOMER_CHANGES
+from tallyhouse.streaming.jobs import CurrentCustomers
 from tests.odd_rows import odd_sources, write_rows
 from tests.support import assert_matches_sql, assert_values
 
@@ -55,10 +56,24 @@ def test_squads(odd_dir, tmp_path, assert_stored):
     assert_stored("players", squads_sql.SQUAD_PLAYERS_IMPORT)
 
 
-def test_a_stream_works_off_its_inbox(tmp_path, assert_stored):
-    write_rows(tmp_path / "in" / "a.parquet", CUSTOMER_CHANGES, odd_sources()[CUSTOMER_CHANGES])
-    assert cli.main(["stream", "customers", f"--inbox={tmp_path}/in", f"--root={tmp_path}"]) == 0
-    assert_stored("customers", streams_sql.STREAM_CUSTOMER_UPSERT)
+def test_a_stream_works_off_its_inbox_and_is_compacted(spark, odd_dir, tmp_path):
+    rows, root = odd_sources()[CUSTOMER_CHANGES], f"--root={tmp_path}"
+    for n in range(2):
+        write_rows(tmp_path / "in" / f"{n}.parquet", CUSTOMER_CHANGES, rows[n::2])
+        assert cli.main(["stream", "customers", f"--inbox={tmp_path}/in", root]) == 0
+    assert cli.main(["compact", root]) == 0
+    customers = CurrentCustomers(spark, tmp_path).table
+    assert len(customers.log.version().chunks) == 1
+    assert_matches_sql(customers.read(), streams_sql.STREAM_CUSTOMER_UPSERT, odd_dir)
+
+
+def test_single_tables_are_run_and_stacked_by_name(spark, odd_dir, tmp_path):
+    root, days = f"--root={tmp_path}/root", ["--first=2022-09-10", "--last=2022-09-11"]
+    for table in ("silver_customer_drivers", "silver_loan_transactions"):
+        assert cli.main(["rerun", table, f"--data={odd_dir}", root, *days]) == 0
+    assert cli.main(["union", "silver", "%", root, f"--output={tmp_path}/all"]) == 0
+    stacked = spark.read.parquet(f"{tmp_path}/all").select("source_relation", "record_date")
+    assert stacked.distinct().count() == 4
 
 
 def test_a_job_writes_its_result(spark, odd_dir, tmp_path):

@@ -1,6 +1,6 @@
 """Runs of the warehouse over a few made-up customers."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date
 
 import pytest
@@ -160,12 +160,33 @@ def test_a_history_load_that_is_repeated_after_a_stop_doubles_nothing(warehouse)
     assert sizes(warehouse) == [1, 3, 4, 3, 3]
 
 
-def test_a_table_job_loads_only_the_days_that_its_root_lacks(spark, odd_dir, tmp_path):
-    for day in (date(2022, 8, 31), date(2022, 9, 12), date(2022, 9, 12)):
+def test_a_table_job_catches_up_on_the_days_that_its_root_lacks(spark, odd_dir, tmp_path):
+    for day in (date(2022, 8, 31), date(2022, 9, 12)):
         loans = silver_loan_transactions(spark, odd_dir, day=day, root=str(tmp_path))
     assert_matches_sql(loans, SILVER_LOAN_TRANSACTIONS, odd_dir)
 
 
+def test_a_table_that_runs_alone_takes_the_others_as_they_stand(warehouse):
+    warehouse.load(BOTH_DAYS)
+    warehouse.load_table(models.LOANS_WITH_DRIVERS, BOTH_DAYS, alone=True)
+    paired = warehouse.table(models.LOANS_WITH_DRIVERS).read().where("customer_id = 'A'")
+    assert_values(paired.select("gender"), ["Female", "Female"])
+    assert warehouse.table(models.LOAN_AGGREGATES).version().number == 1
+
+
+def test_only_the_latest_run_is_resumed_and_only_if_it_stopped(spark, tmp_path):
+    def run(task, stops=False):
+        done = []
+        with suppress(OSError), runs.StepLog.of_run(spark, tmp_path, task, None, AT_ONCE) as steps:
+            steps.run_once("step", lambda: done.append(task))
+            if stops:
+                raise OSError("power cut")
+        return bool(done)
+
+    assert [run("a", stops=True), run("a"), run("a")] == [True, False, True]
+    assert [run("a", stops=True), run("b"), run("a")] == [True, True, True]
+
+
 def test_a_backfill_that_stops_within_a_step_doubles_nothing(warehouse):
     with outage(warehouse, models.RISK_DRIVERS) as failures:
         runs.backfill(warehouse, BOTH_DAYS, retries=AT_ONCE)
