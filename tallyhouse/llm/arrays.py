@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,13 @@ def portions(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         first = last
 
 
+def key_runs(tables: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, cut so that each piece has a single value of the key."""
+    for table in tables:
+        starts = run_starts(*(table[name].to_numpy(zero_copy_only=False) for name in key))
+        yield from (table[start:end] for start, end in pairwise([*starts, len(table)]))
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -72,9 +72,8 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(utf8("text")).alias("text_crc32"),
     )
     sharded = assign_shards(measured, SHARD_DIMENSIONS, SHARDS, ["size", "text_crc32", "doc_id"])
-    return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = ["'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"]
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *placed)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ def top_k(
     )
 
     def search(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, runs in groupby(_runs(tables), lambda run: run["tile"][0].as_py()):
+        every_run = arrays.key_runs(tables, "tile", "is_query")
+        for tile, runs in groupby(every_run, lambda run: run["tile"][0].as_py()):
             found = _search_tile(runs, k, skip_own_id, shard_vectors, leaf_vectors)
             if found:
                 yield found.append_column("block", pa.repeat(tile // stripes, len(found)))
@@ -111,14 +112,6 @@ def _usable(table: DataFrame, id_column: str, vector: str) -> DataFrame:
     return usable.selectExpr("bigint(id) AS id", "CAST(vector AS array<bigint>) AS vector")
 
 
-def _runs(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of rows of one tile that are all queries or all not."""
-    for table in tables:
-        keys = (table[name].to_numpy(zero_copy_only=False) for name in ("tile", "is_query"))
-        bounds = [*arrays.run_starts(*keys), len(table)]
-        yield from (table[start:end] for start, end in zip(bounds, bounds[1:]))
-
-
 def _search_tile(
     runs: Iterator[pa.RecordBatch], k: int, skip_own_id: bool, shard_size: int, leaf_size: int
 ) -> pa.RecordBatch | None:
