@@ -58,6 +58,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame is computed from, as far as Spark knows it."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 @contextmanager
 def setting_unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Apply a setting for the length of a block, unless the session has its own value for it.

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import fits_broadcast, setting_unless_chosen
+from tallyhouse.session import fits_broadcast, input_bytes, setting_unless_chosen, shuffle_width
 from tallyhouse.sources.files import SharedPath
 
-Store = Callable[[DataFrame], DataFrame]
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_SMALL_FILE_BYTES = 4 << 20
+
+
+class Store(Protocol):
+    """Writes a frame to the shared folder and reads it back."""
+
+    def __call__(self, frame: DataFrame, *, keep_order: bool = False) -> DataFrame: ...
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,13 +43,26 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def gathered(frame: DataFrame) -> DataFrame:
+    """The same rows, arranged so that a small table is not written as a great many tiny files.
+
+    Adaptive execution sees to that by itself. Only where it is off, and the session has far more
+    partitions than the input can fill, are the finished rows shuffled together.
+    """
+    spark = frame.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _MERGING_SETTINGS):
+        return frame
+    files = input_bytes(frame) // _SMALL_FILE_BYTES + 1
+    return frame.repartition(files) if 4 * files < shuffle_width(spark) else frame
+
+
+def materialize(frame: DataFrame, label: str, keep_order: bool = False) -> DataFrame:
     """Compute ``frame`` once, write it to the shared folder and read it back.
 
     This cuts the lineage, fixes anything that depends on sampling, and shows the optimizer the
-    true size of the result.
+    true size of the result. With ``keep_order`` every partition becomes one file as it is.
     """
-    return _write_and_read(frame, work_folder(frame.sparkSession, label))
+    return _write_and_read(frame, work_folder(frame.sparkSession, label), keep_order)
 
 
 def with_known_size(frame: DataFrame, label: str) -> DataFrame:
@@ -59,13 +79,13 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
     """
     with SharedPath(spark, f"{shared_root(spark)}/tallyhouse").temporary_folder(label) as folder:
 
-        def store(frame: DataFrame) -> DataFrame:
+        def store(frame: DataFrame, keep_order: bool = False) -> DataFrame:
             with setting_unless_chosen(spark, _DROP_SHUFFLE_FILES, "true"):
-                return _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}")
+                return _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}", keep_order)
 
         yield store
 
 
-def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder, compression="zstd")
+def _write_and_read(frame: DataFrame, folder: str, keep_order: bool) -> DataFrame:
+    (frame if keep_order else gathered(frame)).write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

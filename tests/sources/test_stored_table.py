@@ -7,7 +7,7 @@ from tallyhouse.sources import workspace
 from tallyhouse.sources.discovery import find_catalog_tables, find_stored_tables
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.stored_table import StoredTable
-from tests.support import assert_rows, assert_values
+from tests.support import assert_rows, assert_values, settings
 
 
 def test_a_write_that_fails_halfway_leaves_the_previous_table(spark, tmp_path):
@@ -113,3 +113,10 @@ def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
         raise OSError("power cut")
     assert not SharedPath(spark, file).exists()
     assert_values(lasting, [0])
+
+
+def test_a_small_table_is_stored_in_few_files_unless_its_order_matters(spark):
+    rows = spark.range(100).repartition(8, "id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(workspace.materialize(rows, "few").inputFiles()) == 1
+        assert len(workspace.materialize(rows, "many", keep_order=True).inputFiles()) == 8
