@@ -16,7 +16,7 @@ from tallyhouse.llm.quality_rules import drop_low_quality
 from tallyhouse.llm.queries import SOURCE_WEIGHTS, read_table
 from tallyhouse.llm.substring_dedup import drop_repeats
 from tallyhouse.llm.texts import word_count
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import gathered, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group with 80% equal 5-word shingles."""
-    return drop_near_duplicates(docs)
+    return gathered(drop_near_duplicates(docs))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all 200-byte strings that still occur twice, and drop what that leaves empty."""
-    return drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return gathered(drop_repeats(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
