@@ -17,21 +17,26 @@ from tallyhouse.sources.workspace import Store
 SortKeys = Sequence[Column | str]
 
 # Spark's increasing ids hold the partition above this bit, and the row's place in it below.
-_PLACE_BITS = 33
+PLACE_BITS = 33
+
+
+def partition_of(increasing_id: str) -> Column:
+    """The partition in which a row got its increasing id."""
+    return F.shiftright(increasing_id, PLACE_BITS).cast("int")
 
 
 def with_position(rows: DataFrame, order: SortKeys, name: str, store: Store) -> DataFrame:
     """Add each row's place in the given order, from 0 and without gaps."""
     number = free_name("_number", rows)
     sliced = _sorted_slices(rows, order, number, store)
-    sizes = sliced.groupBy(_slice_of(number).alias("slice")).count()
+    sizes = sliced.groupBy(partition_of(number).alias("slice")).count()
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("slice", F.sum("count").over(earlier))
 
     slice_, before = free_name("_slice", rows), free_name("_before", rows)
-    place = F.col(number) % (1 << _PLACE_BITS)
+    place = F.col(number) % (1 << PLACE_BITS)
     return (
-        sliced.join(F.broadcast(starts.toDF(slice_, before)), _slice_of(number) == F.col(slice_))
+        sliced.join(F.broadcast(starts.toDF(slice_, before)), partition_of(number) == F.col(slice_))
         .withColumn(name, F.coalesce(before, F.lit(0)) + place)
         .drop(number, slice_, before)
     )
@@ -48,7 +53,7 @@ def with_running_total(
     groups = [group] if group else []
     number, slice_, carry = (free_name(wish, rows) for wish in ("_number", "_slice", "_carry"))
     stored = _sorted_slices(rows, [*groups, *order], number, store)
-    sliced = stored.withColumn(slice_, _slice_of(number))
+    sliced = stored.withColumn(slice_, partition_of(number))
 
     sums = sliced.groupBy(slice_, *groups).agg(
         F.sum(amount).alias(amount), F.min(number).alias(number)
@@ -71,13 +76,6 @@ def _sorted_slices(rows: DataFrame, order: SortKeys, number: str, store: Store)
     Rows that tie are told apart by the task that read them, which lets a range end among them.
     """
     keys = [*order, number]
-    return store(
-        rows.withColumn(number, F.spark_partition_id())
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(number, F.monotonically_increasing_id())
-    )
-
-
-def _slice_of(number: str) -> Column:
-    return F.shiftright(number, _PLACE_BITS).cast("int")
+    ranges = rows.withColumn(number, F.spark_partition_id()).repartitionByRange(*keys)
+    numbered = ranges.sortWithinPartitions(*keys).withColumn(number, F.monotonically_increasing_id())
+    return store(numbered, keep_order=True)

@@ -10,20 +10,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.texts import Texts
+from tallyhouse.llm.ordering import PLACE_BITS, partition_of
+from tallyhouse.llm.texts import Texts, limit_arrow_batches
 from tallyhouse.session import shuffle_width
 
-# The text of one batch, and the text whose shingles fill one bucket.
-BATCH_BYTES = 4 << 20
-BUCKET_BYTES = 8 << 20
+# The least and the most text in one batch. A bucket takes the shingles of as much text.
+BATCH_BYTES = 4 << 20, 64 << 20
+
+# Batches and buckets grow with the corpus so that a message still stands for this much text.
+_MESSAGE_BYTES = 128
 
 _COUNT = np.uint16
 _HALF = np.uint64(32)
@@ -67,24 +71,33 @@ def shared_shingles(texts: DataFrame, words: int, threshold: Fraction) -> DataFr
     number of other texts that have one of the set's shingles.
     """
     count, total_bytes = texts.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    batch_rows = min(BATCH_BYTES * count // (total_bytes + 1) + 1, np.iinfo(_COUNT).max)
-    buckets = max(math.ceil(total_bytes / BUCKET_BYTES), shuffle_width(texts.sparkSession))
-    batched = texts.selectExpr(f"set_id DIV {batch_rows} AS batch", "set_id", "copies", "text")
+    least, most = BATCH_BYTES
+    batch_bytes = min(max(math.isqrt(total_bytes * _MESSAGE_BYTES), least), most)
+    batch_rows = min(batch_bytes * count // (total_bytes + 1) + 1, np.iinfo(_COUNT).max)
+    tasks = shuffle_width(texts.sparkSession)
+    buckets = tasks * (total_bytes // (tasks * batch_bytes) + 1)
+    first_of_batch = f"set_id - set_id % {1 << PLACE_BITS} % {batch_rows} AS batch"
+    batched = texts.selectExpr(first_of_batch, "set_id", "copies", "text")
+    limit_arrow_batches(texts.sparkSession)
 
     def count_batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
-            bounds = [*arrays.run_starts(table["batch"].to_numpy()), len(table)]
-            for start, end in zip(bounds, bounds[1:]):
-                yield _count_batch(table[start:end], words, buckets)
+        for _, runs in groupby(arrays.key_runs(tables, "batch"), lambda run: run["batch"][0]):
+            yield _count_batch(pa.concat_batches(list(runs)), words, buckets)
 
     def keep_shared(batch: pa.Table, totals: pa.Table) -> pa.Table:
         return _keep_shared(batch, totals, words, buckets, threshold)
 
-    message = "batch long, bucket long, fingerprints binary, counts binary"
+    def by_batch(rows: DataFrame) -> GroupedData:
+        dealt = rows.withColumn("file", partition_of("batch")).repartitionById(tasks, "file")
+        return dealt.groupBy("file", "batch")
+
+    message = "batch long, bucket int, fingerprints binary, counts binary"
     counts = batched.select("batch", "text").mapInArrow(count_batches, message)
-    totals = counts.groupBy("bucket").applyInArrow(_add_up_bucket, message)
+    # Buckets and files are dealt out by number, where hashing would pile some of them up.
+    by_bucket = counts.repartitionById(tasks, "bucket").groupBy("bucket")
+    totals = by_bucket.applyInArrow(_add_up_bucket, message)
     result = "set_id long, copies long, size long, prefix int, typicality double, tokens array<long>"
-    return batched.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(keep_shared, result)
+    return by_batch(batched).cogroup(by_batch(totals)).applyInArrow(keep_shared, result)
 
 
 def _slots(shingles: np.ndarray, buckets: int) -> np.ndarray:
@@ -99,7 +112,7 @@ def _slots(shingles: np.ndarray, buckets: int) -> np.ndarray:
 def _count_batch(batch: pa.RecordBatch, words: int, buckets: int) -> pa.RecordBatch:
     _, shingles = shingle_sets(Texts.of(batch["text"]), words)
     slots, counts = np.unique(_slots(shingles, buckets), return_counts=True)
-    bucket = (slots >> _HALF).astype(np.int64)
+    bucket = (slots >> _HALF).astype(np.int32)
     offsets = np.append(arrays.run_starts(bucket), len(slots))
     return pa.record_batch(
         {
