@@ -28,6 +28,7 @@ from tallyhouse.llm.signature_tree import similar_pairs, token_bitmaps
 from tallyhouse.llm.texts import WORD_PATTERN, utf8
 from tallyhouse.operators.clusters import connected_components
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources.workspace import Store, materialize, scratch
 
 SETS_PER_PIECE = 512
@@ -35,6 +36,9 @@ SETS_PER_PIECE = 512
 # A set with more tokens than this takes the room of several in a piece.
 _TOKENS_PER_SET = 1_024
 
+_LEAST_PIECE = 32
+_TILES_PER_TASK = 8
+
 
 def similarity_classes(
     documents: DataFrame,
@@ -98,7 +102,7 @@ def _classes(
         raise ValueError("the threshold must be above 0 and at most 1, and words at least 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     with scratch(documents.sparkSession, "jaccard") as store:
-        texts = store(_distinct_texts(documents, id_column, text))
+        texts = store(_distinct_texts(documents, id_column, text), keep_order=True)
         sets = store(shared_shingles(texts, words, exact))
         links = store(_links(sets.where("prefix > 0"), exact, piece, store))
         edges = links.where("set_id != label").select("set_id", "label").distinct()
@@ -134,14 +138,7 @@ def _links(sets: DataFrame, threshold: Fraction, piece: int, store: Store) -> Da
     """Rows of a ``set_id``, a ``label`` of a set that it is connected to, and some of its links."""
     postings = store(_shared_prefix_tokens(sets))
     members = store(_grouped(sets, postings, threshold, piece, store))
-    room = F.sum(F.greatest(F.size("tokens") / _TOKENS_PER_SET, F.lit(1)).cast("long"))
-    groups = store(
-        members.groupBy("group").agg(
-            F.ceil(room / piece).alias("pieces"),
-            F.sum("copies").alias("all_copies"),
-            F.min("set_id").alias("label"),
-        )
-    )
+    groups = store(_group_sizes(members, piece))
     members = lookup_join(members, groups, ["group"])
     within_cores = members.where("group.is_core").selectExpr(
         "set_id", "label", "all_copies - copies AS links"
@@ -150,7 +147,7 @@ def _links(sets: DataFrame, threshold: Fraction, piece: int, store: Store) -> Da
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_pieces(tile, threshold)
 
-    tiles = _tiles(members, store(_destinations(members, postings, groups, store)))
+    tiles = _tiles(members, _destinations(members, postings, groups, store))
     found = tiles.groupBy("tile").applyInArrow(compare, "set_id long, label long, links long")
     return found.union(within_cores)
 
@@ -189,6 +186,21 @@ def _grouped(
     return centred.select("set_id", "copies", "size", "tokens", group.alias("group"))
 
 
+def _group_sizes(members: DataFrame, piece: int) -> DataFrame:
+    """Per group its ``pieces``, ``all_copies`` and the ``label`` of one member.
+
+    Pieces must fit in memory, and the tiles among them must also fill the group's share of tasks.
+    """
+    room = F.sum(F.greatest(F.size("tokens") / _TOKENS_PER_SET, F.lit(1)).cast("long"))
+    tiles_per_set = _TILES_PER_TASK * shuffle_width(members.sparkSession) / max(members.count(), 1)
+    for_balance = F.least(F.sqrt(room * tiles_per_set), room / _LEAST_PIECE)
+    return members.groupBy("group").agg(
+        F.ceil(F.greatest(room / piece, for_balance)).alias("pieces"),
+        F.sum("copies").alias("all_copies"),
+        F.min("set_id").alias("label"),
+    )
+
+
 def _destinations(
     members: DataFrame, postings: DataFrame, groups: DataFrame, store: Store
 ) -> DataFrame:
