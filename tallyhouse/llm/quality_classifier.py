@@ -75,6 +75,10 @@ def fit_ordinal_model(
     texts, given = labelled_sample(documents, ratings, sample, id_column, text)
     if grades < 2 or not np.isin(given, range(grades)).all():
         raise ValueError(f"ratings must be from 0 to {grades - 1}, and there must be two grades")
+    return _fit(texts, given, grades, seed)
+
+
+def _fit(texts: Texts, given: np.ndarray, grades: int, seed: int) -> OrdinalModel:
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     at_most = np.cumsum(np.bincount(given, minlength=grades) + 1)[:-1] / (len(given) + grades)
     start = np.log(at_most / (1 - at_most))
