@@ -18,7 +18,7 @@ from tallyhouse.llm.quality_rules import assess
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.substring_dedup import find_repeats
 from tallyhouse.llm.texts import utf8, word_count
-from tallyhouse.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
+from tallyhouse.llm.toxicity import DEFAULT_THRESHOLD, learn_toxicity
 from tallyhouse.llm.url_filter import RULE_SCHEMA, judge_urls
 from tallyhouse.llm.vector_search import quantised, top_k
 from tallyhouse.session import small_table
@@ -51,8 +51,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(documents).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+def token_round_trip(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
     both_ways = tokens.round_trip("text", tokens.load_model(model_path))
     encoded = read_table(spark, data_dir, "documents").select("doc_id", both_ways.alias("tokens"))
     return encoded.selectExpr(
@@ -131,8 +133,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity: ``predicted`` by one threshold, ``flagged`` by its language's."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    scored = flag_toxic(documents, _training_labels(spark, data_dir, F.col("toxic")))
+    documents = read_table(spark, data_dir, "documents")
+    _, scored = learn_toxicity(documents, _training_labels(spark, data_dir, F.col("toxic")))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out(), "score", predicted, "threshold", "flagged")
 

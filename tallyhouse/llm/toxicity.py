@@ -6,27 +6,56 @@ from which a text is flagged is calibrated for each, on labelled texts that it w
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import free_name, quoted
+from tallyhouse.functions.columns import free_name
 from tallyhouse.llm.text_cnn import TextCNN
 from tallyhouse.llm.texts import per_text
-from tallyhouse.llm.training import SampleBound, labelled_sample
+from tallyhouse.llm.training import SampleBound, drawn_labels, labelled_sample
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.3
 
-# One labelled document in so many is set aside to calibrate the thresholds.
-CALIBRATION_FOLDS = 8
+# One labelled document in so many is never fitted on, so that even a small set can calibrate.
+SET_ASIDE_ONE_IN = 8
 
 # Thresholds are multiples of one over this.
 _STEPS = 100
 
 
-def flag_toxic(
+@dataclass(frozen=True)
+class ToxicityFilter:
+    """A model, and a table of ``language`` and ``threshold`` for those without the default one."""
+
+    model: TextCNN
+    thresholds: DataFrame
+    default_threshold: float = DEFAULT_THRESHOLD
+
+    def flag(self, documents: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+        """Add each row's ``score``, its language's ``threshold``, and whether it is ``flagged``.
+
+        A null text scores like an empty one, and null is a language like any other. Every row
+        comes back once, and columns that have one of the three names are replaced.
+        """
+        scored = documents.withColumn("score", toxicity_score(text, self.model))
+        return self.flag_scored(scored, language)
+
+    def flag_scored(self, scored: DataFrame, language: str = "lang") -> DataFrame:
+        """Like ``flag``, for rows that already have their ``score``."""
+        own = free_name("_threshold", scored)
+        thresholds = self.thresholds.toDF(language, own)
+        joined = lookup_join(scored, thresholds, [language], "left", nulls_equal=True)
+        limit = F.coalesce(own, F.lit(self.default_threshold))
+        added = {"threshold": limit, "flagged": F.col("score") >= limit}
+        return joined.withColumns(added).drop(own)
+
+
+def learn_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     sample: SampleBound = SampleBound(),
@@ -34,34 +63,27 @@ def flag_toxic(
     id_column: str = "doc_id",
     text: str = "text",
     language: str = "lang",
-) -> DataFrame:
-    """Learn from ``labels`` and add each row's ``score``, ``threshold`` and whether it is ``flagged``.
+) -> tuple[ToxicityFilter, DataFrame]:
+    """Learn a filter, and return it with the id, language and verdict of every document.
 
-    ``labels`` has two columns, an id and 0 or 1. The model is fitted on at most ``sample`` of them.
-    The thresholds are calibrated on all documents of a fold that the model never sees.
+    ``labels`` has two columns, an id and 0 or 1. The model is fitted on at most ``sample`` of them,
+    and the thresholds are calibrated on all the others. Each text is scored only once for both.
 
-    Null labels are ignored, and a document with both labels is an example of each. A null text
-    scores like an empty one, and null is a language like any other. Without labels every text
-    scores 0.1. Every row comes back once, an empty table stays empty, and columns that have one of
-    the three names are replaced.
+    Null labels are ignored, and a document with both labels is an example of each. Without labels
+    every text scores 0.1. An empty table gives no verdicts, and other columns play no part.
     """
-    labels = labels.toDF("id", "label").dropna()
-    model = fit_toxicity_model(documents, labels.where(~_calibrates("id")), sample, id_column, text)
-    score = toxicity_score(text, model)
-
-    set_aside = documents.where(_calibrates(quoted(id_column)))
-    scored = set_aside.select(quoted(id_column), quoted(language), score)
-    scored = materialize(scored.toDF("id", "language", "score"), "calibration-scores")
-    examples = lookup_join(scored, labels.where(_calibrates("id")).distinct(), ["id"]).drop("id")
-
-    threshold, value = free_name("_threshold", documents), free_name("_score", documents)
+    labels = labels.toDF("id", "label").dropna().distinct()
+    is_set_aside = F.hash("id") % SET_ASIDE_ONE_IN == 0
+    fitted = materialize(drawn_labels(labels.where(~is_set_aside), sample), "fitted-labels")
+    model = fit_toxicity_model(documents, fitted, sample, id_column, text)
+
+    score = toxicity_score(text, model).alias("score")
+    scored = materialize(documents.select(id_column, language, score), "toxicity-scores")
+    unseen = labels.join(F.broadcast(fitted), "id", "left_anti")
+    examples = lookup_join(scored.toDF("id", "language", "score"), unseen, ["id"]).drop("id")
     thresholds = materialize(calibrate_thresholds(examples, default_threshold), "thresholds")
-    joined = lookup_join(
-        documents, thresholds.toDF(language, threshold), [language], "left", nulls_equal=True
-    )
-    limit = F.coalesce(threshold, F.lit(default_threshold))
-    added = {"score": F.col(value), "threshold": limit, "flagged": F.col(value) >= limit}
-    return joined.withColumn(value, score).withColumns(added).drop(threshold, value)
+    learned = ToxicityFilter(model, thresholds, default_threshold)
+    return learned, learned.flag_scored(scored, language)
 
 
 def fit_toxicity_model(
@@ -113,7 +135,3 @@ def calibrate_thresholds(
         .where("place = 1")
         .select("language", threshold.alias("threshold"))
     )
-
-
-def _calibrates(id_column: str) -> Column:
-    return F.xxhash64(F.col(id_column).cast("string")) % CALIBRATION_FOLDS == 0

@@ -22,6 +22,16 @@ class SampleBound:
     bytes: int = 32 << 20
 
 
+def drawn_labels(labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """At most ``bound.rows`` of ``id`` and ``label``, drawn by a hash so that reruns agree.
+
+    ``labels`` has two columns, an id and a number. Rows with a null in either are left out, and a
+    document with several different labels is an example of each.
+    """
+    usable = labels.toDF("id", "label").dropna().distinct()
+    return usable.orderBy(F.xxhash64("id"), "label").limit(bound.rows)
+
+
 def labelled_sample(
     documents: DataFrame,
     labels: DataFrame,
@@ -29,20 +39,14 @@ def labelled_sample(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> tuple[Texts, np.ndarray]:
-    """Whole texts with their labels, drawn by a hash of the id, so that reruns agree.
-
-    ``labels`` has two columns, an id and a number. Rows with a null in either are left out, and a
-    document with several different labels is an example of each.
-    """
-    drawn = labels.toDF("id", "label").dropna().distinct().withColumn("draw", F.xxhash64("id"))
-    chosen = drawn.orderBy("draw", "label").limit(bound.rows)
+    """The whole texts of ``drawn_labels`` with their labels, as many as keep within the bound."""
     texts = documents.select(F.col(quoted(id_column)).alias("id"), utf8(text).alias("text"))
     with scratch(documents.sparkSession, "sample") as store:
         examples = store(
-            texts.join(F.broadcast(chosen), "id")
+            texts.join(F.broadcast(drawn_labels(labels, bound)), "id")
             .where(F.length("text") <= bound.bytes)
             .distinct()
-            .select("text", "label", F.xxhash64("draw", "label", "text").alias("draw"))
+            .select("text", "label", F.xxhash64("id", "label", "text").alias("draw"))
             .withColumn("bytes", F.length("text"))
         )
         fitting = (

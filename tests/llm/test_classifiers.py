@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.llm.quality_classifier import fit_ordinal_model
 from tallyhouse.llm.text_cnn import TextCNN
 from tallyhouse.llm.texts import Texts
-from tallyhouse.llm.toxicity import calibrate_thresholds, flag_toxic
+from tallyhouse.llm.toxicity import calibrate_thresholds, learn_toxicity
 from tallyhouse.llm.training import SampleBound, labelled_sample
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import assert_rows, rows_of
@@ -36,10 +36,10 @@ def test_a_sample_keeps_its_bounds_and_whole_texts(frame):
     texts = [prose(20, number) for number in range(200)]
     documents = frame(DOCUMENTS, list(enumerate(texts)) * 2)
     labels = frame(LABELS, [(n, n) for n in range(100)] * 2 + [(None, 1), (150, None), (999, 1)])
-    for bound, sizes in [(SampleBound(30), [30]), (SampleBound(bytes=1_000), range(6, 12))]:
+    for bound in (SampleBound(rows=30), SampleBound(bytes=1_000)):
         sample, given = labelled_sample(documents, labels, bound)
-        assert len(given) + 1 in sizes or len(given) in sizes
-        assert len(sample.data) <= bound.bytes
+        room = bound.bytes - len(sample.data)
+        assert len(given) == bound.rows or 0 <= room < max(len(text.encode()) for text in texts)
         assert sample.to_arrow().to_pylist() == [texts[label].encode() for label in given]
 
 
@@ -85,18 +85,24 @@ def test_unseen_insults_are_flagged_anywhere_in_a_text(frame):
     ]
     rows += [(None, text, None, 0) for text in [*ODD_TEXTS, *ODD_TEXTS, prose(100_000, 1)]]
     rows += [(None, f"{prose(100_000, 1)} GROBNAK", "z", 1), (None, "blorfed", "z", 1)]
-    documents = frame(f"{DOCUMENTS}, lang string, _score int", rows)
-    flagged = flag_toxic(documents, documents.where("doc_id < 700")["doc_id", "_score"])
+    documents = frame(f"{DOCUMENTS}, lang string, label int", rows)
+    labels = documents.where("doc_id < 700").select("doc_id", "label")
+    learned, verdicts = learn_toxicity(documents, labels)
+    flagged = learned.flag(documents)
     assert flagged.columns == [*documents.columns, "score", "threshold", "flagged"]
-    assert flagged.count() == len(rows)
-    assert flagged.where("int(flagged) != _score OR NOT score BETWEEN 0 AND 1").isEmpty()
+    assert flagged.where("int(flagged) != label OR NOT score BETWEEN 0 AND 1").isEmpty()
+    expected = [(doc_id, lang, bool(label)) for doc_id, _, lang, label in rows]
+    assert_rows(verdicts.select("doc_id", "lang", "flagged"), expected)
 
 
 def test_toxicity_without_labels_or_documents(frame):
-    schema = f"{DOCUMENTS}, lang string, score string"
-    flagged = flag_toxic(frame(schema, [(1, "text", None, "mine")]), frame(LABELS, [(1, None)]))
-    assert rows_of(flagged) == [(1, "text", None, pytest.approx(0.1), 0.3, False)]
-    assert flag_toxic(frame(schema, []), frame(LABELS, [(1, 1)])).isEmpty()
+    schema = f"{DOCUMENTS}, lang string, score string, _threshold int"
+    documents = frame(schema, [(1, "text", None, "mine", 7)])
+    learned, _ = learn_toxicity(documents, frame(LABELS, [(1, None)]))
+    expected = (1, "text", None, pytest.approx(0.1), 7, 0.3, False)
+    assert rows_of(learned.flag(documents)) == [expected]
+    _, verdicts = learn_toxicity(frame(schema, []), frame(LABELS, [(1, 1)]))
+    assert verdicts.isEmpty()
 
 
 def test_each_language_gets_the_threshold_that_parts_its_scores(frame):
