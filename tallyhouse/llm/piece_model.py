@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,8 @@ from tallyhouse.llm.texts import Texts
 # The character that stands for a space within pieces.
 SPACE_MARK = "▁"
 
-# A round merges one pair per word, so a longer word would keep the rounds going by itself.
+# A round merges one pair per word, so a longer word would keep the rounds going by itself. It is
+# cut between characters that no piece joins, which parts scripts that are written without spaces.
 LONG_WORD = 200
 
 _ID_BITS = 24
@@ -35,12 +38,14 @@ class PieceModel:
 
     ``merges[i]`` says what the pair of ids ``pairs[i]`` becomes: the new piece's rank in the upper
     bits and its id in the lower. The entry after the last stands for pairs that do not merge.
+    ``joinable`` has the pairs of characters that stand side by side in some piece.
     """
 
     end_id: int
     characters: pd.Index
     character_ids: np.ndarray
     byte_ids: np.ndarray
+    joinable: pd.Index
     pairs: pd.Index
     merges: np.ndarray
     surfaces: pa.LargeBinaryArray
@@ -75,6 +80,7 @@ class PieceModel:
             if piece[:cut] in ids and piece[cut:] in ids
         }
         characters = {ord(piece): id_ for piece, id_ in ids.items() if len(piece) == 1}
+        joinable = {ids[a] << _ID_BITS | ids[b] for piece in ids for a, b in pairwise(piece)}
 
         surfaces = [b"" if id_ in special else piece.encode() for id_, piece in enumerate(pieces)]
         openings = [surface.removeprefix(b" ") for surface in surfaces]
@@ -87,6 +93,7 @@ class PieceModel:
             characters=pd.Index(list(characters)),
             character_ids=np.array([*characters.values(), -1]),
             byte_ids=np.array(byte_ids),
+            joinable=pd.Index(list(joinable)),
             pairs=pd.Index(list(merges)),
             merges=np.array([*merges.values(), _NO_MERGE]),
             surfaces=pa.array(surfaces + openings, pa.large_binary()),
@@ -142,16 +149,24 @@ class PieceModel:
 
     def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The pieces of each word. A piece is noted at the place of its first symbol."""
-        pieces, lengths = np.full(len(symbols), -1, np.int32), np.diff(offsets)
-        for word in np.flatnonzero(lengths > LONG_WORD):
-            span = slice(offsets[word], offsets[word + 1])
-            pieces[span] = self._merge_long_word(symbols[span])
-        starts, lengths = offsets[:-1][lengths <= LONG_WORD], lengths[lengths <= LONG_WORD]
+        bounds = self._cut_long_words(symbols, offsets)
+        pieces, lengths = np.full(len(symbols), -1, np.int32), np.diff(bounds)
+        if len(still_long := np.flatnonzero(lengths > LONG_WORD)):
+            merge_of = dict(zip(self.pairs.tolist(), self.merges.tolist()))
+            for start, end in zip(bounds[still_long], bounds[still_long + 1]):
+                pieces[start:end] = _merge_with_heap(symbols[start:end].tolist(), merge_of)
+        starts, lengths = bounds[:-1][lengths <= LONG_WORD], lengths[lengths <= LONG_WORD]
         for some in arrays.portions(arrays.offsets_of(lengths), 1 << 16):
             places = arrays.ranges(starts[some], lengths[some])
             pieces[places] = self._merge_in_rounds(symbols[places], lengths[some])
         return arrays.list_array(arrays.offsets_of(pieces >= 0)[offsets], pieces[pieces >= 0])
 
+    def _cut_long_words(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        is_long = np.diff(offsets) > LONG_WORD
+        inside = arrays.ranges(offsets[:-1][is_long] + 1, np.diff(offsets)[is_long] - 1)
+        is_cut = self.joinable.get_indexer(symbols[inside - 1] << _ID_BITS | symbols[inside]) < 0
+        return np.sort(np.concatenate([offsets, inside[is_cut]]))
+
     def _merge_in_rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """In each round every word merges its leftmost pair of least rank, until it has none.
 
@@ -183,34 +198,37 @@ class PieceModel:
             lengths = lengths[goes_on] - 1
         return pieces
 
-    def _merge_long_word(self, word: np.ndarray) -> list[int]:
-        """The same merges in the same order, with a heap in place of a search per round."""
-        symbols, size = word.tolist(), len(word)
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        waiting: list[tuple[int, int, int, int, int]] = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < size:
-                pair = symbols[left] << _ID_BITS | symbols[after[left]]
-                if pair in self.pairs:
-                    rank, piece = divmod(int(self.merges[self.pairs.get_loc(pair)]), _ID_MASK + 1)
-                    heapq.heappush(waiting, (rank, left, after[left], pair, piece))
-
-        for place in range(size):
-            offer(place)
-        while waiting:
-            _, left, right, pair, piece = heapq.heappop(waiting)
-            if symbols[left] << _ID_BITS | symbols[right] == pair:
-                symbols[left], symbols[right] = piece, -1
-                after[left], before[after[right]] = after[right], left
-                offer(before[left])
-                offer(left)
-        return symbols
-
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.merges[self.pairs.get_indexer(left << _ID_BITS | right)]
 
 
+def _merge_with_heap(symbols: list[int], merge_of: dict[int, int]) -> list[int]:
+    """For a word that is long and cannot be cut: the same merges in the same order as in rounds."""
+    size = len(symbols)
+    before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
+
+    def merge_at(left: int) -> int | None:
+        is_pair = left >= 0 and symbols[left] >= 0 and after[left] < size
+        return merge_of.get(symbols[left] << _ID_BITS | symbols[after[left]]) if is_pair else None
+
+    def offer(left: int) -> None:
+        if (merge := merge_at(left)) is not None:
+            heapq.heappush(waiting, (merge >> _ID_BITS) * size + left)
+
+    waiting: list[int] = []
+    for place in range(size):
+        offer(place)
+    while waiting:
+        rank, left = divmod(heapq.heappop(waiting), size)
+        merge, right = merge_at(left), after[left]
+        if merge is not None and merge >> _ID_BITS == rank:
+            symbols[left], symbols[right] = merge & _ID_MASK, -1
+            after[left], before[after[right]] = after[right], left
+            offer(before[left])
+            offer(left)
+    return symbols
+
+
 def _split_words(texts: Texts) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The words, each with all spaces before it, and their offsets by text."""
     if SPACE_MARK.encode() in texts.data.tobytes():

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm import tokens
+from tallyhouse.llm import piece_model, tokens
 from tallyhouse.llm.texts import Texts
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import assert_rows, rows_of
@@ -23,7 +23,9 @@ def library():
     return SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_MODEL))
 
 
-@pytest.mark.parametrize("alphabet", ["ab ", "  ▁a\r", "theinro", "=-*.", "é漢😀\U00013000\x00\n1<s>"])
+@pytest.mark.parametrize(
+    "alphabet", ["ab ", "  ▁a\r", "theinro", "eta", "=-*.", "é漢😀\U00013000\x00\n1<s>"]
+)
 def test_random_texts_get_the_ids_of_the_library(model, library, alphabet):
     dice = random.Random(alphabet)
     texts = ["".join(dice.choices(alphabet, k=dice.randint(0, 300))) for _ in range(200)]
@@ -33,7 +35,14 @@ def test_random_texts_get_the_ids_of_the_library(model, library, alphabet):
 
 def test_runs_of_one_character_merge_from_the_left(model, library):
     texts = [letter * count + "x" for letter in " a=" for count in (*range(40), 199, 200, 5_000)]
-    assert model.encode(Texts.of(pa.array(texts))).to_pylist() == library.encode(texts, add_eos=True)
+    ids = model.encode(Texts.of(pa.array(texts)))
+    assert ids.to_pylist() == library.encode(texts, add_eos=True)
+
+
+def test_a_script_without_spaces_is_merged_in_rounds_too(model, library, monkeypatch):
+    monkeypatch.delattr(piece_model, "_merge_with_heap")
+    text = "漢字とかなで書いた、token入りの文。" * 5_000
+    assert model.encode(Texts.of(pa.array([text])), False).to_pylist() == [library.encode(text)]
 
 
 def test_any_ids_decode_as_in_the_library(model, library):
