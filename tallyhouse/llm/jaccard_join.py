@@ -10,10 +10,12 @@
 
 In a crowded group, the sets that lie within half the allowed distance of one typical set are all
 similar to each other. They form a core, which is compared with other groups but not with itself.
+Where links need not be counted, all sets that are similar to the typical one belong to the core.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -40,6 +42,18 @@ _LEAST_PIECE = 32
 _TILES_PER_TASK = 8
 
 
+@dataclass(frozen=True)
+class _Join:
+    words: int
+    threshold: Fraction
+    sets_per_piece: int
+    counts_links: bool
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or self.words < 1:
+            raise ValueError("the threshold must be above 0 and at most 1, and words at least 1")
+
+
 def similarity_classes(
     documents: DataFrame,
     words: int = 5,
@@ -57,7 +71,8 @@ def similarity_classes(
     row counts as a document, also a repeated one. A null id links like any other but is never the
     least. An empty table stays empty, and columns that have one of the three names are replaced.
     """
-    classes = _classes(documents, words, threshold, id_column, text, sets_per_piece)
+    join = _Join(words, _exact(threshold), sets_per_piece, counts_links=True)
+    classes = _classes(_distinct_texts(documents, id_column, text), join)
     digest, found = free_name("_digest", documents), free_name("_class", documents)
     by_text = classes.select("digest", F.struct("size", "links", "first.id")).toDF(digest, found)
     joined = lookup_join(documents.withColumn(digest, _digest(text)), by_text, [digest])
@@ -84,7 +99,8 @@ def drop_near_duplicates(
     That is a row with the least id; if several texts have it, their digests decide. Rows without a
     word duplicate nothing, so all of them stay.
     """
-    classes = _classes(documents, words, threshold, id_column, text, sets_per_piece)
+    join = _Join(words, _exact(threshold), sets_per_piece, counts_links=False)
+    classes = _classes(_distinct_texts(documents, id_column, text), join)
     key = free_name("_key", documents)
     keepers = classes.where("digest = first.digest").select(F.struct("first.id", "digest"))
     own_key = F.struct(F.col(quoted(id_column)).alias("id"), _digest(text).alias("digest"))
@@ -94,17 +110,12 @@ def drop_near_duplicates(
     return kept.union(documents.where(~has_words))
 
 
-def _classes(
-    documents: DataFrame, words: int, threshold: float, id_column: str, text: str, piece: int
-) -> DataFrame:
+def _classes(distinct_texts: DataFrame, join: _Join) -> DataFrame:
     """Per distinct text its ``digest``, ``size``, ``links`` and its component's ``first`` row."""
-    if not 0 < threshold <= 1 or words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and words at least 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    with scratch(documents.sparkSession, "jaccard") as store:
-        texts = store(_distinct_texts(documents, id_column, text), keep_order=True)
-        sets = store(shared_shingles(texts, words, exact))
-        links = store(_links(sets.where("prefix > 0"), exact, piece, store))
+    with scratch(distinct_texts.sparkSession, "jaccard") as store:
+        texts = store(distinct_texts, keep_order=True)
+        sets = store(shared_shingles(texts, join.words, join.threshold))
+        links = store(_links(sets.where("prefix > 0"), join, store))
         edges = links.where("set_id != label").select("set_id", "label").distinct()
         labelled = store(
             texts.select("set_id", "digest", "id")
@@ -134,18 +145,18 @@ def _distinct_texts(documents: DataFrame, id_column: str, text: str) -> DataFram
     )
 
 
-def _links(sets: DataFrame, threshold: Fraction, piece: int, store: Store) -> DataFrame:
+def _links(sets: DataFrame, join: _Join, store: Store) -> DataFrame:
     """Rows of a ``set_id``, a ``label`` of a set that it is connected to, and some of its links."""
     postings = store(_shared_prefix_tokens(sets))
-    members = store(_grouped(sets, postings, threshold, piece, store))
-    groups = store(_group_sizes(members, piece))
+    members = store(_grouped(sets, postings, join, store))
+    groups = store(_group_sizes(members, join.sets_per_piece))
     members = lookup_join(members, groups, ["group"])
     within_cores = members.where("group.is_core").selectExpr(
         "set_id", "label", "all_copies - copies AS links"
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_pieces(tile, threshold)
+        return _compare_pieces(tile, join.threshold)
 
     tiles = _tiles(members, _destinations(members, postings, groups, store))
     found = tiles.groupBy("tile").applyInArrow(compare, "set_id long, label long, links long")
@@ -161,24 +172,15 @@ def _shared_prefix_tokens(sets: DataFrame) -> DataFrame:
     return lookup_join(postings.drop("typicality"), tokens.where("holders > 1"), ["token"])
 
 
-def _grouped(
-    sets: DataFrame, postings: DataFrame, threshold: Fraction, piece: int, store: Store
-) -> DataFrame:
-    """The sets that share a prefix token, each with its ``group``.
-
-    Two sets are similar exactly if they differ in at most (1 - t) / (1 + t) times the sum of their
-    sizes. By the triangle inequality that holds if each is within its own part of it from a pivot.
-    """
+def _grouped(sets: DataFrame, postings: DataFrame, join: _Join, store: Store) -> DataFrame:
+    """The sets that share a prefix token, each with its ``group``."""
     favourite = F.max(F.struct("holders", "token", "pivot")).alias("favourite")
     favourites = store(postings.groupBy("set_id").agg(favourite).select("set_id", "favourite.*"))
-    crowded = favourites.where(F.col("holders") > piece)
-    pivots = sets.selectExpr("set_id AS pivot", "tokens AS centre").join(
+    crowded = favourites.where(F.col("holders") > join.sets_per_piece)
+    pivots = sets.selectExpr("set_id AS pivot", "size AS pivot_size", "tokens AS centre").join(
         crowded.select("pivot").distinct(), "pivot"
     )
-    distance = F.expr("size + size(centre) - 2 * size(array_intersect(tokens, centre))")
-    reach = (1 - threshold) / (1 + threshold)
-    is_core = distance * reach.denominator <= F.col("size") * reach.numerator
-    group = F.when(is_core, F.expr("struct(true AS is_core, pivot AS key)")).otherwise(
+    group = F.when(_is_core(join), F.expr("struct(true AS is_core, pivot AS key)")).otherwise(
         F.expr("struct(false AS is_core, token AS key)")
     )
     candidates = sets.join(favourites, "set_id")
@@ -186,6 +188,18 @@ def _grouped(
     return centred.select("set_id", "copies", "size", "tokens", group.alias("group"))
 
 
+def _is_core(join: _Join) -> Column:
+    """Whether a set is near enough to the pivot to need no comparison with others that are.
+
+    Two sets are similar exactly if they differ in at most (1 - t) / (1 + t) times the sum of their
+    sizes. By the triangle inequality that holds if each is within its own part of it from a centre.
+    """
+    reach = (1 - join.threshold) / (1 + join.threshold)
+    other, allowed = ("size(centre)", "0") if join.counts_links else ("pivot_size", "pivot_size")
+    distance = F.expr(f"size + {other} - 2 * size(array_intersect(tokens, centre))")
+    return distance * reach.denominator <= F.expr(f"size + {allowed}") * reach.numerator
+
+
 def _group_sizes(members: DataFrame, piece: int) -> DataFrame:
     """Per group its ``pieces``, ``all_copies`` and the ``label`` of one member.
 
@@ -256,5 +270,9 @@ def _compare_pieces(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": set_id, "label": set_id[root], "links": links}).filter(links > 0)
 
 
+def _exact(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def _digest(text: str) -> Column:
     return F.unhex(F.sha2(utf8(text), 256))

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.llm import arrays, jaccard_join, signature_tree
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import DOCUMENTS, NO_BROADCAST, ODD_TEXTS, edited, plain_classes, prose
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, assert_values, settings
 
 
 def assert_plain_classes(frame, texts, words=5, threshold="0.8", **options):
@@ -25,14 +25,15 @@ def test_trees_find_exactly_the_similar_pairs_and_skip_most_others(monkeypatch):
     sizes = np.array([len(tokens) for tokens in sets])
     tokens = np.array([token for tokens in sets for token in sorted(tokens)])
     bitmaps = signature_tree.token_bitmaps(arrays.offsets_of(sizes), tokens)
-    expected = {
-        (i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 5 * len(a & b) >= 4 * len(a | b)
-    }
+    every_pair = combinations(enumerate(sets), 2)
+    expected = {(i, j) for (i, a), (j, b) in every_pair if 5 * len(a & b) >= 4 * len(a | b)}
+
+    def counted(left, ours, *others):
+        compared.append(len(ours))
+        return bound(left, ours, *others)
 
     compared, bound = [], signature_tree._may_be_similar
-    monkeypatch.setattr(
-        signature_tree, "_may_be_similar", lambda *step: compared.append(len(step[1])) or bound(*step)
-    )
+    monkeypatch.setattr(signature_tree, "_may_be_similar", counted)
     pairs = signature_tree.similar_pairs(bitmaps, sizes, Fraction(4, 5), np.arange(400))
     assert sorted(map(tuple, np.sort(pairs, axis=0).T)) == sorted(expected)
     assert len(expected) < sum(compared) < 400 * 399 / 2 / 5
@@ -59,16 +60,32 @@ def test_pairs_at_the_threshold_are_linked(frame):
     assert_plain_classes(frame, texts, words=1, threshold="0.6", sets_per_piece=8)
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(frame, monkeypatch):
-    shipped, tiles = [], jaccard_join._tiles
-    monkeypatch.setattr(
-        jaccard_join, "_tiles", lambda members, to: shipped.append(to.count()) or tiles(members, to)
-    )
+@pytest.fixture
+def shipped(monkeypatch):
+    """Per join, how many sets were sent to tiles."""
+    counts, tiles = [], jaccard_join._tiles
+
+    def counted(members, destinations):
+        counts.append(destinations.count())
+        return tiles(members, destinations)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(frame, shipped):
     texts = [f"{prose(300, 1)} page {number}" for number in range(300)]
     assert_plain_classes(frame, texts, sets_per_piece=10)
     assert shipped == [0]
 
 
+def test_dropping_compares_only_those_of_a_loose_crowd_that_are_unlike_its_original(frame, shipped):
+    texts = [edited(prose(400, 1), 7 if n % 40 else 10, n) for n in range(1, 300)] + [prose(400, 1)]
+    kept = drop_near_duplicates(frame(DOCUMENTS, list(enumerate(texts))), sets_per_piece=10)
+    assert_values(kept.select("doc_id"), {first for *_, first in plain_classes(texts)})
+    assert shipped[0] < len(texts) ** 2 / 10 / 4
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(frame):
     schema = f"{DOCUMENTS}, n_links string, _key int"
     text, other = prose(200, 1), prose(200, 2)
