@@ -77,5 +77,5 @@ def _sorted_slices(rows: DataFrame, order: SortKeys, number: str, store: Store)
     """
     keys = [*order, number]
     ranges = rows.withColumn(number, F.spark_partition_id()).repartitionByRange(*keys)
-    numbered = ranges.sortWithinPartitions(*keys).withColumn(number, F.monotonically_increasing_id())
-    return store(numbered, keep_order=True)
+    in_order = ranges.sortWithinPartitions(*keys)
+    return store(in_order.withColumn(number, F.monotonically_increasing_id()), keep_order=True)

@@ -50,7 +50,7 @@ class OrdinalModel:
             above = sigmoid(_scores(self.weights, *_features(texts))[:, None] - self.thresholds)
             tail = above[:, min_grade - 1]
             return arrays.struct_array(
-                expected_grade=above.sum(axis=1), tail_probability=tail, kept=tail >= min_probability
+                expected_grade=above.sum(1), tail_probability=tail, kept=tail >= min_probability
             )
 
         result = "struct<expected_grade: double, tail_probability: double, kept: boolean>"

@@ -29,6 +29,9 @@ BATCH_BYTES = 4 << 20, 64 << 20
 # Batches and buckets grow with the corpus so that a message still stands for this much text.
 _MESSAGE_BYTES = 128
 
+_MESSAGES = "batch long, bucket int, fingerprints binary, counts binary"
+_SETS = "set_id long, copies long, size long, prefix int, typicality double, tokens array<long>"
+
 _COUNT = np.uint16
 _HALF = np.uint64(32)
 
@@ -36,7 +39,7 @@ _HALF = np.uint64(32)
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and values of each text's distinct shingles, as 64-bit hashes. A to Z is lowered.
 
-    A text with fewer than ``words`` words has one shingle of them all, and one without any has none.
+    A text with fewer than ``words`` words has one shingle of them all; one without any has none.
     """
     sizes, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for portion in texts.portions():
@@ -91,13 +94,11 @@ def shared_shingles(texts: DataFrame, words: int, threshold: Fraction) -> DataFr
         dealt = rows.withColumn("file", partition_of("batch")).repartitionById(tasks, "file")
         return dealt.groupBy("file", "batch")
 
-    message = "batch long, bucket int, fingerprints binary, counts binary"
-    counts = batched.select("batch", "text").mapInArrow(count_batches, message)
+    counts = batched.select("batch", "text").mapInArrow(count_batches, _MESSAGES)
     # Buckets and files are dealt out by number, where hashing would pile some of them up.
     by_bucket = counts.repartitionById(tasks, "bucket").groupBy("bucket")
-    totals = by_bucket.applyInArrow(_add_up_bucket, message)
-    result = "set_id long, copies long, size long, prefix int, typicality double, tokens array<long>"
-    return by_batch(batched).cogroup(by_batch(totals)).applyInArrow(keep_shared, result)
+    totals = by_bucket.applyInArrow(_add_up_bucket, _MESSAGES)
+    return by_batch(batched).cogroup(by_batch(totals)).applyInArrow(keep_shared, _SETS)
 
 
 def _slots(shingles: np.ndarray, buckets: int) -> np.ndarray:

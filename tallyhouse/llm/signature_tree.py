@@ -38,7 +38,7 @@ class Level(NamedTuple):
 
 
 def token_bitmaps(offsets: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """One bitmap per set. Every token that two sets have gets its own bit, so overlaps are exact."""
+    """One bitmap per set. Each token that two sets have gets its own bit, so overlaps are exact."""
     codes = arrays.dense_codes(tokens)
     is_common = np.bincount(codes) > 1
     counts = is_common[codes]

@@ -90,7 +90,8 @@ class TextCNN:
         portions = [self._rows(portion) for portion in texts.portions()]
         lengths = np.concatenate([np.diff(offsets) for offsets, _ in portions])
         starts, every_row = arrays.offsets_of(lengths), np.hstack([rows for _, rows in portions])
-        dense = Adam([self.filters, self.filter_bias, self.readout, self.readout_bias], _RATE, STEPS)
+        layers = [self.filters, self.filter_bias, self.readout, self.readout_bias]
+        dense = Adam(layers, _RATE, STEPS)
 
         for batch in minibatches(len(labels), BATCH_SIZE, STEPS, seed):
             rows = every_row[:, arrays.ranges(starts[batch], lengths[batch])]
@@ -115,7 +116,7 @@ class TextCNN:
             dense.step(by_filter, by_peak.sum(1), hidden @ by_logit, by_logit.sum(keepdims=True))
 
     def _rows(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Offsets by text, and the embedding rows of words and stems, with padding after each text."""
+        """Offsets by text, and the embedding rows of words and stems, padded around each text."""
         offsets, hashes = _word_hashes(texts)
         rows = np.full((2, offsets[-1] + _SPAN * len(texts)), -1, np.int32)
         places = np.arange(offsets[-1]) + _SPAN * arrays.owners(offsets) + _SPAN - 1

@@ -60,8 +60,8 @@ def top_k(
     ``skip_own_id`` it does not find vectors of its own id.
 
     A row takes no part if its id, its vector or a component is null, or if its squared length
-    reaches ``MAX_SQUARED_LENGTH``. A shorter vector is filled with zeros. Repeated rows are separate
-    queries and separate hits. If either table is empty, so is the result.
+    reaches ``MAX_SQUARED_LENGTH``. A shorter vector is filled with zeros. Repeated rows are
+    separate queries and separate hits. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -99,8 +99,8 @@ def top_k(
         .mapInArrow(search, "number long, query_id long, vec_id long, score long, block long")
     )
     best_first = Window.partitionBy("block", "number").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ranked = hits.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(table: DataFrame, id_column: str, vector: str) -> DataFrame:

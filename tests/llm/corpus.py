@@ -98,7 +98,7 @@ def plain_counts(text: str | None) -> tuple[int, int, int, int, int, bool]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = {at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)}
+    repeats = {at + n for at, three in enumerate(windows) if seen[three] > 1 for n in range(3)}
     return (
         len(words),
         sum(map(len, words)),

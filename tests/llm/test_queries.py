@@ -9,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import queries, queries_sql, tokens
+from tallyhouse.session import in_parallel
 from tests.llm.corpus import plain_counts, plain_repeats, words_of
 from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of
 
@@ -41,7 +42,8 @@ def test_token_digests_are_those_of_the_library(spark, folder, texts):
 
 def test_shards_hold_every_document_once(spark, folder, texts):
     shards = queries.hilbert_shards(spark, folder)
-    sizes = [(id_, len(text.encode()) + 1, zlib.crc32(text.encode())) for id_, text in texts.items()]
+    encoded = zip(texts, map(str.encode, texts.values()))
+    sizes = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded]
     assert_rows(shards.select("doc_id", "size", "text_crc32"), sizes)
     places = [divmod(place, len(texts) // 8) for place in range(len(texts))]
     assert_rows(shards.select("shard", "slot"), places)
@@ -86,3 +88,32 @@ def test_classifiers_are_accurate_on_held_out_rows(spark, report, decision, rare
     outcomes = Counter(rows_of(judged.where("held_out").selectExpr(decision, rare_label)))
     hits, errors = outcomes[True, True], outcomes[True, False] + outcomes[False, True]
     assert 2 * hits / (2 * hits + errors) > least_f1
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_every_report_copes_with_empty_tables_and_rows_of_nulls(spark, frame, tmp_path, copies):
+    schemas = {
+        "documents": "doc_id long, text string, lang string, source string, n_chars long",
+        "labels": "doc_id long, quality int, toxic int",
+        "embeddings": "vec_id long, embedding array<float>",
+        "pages": "page_id long, url string",
+    }
+    for name, schema in schemas.items():
+        schema += ", size int, score int, kept int, host int, vector int, held_out int, id int"
+        nulls = (None,) * (schema.count(",") + 1)
+        frame(schema, [nulls] * copies).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    reports = [
+        queries.near_duplicate_classes,
+        queries.repeated_passages,
+        queries.source_mix,
+        queries.hilbert_shards,
+        queries.toxicity_scores,
+        queries.quality_grades,
+        queries.quality_verdicts,
+        queries.url_verdicts,
+        *([queries.token_round_trip] if "TOKENIZER_DIR" in os.environ else []),
+    ]
+    results = in_parallel(spark, lambda report: rows_of(report(spark, str(tmp_path))), reports)
+    assert {len(rows) for rows in results} == {copies}
+    assert queries.nearest_vectors(spark, str(tmp_path)).isEmpty()

@@ -11,7 +11,7 @@ from tests.support import assert_rows, executed_plan, settings
 def test_urls_are_split_and_the_longest_rule_decides(frame):
     long_path = "/fr/" + "deep/" * 20_000
     expected = [
-        ("https://WWW.Example.com/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("s://WWW.Example.com/en/a?b#", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -57,7 +57,7 @@ def test_many_rules_decide_as_when_tried_one_by_one(spark, frame, prefix_bytes):
 def test_odd_rules_empty_tables_and_clashing_names(frame):
     schema = "url string, verdict int, _place int, digest int"
     pages = frame(schema, [("s://a.org", 1, 2, 3), ("s://b.org/x1", None, None, None)])
-    rules = [("block", "A.org", None), ("block", "org", "x"), ("block", None, "/"), ("block", "", "")]
+    rules = [("block", *place) for place in [("A.org", None), ("org", "x"), (None, "/"), ("", "")]]
     judged = judge_urls(pages, frame(RULE_SCHEMA, rules)).drop("url", "host", "path")
     assert_rows(judged, [("block", 2, 3, "a.org"), ("block", None, None, "org/x")])
 
