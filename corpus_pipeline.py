@@ -6,6 +6,8 @@ All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tallyhouse.llm.quality_rules import drop_low_quality
 from tallyhouse.llm.queries import SOURCE_WEIGHTS, read_table
 from tallyhouse.llm.substring_dedup import drop_repeats
 from tallyhouse.llm.texts import word_count
+from tallyhouse.session import build_session
 from tallyhouse.sources.workspace import gathered, materialize
 
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
