@@ -179,8 +179,10 @@ def _without_keys(
     marked = joined(table.scan(chunks, schema, origin=True).select(*keys.columns, ORIGIN), "left")
     tallies = files_with(marked, F.isnotnull("_hit"))
     touched = {file.whole_folder for file in tallies}
-    parts = (table.files_of(chunk) if chunk.whole_folder in touched else [chunk] for chunk in chunks)
-    kept = [part for of_chunk in parts for part in of_chunk if part not in tallies]
+    kept = []
+    for chunk in chunks:
+        parts = table.files_of(chunk) if chunk.whole_folder in touched else [chunk]
+        kept += [part for part in parts if part not in tallies]
     if thinned := [file for file, (hits, rows) in tallies.items() if hits < rows]:
         kept += table.stage(joined(table.scan(thinned, schema), "left_anti"))
     return kept, sum(hits for hits, _ in tallies.values())

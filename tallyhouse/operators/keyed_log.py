@@ -49,7 +49,8 @@ class KeyedLog:
             batch = latest_per_key(batch, self._key, self._newest_by)
         number = F.lit(self.log.version().number).cast("long")
         replaces = F.lit(nulls_equal) | none_null(self._key)
-        append(self.log, batch.select("*", number.alias(_BATCH), replaces.alias(_REPLACES)), progress)
+        numbered = batch.select("*", number.alias(_BATCH), replaces.alias(_REPLACES))
+        append(self.log, numbered, progress)
 
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the returned frame."""

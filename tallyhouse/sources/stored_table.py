@@ -221,7 +221,9 @@ class StoredTable:
 
     def files_of(self, chunk: Chunk) -> list[Chunk]:
         """The single files that a chunk consists of."""
-        names = [chunk.file] if chunk.file else SharedPath(self.spark, self._location(chunk)).children()
+        if chunk.file:
+            return [chunk]
+        names = SharedPath(self.spark, self._location(chunk)).children()
         return [chunk._replace(file=name) for name in names if name.endswith(".parquet")]
 
     def _latest_number(self) -> int:
@@ -249,7 +251,7 @@ class StoredTable:
 
 
 def files_with(scanned: DataFrame, condition: Column) -> dict[Chunk, tuple[int, int]]:
-    """Of rows scanned with their origin, the files that have a match, with their matches and rows."""
+    """Of rows scanned with their origin: per file that has a match, its matches and its rows."""
     tallies = scanned.groupBy(ORIGIN).agg(F.count_if(condition).alias("matches"), F.count("*"))
     found = {}
     for origin, matches, rows in tallies.where("matches > 0").collect():

@@ -219,7 +219,7 @@ def run_from_files(
 
 
 def rows_per_day(warehouse: Warehouse) -> DataFrame:
-    """Per table and day the ``row_count``, the ``null_key_rows`` and the loans' total ``amount``."""
+    """Per table and day the ``row_count``, the ``null_key_rows`` and the loans' ``amount``."""
 
     def counted(model: Model) -> DataFrame:
         rows = warehouse.table(model).read()

@@ -10,7 +10,17 @@ from tallyhouse.sources import tables
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import CUSTOMER_CHANGES, LOANS, RISK_DRIVERS
 from tests.odd_rows import write_sources
-from tests.small_feeds import RISK_HEADER, SEP_10, SEP_11, SEP_12, SEP_13, change, loan, risk, upload
+from tests.small_feeds import (
+    RISK_HEADER,
+    SEP_10,
+    SEP_11,
+    SEP_12,
+    SEP_13,
+    change,
+    loan,
+    risk,
+    upload,
+)
 from tests.support import assert_rows, assert_values, settings
 
 
@@ -53,7 +63,11 @@ def test_exposure_adds_the_greatest_debt_and_all_dollar_loans(job_on):
     loans += [loan(None, "A", 1.0), loan(SEP_10, None, 1.0)]
     assert_rows(
         job_on("customer_exposure", {RISK_DRIVERS: debts, LOANS: loans})(),
-        [(SEP_10, "A", 7.0, 40.0, 47.0), (SEP_11, "A", None, None, 0.0), (SEP_10, "B", None, None, 0.0)],
+        [
+            (SEP_10, "A", 7.0, 40.0, 47.0),
+            (SEP_11, "A", None, None, 0.0),
+            (SEP_10, "B", None, None, 0.0),
+        ],
     )
 
 
@@ -139,7 +153,8 @@ def test_every_day_and_segment_has_a_cell_however_many_columns_fit(spark, job_on
 
 def test_the_trend_check_takes_its_period_thresholds_and_transforms(job_on):
     amounts = {date(2022, 8, 15): 10.0, date(2022, 8, 22): 12.0, date(2022, 8, 31): 14.0}
-    job = job_on("check_moving_stdevs_daily", {LOANS: [loan(d, "A", n) for d, n in amounts.items()]})
+    loans = [loan(day, "A", amount) for day, amount in amounts.items()]
+    job = job_on("check_moving_stdevs_daily", {LOANS: loans})
     plain_weeks = {"period": "week", "take_logs": False, "take_diffs": False}
     assert_rows(job(**plain_weeks), [])
     expected = [("Web", date(2022, 8, 29), 14.0, 14.0, 3 / math.sqrt(2))]

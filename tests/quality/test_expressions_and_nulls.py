@@ -38,7 +38,8 @@ def test_keys_groups_and_sequences_take_expressions(frame):
     table = frame("name string, n double", [("a", 0.5), (" A", 1.0), ("b", 2.0), (None, 2.5)])
     tidied = "lower(trim(name)) AS name"
     assert_rows(keys.duplicate_values(table, tidied), [("a", 2)])
-    assert_rows(measures.MeasureRule("count(DISTINCT name)", at_most(1))(table, [tidied]), [("a", 2)])
+    one_spelling = measures.MeasureRule("count(DISTINCT name)", at_most(1))
+    assert_rows(one_spelling(table, [tidied]), [("a", 2)])
     medians = measures.quantile_outside(table, "n", at_most(1), group_by=["n > 1.5"])
     assert_values(medians.select("observed"), [2.25])
     assert_rows(sequences.sequence_breaks(table, "n / 0.5"), [(4.0, 2.0)])

@@ -6,7 +6,9 @@ SEP_10, SEP_11, SEP_12, SEP_13 = (date(2022, 9, day) for day in (10, 11, 12, 13)
 NOON = datetime(2022, 9, 12, 12)
 NOON_EPOCH = 1_662_984_000
 
-LOAN_HEADER = "date,customerId,paymentPeriod,loanAmount,currencyType,evaluationChannel,interest_rate"
+LOAN_HEADER = (
+    "date,customerId,paymentPeriod,loanAmount,currencyType,evaluationChannel,interest_rate"
+)
 RISK_HEADER = "date,customerId,monthly_salary,health_score,current_debt,category"
 
 
