@@ -47,7 +47,7 @@ def assign_shards(
     order = [curve, *map(quoted, tie_break)]
     ranked = with_position(indexed, order, position, partial(materialize, label="curve-order"))
 
-    count = max(rows.count(), 1)
+    count = max(ranked.count(), 1)
     shard = f"({position} * {shards} DIV {count})"
     slot = f"{position} - ({shard} * {count} + {shards - 1}) DIV {shards}"
     placed = {"curve_index": F.col(curve), "shard": F.expr(f"int{shard}"), "slot": F.expr(slot)}
