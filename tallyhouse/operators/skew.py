@@ -30,12 +30,18 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     Sizes are estimated from a probe of the rows. A wrong estimate can only cost time: the condition
     is a fixed function of the key, so it treats all rows of a key alike, in any table.
     """
+    probe = rows.select(*key).sample(PROBE_SHARE, seed=1)
+    return hot_in_probe(probe, key, SMALL_GROUP_ROWS * PROBE_SHARE)
+
+
+def hot_in_probe(probe: DataFrame, key: Sequence[str], least_rows: float) -> Column | None:
+    """Like ``hot_key_test``, from a probe that the caller has drawn."""
     fingerprint = f"xxhash64({', '.join(map(quoted, key))})"
-    tasks = shuffle_width(rows.sparkSession)
-    probe = rows.select(*key).sample(PROBE_SHARE, seed=1).selectExpr(f"{fingerprint} AS key")
+    tasks = shuffle_width(probe.sparkSession)
     # The rollup adds the total, under a null key. Fewer keys than tasks can exceed a fair share.
-    sizes = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
-    limit = max(sizes.pop(None, 0) / tasks, SMALL_GROUP_ROWS * PROBE_SHARE)
+    counts = probe.selectExpr(f"{fingerprint} AS key").rollup("key").count()
+    sizes = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
+    limit = max(sizes.pop(None, 0) / tasks, least_rows)
     hot = [f"{value}L" for value, size in sizes.items() if size > limit]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
