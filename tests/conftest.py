@@ -17,6 +17,8 @@ TEST_SETTINGS = {
     # A zone with daylight saving, on which no result may depend.
     "spark.sql.session.timeZone": "America/New_York",
     "spark.ui.showConsoleProgress": "false",
+    # Counts of finished tasks are current at once, so that a test can disturb a running stage.
+    "spark.ui.liveUpdate.period": "0",
     "spark.driver.memory": "6g",
     # Tests run many small plans once each, so quick compilation beats thorough compilation.
     "spark.driver.extraJavaOptions": (

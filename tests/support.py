@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 from typing import Any
 
 import duckdb
@@ -70,6 +72,41 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """Make Spark forget all shuffle output once in each job, as the loss of its executors would.
+
+    That happens while a stage is partly done, so that some of its tasks read the first output and
+    the others a recomputed one. Gives the stages that were seen being run again.
+    """
+    status = spark.sparkContext.statusTracker()
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    done, disturbed, retried = Event(), set(), set()
+
+    def disturb() -> None:
+        while not done.wait(0.005):
+            for job in filter(None, map(status.getJobInfo, status.getActiveJobsIds())):
+                ids = list(job.stageIds)
+                last = status.getStageInfo(max(ids)) if len(ids) > 1 else None
+                if last and last.currentAttemptId:
+                    retried.add(last.stageId)
+                elif last and last.numCompletedTasks and job.jobId not in disturbed:
+                    disturbed.add(job.jobId)
+                    outputs.removeOutputsOnExecutor("driver")
+
+    many_waves = {
+        "spark.sql.shuffle.partitions": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_waves), ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(disturb)
+        try:
+            yield retried
+        finally:
+            done.set()
+        watcher.result()
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution ended up with."""
     execution = frame._jdf.queryExecution()
