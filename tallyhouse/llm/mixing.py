@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import free_name, quoted
 from tallyhouse.llm.ordering import with_position, with_running_total
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.sources.workspace import Store, materialize, scratch
+from tallyhouse.sources.workspace import Store, gathered, materialize, scratch
 
 
 @dataclass(frozen=True)
@@ -80,16 +80,15 @@ def mix_sources(
     """
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1")
-    numbered = materialize(
-        documents.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(quoted(source)).alias("source"),
-            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-            F.xxhash64(F.lit(seed), *map(quoted, identity)).alias("draw"),
-            F.struct("*").alias("document"),
-        ),
-        "mix-documents",
+    sized = documents.select(
+        F.col(quoted(source)).alias("source"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        F.xxhash64(F.lit(seed), *map(quoted, identity)).alias("draw"),
+        F.struct("*").alias("document"),
     )
+    # A task that is run again may number its rows otherwise, so no shuffle may follow the numbers.
+    numbered = gathered(sized).withColumn("row", F.monotonically_increasing_id())
+    numbered = materialize(numbered, "mix-documents", keep_order=True)
     with scratch(documents.sparkSession, "mix") as store:
         sources = store(_sources(numbered, weights))
         if budget is None:
