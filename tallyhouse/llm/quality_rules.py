@@ -7,7 +7,7 @@ encoded or random data hardly at all. The share falls as a text grows, so the li
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import free_name
 from tallyhouse.llm import arrays
-from tallyhouse.llm.texts import Spans, Texts, per_text
+from tallyhouse.llm.texts import Spans, Texts, per_text, utf8
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 ZSTD_LEVEL = 3
 
+# Fitted bands: so many for each doubling of the length, from ratios with so many decimals.
+_BANDS_PER_DOUBLING = 2
+_RATIO_DECIMALS = 3
+
 ASSESSMENT = """struct<
     n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,
     base_failed: boolean, kept: boolean, reason: string,
@@ -102,6 +106,52 @@ def drop_low_quality(
     return judged.where(F.col(verdict)["kept"]).drop(verdict)
 
 
+def fit_bands(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    fence: float = 3.0,
+    least_margin: float = 0.1,
+    min_texts: int = 30,
+    text: str = "text",
+) -> QualityRules:
+    """The rules with their bands narrowed to what is usual for these documents, at each length.
+
+    A band reaches ``fence`` interquartile ranges beyond the quartiles of the ratios, and at least
+    ``least_margin`` of their median to either side. Such bands also reject sound text that is
+    unlike the documents, so fit and apply them to one language and kind of text at a time.
+
+    All texts that ``rules`` keep are counted, copies once; null and empty ones are not kept.
+    Lengths with fewer than ``min_texts`` stay as they are, so an empty table changes no verdict.
+    Ratios are rounded and counted first, and one row per band is fetched: 62 at most.
+    """
+    band = F.floor(F.log2(F.length(utf8(text))) * _BANDS_PER_DOUBLING)
+    judged = documents.select(F.xxhash64(text), band, assess(text, rules))
+    quartiles = (
+        judged.toDF("text_hash", "band", "verdict")
+        .where("verdict.kept AND band IS NOT NULL")
+        .withColumn("ratio", F.round("verdict.compression_ratio", _RATIO_DECIMALS))
+        .groupBy("band", "ratio")
+        .agg(F.count_distinct("text_hash").alias("texts"))
+        .groupBy("band")
+        .agg(F.sum("texts").alias("n"), F.expr("percentile(ratio, array(0.25, 0.5, 0.75), texts)"))
+        .where(F.col("n") >= min_texts)
+        .collect()
+    )
+    usual = {0: (0, math.inf)}
+    for number, _, (lower, median, upper) in sorted(quartiles):
+        start, end = (math.ceil(2 ** (n / _BANDS_PER_DOUBLING)) for n in (number, number + 1))
+        reach, margin = fence * (upper - lower), least_margin * median
+        usual[start] = min(lower - reach, median - margin), max(upper + reach, median + margin)
+        usual[end] = usual[0]
+
+    def narrowed(length: int) -> Band:
+        lowest, highest = zip(rules.limits(length), usual[max(n for n in usual if n <= length)])
+        return Band(length, float(max(lowest)), float(min(highest)))
+
+    lengths = sorted({*usual, *(band.from_bytes for band in rules.bands)})
+    return replace(rules, bands=tuple(map(narrowed, lengths)))
+
+
 def _assess(texts: Texts, rules: QualityRules) -> pa.StructArray:
     counts = _count(texts)
     sizes = np.diff(texts.offsets)

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from tallyhouse.llm.quality_rules import Band, QualityRules, assess, drop_low_quality
+from tallyhouse.llm.quality_rules import Band, QualityRules, assess, drop_low_quality, fit_bands
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, plain_counts, prose
 from tests.support import assert_rows, executed_plan, rows_of
 
@@ -55,6 +55,21 @@ def test_limits_go_by_length(frame):
         QualityRules(bands=(Band(10, 0, 1),))
 
 
+def test_fitted_bands_reject_what_is_unusual_at_its_length(frame):
+    usual = [prose(620, seed) for seed in range(60)]
+    # A navigation menu, made up for the test. Its many copies must not make it the usual text.
+    menu = "-->| ".join(prose(360, "menu").split())
+    rare_length = "-->| ".join(prose(60, "menu").split())
+    texts = [*usual[:40], *[menu] * 200, *ODD_TEXTS, rare_length, prose(100_000, 1)]
+    rules = fit_bands(frame("text string, band int, verdict int", [(t, 1, None) for t in texts]))
+
+    unseen = [menu, rare_length, *usual[40:]]
+    assert verdicts(frame, unseen).where("NOT kept").isEmpty()
+    rejected = verdicts(frame, unseen, rules).where("NOT kept")
+    assert_rows(rejected.select("doc_id", "reason"), [(0, "repetitive")])
+    assert fit_bands(frame(DOCUMENTS, [])) == QualityRules()
+
+
 def test_chunks_cover_a_text_to_its_end(frame):
     judged = verdicts(frame, ["a" * 1_023, "a" * 1_024, prose(20, 1)[:50] + "a" * 1_024, None])
     expected = [(0, 0, 0), (1, 1, 1), (2, 2, 2), (3, 0, 0)]
