@@ -1,8 +1,11 @@
 """Judging URLs by allow and block lists of any length, with built-in Spark expressions only.
 
-A URL is expanded into the expressions that a rule could have: each ending of its host, followed by
-each beginning of its path. These meet the rules in an equi-join on a short prefix of their digests,
-so the work per URL does not grow with the lists. The full digest then confirms a hit.
+A URL is expanded into the expressions that a rule could have: an ending of its host, followed by a
+beginning of its path. These meet the rules in an equi-join on a short prefix of their digests, and
+the full digest then confirms a hit.
+
+The endings of the host are looked up first, in the same way. The path is then cut only at the
+lengths that this host's own rules have, so the rules of other hosts cost a URL nothing.
 """
 
 from __future__ import annotations
@@ -40,16 +43,16 @@ def judge_urls(
     Every row comes back once, whatever repeats in either table, and either may be empty. Columns
     that have one of the four names are replaced.
     """
-    index, shapes = _index(rules, default, prefix_bytes)
+    index = _index(rules, prefix_bytes)
+    is_unknown = F.coalesce(~F.col("verdict").isin(*VERDICTS), F.lit(True))
+    unknown, most_labels = index.agg(F.count_if(is_unknown), F.max("labels")).first()
+    if unknown or default not in VERDICTS:
+        raise ValueError(f"a verdict must be one of {VERDICTS}")
     place, hit = free_name("_place", pages), free_name("_hit", pages)
     located = pages.withColumn(place, _host_and_path(url))
 
-    expressions = (
-        located.select(F.col(place).alias("place"))
-        .distinct()
-        .select("place", F.explode(_expressions(F.col("place"), shapes)).alias("expression"))
-        .select("place", *_digest("expression", prefix_bytes))
-    )
+    places = located.select(F.col(place).alias("place")).distinct()
+    expressions = _expressions(places, index, most_labels or 1, prefix_bytes)
     confirmed = F.col("digest") == F.col("rule_digest")
     hits = lookup_join(expressions, index, ["prefix"], condition=confirmed)
     precedence = F.struct(F.length("rule"), "labels", "verdict", "rule")
@@ -66,28 +69,22 @@ def judge_urls(
     return judged.drop(place, hit)
 
 
-def _index(
-    rules: DataFrame, default: str, prefix_bytes: int
-) -> tuple[DataFrame, list[tuple[int, int]]]:
-    """The rules with their digests, and their shapes: labels in the host and length of the path.
-
-    There are no more shapes than the longest rule allows, however many rules there are. The index
-    is stored so that Spark knows its size when it chooses whether to broadcast it.
-    """
+def _index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
+    """The rules with their digests, stored so that Spark knows whether it may broadcast them."""
     host, path = _lowered(F.col("host")), F.coalesce("path", F.lit(""))
     path = F.regexp_replace(path, "^(?=[^/])", "/")
-    shaped = rules.where(host != "").select(
+    listed = rules.where(host != "").select("verdict", host.alias("host"), path.alias("path"))
+    rule = F.concat("host", "path")
+    index = listed.distinct().select(
         "verdict",
-        F.concat(host, path).alias("rule"),
-        _labels(host).alias("labels"),
-        F.length(path).alias("path_length"),
+        rule.alias("rule"),
+        _labels(F.col("host")).alias("labels"),
+        F.length("path").alias("path_length"),
+        _digest("host").substr(1, prefix_bytes).alias("host_prefix"),
+        _digest(rule).substr(1, prefix_bytes).alias("prefix"),
+        _digest(rule).alias("rule_digest"),
     )
-    index = materialize(shaped.distinct().select("*", *_digest("rule", prefix_bytes)), "url-rules")
-    is_known = F.coalesce(F.col("verdict").isin(*VERDICTS), F.lit(False))
-    shapes = index.groupBy("labels", "path_length").agg(F.bool_and(is_known)).collect()
-    if default not in VERDICTS or not all(known for _, _, known in shapes):
-        raise ValueError(f"a verdict must be one of {VERDICTS}")
-    return index.withColumnRenamed("digest", "rule_digest"), [shape[:2] for shape in shapes]
+    return materialize(index, "url-rules")
 
 
 def _host_and_path(url: str) -> Column:
@@ -97,25 +94,32 @@ def _host_and_path(url: str) -> Column:
     return F.struct(_lowered(part(1)).alias("host"), part(2).alias("path"))
 
 
-def _expressions(place: Column, shapes: list[tuple[int, int]]) -> Column:
-    """A URL's host suffix and path prefix for every shape that a rule has and the URL can fill."""
-    listed = ", ".join(f"array({labels}, {length})" for labels, length in shapes)
-    host, path = place["host"], place["path"]
-
-    def fits(shape: Column) -> Column:
-        return (shape[0] <= _labels(host)) & (shape[1] <= F.length(path))
-
-    def expression(shape: Column) -> Column:
-        suffix = F.call_function("substring_index", host, F.lit("."), -shape[0])
-        return F.concat(suffix, F.left(path, shape[1]))
+def _expressions(
+    places: DataFrame, index: DataFrame, most_labels: int, prefix_bytes: int
+) -> DataFrame:
+    """Per ``place`` the ``digest`` and its ``prefix`` of each expression that may be a rule.
 
-    every_shape = F.expr(f"CAST(array({listed}) AS array<array<int>>)")
-    return F.transform(F.filter(every_shape, fits), expression)
+    A host has no more lengths than its longest rule has characters, however many rules it has.
+    Hosts with the same prefix pool their lengths, which only adds expressions that hit nothing.
+    """
+    lengths = index.groupBy("host_prefix").agg(F.collect_set("path_length").alias("lengths"))
+    labels = F.sequence(F.lit(1), F.least(_labels(F.col("place.host")), F.lit(most_labels)))
+    suffixes = (
+        places.withColumn("labels", F.explode(labels))
+        .selectExpr("place", "substring_index(place.host, '.', -labels) AS suffix")
+        .withColumn("host_prefix", _digest("suffix").substr(1, prefix_bytes))
+    )
+    return (
+        lookup_join(suffixes, materialize(lengths, "url-hosts"), ["host_prefix"])
+        .withColumn("cut", F.explode("lengths"))
+        .where("cut <= length(place.path)")
+        .select("place", _digest(F.expr("suffix || left(place.path, cut)")).alias("digest"))
+        .withColumn("prefix", F.col("digest").substr(1, prefix_bytes))
+    )
 
 
-def _digest(expression: str, prefix_bytes: int) -> list[Column]:
-    digest = F.unhex(F.sha2(expression, 256))
-    return [F.substring(digest, 1, prefix_bytes).alias("prefix"), digest.alias("digest")]
+def _digest(expression: Column | str) -> Column:
+    return F.unhex(F.sha2(expression, 256))
 
 
 def _labels(host: Column) -> Column:

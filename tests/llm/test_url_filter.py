@@ -9,7 +9,7 @@ from tests.support import assert_rows, executed_plan, settings
 
 
 def test_urls_are_split_and_the_longest_rule_decides(frame):
-    long_path = "/fr/" + "deep/" * 20_000
+    long_host, long_path = "sub." * 20_000 + "net", "/fr/" + "deep/" * 20_000
     expected = [
         ("s://WWW.Example.com/en/a?b#", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
@@ -18,6 +18,7 @@ def test_urls_are_split_and_the_longest_rule_decides(frame):
         ("http://example.com?/en/", "example.com", "", None, "allow"),
         ("x://net/es/?u=http://a.com/", "net", "/es/", "net/es/", "block"),
         ("http://É.net" + long_path, "É.net", long_path, "net/fr/", "block"),
+        (f"http://{long_host}/es/", long_host, "/es/", "net/es/", "block"),
         ("http://a.net:80/es/", "a.net:80", "/es/", None, "allow"),
         ("a.net/es/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
