@@ -15,6 +15,9 @@ NO_ID = np.iinfo(np.int64).max
 _EXACT_IN_DOUBLES = 2.0**53
 _ROUNDING = 2.0**-36
 
+# Singles hold every integer below this, and are multiplied twice as fast.
+_EXACT_IN_SINGLES = 2.0**24
+
 
 @dataclass
 class Best:
@@ -28,17 +31,27 @@ class Best:
         return cls(np.full((queries, k), NO_SCORE), np.full((queries, k), NO_ID))
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Take in a row of scores per query. ``ids`` ascend, so that ties go to the first."""
-        useful = scores.max(axis=1) >= self.scores[queries, -1]
-        if not useful.any():
-            return
-        queries, scores, k = queries[useful], scores[useful], self.scores.shape[1]
-        top = np.argsort(~scores, axis=1, kind="stable")[:, :k]
-        scores = np.hstack([self.scores[queries], np.take_along_axis(scores, top, 1)])
-        ids = np.hstack([self.ids[queries], ids[top]])
-        order = np.lexsort([ids, ~scores])[:, :k]
-        self.scores[queries] = np.take_along_axis(scores, order, 1)
-        self.ids[queries] = np.take_along_axis(ids, order, 1)
+        """Use up a row of scores per query, best first, until one is no longer among the ``k``.
+
+        ``ids`` ascend, so that ties go to the first.
+        """
+        while len(queries):
+            rows, top = np.arange(len(queries)), scores.argmax(axis=1)
+            score, id_ = scores[rows, top, None], ids[top, None]
+            scores[rows, top] = NO_SCORE
+            held_scores, held_ids = self.scores[queries], self.ids[queries]
+            beaten = (held_scores < score) | ((held_scores == score) & (held_ids > id_))
+            beaten &= score != NO_SCORE
+            self.scores[queries] = _inserted(held_scores, score, beaten)
+            self.ids[queries] = _inserted(held_ids, id_, beaten)
+            queries, scores = queries[beaten[:, -1]], scores[beaten[:, -1]]
+
+
+def _inserted(held: np.ndarray, new: np.ndarray, beaten: np.ndarray) -> np.ndarray:
+    """In each row the new value takes the first beaten place, and the beaten ones move back."""
+    result = np.where(beaten, new, held)
+    np.copyto(result[:, 1:], held[:, :-1], where=beaten[:, :-1])
+    return result
 
 
 class KDTree:
@@ -72,11 +85,14 @@ class KDTree:
         magnitude = np.abs(doubles) @ np.maximum(-self._low[0], self._high[0])
         margin = np.where(magnitude < _EXACT_IN_DOUBLES, 0, magnitude * _ROUNDING)
         factors = queries if margin.any() else doubles
-        frontier = np.full((len(queries), len(self._low)), -np.inf)
+        if (magnitude < _EXACT_IN_SINGLES).all():
+            factors = queries.astype(np.float32)
+        # The best corner of every box at once costs less than the scores of one default leaf.
+        bounds = np.maximum(doubles, 0) @ self._high.T + np.minimum(doubles, 0) @ self._low.T
+        frontier = np.full(bounds.shape, -np.inf)
 
         def reach(asking: np.ndarray, nodes: np.ndarray) -> None:
-            corner = np.where(doubles[asking] > 0, self._high[nodes], self._low[nodes])
-            frontier[asking, nodes] = np.vecdot(doubles[asking], corner) + margin[asking]
+            frontier[asking, nodes] = bounds[asking, nodes] + margin[asking]
 
         active, scored = np.arange(len(queries)), 0
         reach(active, np.zeros_like(active))
@@ -94,9 +110,10 @@ class KDTree:
             for same in np.split(at_leaves, arrays.run_starts(nodes[at_leaves]))[1:]:
                 asking, members = active[same], self._members[nodes[same[0]]]
                 scores = factors[asking] @ self._points[members].astype(factors.dtype).T
-                scores = scores.astype(np.int64)
+                scored += scores.size
+                useful = scores.max(axis=1) >= best.scores[asking, -1]
+                asking, scores = asking[useful], scores[useful].astype(np.int64)
                 if query_ids is not None:
                     scores[query_ids[asking, None] == self._ids[members]] = NO_SCORE
                 best.offer(asking, scores, self._ids[members])
-                scored += scores.size
         return scored

@@ -27,6 +27,16 @@ def test_boxes_prune_and_the_kth_score_prunes_the_next_tree():
     assert np.array_equal(best.ids, np.argsort(-queries @ points.T, kind="stable")[:, :5])
 
 
+@pytest.mark.parametrize("bits", [23, 24, 25, 52, 53, 54])
+def test_scores_one_apart_are_told_apart_where_floats_stop_being_exact(bits):
+    half = bits // 2
+    points = np.array([[1 << half, last] for last in (0, 1, -1, 2, 1, -2, 3)])
+    query, best = np.array([[1 << bits - half, 1]]), Best.none(1, 4)
+    KDTree(points, np.arange(len(points)), 2).search(query, None, best)
+    assert best.ids.tolist() == [[6, 3, 1, 4]]
+    assert (best.scores - (1 << bits)).tolist() == [[3, 2, 1, 1]]
+
+
 @pytest.mark.parametrize(("dimensions", "limit"), [(2, 3), (40, 100), (4, 1_400_000_000)])
 def test_hits_equal_those_from_all_pairs(frame, dimensions, limit):
     points = np.random.default_rng(limit).integers(-limit, limit, (900, dimensions))
