@@ -28,6 +28,9 @@ _RATE, _EMBEDDING_RATE = 0.04, 0.05
 _SPAN = max(WIDTHS)
 _STEP_WORDS = 1 << 13
 
+# A text is evidence for so many uses of a hash at most, so that a repeated line proves little.
+_MOST_USES = 3
+
 # Which of a window's inputs each filter sees. Narrow filters are wide ones that end in zeros.
 _SEEN = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
 
@@ -55,8 +58,12 @@ class TextCNN:
         model = cls._untrained(pd.Index(hashes), base_rate, np.random.default_rng(seed))
         if len(hashes):
             # While it is learned from, a text is left out of the evidence on its own words.
-            without = [_evidence(hashes, seen - 1, positive - own, base_rate) for own in (0, 1)]
-            model._train(texts, labels, np.stack(without), seed)
+            without = [
+                _evidence(hashes, seen - uses, positive - label * uses, base_rate)
+                for label in (0, 1)
+                for uses in range(1, _MOST_USES + 1)
+            ]
+            model._train(texts, labels, np.reshape(without, (2, _MOST_USES, -1, 2)), seed)
             model.embeddings[:, :2] = _evidence(hashes, seen, positive, base_rate)
         return model
 
@@ -90,14 +97,16 @@ class TextCNN:
         portions = [self._rows(portion) for portion in texts.portions()]
         lengths = np.concatenate([np.diff(offsets) for offsets, _ in portions])
         starts, every_row = arrays.offsets_of(lengths), np.hstack([rows for _, rows in portions])
+        uses = np.hstack([_uses(*portion)[0] for portion in portions])
         layers = [self.filters, self.filter_bias, self.readout, self.readout_bias]
         dense = Adam(layers, _RATE, STEPS)
 
         for batch in minibatches(len(labels), BATCH_SIZE, STEPS, seed):
-            rows = every_row[:, arrays.ranges(starts[batch], lengths[batch])]
-            vectors, label_of_word = self._vectors(rows), np.repeat(labels[batch], lengths[batch])
-            for channel in (0, 1):
-                vectors[:, channel] = evidence[label_of_word, rows[channel], channel]
+            words = arrays.ranges(starts[batch], lengths[batch])
+            rows, label = every_row[:, words], np.repeat(labels[batch], lengths[batch])
+            vectors = self._vectors(rows)
+            for kind in (0, 1):
+                vectors[:, kind] = evidence[label, uses[kind, words] - 1, rows[kind], kind]
             windows = _windows(vectors)
             responses, offsets = self.filters @ windows.T, arrays.offsets_of(lengths[batch])
             spans = zip(offsets, offsets[1:])
@@ -143,19 +152,29 @@ def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return words.offsets, np.stack([words.hashes() & ~one, words.hashes(STEM_BYTES) | one])
 
 
+def _uses(offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per value how often its text has it, up to ``_MOST_USES``, and the flat places of firsts."""
+    owner = arrays.owners(offsets).astype(np.uint64)
+    codes = arrays.dense_codes((values.astype(np.uint64) + owner * arrays.GOLDEN).ravel())
+    uses = np.minimum(np.bincount(codes), _MOST_USES).astype(np.int8)[codes]
+    return uses.reshape(values.shape), np.unique(codes, return_index=True)[1]
+
+
 def _count_hashes(texts: Texts, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes that get an embedding, with the texts and the positive texts that have them."""
-    distinct = []
+    """The hashes that get an embedding, with their uses in all texts and in the positive ones."""
+    found, done = [(np.zeros(0, np.uint64), np.zeros(0, np.int8), np.zeros(0, bool))], 0
     for portion in texts.portions():
         offsets, hashes = _word_hashes(portion)
-        distinct += [pd.unique(some.ravel()) for some in np.hsplit(hashes, offsets[1:-1])]
-    none = np.zeros(0, np.uint64)
-    hashes, seen = np.unique(np.concatenate([none, *distinct]), return_counts=True)
-    common = np.argsort(-seen, kind="stable")[: min(MAX_EMBEDDINGS, np.count_nonzero(seen > 1))]
-    hashes, seen = hashes[common], seen[common]
-    of_positives = np.sort(np.concatenate([none, *(distinct[i] for i in np.flatnonzero(labels))]))
-    positive = of_positives.searchsorted(hashes, "right") - of_positives.searchsorted(hashes)
-    return hashes, seen, positive
+        uses, firsts = _uses(offsets, hashes)
+        is_positive = np.tile(labels[done + arrays.owners(offsets)] == 1, len(hashes))
+        found.append((hashes.take(firsts), uses.take(firsts), is_positive[firsts]))
+        done += len(portion)
+    hashes, uses, is_positive = map(np.concatenate, zip(*found))
+    codes, hashes = pd.factorize(hashes)
+    holders = np.bincount(codes)
+    common = np.argsort(-holders, kind="stable")[: min(MAX_EMBEDDINGS, np.sum(holders > 1))]
+    seen, positive = np.bincount(codes, uses), np.bincount(codes, uses * is_positive)
+    return hashes[common], seen[common], positive[common]
 
 
 def _evidence(
@@ -163,10 +182,11 @@ def _evidence(
 ) -> np.ndarray:
     """The first two columns of the embeddings: one for words, one for stems.
 
-    They hold how far a hash's rate of positive texts surely lies above the base rate, by Wilson's
+    They hold how far a hash's rate of positive uses surely lies above the base rate, by Wilson's
     bound. Pooling passes gradient to one window per text, so from a random start a filter would
     rarely come across the few words that matter.
     """
+    seen = np.maximum(seen, 1)
     positive, z_squared = np.clip(positive, 0, seen), 4.0
     spread = np.sqrt(z_squared * (positive * (seen - positive) / seen + z_squared / 4))
     lower_bound = (positive + z_squared / 2 - spread) / (seen + z_squared)

@@ -78,6 +78,17 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless():
     assert np.mean(predicted == labels[1_000:]) > 0.95
 
 
+def test_two_texts_that_keep_using_an_insult_are_enough_to_learn_it():
+    def text(number, word):
+        return " ".join(with_phrase(10 * number + part, word) for part in range(3))
+
+    labels = np.array([1, 1] + [0] * 38 + [1, 0] * 50)
+    texts = [text(number, "grobnak" if label else "") for number, label in enumerate(labels)]
+    model = TextCNN.fit(Texts.of(pa.array(texts[:40])), labels[:40])
+    predicted = model.probabilities(Texts.of(pa.array(texts[40:]))) >= 0.3
+    assert np.mean(predicted == labels[40:]) > 0.95
+
+
 def test_unseen_insults_are_flagged_anywhere_in_a_text(frame):
     rows = [
         (n, with_phrase(n, "fine" if n % 5 else INSULTS[n % 4] + "!"), "xy"[n % 2], int(n % 5 == 0))
