@@ -87,5 +87,10 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
 
 
 def _write_and_read(frame: DataFrame, folder: str, keep_order: bool) -> DataFrame:
+    names = frame.columns
+    if len({name.lower() for name in names}) < len(names):
+        # Parquet refuses a name that occurs twice, as it may after a join.
+        numbered = frame.toDF(*(f"{name}_{place}" for place, name in enumerate(names)))
+        return _write_and_read(numbered, folder, keep_order).toDF(*names)
     (frame if keep_order else gathered(frame)).write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
