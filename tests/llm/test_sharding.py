@@ -79,3 +79,10 @@ def test_positions_and_running_totals_equal_those_of_plain_windows(spark):
         assert_rows(with_position(rows, order, "n", store), rows_of(places))
         sums = rows.withColumn("n", F.sum("amount").over(Window.partitionBy("key").orderBy(*order)))
         assert_rows(with_running_total(rows, order, "amount", "n", store, "key"), rows_of(sums))
+
+
+def test_columns_that_share_a_name_are_carried_along(frame):
+    rows = frame("length int", [9, 5]).selectExpr("*", "1 AS x", "'two' AS x")
+    sharded = assign_shards(rows, ["length"], 2).drop("curve_index")
+    assert sharded.columns == ["length", "x", "x", "shard", "slot"]
+    assert sorted(map(tuple, sharded.collect())) == [(5, 1, "two", 0, 0), (9, 1, "two", 1, 0)]
