@@ -4,6 +4,9 @@ Each source is a queue of its shuffled documents, one epoch after another. A doc
 finish time is the tokens of its queue up to and including it, divided by the source's weight. All
 queues are sorted together by that time and cut off at the budget. Every beginning of the mix then
 has the target proportions, and a source that runs out leaves its share to the others by weight.
+
+Documents are never cut, so a long one at the head of a queue when the budget ends would leave its
+source far short. Past its target, a queue therefore serves the rest of the epoch shortest first.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.columns import free_name, quoted
 from tallyhouse.llm.ordering import with_position, with_running_total
@@ -26,12 +30,13 @@ class Mix:
     """A planned mix, as three stored tables.
 
     ``documents`` numbers the input by ``row``, ``sources`` has each source's size and target, and
-    ``turns`` has a row for each time that the mix takes a document.
+    ``turns`` has a row for each time that the mix takes a document. ``columns`` are the input's.
     """
 
     documents: DataFrame
     sources: DataFrame
     turns: DataFrame
+    columns: Sequence[str]
 
     def shares(self) -> DataFrame:
         """Every input row once, with ``size``, ``source_size``, ``target`` and tokens ``taken``.
@@ -44,7 +49,8 @@ class Mix:
             counted, self.sources, ["source"], nulls_equal=True, probe=self.documents
         )
         taken = F.col("size") * F.coalesce("count", F.lit(0))
-        return _unpack(joined.withColumn("taken", taken), "size", "source_size", "target", "taken")
+        added = "size", "source_size", "target", "taken"
+        return self._unpack(joined.withColumn("taken", taken), added)
 
     def stream(self, numbered: bool = True) -> DataFrame:
         """The rows in the order of the mix, each as often as it is taken.
@@ -53,7 +59,13 @@ class Mix:
         """
         ordered = self.documents.select("row", "document").join(self.turns, "row")
         added = ("epoch", "token_offset") if numbered else ()
-        return _unpack(ordered.orderBy("token_offset"), *added)
+        return self._unpack(ordered.orderBy("token_offset"), added)
+
+    def _unpack(self, rows: DataFrame, added: Sequence[str]) -> DataFrame:
+        """The input's columns, and the ``added`` ones in place of any with the same name."""
+        extra = free_name("_added", rows.select("document.*").toDF(*self.columns))
+        unpacked = rows.select("document.*", F.struct(*added)).toDF(*self.columns, extra)
+        return unpacked.withColumns({name: F.col(extra)[name] for name in added}).drop(extra)
 
 
 def mix_sources(
@@ -70,13 +82,13 @@ def mix_sources(
 
     ``weights`` has two columns, a source and its weight. ``size`` gives a document's tokens. No
     document is cut, or taken more than ``max_epochs`` times. A source falls short of its target by
-    less than one of its documents. The shuffle depends only on ``seed`` and the ``identity``
-    columns, so reruns agree.
+    less than the shortest document that is left of its last epoch. The shuffle depends only on
+    ``seed`` and the ``identity`` columns, so reruns agree.
 
-    Null is a source like any other. A source without a positive weight is not taken, and weights
-    that are listed twice add up. A null or negative size is 0, and such a document is not taken.
-    Repeated rows are separate documents; equal finish times go to the lesser source. An empty
-    table gives an empty mix.
+    Null is a source like any other. A source without a positive, finite weight is not taken, and
+    weights that are listed twice add up. A null or negative size is 0, and such a document is not
+    taken. Repeated rows are separate documents; equal finish times go to the lesser source. An
+    empty table gives an empty mix. Other columns are carried along, also if two have one name.
     """
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1")
@@ -84,7 +96,7 @@ def mix_sources(
         F.col(quoted(source)).alias("source"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), *map(quoted, identity)).alias("draw"),
-        F.struct("*").alias("document"),
+        _packed(documents).alias("document"),
     )
     # A task that is run again may number its rows otherwise, so no shuffle may follow the numbers.
     numbered = gathered(sized).withColumn("row", F.monotonically_increasing_id())
@@ -93,13 +105,10 @@ def mix_sources(
         sources = store(_sources(numbered, weights))
         if budget is None:
             budget = sources.agg(F.sum("source_size")).first()[0] or 0
-        turns = _turns(numbered.drop("document"), sources, max_epochs, store)
+        sources = materialize(_with_targets(sources, budget, max_epochs), "mix-sources")
+        turns = _turns(_queues(numbered.drop("document"), sources, max_epochs, store), store)
         served = turns.where(F.col("token_offset") + F.col("size") <= budget).drop("size")
-        return Mix(
-            numbered,
-            materialize(_with_targets(sources, budget, max_epochs), "mix-sources"),
-            materialize(served, "mix-turns"),
-        )
+        return Mix(numbered, sources, materialize(served, "mix-turns"), documents.columns)
 
 
 def cycling_weights(
@@ -113,24 +122,38 @@ def cycling_weights(
     return ranked.select("source", weight.alias("weight"))
 
 
+def _packed(documents: DataFrame) -> Column:
+    """A whole row as one struct, with fields named by their place so that no two names clash."""
+    fields = [StructField(f"_{n}", field.dataType) for n, field in enumerate(documents.schema)]
+    return F.struct("*").cast(StructType(fields))
+
+
 def _sources(documents: DataFrame, weights: DataFrame) -> DataFrame:
     sizes = documents.selectExpr("source", "size", "0D AS weight")
-    listed = weights.toDF("source", "weight").selectExpr("source", "0L", "greatest(weight, 0D)")
+    usable = weights.toDF("source", "weight").where("weight > 0 AND weight < double('inf')")
+    listed = usable.selectExpr("source", "0L", "double(weight)")
     totals = F.sum("size").alias("source_size"), F.sum("weight").alias("weight")
     return sizes.union(listed).groupBy("source").agg(*totals)
 
 
-def _turns(documents: DataFrame, sources: DataFrame, max_epochs: int, store: Store) -> DataFrame:
-    """Every document in every epoch, with the tokens of all turns that finish before it."""
-    queued = documents.where("size > 0").withColumn(
+def _queues(documents: DataFrame, sources: DataFrame, max_epochs: int, store: Store) -> DataFrame:
+    """Every document in every epoch, with the tokens ``queued`` in its source up to its end."""
+    repeated = documents.where("size > 0").withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     )
     shuffled = ["epoch", F.xxhash64("draw", "epoch"), "size", "row"]
-    queued = with_running_total(queued, shuffled, "size", "queued", store, group="source")
-    weights = sources.where("weight > 0").select("source", "weight")
-    timed = lookup_join(queued, weights, ["source"], nulls_equal=True, probe=documents).selectExpr(
-        "row", "epoch", "size", "source", "queued / weight AS finish"
+    drawn = with_running_total(repeated, shuffled, "size", "drawn", store, group="source")
+    wanted = sources.where("weight > 0").select("source", "weight", "target")
+    placed = lookup_join(drawn, wanted, ["source"], nulls_equal=True, probe=documents).selectExpr(
+        "row", "epoch", "size", "source", "weight", "drawn", "if(drawn > target, size, 0) AS delay"
     )
+    order = ["epoch", "delay", "drawn"]
+    return with_running_total(placed, order, "size", "queued", store, group="source")
+
+
+def _turns(queues: DataFrame, store: Store) -> DataFrame:
+    """The queues merged by finish time: each turn with the tokens of all that finish before it."""
+    timed = queues.selectExpr("row", "epoch", "size", "source", "queued / weight AS finish")
     mixed = with_running_total(timed, ["finish", "source"], "size", "mixed", store)
     return mixed.selectExpr("row", "epoch", "size", "mixed - size AS token_offset")
 
@@ -148,12 +171,3 @@ def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame
         if count == used_up or not open_weight:
             return sources.withColumn("target", F.least(F.col("weight") * level, supply))
         used_up, level = count, max(level, (budget - tokens) / open_weight)
-
-
-def _unpack(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns of ``document``, and the ``added`` ones in place of any with the same name."""
-    if not added:
-        return rows.select("document.*")
-    extra = free_name("_added", rows.select("document.*"))
-    unpacked = rows.select("document.*", F.struct(*added).alias(extra))
-    return unpacked.withColumns({name: F.col(extra)[name] for name in added}).drop(extra)

@@ -91,3 +91,27 @@ def test_an_empty_table_gives_an_empty_mix(frame):
     documents = frame(SIZED, [])
     mix = mix_sources(documents, cycling_weights(documents, [1, 2]), F.col("words"))
     assert mix.shares().isEmpty() and mix.stream().isEmpty()
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_document_too_long_for_the_budget_does_not_hold_up_its_source(frame, seed):
+    sized = [("a", 5_000)] * 20 + [("a", 10)] * 200 + [("b", 10)] * 400
+    documents = frame(SIZED, [(number, *row) for number, row in enumerate(sized)])
+    equal = frame(WEIGHTS, [("a", 1.0), ("b", 1.0)])
+    mix = mix_sources(documents, equal, F.col("words"), budget=3_000, seed=seed)
+    assert_rows(mix.shares().groupBy("source").sum("taken"), [("a", 1_500), ("b", 1_500)])
+
+
+def test_only_positive_finite_weights_count(frame):
+    weights = {"a": 1.0, "b": float("nan"), "c": float("inf"), "d": -1.0, "e": None}
+    documents = frame(SIZED, [(number, source, 5) for number, source in enumerate(weights)])
+    mix = mix_sources(documents, frame(WEIGHTS, weights.items()), F.col("words"), budget=10)
+    expected = [("a", 10.0, 10), *((source, 0.0, 0) for source in "bcde")]
+    assert_rows(mix.shares().select("source", "target", "taken"), expected)
+
+
+def test_columns_that_share_a_name_are_carried_along(frame):
+    documents = frame(SIZED, [(1, "a", 5)]).selectExpr("*", "1 AS x", "'two' AS x", "array(3) AS X")
+    stream = mix_sources(documents, frame(WEIGHTS, [("a", 1.0)]), F.col("words")).stream()
+    assert stream.columns == [*documents.columns, "epoch", "token_offset"]
+    assert [tuple(row) for row in stream.collect()] == [(1, "a", 5, 1, "two", [3], 0, 0)]
