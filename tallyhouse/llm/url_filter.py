@@ -29,12 +29,17 @@ def judge_urls(
     url: str = "url",
     default: str = "allow",
     prefix_bytes: int = 4,
+    canonical: bool = False,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides on it, and the ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#`` and has A to Z in lower
     case; the path follows up to ``?`` or ``#``. Both are empty for a null or a URL without ``://``.
 
+    With ``canonical``, URLs and rules are first brought into one spelling, so that no other slips
+    past a rule. The host loses its user, port and outer dots. The path has its escapes decoded,
+    once, and its empty, ``.`` and ``..`` segments resolved; an empty path becomes ``/``.
+
     A rule (see ``RULE_SCHEMA``) fits its host and all subdomains if the path starts with the
     rule's. The longest rule wins; among equally long ones the longer host, and then ``block``.
     Where none fits, ``rule`` is null and the verdict is ``default``. A rule without a path fits all
@@ -43,13 +48,13 @@ def judge_urls(
     Every row comes back once, whatever repeats in either table, and either may be empty. Columns
     that have one of the four names are replaced.
     """
-    index = _index(rules, prefix_bytes)
+    index = _index(rules, prefix_bytes, canonical)
     is_unknown = F.coalesce(~F.col("verdict").isin(*VERDICTS), F.lit(True))
     unknown, most_labels = index.agg(F.count_if(is_unknown), F.max("labels")).first()
     if unknown or default not in VERDICTS:
         raise ValueError(f"a verdict must be one of {VERDICTS}")
     place, hit = free_name("_place", pages), free_name("_hit", pages)
-    located = pages.withColumn(place, _host_and_path(url))
+    located = pages.withColumn(place, _host_and_path(url, canonical))
 
     places = located.select(F.col(place).alias("place")).distinct()
     expressions = _expressions(places, index, most_labels or 1, prefix_bytes)
@@ -69,10 +74,12 @@ def judge_urls(
     return judged.drop(place, hit)
 
 
-def _index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
+def _index(rules: DataFrame, prefix_bytes: int, canonical: bool) -> DataFrame:
     """The rules with their digests, stored so that Spark knows whether it may broadcast them."""
     host, path = _lowered(F.col("host")), F.coalesce("path", F.lit(""))
     path = F.regexp_replace(path, "^(?=[^/])", "/")
+    if canonical:
+        host, path = _canonical_host(host), _canonical_path(path)
     listed = rules.where(host != "").select("verdict", host.alias("host"), path.alias("path"))
     rule = F.concat("host", "path")
     index = listed.distinct().select(
@@ -87,11 +94,37 @@ def _index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     return materialize(index, "url-rules")
 
 
-def _host_and_path(url: str) -> Column:
+def _host_and_path(url: str, canonical: bool) -> Column:
     def part(group: int) -> Column:
         return F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group)
 
-    return F.struct(_lowered(part(1)).alias("host"), part(2).alias("path"))
+    host, path = _lowered(part(1)), part(2)
+    if canonical:
+        host, path = _canonical_host(host), _canonical_path(path)
+    return F.struct(host.alias("host"), path.alias("path"))
+
+
+def _canonical_host(host: Column) -> Column:
+    without_user = F.substring_index(host, "@", -1)
+    return F.btrim(F.regexp_replace(without_user, r":[0-9]*\z", ""), F.lit("."))
+
+
+def _canonical_path(path: Column) -> Column:
+    # The decoder is meant for forms: it refuses a stray percent sign, and reads a plus as a space.
+    escaped = F.regexp_replace(path, "%(?![0-9A-Fa-f]{2})", "%25")
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+    def step(walked: Column, segment: Column) -> Column:
+        last = F.substring_index(walked, "/", -1)
+        return (
+            F.when(segment == "..", F.left(walked, F.length(walked) - F.length(last) - 1))
+            .when(segment.isin("", "."), walked)
+            .otherwise(F.concat(walked, F.lit("/"), segment))
+        )
+
+    segments = F.split(decoded, "/")
+    ending = F.when(F.element_at(segments, -1).isin("", ".", ".."), "/").otherwise("")
+    return F.concat(F.aggregate(segments, F.lit(""), step), ending)
 
 
 def _expressions(

@@ -66,3 +66,27 @@ def test_odd_rules_empty_tables_and_clashing_names(frame):
     assert judge_urls(frame(schema, []), frame(RULE_SCHEMA, rules)).isEmpty()
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages, frame(RULE_SCHEMA, [("deny", "org", "/")]))
+
+
+def test_no_other_spelling_slips_past_a_rule_in_canonical_form(frame):
+    long_path = "/en/" + "deep/" * 5_000
+    expected = [
+        ("http://guest:x@y@A.org.:8080/en/x", "a.org", "/en/x", "block"),
+        ("http://a.org//en/./x//", "a.org", "/en/x/", "block"),
+        ("http://a.org/../de/y/../../en/x/..", "a.org", "/en/", "block"),
+        ("http://a.org/de/%2e%2E/%65n%2Fa+b%zz%", "a.org", "/en/a+b%zz%", "block"),
+        ("http://a.org/en/../de", "a.org", "/de", "allow"),
+        ("http://a.org/en", "a.org", "/en", "allow"),
+        ("http://a.org/é/1", "a.org", "/é/1", "block"),
+        ("http://a.org/%FF", "a.org", "/\ufffd", "allow"),
+        ("http://a.org@c.org/en/", "c.org", "/en/", "allow"),
+        ("http://b.org?x", "b.org", "/", "block"),
+        ("http://[::1]:80/", "[::1]", "/", "allow"),
+        ("http://a.org/." + long_path, "a.org", long_path, "block"),
+        (None, "", "/", "allow"),
+    ]
+    places = [("a.org", "/en/"), ("a.org", "%C3%A9/"), (".B.org", None), (".", "/")]
+    rules = frame(RULE_SCHEMA, [("block", *place) for place in places])
+    judged = judge_urls(frame("url string", [row[0] for row in expected]), rules, canonical=True)
+    assert_rows(judged.drop("rule"), expected)
+    assert not any(step in executed_plan(judged) for step in ("Python", "Arrow", "NestedLoop"))
