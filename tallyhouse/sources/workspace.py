@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Protocol
 
@@ -65,6 +65,29 @@ def materialize(frame: DataFrame, label: str, keep_order: bool = False) -> DataF
     return _write_and_read(frame, work_folder(frame.sparkSession, label), keep_order)
 
 
+def stored_once(
+    spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table ``name`` in ``folder``, computed only if no earlier run has finished writing it.
+
+    Every attempt writes to a path of its own and then names it in a marker file, so what a stopped
+    attempt leaves behind is never read.
+    """
+    marker = SharedPath(spark, f"{folder}/{name}.done")
+    if not marker.exists():
+        attempt = f"{name}-{uuid.uuid4().hex}"
+        gathered(compute()).write.parquet(f"{folder}/{attempt}", compression="zstd")
+        marker.create_text(attempt)
+    return spark.read.parquet(f"{folder}/{marker.read_text()}")
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files. Their content is not read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return files.selectExpr(digest).first()[0]
+
+
 def with_known_size(frame: DataFrame, label: str) -> DataFrame:
     """The small side of a join, stored if only that can show Spark that it may broadcast it."""
     return frame if fits_broadcast(frame) else materialize(frame, label)

@@ -1,7 +1,30 @@
-from tallyhouse.sources.workspace import materialize
+import pytest
+from pyspark.errors import PySparkException
+
+from tallyhouse.sources.workspace import files_fingerprint, materialize, stored_once
+from tests.support import assert_rows
 
 
 def test_a_table_with_repeated_column_names_comes_back_as_it_was(spark):
     stored = materialize(spark.sql("SELECT 1 AS x, 'two' AS x, 3 AS X, 4 AS x_0"), "names")
     assert stored.columns == ["x", "x", "X", "x_0"]
     assert tuple(stored.first()) == (1, "two", 3, 4)
+
+
+def test_a_table_is_computed_until_one_attempt_has_finished(spark, tmp_path):
+    def attempt(value):
+        return stored_once(spark, str(tmp_path), "step", lambda: spark.range(2).selectExpr(value))
+
+    with pytest.raises(PySparkException, match="stopped"):
+        attempt("if(id = 1, raise_error('stopped'), id) AS value")
+    assert_rows(attempt("id + 10 AS value"), [(10,), (11,)])
+    assert_rows(attempt("id + 20 AS value"), [(10,), (11,)])
+
+
+def test_a_fingerprint_changes_only_with_the_files(spark, tmp_path):
+    table = str(tmp_path / "table")
+    spark.range(2).write.parquet(f"{table}/day=1")
+    before = files_fingerprint(spark, table)
+    assert files_fingerprint(spark, table) == before
+    spark.range(2).write.parquet(f"{table}/day=2")
+    assert files_fingerprint(spark, table) != before
