@@ -7,6 +7,7 @@ All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from tallyhouse.llm.queries import SOURCE_WEIGHTS, read_table
 from tallyhouse.llm.substring_dedup import drop_repeats
 from tallyhouse.llm.texts import word_count
 from tallyhouse.session import build_session
-from tallyhouse.sources.workspace import gathered, materialize
+from tallyhouse.sources.tables import source_path
+from tallyhouse.sources.workspace import files_fingerprint, gathered, stored_once, work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +68,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and reread.
+
+    They go to a new folder below the shared one, or else to ``work_dir``. A run that stopped then
+    goes on after its last finished stage, unless the files of ``documents`` have changed since.
+    Take a new ``work_dir`` after changing a stage or the tokenizer.
+    """
+    if work_dir:
+        folder = f"{work_dir}/{files_fingerprint(spark, source_path(sf_dir, 'documents'))}"
+    else:
+        folder = work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
+        docs = stored_once(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -79,8 +90,9 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder with documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    parser.add_argument("--work-dir", help="shared folder from which a stopped run can go on")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    run(build_session(), options.data, work_dir=options.work_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":
