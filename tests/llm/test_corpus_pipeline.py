@@ -51,3 +51,33 @@ def test_the_pipeline_runs_from_a_folder(spark, frame, tmp_path, count):
     frame(SCHEMA, rows * 2).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert_rows(encoded.selectExpr("doc_id", "element_at(ids, -1)"), [(n, 2) for n in range(count)])
+
+
+def test_a_stopped_run_goes_on_unless_the_documents_changed(spark, frame, tmp_path, monkeypatch):
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        if started.count("second") == 1:
+            raise RuntimeError("stopped")
+        return docs
+
+    def deliver(doc_id):
+        rows = frame(SCHEMA, [(doc_id, "text", "en", "a", 4)])
+        rows.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    deliver(1)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    assert_rows(run().select("doc_id"), [(1,)])
+    assert started == ["first", "second", "second"]
+    deliver(2)
+    assert_rows(run().select("doc_id"), [(1,), (2,)])
