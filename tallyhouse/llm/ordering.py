@@ -34,10 +34,9 @@ def with_position(rows: DataFrame, order: SortKeys, name: str, store: Store) ->
     starts = sizes.select("slice", F.sum("count").over(earlier))
 
     slice_, before = free_name("_slice", rows), free_name("_before", rows)
-    place = F.col(number) % (1 << PLACE_BITS)
     return (
         sliced.join(F.broadcast(starts.toDF(slice_, before)), partition_of(number) == F.col(slice_))
-        .withColumn(name, F.coalesce(before, F.lit(0)) + place)
+        .withColumn(name, F.coalesce(before, F.lit(0)) + _place_of(number))
         .drop(number, slice_, before)
     )
 
@@ -48,7 +47,7 @@ def with_running_total(
     """Add the sum of ``amount`` over each row and all before it in its ``group``.
 
     Null is a group like any other. Only a slice's first group can have begun in an earlier slice,
-    so there is at most one amount per slice to carry over, however many groups there are.
+    so there is exactly one amount per slice to carry over, however many groups there are.
     """
     groups = [group] if group else []
     number, slice_, carry = (free_name(wish, rows) for wish in ("_number", "_slice", "_carry"))
@@ -59,17 +58,24 @@ def with_running_total(
         F.sum(amount).alias(amount), F.min(number).alias(number)
     )
     earlier = Window.partitionBy(*groups).orderBy(slice_).rowsBetween(Window.unboundedPreceding, -1)
-    carries = sums.select(number, F.sum(amount).over(earlier).alias(carry)).dropna()
+    opens_slice = _place_of(number) == 0
+    before = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    carries = sums.withColumn(carry, before).where(opens_slice).select(slice_, carry)
 
     so_far = Window.partitionBy(slice_, *groups).orderBy(number)
+    carried = F.when(opens_slice, F.col(carry)).otherwise(0)
     return (
-        sliced.join(F.broadcast(carries), number, "left")
+        sliced.join(F.broadcast(carries), slice_)
         .repartitionById(max(len(stored.inputFiles()), 1), slice_)
-        .withColumn(name, F.sum(F.col(amount) + F.coalesce(carry, F.lit(0))).over(so_far))
+        .withColumn(name, F.sum(F.col(amount) + carried).over(so_far))
         .drop(number, slice_, carry)
     )
 
 
+def _place_of(increasing_id: str) -> Column:
+    return F.col(increasing_id) % (1 << PLACE_BITS)
+
+
 def _sorted_slices(rows: DataFrame, order: SortKeys, number: str, store: Store) -> DataFrame:
     """The ranges come from sampling, so the slices are stored for all readers to see the same.
 

@@ -81,6 +81,16 @@ def test_positions_and_running_totals_equal_those_of_plain_windows(spark):
         assert_rows(with_running_total(rows, order, "amount", "n", store, "key"), rows_of(sums))
 
 
+@pytest.mark.parametrize("slices", [1, 8])
+def test_running_totals_join_each_row_with_the_one_carry_of_its_slice(spark, slices):
+    rows = spark.range(600).selectExpr("id", "id % 2 AS key", "1L AS amount")
+    sliced = MANY_SLICES | {"spark.sql.shuffle.partitions": str(slices)}
+    with settings(spark, sliced), scratch(spark, "test") as store:
+        totals = with_running_total(rows, ["id"], "amount", "n", store, "key")
+        assert executed_plan(totals).count("BroadcastHashJoin [_slice") == 1
+        assert_rows(totals, [(n, n % 2, 1, n // 2 + 1) for n in range(600)])
+
+
 def test_columns_that_share_a_name_are_carried_along(frame):
     rows = frame("length int", [9, 5]).selectExpr("*", "1 AS x", "'two' AS x")
     sharded = assign_shards(rows, ["length"], 2).drop("curve_index")
