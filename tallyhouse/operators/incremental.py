@@ -80,6 +80,7 @@ def upsert(
     nulls_equal: bool = False,
     progress: Progress | None = None,
     only_in_writes: Collection[str] | None = None,
+    arranged: bool = False,
 ) -> int:
     """Remove the stored rows that have one of the batch's keys, then add the whole batch.
 
@@ -88,6 +89,7 @@ def upsert(
     lose some rows and keep others are rewritten. Returns the number of rows removed.
 
     A caller who knows which earlier writes can hold the keys names them in ``only_in_writes``.
+    A batch that is already ``arranged`` by partition is written without a shuffle.
     """
     if not key:
         raise ValueError("an upsert needs at least one key column")
@@ -95,7 +97,7 @@ def upsert(
     if base.includes(progress):
         return 0
     batch = conform(batch, base.schema)
-    added = table.stage(batch)
+    added = table.stage(batch, arranged)
     # A key that includes the partition column can only match within the batch's own partitions.
     rivals = base.beside(added) if table.partition_by in key else base.chunks
     if only_in_writes is not None:

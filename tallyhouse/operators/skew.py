@@ -6,14 +6,16 @@ one key compress so well that it overlooks them. Hot keys are therefore found he
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, VariantType
 
 from tallyhouse.functions.columns import free_name, none_null, quoted
-from tallyhouse.session import fits_broadcast, shuffle_width
+from tallyhouse.session import fits_broadcast, shuffle_width, tasks_for
 
 # A group below this size is no burden to one task, whatever its share of the table.
 SMALL_GROUP_ROWS = 20_000
@@ -23,6 +25,9 @@ PROBE_SHARE = 0.01
 
 _SALTS_PER_TASK = 4
 
+# Rows that are added to a count in a probe, for those that it may have missed by chance.
+_PROBE_MARGIN = 5
+
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that is true for keys with more rows than one task's fair share, if any has.
@@ -46,6 +51,22 @@ def hot_in_probe(probe: DataFrame, key: Sequence[str], least_rows: float) -> Col
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
+def may_multiply(
+    rows: DataFrame, key: Sequence[str], other: DataFrame, other_key: Sequence[str]
+) -> bool:
+    """Whether a key of ``rows`` could be hot once each row is paired with a group of ``other``.
+
+    This goes by the largest group of either table, so the pairs need not be made to probe them.
+    """
+
+    def largest_group(table: DataFrame, names: Sequence[str]) -> int:
+        groups = table.where(none_null(names)).groupBy(*names).count()
+        return groups.agg(F.max("count")).first()[0] or 0
+
+    probed = largest_group(rows.select(*key).sample(PROBE_SHARE, seed=1), key) + _PROBE_MARGIN
+    return probed / PROBE_SHARE * max(largest_group(other, other_key), 1) > SMALL_GROUP_ROWS
+
+
 def lookup_join(
     rows: DataFrame,
     other: DataFrame,
@@ -99,6 +120,36 @@ def salted_join(
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
+def partitioned_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], sizes: Mapping[Any, int]
+) -> DataFrame:
+    """An inner ``lookup_join`` whose result needs no shuffle to be stored by the first key column.
+
+    ``sizes`` tells about how many rows each value of that column has. A value gets a run of tasks
+    in proportion, so the tasks are even and each holds few values. Wrong sizes can only cost time.
+    The key must have the same types in both tables.
+    """
+    salt, task = (free_name(wish, rows, other) for wish in ("_salt", "_task"))
+    is_hot = hot_key_test(rows, key)
+    if is_hot is not None:
+        rows, other = _with_salt(rows, other, is_hot, salt)
+        key = [*key, salt]
+
+    values, counts = F.lit(list(sizes)), list(sizes.values())
+    *starts, total = accumulate(counts, initial=0)
+    start, count = (
+        F.try_element_at(F.map_from_arrays(values, F.lit(numbers)), quoted(key[0]))
+        for numbers in (starts, counts)
+    )
+    place = F.coalesce(start + F.pmod(F.xxhash64(*map(quoted, key)), count), F.lit(0))
+    tasks = tasks_for(rows.sparkSession, total)
+    rows, other = (
+        side.withColumn(task, (place * tasks / total).cast("int")).repartitionById(tasks, task)
+        for side in (rows, other)
+    )
+    return _join(rows, other.hint("merge"), [*key, task], "inner", False).drop(salt, task)
+
+
 def _can_salt(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> bool:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")

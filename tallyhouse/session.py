@@ -19,6 +19,12 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
 
+# Above this size of input, a look at the rows costs less than a badly planned shuffle does.
+LARGE_INPUT_BYTES = 8 << 20
+
+# So many rows of a few columns take one task some tens of megabytes to sort or to group.
+ROWS_PER_TASK = 500_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -52,6 +58,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core and to give none of them more than ``ROWS_PER_TASK``."""
+    return max(rows // ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark, going by its estimate of the size, would broadcast this side of a join."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -64,6 +75,11 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
+def is_large(frame: DataFrame) -> bool:
+    """Whether a frame is computed from more than ``LARGE_INPUT_BYTES``, or from an unknown size."""
+    return input_bytes(frame) > LARGE_INPUT_BYTES
+
+
 @contextmanager
 def setting_unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Apply a setting for the length of a block, unless the session has its own value for it.

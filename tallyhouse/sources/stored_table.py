@@ -37,6 +37,10 @@ _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# To save its shuffle, a write may make so many files per partition, and one more per so many rows.
+_FILES_PER_PARTITION = 4
+_ROWS_PER_EXTRA_FILE = 10_000
+
 
 class Chunk(NamedTuple):
     """The folder that one write made for one partition, or just one ``file`` in it.
@@ -160,15 +164,19 @@ class StoredTable:
             whole = [chunk for chunk in base.chunks if pieces[chunk.partition] == 1]
             self.publish(base, base.schema, whole + self.stage(self.scan(scattered, base.schema)))
 
-    def stage(self, rows: DataFrame) -> list[Chunk]:
-        """Write rows to new folders, which readers ignore until they are published."""
+    def stage(self, rows: DataFrame, arranged: bool = False) -> list[Chunk]:
+        """Write rows to new folders, which readers ignore until they are published.
+
+        Rows that are already ``arranged`` by partition are not shuffled.
+        """
         write_id = uuid.uuid4().hex
         target = self._location(Chunk(write_id))
         if self.partition_by is None:
             rows.write.parquet(target)
         else:
-            arranged = rows.hint("rebalance", self.partition_by) if self._rebalance else rows
-            arranged.write.partitionBy(self.partition_by).parquet(target)
+            if self._rebalance and not arranged:
+                rows = rows.hint("rebalance", self.partition_by)
+            rows.write.partitionBy(self.partition_by).parquet(target)
         return self._folders_of(write_id)
 
     def take_over(self, other: StoredTable, staged: Chunk) -> Chunk:
@@ -250,6 +258,14 @@ class StoredTable:
         return SharedPath(self.spark, f"{self.path}/versions/{number:010d}.json")
 
 
+def makes_few_files(rows: DataFrame, partition_by: str) -> bool:
+    """Whether rows can be written by partition as they lie. Only that column is computed."""
+    files = rows.groupBy(F.spark_partition_id(), quoted(partition_by)).count()
+    partitions = F.count_distinct(F.struct(quoted(partition_by)))
+    allowed = _FILES_PER_PARTITION * partitions + F.sum("count") / _ROWS_PER_EXTRA_FILE
+    return bool(files.agg(F.count("*") <= allowed).first()[0])
+
+
 def files_with(scanned: DataFrame, condition: Column) -> dict[Chunk, tuple[int, int]]:
     """Of rows scanned with their origin: per file that has a match, its matches and its rows."""
     tallies = scanned.groupBy(ORIGIN).agg(F.count_if(condition).alias("matches"), F.count("*"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from tallyhouse.functions.columns import named
 from tallyhouse.operators.history import join_as_of
 from tallyhouse.operators.incremental import last_batch_wins
 from tallyhouse.operators.keyed_log import KeyedLog
-from tallyhouse.operators.skew import repeat_rows, salted_join
-from tallyhouse.sources.stored_table import StoredTable
+from tallyhouse.operators.skew import may_multiply, repeat_rows, salted_join
+from tallyhouse.session import is_large
+from tallyhouse.sources.stored_table import StoredTable, makes_few_files
 from tallyhouse.warehouse import models, rules
 from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.models import Model
@@ -51,13 +54,30 @@ class Batches:
                 return rules.clean_loans(self._source_rows(model))
             case models.LOANS_WITH_DRIVERS:
                 profiles = repeat_rows(self._profiles(), "copies", spread=False)
-                return rules.pair_loans(self._loaded_rows(models.LOANS), profiles)
+                return rules.pair_loans(self._loaded_rows(models.LOANS), profiles, self._day_sizes)
             case models.LOAN_AGGREGATES if models.LOANS_WITH_DRIVERS in self._tables:
                 return rules.aggregate_loans(self._loaded_rows(models.LOANS_WITH_DRIVERS))
             case models.LOAN_AGGREGATES:
                 return self._aggregate_without_pairing()
         raise ValueError(f"{model.name} is not a table of this warehouse")
 
+    def is_arranged(self, model: Model) -> bool:
+        """Whether a dated table's batch is large and can be written by day without a shuffle."""
+        if model.source is None:
+            return model is models.LOANS_WITH_DRIVERS and bool(self._day_sizes)
+        rows = self._source_rows(model)
+        return is_large(rows) and makes_few_files(rows, model.partition_by)
+
+    @cached_property
+    def _day_sizes(self) -> dict[date, int]:
+        """The loans and risk rows of each day, if there are many and no profile can be hot."""
+        loans, risk = self._loaded_rows(models.LOANS), self._loaded_rows(models.RISK_DRIVERS)
+        gender_key = self._genders.drop("gender").columns
+        if not is_large(loans) or may_multiply(risk, rules.CUSTOMER_DAY, self._genders, gender_key):
+            return {}
+        days = loans.select("record_date").union(risk.select("record_date"))
+        return dict(sorted(days.groupBy("record_date").count().collect()))
+
     def _source_rows(self, model: Model) -> DataFrame:
         return self._days.rows_of(self._bronze[model.source])
 
@@ -79,16 +99,23 @@ class Batches:
         return rules.aggregate_loans(weighted, weight="double(pairings)")
 
     def _profiles(self) -> DataFrame:
-        """The risk rows with the gender on record when their day runs, each in so many ``copies``.
+        """The risk rows with the gender on record when their day runs, in so many ``copies``."""
+        risk, genders = self._loaded_rows(models.RISK_DRIVERS), self._genders
+        if "record_date" in genders.columns:
+            return join_as_of(risk, genders, ["customer_id"], "record_date")
+        return salted_join(risk, genders, ["customer_id"], "left").withColumn("copies", F.lit(1))
+
+    @cached_property
+    def _genders(self) -> DataFrame:
+        """The customers' genders on record.
 
         For one day that is what the customer table holds by then. Over a range the table passes
-        through many states, so each day's is looked up in the changes that lead to it.
+        through many states, so these are the dated changes that lead to them.
         """
-        risk, customers = self._loaded_rows(models.RISK_DRIVERS), self._tables.get(models.CUSTOMERS)
-        if not (customers and (self._days.is_single or self._alone)):
-            return join_as_of(risk, self._gender_changes(customers), ["customer_id"], "record_date")
-        on_record = customers.read().select("customer_id", "gender")
-        return salted_join(risk, on_record, ["customer_id"], "left").withColumn("copies", F.lit(1))
+        customers = self._tables.get(models.CUSTOMERS)
+        if customers and (self._days.is_single or self._alone):
+            return customers.read().select("customer_id", "gender")
+        return self._gender_changes(customers)
 
     def _gender_changes(self, customers: StoredTable | None) -> DataFrame:
         """The changes within the days, preceded by what was on record before them."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import partitioned_join, salted_join
 
 # The smallest loan, the salary assumed when none is known, the least health score (a raw score
 # below it marks a risky customer), and the segment of customers who have none.
@@ -61,15 +64,20 @@ def clean_loans(raw: DataFrame) -> DataFrame:
     return raw.withColumn("loan_amount", raised)
 
 
-def pair_loans(loans: DataFrame, profiles: DataFrame) -> DataFrame:
+def pair_loans(
+    loans: DataFrame, profiles: DataFrame, day_sizes: Mapping[date, int] | None = None
+) -> DataFrame:
     """Pair each loan with every profile of its customer and day; a loan without one is dropped.
 
     A profile is a row of cleaned risk drivers with the customer's ``gender``. Adding gender to the
-    smaller table first means that the loans are shuffled only once.
+    smaller table first means that the loans are shuffled only once. Given ``day_sizes``, that
+    shuffle also arranges the pairs by day; leave them out if the profiles may have a hot key.
     """
-    return salted_join(loans, profiles, CUSTOMER_DAY).select(
-        *CUSTOMER_DAY, *LOAN_TERMS, "gender", *RISK_MEASURES, "is_risky_customer"
-    )
+    if day_sizes:
+        pairs = partitioned_join(loans, profiles, CUSTOMER_DAY, day_sizes)
+    else:
+        pairs = salted_join(loans, profiles, CUSTOMER_DAY)
+    return pairs.select(*CUSTOMER_DAY, *LOAN_TERMS, "gender", *RISK_MEASURES, "is_risky_customer")
 
 
 def aggregate_loans(paired: DataFrame, weight: str = "1") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from contextlib import nullcontext
 from datetime import date, timedelta
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.incremental import upsert
 from tallyhouse.operators.keyed_log import KeyedLog
 from tallyhouse.quality.suite import Outcome, run_suite
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, setting_unless_chosen
 from tallyhouse.sources.day_files import FEEDS, Feed
 from tallyhouse.sources.stored_table import Progress, StoredTable
 from tallyhouse.sources.tables import read_source
@@ -21,6 +22,9 @@ from tallyhouse.warehouse.batches import Batches
 from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.models import MODELS, Model
 
+# The task that reads a piece of a feed may also sort it by day, which should not have to spill.
+_FEED_SPLITS = ("spark.sql.files.maxPartitionBytes", "16m")
+
 
 def bronze_view(feed: Feed, source: DataFrame, lineage: Collection[str] = ()) -> DataFrame:
     """Expose a source as ``bronze_<source>``: any ``lineage`` columns, then the feed's, typed."""
@@ -108,11 +112,20 @@ class Warehouse:
         ``alone`` runs the table by itself, from the other tables as they stand.
         """
         tables = {each: self.table(each) for each in self.stored}
-        table, batch = self.table(model), Batches(days, self._bronze, tables, alone).of(model)
+        batches = Batches(days, self._bronze, tables, alone)
+        table, batch = self.table(model), batches.of(model)
         progress = Progress(run_id, days.last.toordinal()) if run_id else None
         if isinstance(table, KeyedLog):
             return table.upsert(batch, nulls_equal=self.nulls_equal, progress=progress)
-        return upsert(table, batch, model.key, nulls_equal=self.nulls_equal, progress=progress)
+        with setting_unless_chosen(self.spark, *_FEED_SPLITS) if model.source else nullcontext():
+            return upsert(
+                table,
+                batch,
+                model.key,
+                nulls_equal=self.nulls_equal,
+                progress=progress,
+                arranged=batches.is_arranged(model),
+            )
 
     def next_day(self, model: Model) -> date:
         """The day after the last one that a table has rows of."""
