@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import none_null
@@ -62,8 +62,7 @@ class KeyedLog:
             return self._newest(rows.drop(_BATCH, _REPLACES), later.select(*self._key).distinct())
         last = later.where(_REPLACES).groupBy(*self._key).agg(F.max(_BATCH).alias("_last"))
         outdated = F.col(_BATCH) < F.col("_last")
-        kept = lookup_join(rows, last, self._key, "left_anti", nulls_equal=True, condition=outdated)
-        return kept.drop(_BATCH, _REPLACES)
+        return self._join(rows, last, "left_anti", outdated).drop(_BATCH, _REPLACES)
 
     def last_batch(self) -> DataFrame:
         """The rows that the latest write added."""
@@ -81,8 +80,12 @@ class KeyedLog:
         self.log.clear()
 
     def _newest(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        settled, contested = (
-            lookup_join(rows, changed, self._key, how, nulls_equal=True)
-            for how in ("left_anti", "left_semi")
-        )
+        settled, contested = (self._join(rows, changed, how) for how in ("left_anti", "left_semi"))
         return settled.unionByName(latest_per_key(contested, self._key, self._newest_by))
+
+    def _join(
+        self, rows: DataFrame, keys: DataFrame, how: str, condition: Column | None = None
+    ) -> DataFrame:
+        return lookup_join(
+            rows, keys, self._key, how, nulls_equal=True, condition=condition, recurring=True
+        )

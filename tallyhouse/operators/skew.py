@@ -7,6 +7,7 @@ one key compress so well that it overlooks them. Hot keys are therefore found he
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import Any
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, VariantType
 
 from tallyhouse.functions.columns import free_name, none_null, quoted
-from tallyhouse.session import fits_broadcast, shuffle_width, tasks_for
+from tallyhouse.session import fits_broadcast, input_bytes, shuffle_width, tasks_for
 
 # A group below this size is no burden to one task, whatever its share of the table.
 SMALL_GROUP_ROWS = 20_000
@@ -23,6 +24,10 @@ SMALL_GROUP_ROWS = 20_000
 # The share of rows that is counted to find hot keys.
 PROBE_SHARE = 0.01
 
+# Spark judges a broadcast by compressed bytes, and the table that it builds is over ten times that.
+# A join that is run again and again broadcasts only a side that comes from files below this size.
+RECURRING_BROADCAST_BYTES = 2 << 20
+
 _SALTS_PER_TASK = 4
 
 # Rows that are added to a count in a probe, for those that it may have missed by chance.
@@ -76,6 +81,7 @@ def lookup_join(
     nulls_equal: bool = False,
     condition: Column | None = None,
     probe: DataFrame | None = None,
+    recurring: bool = False,
 ) -> DataFrame:
     """An equi-join with a table of few rows per key; the ``rows`` of a hot key go to many tasks.
 
@@ -84,14 +90,19 @@ def lookup_join(
     ``probe`` is a cheaper table with the same hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the key appears once.
+
+    Mark a join as ``recurring`` if it runs on every load or read of a table that grows. Unless a
+    side is very small it is then shuffled, as each broadcast goes through the submitting process.
     """
-    if _can_salt(rows, other, key, how):
+    shuffled = recurring and not _has_tiny_side(rows, other, how)
+    join = partial(_join, how=how, nulls_equal=nulls_equal, condition=condition, shuffled=shuffled)
+    if _can_salt(rows, other, key, how, shuffled):
         is_hot = hot_key_test(rows if probe is None else probe, key)
         if is_hot is not None:
             salt = free_name("_salt", rows, other)
             rows, other = _with_salt(rows, other, is_hot, salt)
-            return _join(rows, other, [*key, salt], how, nulls_equal, condition).drop(salt)
-    return _join(rows, other, key, how, nulls_equal, condition)
+            return join(rows, other, [*key, salt]).drop(salt)
+    return join(rows, other, key)
 
 
 def salted_join(
@@ -101,22 +112,25 @@ def salted_join(
     how: str = "inner",
     *,
     nulls_equal: bool = False,
+    recurring: bool = False,
 ) -> DataFrame:
     """Like ``lookup_join``, for two tables of which either may have a hot key."""
-    is_hot = hot_key_test(other, key) if _can_salt(rows, other, key, how) else None
+    shuffled = recurring and not _has_tiny_side(rows, other, how)
+    look_up = partial(lookup_join, rows, nulls_equal=nulls_equal, recurring=recurring)
+    is_hot = hot_key_test(other, key) if _can_salt(rows, other, key, how, shuffled) else None
     if is_hot is None:
-        return lookup_join(rows, other, key, how, nulls_equal=nulls_equal)
+        return look_up(other, key, how)
 
     keys = other.select(*map(quoted, key)).distinct()
     if how in ("left_semi", "left_anti"):
-        return lookup_join(rows, keys, key, how, nulls_equal=nulls_equal)
+        return look_up(keys, key, how)
     salt = free_name("_salt", rows, other)
     matchable = rows if nulls_equal else rows.where(none_null(key))
     spread, copied = _with_salt(other, matchable, is_hot, salt)
-    pairs = _join(copied, spread, [*key, salt], "inner", nulls_equal).drop(salt)
+    pairs = _join(copied, spread, [*key, salt], "inner", nulls_equal, shuffled=shuffled).drop(salt)
     if how == "inner":
         return pairs
-    unmatched = lookup_join(rows, keys, key, "left_anti", nulls_equal=nulls_equal)
+    unmatched = look_up(keys, key, "left_anti")
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -147,13 +161,20 @@ def partitioned_join(
         side.withColumn(task, (place * tasks / total).cast("int")).repartitionById(tasks, task)
         for side in (rows, other)
     )
-    return _join(rows, other.hint("merge"), [*key, task], "inner", False).drop(salt, task)
+    return _join(rows, other, [*key, task], "inner", False, shuffled=True).drop(salt, task)
+
 
+def _has_tiny_side(rows: DataFrame, other: DataFrame, how: str) -> bool:
+    sides = (rows, other) if how == "inner" else (other,)
+    return any(input_bytes(side) <= RECURRING_BROADCAST_BYTES for side in sides)
 
-def _can_salt(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> bool:
+
+def _can_salt(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, shuffled: bool
+) -> bool:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if (how == "inner" and fits_broadcast(rows)) or fits_broadcast(other):
+    if not shuffled and ((how == "inner" and fits_broadcast(rows)) or fits_broadcast(other)):
         return False
     # Keys of different types would not have the same fingerprints.
     return rows.select(*key).dtypes == other.select(*key).dtypes
@@ -166,7 +187,9 @@ def _join(
     how: str,
     nulls_equal: bool,
     condition: Column | None = None,
+    shuffled: bool = False,
 ) -> DataFrame:
+    other = other.hint("merge") if shuffled else other
     renamed = {name: free_name(f"_other_key_{n}", rows, other) for n, name in enumerate(key)}
     equals = "<=>" if nulls_equal else "="
     same_key = F.expr(" AND ".join(f"{quoted(old)} {equals} {new}" for old, new in renamed.items()))

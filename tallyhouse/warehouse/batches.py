@@ -54,7 +54,8 @@ class Batches:
                 return rules.clean_loans(self._source_rows(model))
             case models.LOANS_WITH_DRIVERS:
                 profiles = repeat_rows(self._profiles(), "copies", spread=False)
-                return rules.pair_loans(self._loaded_rows(models.LOANS), profiles, self._day_sizes)
+                loans = self._loaded_rows(models.LOANS)
+                return rules.pair_loans(loans, profiles, self._day_sizes, self._days.is_single)
             case models.LOAN_AGGREGATES if models.LOANS_WITH_DRIVERS in self._tables:
                 return rules.aggregate_loans(self._loaded_rows(models.LOANS_WITH_DRIVERS))
             case models.LOAN_AGGREGATES:
@@ -103,7 +104,8 @@ class Batches:
         risk, genders = self._loaded_rows(models.RISK_DRIVERS), self._genders
         if "record_date" in genders.columns:
             return join_as_of(risk, genders, ["customer_id"], "record_date")
-        return salted_join(risk, genders, ["customer_id"], "left").withColumn("copies", F.lit(1))
+        paired = salted_join(risk, genders, ["customer_id"], "left", recurring=self._days.is_single)
+        return paired.withColumn("copies", F.lit(1))
 
     @cached_property
     def _genders(self) -> DataFrame:

@@ -65,18 +65,22 @@ def clean_loans(raw: DataFrame) -> DataFrame:
 
 
 def pair_loans(
-    loans: DataFrame, profiles: DataFrame, day_sizes: Mapping[date, int] | None = None
+    loans: DataFrame,
+    profiles: DataFrame,
+    day_sizes: Mapping[date, int] | None = None,
+    recurring: bool = False,
 ) -> DataFrame:
     """Pair each loan with every profile of its customer and day; a loan without one is dropped.
 
     A profile is a row of cleaned risk drivers with the customer's ``gender``. Adding gender to the
     smaller table first means that the loans are shuffled only once. Given ``day_sizes``, that
     shuffle also arranges the pairs by day; leave them out if the profiles may have a hot key.
+    A ``recurring`` pairing, such as that of every day, broadcasts only a very small side.
     """
     if day_sizes:
         pairs = partitioned_join(loans, profiles, CUSTOMER_DAY, day_sizes)
     else:
-        pairs = salted_join(loans, profiles, CUSTOMER_DAY)
+        pairs = salted_join(loans, profiles, CUSTOMER_DAY, recurring=recurring)
     return pairs.select(*CUSTOMER_DAY, *LOAN_TERMS, "gender", *RISK_MEASURES, "is_risky_customer")
 
 

@@ -13,7 +13,7 @@ from tallyhouse.warehouse import models
 from tallyhouse.warehouse.days import Days
 from tallyhouse.warehouse.store import Warehouse
 from tests.small_feeds import SEP_10, SEP_11, SEP_12, change, loan, risk
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 
 DAYS = Days(SEP_10, SEP_12)
 STORED = [model for model in models.MODELS if model is not models.LOAN_AGGREGATES]
@@ -68,6 +68,21 @@ def test_large_loads_and_reruns_give_the_rows_of_small_ones(spark, odd_dir, tmp_
     assert_rows(gold("large"), expected)
 
 
+def test_daily_loads_broadcast_neither_loans_nor_customers(
+    spark, feeds, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr(skew, "RECURRING_BROADCAST_BYTES", 0)
+    warehouse = Warehouse(spark, tmp_path, feeds, STORED)
+    for day in (SEP_10, SEP_11):
+        warehouse.load(Days.only(day))
+    customers = warehouse.table(models.CUSTOMERS).read()
+    assert not [plan for plan in (*written_plans, executed_plan(customers)) if "Broadcast" in plan]
+    assert_rows(customers.groupBy("record_date").count(), [(SEP_11, 50)])
+    gold = warehouse.table(models.LOANS_WITH_DRIVERS).read()
+    expected = [(SEP_10, "Female", 50), (SEP_11, "Female", 50)]
+    assert_rows(gold.groupBy("record_date", "gender").count(), expected)
+
+
 def test_days_that_are_scattered_over_all_tasks_still_need_a_shuffle(spark):
     rows = spark.range(0, 1_600, numPartitions=16)
     assert makes_few_files(rows.selectExpr("id DIV 80 AS day"), "day")
