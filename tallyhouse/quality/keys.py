@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import Expression, resolved
+from tallyhouse.operators.counting import count_equal_rows
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.quality.rows import ANY_MISSING, not_ignored
 
@@ -24,7 +25,7 @@ def duplicate_keys(
     columns = resolved(table, columns)
     if ignore_row_if is not None:
         table = table.where(not_ignored(columns, ignore_row_if))
-    return table.groupBy(*columns).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    return count_equal_rows(table.select(*columns), "row_count").where("row_count > 1")
 
 
 def duplicate_values(table: DataFrame, column: Expression) -> DataFrame:

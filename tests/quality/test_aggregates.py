@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.quality import keys, measures, rows, values
 from tallyhouse.quality.bounds import above, at_least, at_most, between, exactly
 from tallyhouse.quality.measures import MeasureRule
-from tests.support import assert_rows, assert_values
+from tests.support import assert_rows, assert_values, settings
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,17 @@ def test_duplicate_keys_under_each_way_of_treating_nulls(sales):
         keys.duplicate_keys(sales, [])
 
 
+def test_many_keys_are_dealt_out_even_if_the_session_has_one_partition(spark):
+    table = spark.range(2_000_000).selectExpr("if(id < 1300000, id % 1299000, NULL) AS `the.key`")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = keys.duplicate_keys(table, ["the.key"])
+        placed = found.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert found.columns == ["the.key", "row_count"]
+    assert len(placed) == 1_001
+    assert {row[:2] for row in placed} == {(None, 700_000), *((key, 2) for key in range(1_000))}
+    assert len({row.task for row in placed}) >= 4
+
+
 def test_orphans_are_rows_with_an_unknown_non_null_key(frame, sales):
     shops = frame("id int", [1, 1, None])
     assert_rows(keys.orphans(sales, "shop", shops, "id"), [(2, None, 5)] * 2)
